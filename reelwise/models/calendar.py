@@ -4,13 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.columns import DAY
+from reelwise.errors import NoDatedRowsError
 from reelwise.operators.stacking import stack
 
 
-class NoDatedRowsError(ValueError):
-    """Recency cannot be measured, because no row has a day."""
-
-
 def _newest(logs: tuple[DataFrame, ...]) -> DataFrame:
     return stack(log.select(DAY) for log in logs).agg(F.max(DAY))
 

@@ -14,37 +14,35 @@ short cut. The search uses bounds instead.
    similarity among them is its floor.
 4. It then visits exactly those tiles whose upper bound reaches the floor.
 
-No tile that could hold a neighbour is skipped, so the result is exact.
+No tile that could hold a neighbour is skipped, so the result is exact. A catalogue so small that
+it takes less time to scan than to file is treated as a single tile.
 """
 
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.columns import ITEM, NEIGHBOR, SIMILARITY
+from reelwise.columns import ITEM, NEIGHBOR_COLUMNS
 from reelwise.functions.numbers import TIE_MARGIN
 from reelwise.models.catalogue import CATEGORIES, LENGTHS
-from reelwise.models.neighbor_tables import keep_nearest
+from reelwise.models.content_similarity import FLOORS, VECTOR, best_in_tile, floors_in_tile
+from reelwise.operators import tiles
 from reelwise.operators.ranking import top_k
 from reelwise.operators.skew import lookup_join
-from reelwise.operators.tiles import TILE, best_matches, cut_into_tiles, kth_best, visit_tiles
+from reelwise.operators.tiles import TILE
 from reelwise.session import full_width, materialize
 
 TILE_SIZE = 1024
+SINGLE_TILE_ITEMS = 16_384
 # Items that share their categories with more than this many others are also filed by title term.
 CROWD_SIZE = 4096
 _MAX_CROWDS = 100_000
 
-_VECTOR = (*CATEGORIES, *LENGTHS, "terms", "weights", "norm")
 _RADIUS = f"hypot({', '.join(LENGTHS)})"
 _TITLED = "double(size(terms) > 0)"
 # A pattern is a set of categories, one bit for each. The studio has the lowest bit.
 _ALL_CATEGORIES = 2 ** len(CATEGORIES) - 1
-_FLOORS = pa.schema([("query", pa.string()), ("floor", pa.float64())])
 
 
 def nearest_by_content(
@@ -57,36 +55,23 @@ def nearest_by_content(
     the queries is answered exactly, and the rest, which would scan the most tiles, are held to the
     same number of visits, most promising tiles first.
     """
-    wanted = k + 1
-    members = _file_items(items, wanted)
-    directory = materialize(_directory(members))
-    members = members.select(TILE, F.col(ITEM).alias("item"), *_VECTOR)
-    queries = queries.withColumnRenamed(ITEM, "query")
-
-    queries = materialize(_with_floors(queries, members, directory, wanted))
+    queries, items = queries.withColumnRenamed(ITEM, "query"), items.withColumnRenamed(ITEM, "item")
+    compare = partial(best_in_tile, k=k)
+    if items.count() <= SINGLE_TILE_ITEMS:
+        visitors = queries.selectExpr("query", *VECTOR, f"0 AS {TILE}", "0D AS floor")
+        members = items.selectExpr("item", *VECTOR, f"0 AS {TILE}")
+        matches = tiles.visit_tiles(visitors, members, compare, visits_per_block=TILE_SIZE)
+        return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
+
+    filed = _file_items(items, k)
+    directory, members = materialize(_directory(filed)), filed.select("item", *VECTOR, TILE)
+    queries = materialize(_with_floors(queries, members, directory, k))
     visits = materialize(_promising_tiles(queries, directory))
     if exact_share < 1:
         visits = _within_budget(visits, exact_share)
-    visitors = visits.select("query", TILE).join(queries.select("query", "floor", *_VECTOR), "query")
-    matches = visit_tiles(visitors, members, partial(_matches, k=wanted))
-    found = matches.where("query != item").distinct().toDF(ITEM, NEIGHBOR, SIMILARITY)
-    return keep_nearest(found, k)
-
-
-def similarity_parts(pairs: DataFrame, vectors: DataFrame, other: str, spread_by: str) -> DataFrame:
-    """Split the similarity of ``content_id`` and ``other`` into title, category and length parts."""
-    for side, key in (("a", ITEM), ("b", other)):
-        packed = vectors.select(F.col(ITEM).alias(key), F.struct(*_VECTOR).alias(side))
-        pairs = lookup_join(pairs, packed, key, spread_by)
-    title = """aggregate(array_intersect(a.terms, b.terms), 0D, (total, term) -> total
-        + a.weights[array_position(a.terms, term) - 1] * b.weights[array_position(b.terms, term) - 1])"""
-    dots = {
-        "title_part": title,
-        "category_part": " + ".join(f"int(a.{name} = b.{name})" for name in CATEGORIES),
-        "length_part": " + ".join(f"a.{name} * b.{name}" for name in LENGTHS),
-    }
-    parts = {name: F.expr(f"({dot}) / (a.norm * b.norm)") for name, dot in dots.items()}
-    return pairs.withColumns(parts).drop("a", "b")
+    visitors = visits.select("query", TILE).join(queries.select("query", *VECTOR, "floor"), "query")
+    matches = tiles.merge_matches(tiles.visit_tiles(visitors, members, compare), k, visits.count())
+    return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
 
 
 def _lookup_key(pattern: str, *more: str) -> Column:
@@ -106,7 +91,7 @@ def _title_entries(slack_without_term: str, by_term: str = "true") -> Column:
     return F.expr(f"inline(IF({by_term}, concat({plain}, {per_term}), {plain}))")
 
 
-def _file_items(items: DataFrame, wanted: int) -> DataFrame:
+def _file_items(items: DataFrame, k: int) -> DataFrame:
     """The shelves: one row per item and place where it is filed, with its ``tile``."""
     shelved = items.selectExpr(
         "*", f"{_TITLED} AS titled", f"{_RADIUS} AS radius", "explode(array(0, 1)) AS own_studio"
@@ -120,10 +105,11 @@ def _file_items(items: DataFrame, wanted: int) -> DataFrame:
         .drop("crowd", "crowd_size", "tails")
     )
     run = ["term", "shelf_studio", "genre_id", "language_code", "titled"]
-    # Entries that no query could tell apart here rank by id, so only the first few can be picked.
+    # Entries that no query could tell apart here rank by id. Only the first k can be picked, or
+    # the one after them by a query that is itself among these.
     alike = [*run, *LENGTHS, F.expr("IF(slack > 0, struct(terms, weights), NULL)")]
-    needed = top_k(entries, alike, [ITEM], wanted)
-    return cut_into_tiles(needed, [*run, "radius", ITEM], max(TILE_SIZE, 4 * wanted))
+    needed = top_k(entries, alike, ["item"], k + 1)
+    return tiles.cut_into_tiles(needed, [*run, "radius", "item"], max(TILE_SIZE, 4 * k))
 
 
 def _directory(members: DataFrame) -> DataFrame:
@@ -170,20 +156,18 @@ def _with_bounds(probes: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def _with_floors(
-    queries: DataFrame, members: DataFrame, directory: DataFrame, wanted: int
-) -> DataFrame:
-    """Add a ``floor``: a similarity that at least ``wanted`` items are known to reach, or 0."""
+def _with_floors(queries: DataFrame, members: DataFrame, directory: DataFrame, k: int) -> DataFrame:
+    """Add a ``floor``: a similarity that at least ``k`` other items are known to reach, or 0."""
     at_home = _probes(queries).where("(pattern | 1) = (known | 1)")
-    tiles = (
+    visits = (
         _with_bounds(at_home, directory)
         .groupBy("query", "key")
         .agg(F.max_by(TILE, "bound").alias(TILE))
         .select("query", TILE)
         .distinct()
     )
-    visitors = materialize(tiles).join(queries.select("query", *_VECTOR), "query")
-    floors = visit_tiles(visitors, members, partial(_floors, k=wanted), _FLOORS)
+    visitors = materialize(visits).join(queries.select("query", *VECTOR), "query")
+    floors = tiles.visit_tiles(visitors, members, partial(floors_in_tile, k=k), FLOORS)
     best = floors.groupBy("query").agg(F.max("floor").alias("floor"))
     return queries.join(best, "query", "left").withColumn("floor", F.expr("greatest(floor, 0D)"))
 
@@ -204,57 +188,3 @@ def _within_budget(visits: DataFrame, exact_share: float) -> DataFrame:
     needs = visits.groupBy("query").count()
     budget = needs.agg(F.percentile_approx("count", exact_share)).first()[0] or 1
     return materialize(top_k(visits, ["query"], [F.desc("bound"), TILE], budget))
-
-
-def _postings(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All title entries of the rows as term, row number and weight, sorted by term."""
-    lists = rows["terms"].combine_chunks()
-    terms = pc.list_flatten(lists).to_numpy()
-    order = np.argsort(terms, kind="stable")
-    weights = pc.list_flatten(rows["weights"]).to_numpy()
-    return terms[order], pc.list_parent_indices(lists).to_numpy()[order], weights[order]
-
-
-def _similarities(visitors: pa.Table, members: pa.Table) -> np.ndarray:
-    """The block of cosines. A pair gets the same bits in every tile and in both directions."""
-
-    def products(name: str) -> np.ndarray:
-        return np.outer(visitors[name].to_numpy(), members[name].to_numpy())
-
-    equal = np.zeros((visitors.num_rows, members.num_rows), np.int8)
-    for name in CATEGORIES:
-        ours, theirs = (pc.index_in(side[name], members[name]) for side in (visitors, members))
-        equal += ours.fill_null(-1).to_numpy()[:, None] == theirs.to_numpy()
-    dots = products(LENGTHS[0])
-    dots += products(LENGTHS[1])
-    dots += equal
-
-    (our_terms, rows, our_weights), (their_terms, columns, their_weights) = map(
-        _postings, (visitors, members)
-    )
-    shared = np.intersect1d(our_terms, their_terms)
-    spans = (
-        map(slice, np.searchsorted(terms, shared), np.searchsorted(terms, shared, "right"))
-        for terms in (our_terms, their_terms)
-    )
-    for ours, theirs in zip(*spans):
-        dots[rows[ours, None], columns[theirs]] += our_weights[ours, None] * their_weights[theirs]
-    dots /= products("norm")
-    return dots
-
-
-def _once_each(members: pa.Table) -> pa.Table:
-    """The members without repeats; an item can be filed in several places of one tile."""
-    return members.take(pc.unique(pc.index_in(members["item"], members["item"])))
-
-
-def _floors(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    floors = kth_best(_similarities(visitors, _once_each(members)), k)
-    return pa.table({"query": visitors["query"], "floor": floors})
-
-
-def _matches(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    members = _once_each(members)
-    similarities = _similarities(visitors, members)
-    similarities[similarities <= 0] = -np.inf
-    return best_matches(similarities, visitors, members, k)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from reelwise.columns import ITEM, LIST_COLUMNS, NEIGHBOR, RANK, SIMILARITY, STRENGTH, USER
 from reelwise.functions.engagement import has_both_ids, qualifies
 from reelwise.functions.numbers import rounded
-from reelwise.models.content_neighbors import similarity_parts
-from reelwise.models.scoring import SOURCE, sources_of
+from reelwise.models.content_similarity import similarity_parts
+from reelwise.models.scoring import sources_of
+from reelwise.models.votes import SOURCE
 from reelwise.operators.ranking import best_first, rank_within
 from reelwise.operators.stacking import stack
 from reelwise.session import materialize
@@ -15,7 +16,7 @@ from reelwise.session import materialize
 
 def contributions(lists: DataFrame, strengths: DataFrame, neighbors: DataFrame) -> DataFrame:
     """For each collaborative recommendation, every watched item behind it, strongest first."""
-    sources = sources_of(lists.select(USER, RANK, ITEM), strengths, neighbors).withColumn(
+    sources = sources_of(lists, strengths, neighbors).withColumn(
         "contribution", F.col(SIMILARITY) * F.col(STRENGTH)
     )
     order = best_first("contribution", SOURCE)
@@ -28,7 +29,7 @@ def score_parts(
     lists: DataFrame, history: DataFrame, neighbors: DataFrame, vectors: DataFrame
 ) -> DataFrame:
     """Each content recommendation's score split by kind of feature, with its closest source."""
-    sources = materialize(sources_of(lists.select(*LIST_COLUMNS), history, neighbors))
+    sources = materialize(sources_of(lists, history, neighbors))
     closeness = F.struct(-rounded(SIMILARITY), SOURCE)
     return (
         similarity_parts(sources, vectors, SOURCE, USER)

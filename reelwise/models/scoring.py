@@ -1,55 +1,37 @@
-"""From user histories and an item neighbour table to recommendation lists.
+"""From user histories and an item neighbour table to recommendation lists."""
 
-A history has one row per user and item, with a ``strength``. Every item in it is barred from the
-user's list, and those of positive strength vote for their neighbours with that weight. So an item
-that was seen but not liked is simply given strength 0.
-"""
-
-from collections.abc import Callable
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.columns import (
-    ITEM,
-    LIST_COLUMNS,
-    NEIGHBOR,
-    RANK,
-    SCORE,
-    SIMILARITY,
-    STRENGTH,
-    USER,
-)
-from reelwise.functions.numbers import zero_if_null
+from reelwise.columns import ITEM, LIST_COLUMNS, RANK, SCORE, SIMILARITY, STRENGTH, USER
+from reelwise.models.votes import KIND, Tally, count_votes, vote_rows
+from reelwise.operators.arrays import leaders
 from reelwise.operators.ranking import best_first, numbered, top_k
-from reelwise.operators.skew import lookup_join, salted_join
-from reelwise.operators.stacking import stack
-from reelwise.session import concurrently, full_width, materialize
-
-SOURCE = "source_content_id"
+from reelwise.operators.skew import lookup_join
+from reelwise.session import materialize
 
-# The votes of a history up to this long are counted in one task, without being shuffled.
-LONG_HISTORY = 2000
-# A neighbour table with this many rows takes about 100 MB when packed into lists.
-BROADCAST_NEIGHBORS = 4_000_000
+_LISTS = pa.schema({USER: pa.string(), RANK: pa.int32(), ITEM: pa.string(), SCORE: pa.float64()})
 
 
 def recommend(
-    history: DataFrame,
-    neighbors: DataFrame,
-    k: int,
-    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    history: DataFrame, neighbors: DataFrame, k: int, per_kind: int | None = None
 ) -> DataFrame:
-    """Each user's top ``k`` unseen items by the sum of similarity times strength.
+    """Each user's top ``k`` items outside their history, by summed similarity times strength.
 
-    ``narrow`` may drop scored candidates before the cut. Both inputs should be saved.
+    With ``per_kind``, the neighbours need a ``kind`` column, and only that many of a user's best
+    candidates of each kind may enter the list.
     """
-
-    def lists(votes: DataFrame) -> DataFrame:
-        candidates = _tally(votes).where("NOT barred").select(USER, ITEM, SCORE)
-        return best_per_user(narrow(candidates) if narrow else candidates, k)
-
-    return _count_votes(history, neighbors, lists).select(*LIST_COLUMNS)
+    return count_votes(
+        history,
+        neighbors,
+        _LISTS,
+        partial(_lists_from_tally, k=k, per_kind=per_kind),
+        partial(_lists_from_rows, k=k, per_kind=per_kind),
+    )
 
 
 def best_per_user(candidates: DataFrame, k: int) -> DataFrame:
@@ -69,94 +51,35 @@ def sources_of(lists: DataFrame, history: DataFrame, neighbors: DataFrame) -> Da
     Each history row takes its user's short list along, so that the votes for other items are
     dropped where they arise and never reach a shuffle.
     """
-    picks = materialize(lists.groupBy(USER).agg(F.collect_list(ITEM).alias("picks")))
-    voters = lookup_join(history.where(f"{STRENGTH} > 0"), picks, USER, ITEM)
-    votes = lookup_join(voters, neighbors.select(ITEM, NEIGHBOR, SIMILARITY), ITEM, USER)
-    decisive = votes.where(f"array_contains(picks, {NEIGHBOR})").selectExpr(
-        USER, f"{NEIGHBOR} AS {ITEM}", f"{ITEM} AS {SOURCE}", STRENGTH, SIMILARITY
-    )
-    return decisive.join(lists, [USER, ITEM])
-
-
-def coherence(strengths: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """How much the neighbourhoods of each user's items overlap with the history and each other."""
-
-    def reach(votes: DataFrame) -> DataFrame:
-        return (
-            _tally(votes)
-            .groupBy(USER)
-            .agg(
-                F.expr("count_if(barred) AS history_items"),
-                F.expr("count_if(NOT barred) AS candidates"),
-                F.expr("count_if(NOT barred AND voters > 1) AS shared_candidates"),
-            )
-        )
-
-    edges = lookup_join(strengths.select(USER, ITEM), neighbors.select(ITEM, NEIGHBOR), ITEM, USER)
-    linked = (
-        edges.join(strengths.select(USER, F.col(ITEM).alias(NEIGHBOR)), [USER, NEIGHBOR], "semi")
-        .groupBy(USER)
-        .agg(F.count_distinct(ITEM).alias("linked_items"))
-    )
+    entry = F.struct(RANK, ITEM, SCORE)
+    picks = lists.groupBy(USER).agg(F.sort_array(F.collect_list(entry)).alias("list"))
+    picks = materialize(picks.selectExpr(USER, f"list.{ITEM} AS picks", f"list.{SCORE} AS scores"))
+    voters = materialize(lookup_join(history.where(f"{STRENGTH} > 0"), picks, USER, ITEM))
     return (
-        _count_votes(strengths, neighbors, reach)
-        .join(linked, USER, "left")
-        .select(
-            USER,
-            "history_items",
-            zero_if_null("linked_items"),
-            F.expr("coalesce(linked_items, 0) / history_items AS coherence"),
-            "candidates",
-            "shared_candidates",
-        )
+        vote_rows(voters, neighbors)
+        .withColumn(RANK, F.expr(f"int(array_position(picks, {ITEM}))"))
+        .where(f"{RANK} > 0")
+        .withColumn(SCORE, F.expr(f"scores[{RANK} - 1]"))
+        .drop("picks", "scores")
     )
 
 
-def _count_votes(
-    history: DataFrame, neighbors: DataFrame, count: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Expand histories into votes and reduce them with ``count``, which must work user by user.
-
-    Votes outnumber history rows by the neighbour count. Usual users are therefore brought together
-    before the expansion, and their votes are counted and ranked where they arise. The votes of a
-    long history stay spread out and are shuffled by user and candidate.
-    """
-    spark = history.sparkSession
-    long_users = history.groupBy(USER).count().where(f"count > {LONG_HISTORY}").select(USER)
-    all_usual, neighbor_rows = concurrently(spark, long_users.isEmpty, neighbors.count)
-    lists = neighbors.groupBy(ITEM).agg(
-        F.expr(f"collect_list(struct({NEIGHBOR}, {SIMILARITY})) AS entries")
-    )
-    # An item closes its own list, without a similarity: that entry marks it as part of the history.
-    lists = lists.selectExpr(
-        ITEM,
-        f"array_append(entries.{NEIGHBOR}, {ITEM}) AS targets",
-        f"entries.{SIMILARITY} AS similarities",
-    )
-    width = full_width(spark)
-
-    def votes(rows: DataFrame, *together: str) -> DataFrame:
-        if neighbor_rows <= BROADCAST_NEIGHBORS:
-            joined = rows.repartition(width, *together).join(F.broadcast(lists), ITEM, "left")
-        else:
-            joined = salted_join(rows, lists, ITEM, USER, "left").repartition(width, *together)
-        targets = f"IF({STRENGTH} > 0 AND targets IS NOT NULL, targets, array({ITEM}))"
-        return joined.selectExpr("*", f"posexplode({targets}) AS (place, target)").selectExpr(
-            USER,
-            f"target AS {ITEM}",
-            f"IF({STRENGTH} > 0, get(similarities, place) * {STRENGTH}, NULL) AS vote",
-        )
-
-    if all_usual:
-        return count(votes(history, USER))
-    long_users = materialize(long_users)
-    usual, long = (lookup_join(history, long_users, USER, ITEM, how) for how in ("anti", "semi"))
-    return stack([count(votes(usual, USER)), count(votes(long, USER, ITEM))])
-
-
-def _tally(votes: DataFrame) -> DataFrame:
-    return votes.groupBy(USER, ITEM).agg(
-        F.expr(f"sum(vote) AS {SCORE}"),
-        F.expr("count(vote) AS voters"),
-        F.expr("bool_or(vote IS NULL) AS barred"),
-    )
+def _lists_from_tally(tally: Tally, k: int, per_kind: int | None) -> pa.Table:
+    user, item, score = tally.user, tally.item, tally.score
+    if per_kind:
+        groups = user * len(tally.item_ids) + tally.kind
+        by_kind = np.argsort(groups, kind="stable")
+        allowed = np.sort(by_kind[leaders(groups[by_kind], score[by_kind], per_kind)[0]])
+        user, item, score = user[allowed], item[allowed], score[allowed]
+    best, ranks = leaders(user, score, k)
+    columns = [tally.user_ids.take(user[best]), ranks, tally.item_ids.take(item[best]), score[best]]
+    return pa.table(columns, names=LIST_COLUMNS)
+
+
+def _lists_from_rows(votes: DataFrame, history: DataFrame, k: int, per_kind: int | None) -> DataFrame:
+    keys = [USER, ITEM, KIND] if per_kind else [USER, ITEM]
+    summed = votes.groupBy(*keys).agg(F.expr(f"sum({SIMILARITY} * {STRENGTH}) AS {SCORE}"))
+    candidates = summed.join(history, [USER, ITEM], "left_anti")
+    if per_kind:
+        candidates = top_k(candidates, [USER, KIND], best_first(SCORE, ITEM), per_kind)
+    return best_per_user(candidates, k).select(*LIST_COLUMNS)

@@ -5,6 +5,7 @@ so a query is finished as soon as its k-th best score beats what the remaining,
 could reach (Teflioudi et al., "LEMP", 2015).
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -12,16 +13,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.functions.numbers import TIE_MARGIN, double_literal
 from reelwise.functions.vectors import as_matrix, squared_length
-from reelwise.operators.ranking import best_first, top_k
+from reelwise.operators import tiles
+from reelwise.operators.arrays import list_lengths
+from reelwise.operators.ranking import top_k
 from reelwise.operators.skew import lookup_join
-from reelwise.operators.tiles import TILE, best_matches, cut_into_tiles, visit_tiles
+from reelwise.operators.tiles import TILE
 from reelwise.session import materialize
 from reelwise.sources.sinks import literal_frame
 
-TILE_SIZE = 2048
+TILE_SIZE = 8192
+_VISITS_PER_BLOCK = 2048
 
 
 def top_dot_products(
@@ -41,27 +46,27 @@ def top_dot_products(
         items = top_k(items, ["vector"], ["item"], k)
     length = F.sqrt(squared_length())
     longest_first = [F.desc("length"), "item"]
-    members = cut_into_tiles(items.withColumn("length", length), longest_first, TILE_SIZE)
-    barred = None if excluded is None else _barred_by_tile(excluded, members)
+    members = tiles.cut_into_tiles(items.withColumn("length", length), longest_first, TILE_SIZE)
 
-    compare = partial(_compare, k=k, positive_only=positive_only)
+    compare = partial(_compare, k=k, above=0.0 if positive_only else -np.inf)
     searching = queries.withColumns({"length": length, "floor": F.lit(-np.inf)})
-    found = literal_frame(
-        queries.sparkSession, [], "query string, item string, score double, rank int"
-    )
+    found = literal_frame(queries.sparkSession, [], from_arrow_schema(tiles.MATCHES))
     for first, last, longest in _waves(members):
         if first:
             searching = _still_searching(searching, found, k, longest)
-            if searching.isEmpty():
+            open_queries = searching.count()
+            if not open_queries:
                 break
+        wave = members.where(F.col(TILE).between(first, last))
         visits = searching.withColumn(TILE, F.expr(f"explode(sequence({first}L, {last}L))"))
-        in_wave = F.col(TILE).between(first, last)
-        if barred is not None:
-            visits = visits.join(barred.where(in_wave), ["query", TILE], "left")
-        matches = visit_tiles(visits, members.where(in_wave), compare)
-        contenders = matches.unionByName(found.drop("rank"))
-        found = materialize(top_k(contenders, ["query"], best_first("score", "item"), k, "rank"))
-    return found
+        if excluded is not None:
+            visits = visits.join(_barred_by_tile(excluded, wave), ["query", TILE], "left")
+        matches = tiles.visit_tiles(visits, wave, compare, visits_per_block=_VISITS_PER_BLOCK)
+        if first:
+            visit_count = found.count() + open_queries * (last - first + 1)
+            matches = tiles.merge_matches(found.union(matches), k, visit_count)
+        found = materialize(matches)
+    return tiles.match_rows(found)
 
 
 def _waves(members: DataFrame) -> list[tuple[int, int, float]]:
@@ -79,7 +84,7 @@ def _barred_by_tile(excluded: DataFrame, members: DataFrame) -> DataFrame:
 
 def _still_searching(queries: DataFrame, found: DataFrame, k: int, longest: float) -> DataFrame:
     """The queries whose lists an item no longer than ``longest`` could still enter."""
-    floors = found.where(f"rank = {k}").select("query", "score")
+    floors = found.selectExpr("query", f"try_element_at(scores, {k}) AS score")
     return materialize(
         queries.join(floors, "query", "left")
         .selectExpr("query", "vector", "length", "coalesce(score, floor) AS floor")
@@ -87,13 +92,19 @@ def _still_searching(queries: DataFrame, found: DataFrame, k: int, longest: floa
     )
 
 
-def _compare(visitors: pa.Table, members: pa.Table, k: int, positive_only: bool) -> pa.Table:
-    scores = as_matrix(visitors) @ as_matrix(members).T
-    if positive_only:
-        scores[scores <= 0] = -np.inf
+def _compare(visitors: pa.Table, members: pa.Table, k: int, above: float) -> pa.Table:
+    return tiles.best_matches(_dot_products(visitors, members), visitors, members, k, above)
+
+
+def _dot_products(visitors: pa.Table, members: pa.Table) -> Iterator[np.ndarray]:
+    """The scores stripe by stripe, with minus infinity for barred pairs."""
+    ours, theirs = as_matrix(visitors), as_matrix(members).T.copy()
+    rows = columns = np.empty(0, int)
     if "barred" in visitors.column_names:
-        barred = visitors["barred"].combine_chunks()
-        rows = pc.list_parent_indices(barred).to_numpy()
-        columns = pc.index_in(pc.list_flatten(barred), members["item"]).to_numpy()
-        scores[rows, columns] = -np.inf
-    return best_matches(scores, visitors, members, k)
+        rows = np.repeat(np.arange(visitors.num_rows), list_lengths(visitors["barred"]))
+        columns = pc.index_in(pc.list_flatten(visitors["barred"]), members["item"]).to_numpy()
+    for stripe in tiles.stripes(visitors, members):
+        scores = ours[stripe] @ theirs
+        barred = slice(*np.searchsorted(rows, [stripe.start, stripe.stop]))
+        scores[rows[barred] - stripe.start, columns[barred]] = -np.inf
+        yield scores

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.session import full_width
+
 SHARD = "_shard"
 
 # A table of ids and numbers with this many rows takes some tens of megabytes.
 BROADCAST_ROWS = 500_000
-ROWS_PER_SHARD = 500_000
+ROWS_PER_SHARD = 10_000
 # Only this many keys are split, so any other key holds less than 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
 
@@ -47,7 +49,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits the hot keys of ``rows``. Right and full joins don't apply."""
     keys = [on] if isinstance(on, str) else on
-    rows, partners = shard_hot_keys(rows, partners, keys, spread_by, ROWS_PER_SHARD)
+    sides = shard_hot_keys(rows, partners, keys, spread_by, ROWS_PER_SHARD)
+    rows, partners = (side.repartition(full_width(rows.sparkSession), *keys, SHARD) for side in sides)
     return rows.join(partners.hint("merge"), [*keys, SHARD], how).drop(SHARD)
 
 

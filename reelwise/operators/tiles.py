@@ -1,28 +1,35 @@
-"""Top-k search over tiles: bounded blocks of vectors that are compared with NumPy.
+"""Top-k search over tiles: bounded runs of items that are scored with NumPy.
 
 A search sorts its items into tiles and works out, with joins and bounds, which tiles each query
-has to visit. Spark brings a tile and its visitors together; the block of their scores exists only
-inside that task, and no more than k rows per visit leave it.
+has to visit. Spark brings a tile and its visitors together. Their scores exist only inside that
+task, and each visit leaves it as one row with at most k matches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwise.functions.numbers import SCALE, TIE_MARGIN
+from reelwise.functions.numbers import TIE_MARGIN
+from reelwise.operators.arrays import encode, leaders, list_lengths, runs
+from reelwise.operators.blocks import BUCKET, bucket_count, map_block_pairs, map_blocks, with_bucket
 from reelwise.operators.ranking import with_position
 from reelwise.operators.skew import SHARD, shard_hot_keys
 from reelwise.session import full_width
 
 TILE = "tile"
-VISITS_PER_BLOCK = 2048
+VISITS_PER_BLOCK = 8192
+# Scores are computed in stripes of about this many, which stay in the processor's cache.
+_SCORES_PER_STRIPE = 65_536
 
-MATCHES = pa.schema([("query", pa.string()), ("item", pa.string()), ("score", pa.float64())])
+MATCHES = pa.schema(
+    {"query": pa.string(), "items": pa.list_(pa.string()), "scores": pa.list_(pa.float64())}
+)
 
 
 def cut_into_tiles(members: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
@@ -37,25 +44,44 @@ def visit_tiles(
     members: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema = MATCHES,
+    visits_per_block: int | None = None,
 ) -> DataFrame:
-    """Run ``compare(visitors, members)`` for every visited tile, in blocks of bounded size.
+    """Run ``compare(visitors, members)`` for every visited tile.
 
     ``visits`` has ``query`` and ``tile``, ``members`` has ``item`` and ``tile``; their other
-    columns are up to ``compare``, which gets the members sorted by id. The visitors of a popular
-    tile are split over many blocks.
+    columns are up to ``compare``, which gets each member once, sorted by id. The visitors of a
+    popular tile are split over many blocks.
     """
 
     def compare_block(visitors: pa.Table, tile: pa.Table) -> pa.Table:
-        if not visitors.num_rows or not tile.num_rows:
+        if not tile.num_rows:
             return schema.empty_table()
-        return compare(visitors, tile.sort_by("item")).cast(schema)
+        _, first_rows = np.unique(encode(tile["item"])[1], return_index=True)
+        return compare(visitors, tile.take(first_rows))
 
     width = full_width(visits.sparkSession)
-    left, right = (
-        side.toDF(*side.columns).repartition(width, TILE, SHARD).groupBy(TILE, SHARD)
-        for side in shard_hot_keys(visits, members, [TILE], "query", VISITS_PER_BLOCK)
-    )
-    return left.cogroup(right).applyInArrow(compare_block, from_arrow_schema(schema))
+    sides = shard_hot_keys(visits, members, [TILE], "query", visits_per_block or VISITS_PER_BLOCK)
+    bucket = F.expr(f"int(({TILE} + {SHARD}) % {width})")
+    left, right = (side.withColumn(BUCKET, bucket) for side in sides)
+    return map_block_pairs(left, right, width, compare_block, schema, [TILE, SHARD])
+
+
+def merge_matches(matches: DataFrame, k: int, visits: int) -> DataFrame:
+    """Each query's ``k`` best distinct items over all its visits, in one row and best first."""
+    buckets = bucket_count(matches.sparkSession, visits * k)
+    return map_blocks(with_bucket(matches, "query", buckets), buckets, partial(_merge, k=k), MATCHES)
+
+
+def match_rows(matches: DataFrame) -> DataFrame:
+    """Merged matches as ``query, item, rank, score``."""
+    spread = matches.selectExpr("query", "scores", "posexplode(items) AS (place, item)")
+    return spread.selectExpr("query", "item", "place + 1 AS rank", "scores[place] AS score")
+
+
+def stripes(visitors: pa.Table, members: pa.Table) -> list[slice]:
+    """Runs of visitors whose scores against all members are worth computing in one step."""
+    height = max(_SCORES_PER_STRIPE // members.num_rows, 16)
+    return [slice(top, top + height) for top in range(0, visitors.num_rows, height)]
 
 
 def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -65,17 +91,52 @@ def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(scores, -k, axis=1)[:, -k]
 
 
-def best_matches(scores: np.ndarray, visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
+def best_matches(
+    striped_scores: Iterable[np.ndarray],
+    visitors: pa.Table,
+    members: pa.Table,
+    k: int,
+    above: float = -np.inf,
+) -> pa.Table:
     """Each visitor's best ``k`` members among those that reach or tie with its ``floor``.
 
-    Ties are settled as everywhere else: by rounded score, then by id. A score of minus infinity
-    rules a pair out.
+    ``striped_scores`` has a matrix for each of ``stripes``. Only scores over ``above`` count.
     """
-    cut = np.maximum(kth_best(scores, k), visitors["floor"].to_numpy()) - TIE_MARGIN
-    rows, columns = np.nonzero(scores > cut[:, None])
-    values = scores[rows, columns]
-    order = np.lexsort((-np.floor(values * SCALE + 0.5), rows))
-    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    kept = order[place < k]
-    found = [visitors["query"].take(rows[kept]), members["item"].take(columns[kept]), values[kept]]
-    return pa.table(found, names=MATCHES.names)
+    floors = visitors["floor"].to_numpy()
+    found = []
+    for stripe, scores in zip(stripes(visitors, members), striped_scores, strict=True):
+        cuts = np.maximum(floors[stripe] - TIE_MARGIN, above)
+        reaching = scores > cuts[:, None]
+        if np.count_nonzero(reaching) > 2 * k * len(scores):
+            reaching &= scores > (kth_best(scores, k) - TIE_MARGIN)[:, None]
+        cells = np.flatnonzero(reaching)
+        found.append((cells + stripe.start * members.num_rows, scores.ravel()[cells]))
+    cells, values = map(np.concatenate, zip(*found))
+    rows, columns = np.divmod(cells, members.num_rows)
+    return _as_matches(visitors["query"], rows, members["item"].combine_chunks(), columns, values, k)
+
+
+def _as_matches(
+    queries: pa.Array,
+    rows: np.ndarray,
+    items: pa.Array,
+    columns: np.ndarray,
+    scores: np.ndarray,
+    k: int,
+) -> pa.Table:
+    """Pack the best ``k`` cells of each row. The cells come sorted by row and column."""
+    kept, _ = leaders(rows, scores, k)
+    starts, _ = runs(rows[kept])
+    offsets = pa.array(np.append(starts, len(kept)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, each) for each in (items.take(columns[kept]), scores[kept]))
+    return pa.table([queries.take(rows[kept][starts]), *lists], names=MATCHES.names)
+
+
+def _merge(matches: pa.Table, k: int) -> pa.Table:
+    queries, (rows,) = encode(matches["query"])
+    items, (columns,) = encode(pc.list_flatten(matches["items"]))
+    cells = np.repeat(rows, list_lengths(matches["items"])) * len(items) + columns
+    order = np.argsort(cells)
+    once = order[runs(cells[order])[0]]
+    scores = pc.list_flatten(matches["scores"]).to_numpy()
+    return _as_matches(queries, cells[once] // len(items), items, columns[once], scores[once], k)

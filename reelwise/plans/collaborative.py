@@ -6,6 +6,7 @@ from reelwise.columns import ITEM, LIST_COLUMNS, USER
 from reelwise.models import explanations, interactions, neighbor_tables, scoring
 from reelwise.models.audience_neighbors import nearest_by_audience, stale_items
 from reelwise.models.audience_shortlists import approximately_nearest
+from reelwise.models.coherence import coherence
 from reelwise.plans import tables
 from reelwise.plans.run import Run
 from reelwise.session import materialize
@@ -123,7 +124,7 @@ def history_coherence(
     Overlapping neighbourhoods give candidates several votes, which makes a list reliable.
     """
     run = Run(spark, source, output_dir, settings)
-    return scoring.coherence(tables.strengths(run), tables.cf_neighbors(run))
+    return coherence(tables.strengths(run), tables.cf_neighbors(run))
 
 
 def item_neighbor_groups(

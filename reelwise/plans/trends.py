@@ -63,7 +63,8 @@ def trending_daily_backfill(
     if first_day is not None:
         lists = lists.where(F.col("as_of_day") >= first_day)
     lists = materialize(lists.repartition(spark.sparkContext.defaultParallelism, "as_of_day"))
-    replace_partitions(lists, run.path("trending_daily_half_life{half_life_days:g}"), "as_of_day")
+    path = run.path("trending_daily_half_life{half_life_days:g}")
+    replace_partitions(lists, path, "as_of_day", first_day, last_day)
     return lists
 
 

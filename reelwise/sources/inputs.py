@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.errors import InputError
 from reelwise.session import concurrently
 from reelwise.sources import files
 from reelwise.sources.schemas import SCHEMAS, conversion, ddl, is_convertible
@@ -15,8 +16,9 @@ from reelwise.sources.schemas import SCHEMAS, conversion, ddl, is_convertible
 Source = str | os.PathLike | Mapping[str, str]
 
 
-class InputError(ValueError):
-    """An input table is missing or cannot be used."""
+def default_path(folder: str | os.PathLike, table: str) -> str:
+    """Where a folder of tables holds the named one."""
+    return f"{os.fspath(folder).rstrip('/')}/{table}.parquet"
 
 
 class Inputs:
@@ -31,7 +33,7 @@ class Inputs:
     def path(self, table: str) -> str:
         """Where the table is expected."""
         if not isinstance(self._source, Mapping):
-            return f"{os.fspath(self._source).rstrip('/')}/{table}.parquet"
+            return default_path(self._source, table)
         if table not in self._source:
             raise InputError(f"no path was given for input table {table}")
         return os.fspath(self._source[table])

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting with white space kept, so that any id reads back as it was written.
+from reelwise.sources import files
+
+# RFC 4180 quoting, with white space kept and empty text distinct from null, so that ids read back
+# as they were written.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -22,10 +26,25 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_partitions(frame: DataFrame, path: str, column: str) -> None:
-    """Replace only those partitions of a Parquet table for which ``frame`` has rows."""
+def replace_partitions(
+    frame: DataFrame, path: str, column: str, first: int | None, last: int | None
+) -> None:
+    """Replace a range of a Parquet table's integer partitions; None leaves an end open.
+
+    A partition in the range for which ``frame`` has no rows is left empty.
+    """
+    spark = frame.sparkSession
+    prefix = f"{column}="
+    names = [name for name in files.child_names(spark, path) if name.startswith(prefix)]
+    stale = {int(name.removeprefix(prefix)) for name in names}
+    if stale:
+        stale -= {value for (value,) in frame.select(column).distinct().collect()}
+
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
+    for value in stale:
+        if (first is None or value >= first) and (last is None or value <= last):
+            write_parquet(frame.drop(column).limit(0), f"{path}/{prefix}{value}")
 
 
 def write_csv(frame: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
