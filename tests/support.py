@@ -1,5 +1,6 @@
 """Helpers that the tests share: DuckDB over the input tables, and comparison of results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -16,6 +17,11 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def read_report(output: str, job: str) -> dict:
+    """The report that a job saved in its output folder."""
+    return json.loads(Path(output, "reports", f"{job}.json").read_text())
+
+
 def connect(source: str, labels: str | None = None):
     """DuckDB with a view for each table in ``source``, and for saved persona labels if given."""
     connection = duckdb.connect()
