@@ -5,17 +5,17 @@
 Through their lengths nearly all pairs are somewhat similar, so an inverted index alone finds no
 short cut. The search uses bounds instead.
 
-1. Items are filed on shelves, once among all studios and once within their own. A shelf is sorted
-   by genre, language and length and cut into tiles. Where many items share these categories, they
-   are also filed under each title term, so that a crowd can be searched by title and by length.
+1. Items are filed on shelves, once among all studios and once within their own, and also under
+   their rarest title terms. A shelf is sorted by genre, language and length, and the shelves are cut
+   into tiles. Where a crowd of items shares its categories, they are filed under all their terms.
 2. A directory says which tiles hold which combinations of term, studio, genre and language, with
    the range of lengths and the most that a title can add there.
 3. Every query first visits the most promising tiles of its own categories. The k-th best
    similarity among them is its floor.
 4. It then visits exactly those tiles whose upper bound reaches the floor.
 
-No tile that could hold a neighbour is skipped, so the result is exact. A catalogue so small that
-it takes less time to scan than to file is treated as a single tile.
+No tile that could hold a neighbour is skipped, so the result is exact. A very small catalogue is
+treated as a single tile.
 """
 
 from functools import partial
@@ -31,15 +31,18 @@ from reelwise.operators import tiles
 from reelwise.operators.ranking import top_k
 from reelwise.operators.skew import lookup_join
 from reelwise.operators.tiles import TILE
-from reelwise.session import full_width, materialize
-
-TILE_SIZE = 1024
-SINGLE_TILE_ITEMS = 16_384
-# Items that share their categories with more than this many others are also filed by title term.
-CROWD_SIZE = 4096
+from reelwise.session import concurrently, full_width, materialize
+
+TILE_SIZE = 2048
+# A query visits about half a dozen tiles, so a catalogue of this many is not worth filing.
+UNFILED_TILES = 4
+CROWD_SIZE = 8192
+# Outside a crowd, an item is filed under terms until the rest of its title is at most this long.
+UNFILED_TITLE = 0.7
 _MAX_CROWDS = 100_000
+_VISITS_PER_SOLE_TILE = 1024
 
-_RADIUS = f"hypot({', '.join(LENGTHS)})"
+_RADIUS = f"hypot({', '.join(LENGTHS)}) AS radius"
 _TITLED = "double(size(terms) > 0)"
 # A pattern is a set of categories, one bit for each. The studio has the lowest bit.
 _ALL_CATEGORIES = 2 ** len(CATEGORIES) - 1
@@ -56,72 +59,92 @@ def nearest_by_content(
     same number of visits, most promising tiles first.
     """
     queries, items = queries.withColumnRenamed(ITEM, "query"), items.withColumnRenamed(ITEM, "item")
-    compare = partial(best_in_tile, k=k)
-    if items.count() <= SINGLE_TILE_ITEMS:
-        visitors = queries.selectExpr("query", *VECTOR, f"0 AS {TILE}", "0D AS floor")
-        members = items.selectExpr("item", *VECTOR, f"0 AS {TILE}")
-        matches = tiles.visit_tiles(visitors, members, compare, visits_per_block=TILE_SIZE)
-        return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
-
-    filed = _file_items(items, k)
-    directory, members = materialize(_directory(filed)), filed.select("item", *VECTOR, TILE)
+    if items.count() > UNFILED_TILES * TILE_SIZE:
+        matches = _search_shelves(queries, items, k, exact_share)
+    else:
+        matches = tiles.visit_tiles(
+            queries.selectExpr("query", *VECTOR, f"0 AS {TILE}", "0D AS floor"),
+            items.selectExpr("item", *VECTOR, f"0 AS {TILE}"),
+            partial(best_in_tile, k=k),
+            visits_per_block=_VISITS_PER_SOLE_TILE,
+        )
+    return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
+
+
+def _search_shelves(queries: DataFrame, items: DataFrame, k: int, exact_share: float) -> DataFrame:
+    entries = _file_items(items, k)
+    filed = entries.select("item", TILE).distinct().join(items.select("item", *VECTOR), "item")
+    members, directory = concurrently(
+        items.sparkSession, partial(materialize, filed), partial(materialize, _directory(entries))
+    )
     queries = materialize(_with_floors(queries, members, directory, k))
     visits = materialize(_promising_tiles(queries, directory))
     if exact_share < 1:
         visits = _within_budget(visits, exact_share)
     visitors = visits.select("query", TILE).join(queries.select("query", *VECTOR, "floor"), "query")
-    matches = tiles.merge_matches(tiles.visit_tiles(visitors, members, compare), k, visits.count())
-    return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
+    matches = tiles.visit_tiles(visitors, members, partial(best_in_tile, k=k))
+    return tiles.merge_matches(matches, k, visits.count())
 
 
 def _lookup_key(pattern: str, *more: str) -> Column:
     """A hash of the row's categories in a pattern. A collision only costs a needless visit."""
-    chosen = (f"IF(getbit({pattern}, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(CATEGORIES))
+    chosen = [
+        f"IF(getbit({pattern}, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(CATEGORIES)
+    ]
     return F.expr(f"xxhash64({', '.join([pattern, *chosen, *more])})")
 
 
-def _title_entries(slack_without_term: str, by_term: str = "true") -> Column:
-    """Generator of ``term, slack``: a row without a term and, if ``by_term``, one for each term.
+def _by_term(rows: DataFrame, term_count: str, slack_without_term: str) -> DataFrame:
+    """Repeat each row once without a ``term`` and once for each of its first ``term_count`` terms.
 
     If a term is the rarest that two titles share, their dot product is at most the product of
-    their tails from that term on. That tail is the entry's slack.
+    their tails from that term on. That tail is the row's ``slack``.
     """
-    plain = f"array(struct(int(NULL) AS term, {slack_without_term} AS slack))"
-    per_term = "zip_with(terms, tails, (term, slack) -> struct(term, slack))"
-    return F.expr(f"inline(IF({by_term}, concat({plain}, {per_term}), {plain}))")
+    kept = [name for name in rows.columns if name not in ("terms", "weights", "tails")]
+    return rows.withColumn("place", F.expr(f"explode(sequence(-1, {term_count} - 1))")).selectExpr(
+        *kept,
+        "get(terms, place) AS term",
+        f"coalesce(get(tails, place), {slack_without_term}, 0D) AS slack",
+    )
 
 
 def _file_items(items: DataFrame, k: int) -> DataFrame:
-    """The shelves: one row per item and place where it is filed, with its ``tile``."""
-    shelved = items.selectExpr(
-        "*", f"{_TITLED} AS titled", f"{_RADIUS} AS radius", "explode(array(0, 1)) AS own_studio"
-    ).withColumn("crowd", _lookup_key(f"own_studio + {_ALL_CATEGORIES - 1}"))
+    """The shelves: one narrow row per item and place where it is filed, with its ``tile``."""
+    title = "sha2(string(struct(terms, weights)), 224) AS title"
+    shelved = (
+        items.selectExpr("*", f"{_TITLED} AS titled", _RADIUS, title)
+        .withColumn("own_studio", F.expr("explode(array(0, 1))"))
+        .withColumn("crowd", _lookup_key(f"own_studio + {_ALL_CATEGORIES - 1}"))
+    )
     crowds = shelved.groupBy("crowd").agg(F.count("*").alias("crowd_size"))
     crowds = crowds.where(f"crowd_size > {CROWD_SIZE}").orderBy(F.desc("crowd_size"), "crowd")
-    entries = (
-        shelved.join(F.broadcast(crowds.limit(_MAX_CROWDS)), "crowd", "left")
-        .select("*", _title_entries("IF(crowd_size IS NULL, titled, 0D)", "crowd_size IS NOT NULL"))
-        .withColumn("shelf_studio", F.expr("IF(own_studio = 1, studio, NULL)"))
-        .drop("crowd", "crowd_size", "tails")
+    filed_terms = f"""CASE WHEN crowd_size IS NOT NULL THEN size(terms) WHEN own_studio = 1 THEN 0
+        ELSE size(filter(tails, tail -> tail > {UNFILED_TITLE})) END"""
+    planned = shelved.join(F.broadcast(crowds.limit(_MAX_CROWDS)), "crowd", "left").selectExpr(
+        "*", f"{filed_terms} AS filed_terms", "IF(own_studio = 1, studio, NULL) AS shelf_studio"
     )
     run = ["term", "shelf_studio", "genre_id", "language_code", "titled"]
+    entries = _by_term(planned, "filed_terms", "get(tails, filed_terms)").selectExpr(
+        "item", *run, *LENGTHS, "radius", "slack", "IF(slack > 0, unhex(title), NULL) AS title"
+    )
     # Entries that no query could tell apart here rank by id. Only the first k can be picked, or
     # the one after them by a query that is itself among these.
-    alike = [*run, *LENGTHS, F.expr("IF(slack > 0, struct(terms, weights), NULL)")]
-    needed = top_k(entries, alike, ["item"], k + 1)
-    return tiles.cut_into_tiles(needed, [*run, "radius", "item"], max(TILE_SIZE, 4 * k))
+    needed = top_k(entries, [*run, *LENGTHS, "title"], ["item"], k + 1).drop("title", *LENGTHS)
+    tiled = tiles.cut_into_tiles(needed, [*run, "radius", "item"], max(TILE_SIZE, 4 * k))
+    return tiled.withColumnRenamed("shelf_studio", "studio")
 
 
-def _directory(members: DataFrame) -> DataFrame:
+def _directory(entries: DataFrame) -> DataFrame:
     """For each lookup key, the tiles that hold such entries and what bounds their similarity."""
-    patterns = F.expr(f"explode(sequence(own_studio, {_ALL_CATEGORIES}, 2))")
+    patterns = F.expr(f"explode(sequence(int(studio IS NOT NULL), {_ALL_CATEGORIES}, 2))")
     return (
-        members.withColumn("pattern", patterns)
+        entries.withColumn("pattern", patterns)
         .groupBy(_lookup_key("pattern", "term").alias("key"), TILE, "titled")
         .agg(
             F.min("radius").alias("least_radius"),
             F.max("radius").alias("greatest_radius"),
             F.max("slack").alias("tile_slack"),
+            F.count("term").alias("term_entries"),
         )
     )
 
@@ -129,10 +152,10 @@ def _directory(members: DataFrame) -> DataFrame:
 def _probes(queries: DataFrame) -> DataFrame:
     """One row for each way in which an item can resemble a query: equal categories and a term."""
     bits = (f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(CATEGORIES))
+    spread = queries.repartition(full_width(queries.sparkSession), "query")
+    described = spread.selectExpr("*", _RADIUS, f"{' + '.join(bits)} AS known")
     return (
-        queries.repartition(full_width(queries.sparkSession), "query")
-        .selectExpr("*", f"{_RADIUS} AS radius", f"{' + '.join(bits)} AS known")
-        .select("*", _title_entries(_TITLED))
+        _by_term(described, "size(terms)", _TITLED)
         .withColumn("pattern", F.expr(f"explode(sequence(0, {_ALL_CATEGORIES}))"))
         .where("(pattern & known) = pattern")
         .withColumn("key", _lookup_key("pattern", "term"))
@@ -142,9 +165,9 @@ def _probes(queries: DataFrame) -> DataFrame:
 def _with_bounds(probes: DataFrame, directory: DataFrame) -> DataFrame:
     """The tiles of each probe, with a ``bound`` on the similarity of the entries it finds there.
 
-    With ``shared`` from categories and title, and an item of length radius r, the similarity is at
-    most (shared + radius * r) / (norm * sqrt(base + r²)). That rises up to r = radius * base / shared
-    and falls beyond, so its maximum over the tile's range is at that r or the nearer end.
+    With ``shared`` from categories and title, an item whose lengths have radius r is at most as
+    similar as (shared + radius * r) / (norm * sqrt(base + r²)). That peaks at r = radius * base /
+    shared, so its maximum over the tile's range is at that r or at the nearer end.
     """
     shared = "(bit_count(pattern) + slack * tile_slack)"
     base = f"({len(CATEGORIES)} + titled)"
@@ -159,8 +182,9 @@ def _with_bounds(probes: DataFrame, directory: DataFrame) -> DataFrame:
 def _with_floors(queries: DataFrame, members: DataFrame, directory: DataFrame, k: int) -> DataFrame:
     """Add a ``floor``: a similarity that at least ``k`` other items are known to reach, or 0."""
     at_home = _probes(queries).where("(pattern | 1) = (known | 1)")
+    well_stocked = directory.where(f"term_entries = 0 OR term_entries >= {k}")
     visits = (
-        _with_bounds(at_home, directory)
+        _with_bounds(at_home, well_stocked)
         .groupBy("query", "key")
         .agg(F.max_by(TILE, "bound").alias(TILE))
         .select("query", TILE)
@@ -177,7 +201,7 @@ def _promising_tiles(queries: DataFrame, directory: DataFrame) -> DataFrame:
     count = len(CATEGORIES)
     untitled = f"bit_count(pattern) / sqrt({count})"
     titled = f"(bit_count(pattern) + slack) / sqrt({count + 1})"
-    at_any_length = f"hypot(greatest({untitled}, {titled}), radius) / norm"
+    at_any_length = f"sqrt(pow(greatest({untitled}, {titled}), 2) + radius * radius) / norm"
     hopeful = _probes(queries).where(f"{at_any_length} >= floor - {TIE_MARGIN}")
     reaching = _with_bounds(hopeful, directory).where(f"bound >= floor - {TIE_MARGIN}")
     return reaching.groupBy("query", TILE).agg(F.max("bound").alias("bound"))

@@ -22,14 +22,19 @@ def collaborative_lists(
     return scoring.recommend(strengths, neighbors, k).join(warmth, USER, "left")
 
 
-def content_history(train: DataFrame, cohorts: DataFrame, threshold: float) -> DataFrame:
-    """The test users' seen items, with strength 1 for qualified ones however often they were."""
+def warm_histories(train: DataFrame, cohorts: DataFrame, threshold: float) -> DataFrame:
+    """Every item that a test user saw in the train split, with its strength, which may be 0."""
+    warm_users = cohorts.where("cohort = 'warm'").select(USER)
     seen = interactions.seen_with_strength(train, threshold)
-    served = lookup_join(seen, cohorts.where("is_cf_warm").select(USER), USER, ITEM, "left_semi")
-    return served.withColumn(STRENGTH, F.least(STRENGTH, F.lit(1)))
+    return lookup_join(seen, warm_users, USER, ITEM, "left_semi")
 
 
-def trending_lists(pool: DataFrame, train: DataFrame, cohorts: DataFrame, k: int) -> DataFrame:
+def content_lists(histories: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
+    """Lists from content neighbours, in which each qualified item votes once."""
+    return scoring.recommend(histories.withColumn(STRENGTH, F.least(STRENGTH, F.lit(1))), neighbors, k)
+
+
+def trending_lists(pool: DataFrame, histories: DataFrame, cohorts: DataFrame, k: int) -> DataFrame:
     """Lists from the trending pool for all test users, cold ones included."""
     users = cohorts.where("cohort != 'train_only'").selectExpr(USER, "cohort = 'warm' AS is_warm")
-    return trending.first_unseen(users, pool, train, k).select(*LIST_COLUMNS, "is_warm")
+    return trending.first_unseen(users, pool, histories, k).select(*LIST_COLUMNS, "is_warm")

@@ -56,9 +56,8 @@ def sources_of(lists: DataFrame, history: DataFrame, neighbors: DataFrame) -> Da
     picks = materialize(picks.selectExpr(USER, f"list.{ITEM} AS picks", f"list.{SCORE} AS scores"))
     voters = materialize(lookup_join(history.where(f"{STRENGTH} > 0"), picks, USER, ITEM))
     return (
-        vote_rows(voters, neighbors)
+        vote_rows(voters, neighbors, among="picks")
         .withColumn(RANK, F.expr(f"int(array_position(picks, {ITEM}))"))
-        .where(f"{RANK} > 0")
         .withColumn(SCORE, F.expr(f"scores[{RANK} - 1]"))
         .drop("picks", "scores")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.columns import DAY, ITEM, RANK, SCORE, USER
-from reelwise.functions.engagement import fade, has_both_ids
+from reelwise.functions.engagement import fade
 from reelwise.models.calendar import newest_day_column
 from reelwise.operators.ranking import best_first, top_k, top_overall
 from reelwise.operators.skew import lookup_join
@@ -81,47 +81,41 @@ def pool(item_scores: DataFrame, size: int | None, groups: Sequence[str] = ()) -
     return ranked.select(*groups, POOL_RANK, ITEM, SCORE)
 
 
-def first_free_ranks(taken: str, start: str, k: int) -> Column:
-    """The first ``k`` ranks after ``start`` that are not in the array ``taken``."""
-    needed = f"sequence({start} + 1, {start} + {k} + size({taken}))"
-    return F.expr(f"slice(array_except({needed}, {taken}), 1, {k})")
-
-
 def first_unseen(
-    users: DataFrame, ranked: DataFrame, views: DataFrame, k: int, groups: Sequence[str] = ()
+    users: DataFrame, ranked: DataFrame, seen: DataFrame, k: int, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """For each row of ``users``, the first ``k`` items of the pool that the user has not viewed.
+    """For each row of ``users``, the first ``k`` items of the pool that the user has not seen.
 
-    Users are never joined with the whole pool. Their views are turned into pool ranks, the first
-    free ranks are computed from those, and only these ranks are looked up. With ``groups``,
-    ``ranked`` holds one saved pool per group and ``users`` says which of them to draw from.
+    Users are never joined with the whole pool. The distinct user and item pairs of ``seen`` are
+    turned into pool ranks, the first free ranks are computed from those, and only these are looked
+    up. With ``groups``, ``ranked`` holds one saved pool per group and ``users`` says which applies.
     """
     page_size = max(PAGE_SIZE, k)
     owner = [USER, *groups]
-    shared = [name for name in groups if name in views.columns]
-    seen = lookup_join(
-        views.where(has_both_ids()).select(USER, ITEM, *shared),
-        ranked.select(*groups, ITEM, POOL_RANK),
-        [ITEM, *shared],
-        USER,
-    )
+    keys = [ITEM, *(name for name in groups if name in seen.columns)]
+    taken = lookup_join(seen.select(USER, *keys), ranked.drop(SCORE), keys, USER)
     # The first free ranks lie on page 0 or on a page that follows a nearly exhausted one.
     page = f"int(({POOL_RANK} - 1) DIV {page_size})"
-    page_ends = seen.where(f"({POOL_RANK} - 1) % {page_size} >= {page_size - k}")
+    page_ends = taken.where(f"({POOL_RANK} - 1) % {page_size} >= {page_size - k}")
     marks = stack(
         [
-            seen.selectExpr(*owner, f"{page} AS page", POOL_RANK),
+            taken.selectExpr(*owner, f"{page} AS page", POOL_RANK),
             page_ends.selectExpr(*owner, f"{page} + 1 AS page"),
             users.selectExpr(*owner, "0 AS page"),
         ]
     )
+    start = f"page * {page_size}"
+    enough = f"sequence({start} + 1, {start} + least({k} + size(taken), {page_size}))"
     free = (
         marks.groupBy(*owner, "page")
         .agg(F.collect_set(POOL_RANK).alias("taken"))
-        .join(users, owner)
-        .withColumn(POOL_RANK, F.explode(first_free_ranks("taken", f"page * {page_size}", k)))
-        .where(f"{POOL_RANK} <= (page + 1) * {page_size}")
-        .drop("taken", "page")
+        .withColumn("free", F.expr(f"slice(array_except({enough}, taken), 1, {k})"))
+        .groupBy(*owner)
+        .agg(F.expr(f"slice(sort_array(flatten(collect_list(free))), 1, {k}) AS free"))
+    )
+    picks = (
+        free.join(users, owner)
+        .select(*users.columns, F.posexplode("free").alias(RANK, POOL_RANK))
+        .withColumn(RANK, F.expr(f"{RANK} + 1"))
     )
-    picks = top_k(free, owner, [POOL_RANK], k, RANK)
     return lookup_join(picks, ranked, [*groups, POOL_RANK], USER).drop(POOL_RANK)

@@ -85,12 +85,19 @@ def count_votes(
     return counted.unionByName(*parts) if parts else counted
 
 
-def vote_rows(history: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """One row per vote, for ``content_id`` by ``source_content_id``, with both inputs' columns."""
+def vote_rows(history: DataFrame, neighbors: DataFrame, among: str | None = None) -> DataFrame:
+    """One row per vote, for ``content_id`` by ``source_content_id``, with both inputs' columns.
+
+    ``among`` may name an array column of the history; then only votes for its items are kept.
+    """
     lists = _as_lists(neighbors)
-    voters = history.where(f"{STRENGTH} > 0")
-    joined = salted_join(voters, lists, ITEM, USER)
-    votes = joined.select(*history.columns, F.inline(F.arrays_zip(*lists.columns[1:])))
+    joined = salted_join(history.where(f"{STRENGTH} > 0"), lists, ITEM, USER)
+    places = f"sequence(1, size({NEIGHBOR}))"
+    if among:
+        chosen = f"array_intersect({NEIGHBOR}, {among})"
+        places = f"transform({chosen}, item -> array_position({NEIGHBOR}, item))"
+    entries = (f"{name}[place - 1] AS {name}" for name in lists.columns[1:])
+    votes = joined.selectExpr("*", f"explode({places}) AS place").selectExpr(*history.columns, *entries)
     return votes.withColumnRenamed(ITEM, SOURCE).withColumnRenamed(NEIGHBOR, ITEM)
 
 

@@ -92,7 +92,7 @@ def content_rec_explanations(
     """Split each content recommendation's score into title, category and length shares."""
     run = Run(spark, source, output_dir, settings)
     parts = run.together(
-        tables.content_lists, tables.content_history, tables.content_neighbors, tables.item_vectors
+        tables.content_lists, tables.warm_histories, tables.content_neighbors, tables.item_vectors
     )
     return explanations.score_parts(*parts)
 

@@ -71,6 +71,7 @@ class Run:
         self.settings = settings
         self._rebuild = rebuild
         self._tables: dict[SharedTable, DataFrame] = {}
+        self._lenders: dict[SharedTable, Run] = {}
         self._locks: dict[SharedTable, threading.Lock] = {}
 
     def read(self, table: str, *columns: str) -> DataFrame:
@@ -108,12 +109,14 @@ class Run:
         """Whether this run has already made or reused the table."""
         return table in self._tables
 
-    def provide(self, table: SharedTable, frame: DataFrame) -> None:
-        """Use ``frame`` wherever this run needs the table."""
-        self._tables[table] = frame
+    def borrow(self, table: SharedTable, lender: "Run") -> None:
+        """Take the table from another run whenever it is needed, instead of making it."""
+        self._lenders[table] = lender
 
     def table(self, table: SharedTable) -> DataFrame:
         """The table's rows, made at most once in a run."""
+        if table in self._lenders:
+            return self._lenders[table].table(table)
         with self._locks.setdefault(table, threading.Lock()):
             if table not in self._tables:
                 self._tables[table] = self._reuse_or_build(table)

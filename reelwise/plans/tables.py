@@ -10,7 +10,6 @@ from reelwise.models import (
     item_features,
     personas,
     recommenders,
-    scoring,
     trending,
     user_features,
 )
@@ -54,6 +53,13 @@ def cohorts(run: Run) -> DataFrame:
     return interactions.cohorts(train, test, run.settings.threshold)
 
 
+@shared_table("warm_histories", uses=[cohorts])
+def warm_histories(run: Run) -> DataFrame:
+    """What the test users saw, and how often they finished it, in the train split."""
+    train = run.read("train_views", *FEEDBACK)
+    return recommenders.warm_histories(train, cohorts(run), run.settings.threshold)
+
+
 @shared_table("interaction_strength", reads=_TRAIN, settings=["threshold"])
 def strengths(run: Run) -> DataFrame:
     """The number of qualified train views of each user and item."""
@@ -113,22 +119,15 @@ def content_neighbors(run: Run) -> DataFrame:
     return nearest_by_content(vectors, vectors, run.settings.content_neighbors)
 
 
-@shared_table("content_history", uses=[cohorts])
-def content_history(run: Run) -> DataFrame:
-    """What the users served by the content model have seen and liked."""
-    train = run.read("train_views", *FEEDBACK)
-    return recommenders.content_history(train, cohorts(run), run.settings.threshold)
-
-
 @shared_table(
     "content_all_top{list_length}",
-    uses=[content_history, content_neighbors],
+    uses=[warm_histories, content_neighbors],
     settings=["list_length"],
 )
 def content_lists(run: Run) -> DataFrame:
     """Content-based lists of all test users who have a history."""
-    parts = run.together(content_history, content_neighbors)
-    return scoring.recommend(*parts, run.settings.list_length)
+    parts = run.together(warm_histories, content_neighbors)
+    return recommenders.content_lists(*parts, run.settings.list_length)
 
 
 @shared_table("content_warm_top{list_length}", uses=[content_lists])
@@ -154,13 +153,12 @@ def trending_pool(run: Run) -> DataFrame:
 
 
 @shared_table(
-    "trending_all_top{list_length}", uses=[trending_pool, cohorts], settings=["list_length"]
+    "trending_all_top{list_length}", uses=[trending_pool, warm_histories], settings=["list_length"]
 )
 def trending_lists(run: Run) -> DataFrame:
     """Trending lists of all test users."""
-    pool, users = run.together(trending_pool, cohorts)
-    train = run.read("train_views", USER, ITEM)
-    return recommenders.trending_lists(pool, train, users, run.settings.list_length)
+    parts = run.together(trending_pool, warm_histories, cohorts)
+    return recommenders.trending_lists(*parts, run.settings.list_length)
 
 
 @shared_table("trending_warm_top{list_length}", uses=[trending_lists])

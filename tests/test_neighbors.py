@@ -60,7 +60,6 @@ def heavy_users(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    monkeypatch.setattr(content_neighbors, "SINGLE_TILE_ITEMS", 0)
     monkeypatch.setattr(content_neighbors, "TILE_SIZE", 24)
     monkeypatch.setattr(content_neighbors, "CROWD_SIZE", 10)
     monkeypatch.setattr(tiles, "VISITS_PER_BLOCK", 60)
