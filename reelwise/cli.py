@@ -77,7 +77,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="reelwise", description="Recommendation and persona jobs.")
+    parser = argparse.ArgumentParser(
+        prog="reelwise", description="Recommendation and persona jobs."
+    )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)

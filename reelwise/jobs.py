@@ -34,11 +34,11 @@ _MODULES = (
     user_streams,
     list_streams,
 )
-_JOB_PARAMETERS = ["spark", "source", "output_dir", "settings"]
+_JOB_PARAMETERS = ["spark", "source", "output", "settings"]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
     for module in _MODULES
     for name, member in vars(module).items()
-    if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:4] == _JOB_PARAMETERS
+    if inspect.isfunction(member) and inspect.getfullargspec(member).args == _JOB_PARAMETERS
 }

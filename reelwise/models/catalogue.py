@@ -52,10 +52,10 @@ def as_ledger(items: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger after the changes. Merging the same changes again alters nothing."""
+def merge_changes(*logs: DataFrame) -> DataFrame:
+    """One ledger from any ledgers and logs of changes. Order and repetition don't matter."""
     newest_first = [F.desc_nulls_last("changed_at"), F.desc("change_id")]
-    return top_k(stack([ledger, _with_finite_lengths(changes)]), [ITEM], newest_first, 1)
+    return top_k(_with_finite_lengths(stack(logs)), [ITEM], newest_first, 1)
 
 
 def live_items(ledger: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ Through their lengths nearly all pairs are somewhat similar, so an inverted inde
 short cut. The search uses bounds instead.
 
 1. Items are filed on shelves, once among all studios and once within their own, and also under
-   their rarest title terms. A shelf is sorted by genre, language and length, and the shelves are cut
-   into tiles. Where a crowd of items shares its categories, they are filed under all their terms.
+   their rarest title terms. A shelf is sorted by genre, language and length, and the shelves are
+   cut into tiles. Where a crowd of items shares its categories, they are filed under all their
+   terms.
 2. A directory says which tiles hold which combinations of term, studio, genre and language, with
    the range of lengths and the most that a title can add there.
 3. Every query first visits the most promising tiles of its own categories. The k-th best
@@ -40,7 +41,6 @@ CROWD_SIZE = 8192
 # Outside a crowd, an item is filed under terms until the rest of its title is at most this long.
 UNFILED_TITLE = 0.7
 _MAX_CROWDS = 100_000
-_VISITS_PER_SOLE_TILE = 1024
 
 _RADIUS = f"hypot({', '.join(LENGTHS)}) AS radius"
 _TITLED = "double(size(terms) > 0)"
@@ -59,14 +59,15 @@ def nearest_by_content(
     same number of visits, most promising tiles first.
     """
     queries, items = queries.withColumnRenamed(ITEM, "query"), items.withColumnRenamed(ITEM, "item")
-    if items.count() > UNFILED_TILES * TILE_SIZE:
+    query_count, item_count = concurrently(items.sparkSession, queries.count, items.count)
+    if item_count > UNFILED_TILES * TILE_SIZE:
         matches = _search_shelves(queries, items, k, exact_share)
     else:
         matches = tiles.visit_tiles(
             queries.selectExpr("query", *VECTOR, f"0 AS {TILE}", "0D AS floor"),
+            query_count,
             items.selectExpr("item", *VECTOR, f"0 AS {TILE}"),
             partial(best_in_tile, k=k),
-            visits_per_block=_VISITS_PER_SOLE_TILE,
         )
     return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
 
@@ -82,8 +83,9 @@ def _search_shelves(queries: DataFrame, items: DataFrame, k: int, exact_share: f
     if exact_share < 1:
         visits = _within_budget(visits, exact_share)
     visitors = visits.select("query", TILE).join(queries.select("query", *VECTOR, "floor"), "query")
-    matches = tiles.visit_tiles(visitors, members, partial(best_in_tile, k=k))
-    return tiles.merge_matches(matches, k, visits.count())
+    visit_count = visits.count()
+    matches = tiles.visit_tiles(visitors, visit_count, members, partial(best_in_tile, k=k))
+    return tiles.merge_matches(matches, visit_count, k)
 
 
 def _lookup_key(pattern: str, *more: str) -> Column:
@@ -183,15 +185,16 @@ def _with_floors(queries: DataFrame, members: DataFrame, directory: DataFrame, k
     """Add a ``floor``: a similarity that at least ``k`` other items are known to reach, or 0."""
     at_home = _probes(queries).where("(pattern | 1) = (known | 1)")
     well_stocked = directory.where(f"term_entries = 0 OR term_entries >= {k}")
-    visits = (
+    visits = materialize(
         _with_bounds(at_home, well_stocked)
         .groupBy("query", "key")
         .agg(F.max_by(TILE, "bound").alias(TILE))
         .select("query", TILE)
         .distinct()
     )
-    visitors = materialize(visits).join(queries.select("query", *VECTOR), "query")
-    floors = tiles.visit_tiles(visitors, members, partial(floors_in_tile, k=k), FLOORS)
+    visitors = visits.join(queries.select("query", *VECTOR), "query")
+    measure = partial(floors_in_tile, k=k)
+    floors = tiles.visit_tiles(visitors, visits.count(), members, measure, FLOORS)
     best = floors.groupBy("query").agg(F.max("floor").alias("floor"))
     return queries.join(best, "query", "left").withColumn("floor", F.expr("greatest(floor, 0D)"))
 

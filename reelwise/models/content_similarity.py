@@ -71,7 +71,9 @@ def _unit_entries(*tables: pa.Table) -> tuple[list[_Entries], int]:
     parts: list[list] = [[] for _ in tables]
     width = len(LENGTHS)
     for name in (*CATEGORIES, "terms"):
-        columns = [pc.list_flatten(each[name]) if name == "terms" else each[name] for each in tables]
+        columns = [
+            pc.list_flatten(each[name]) if name == "terms" else each[name] for each in tables
+        ]
         values, codes = encode(*columns)
         for part, own_codes in zip(parts, codes):
             part.append(width + own_codes)
@@ -86,7 +88,8 @@ def _unit_entries(*tables: pa.Table) -> tuple[list[_Entries], int]:
         weights = [table[name].to_numpy() for name in LENGTHS]
         weights += [table[name].is_valid().to_numpy() for name in CATEGORIES]
         weights += [pc.list_flatten(table["weights"]).to_numpy()]
-        entries.append(_Entries(row, feature, np.concatenate(weights) / table["norm"].to_numpy()[row]))
+        norms = table["norm"].to_numpy()
+        entries.append(_Entries(row, feature, np.concatenate(weights) / norms[row]))
     return entries, width
 
 
@@ -96,7 +99,8 @@ def _cosines(visitors: pa.Table, members: pa.Table) -> Iterator[np.ndarray]:
     Common features are multiplied as matrices, and rare ones are added where they meet.
     """
     (ours, theirs), width = _unit_entries(visitors, members)
-    our_counts, their_counts = (np.bincount(side.feature, minlength=width) for side in (ours, theirs))
+    our_counts = np.bincount(ours.feature, minlength=width)
+    their_counts = np.bincount(theirs.feature, minlength=width)
     is_common = our_counts * their_counts > _DENSE_SHARE * visitors.num_rows * members.num_rows
     left = ours.as_matrix(visitors.num_rows, is_common)
     right = theirs.as_matrix(members.num_rows, is_common).T.copy()

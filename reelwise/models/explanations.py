@@ -49,13 +49,14 @@ def unreachable_items(
 ) -> DataFrame:
     """The catalogue items that are nobody's neighbour, why not, and the test demand they miss."""
     good = qualifies(threshold)
+    train, test = train.where(has_both_ids()), test.where(has_both_ids())
     marks = stack(
         [
             metadata.selectExpr(ITEM, "true AS listed"),
             neighbors.selectExpr(f"{NEIGHBOR} AS {ITEM}", "true AS reachable"),
             neighbors.selectExpr(ITEM, "true AS has_neighbors"),
-            train.where(has_both_ids()).select(ITEM, F.lit(True).alias("viewed"), good.alias("liked")),
-            test.where(has_both_ids() & good).selectExpr(ITEM, "true AS demanded"),
+            train.select(ITEM, F.lit(True).alias("viewed"), good.alias("liked")),
+            test.where(good).selectExpr(ITEM, "true AS demanded"),
         ]
     )
     counts = marks.groupBy(ITEM).agg(*(F.count_if(name).alias(name) for name in marks.columns[1:]))

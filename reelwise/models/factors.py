@@ -4,16 +4,16 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from reelwise.columns import ITEM, RANK, SCORE, STRENGTH, USER
-from reelwise.operators.dot_search import top_dot_products
+from reelwise.operators.dot_search import top_dot_products, whiten
 from reelwise.operators.ranking import with_position
 from reelwise.operators.skew import lookup_join
 from reelwise.session import concurrently
 
-VECTOR_LENGTH = 16
-ITERATIONS = 8
-REGULARIZATION = 0.1
+VECTOR_LENGTH = 32
+ITERATIONS = 6
+REGULARIZATION = 1.0
 # How much more the model trusts a qualified view than the absence of one.
-CONFIDENCE = 5.0
+CONFIDENCE = 20.0
 _IDS_PER_BLOCK = 250_000
 
 
@@ -52,10 +52,7 @@ def learn_vectors(strengths: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
 
 def recommend(users: DataFrame, items: DataFrame, strengths: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` items of greatest dot product, other than those they have strength for."""
-    matches = top_dot_products(
-        users.withColumnRenamed(USER, "query"),
-        items.withColumnRenamed(ITEM, "item"),
-        k,
-        excluded=strengths.selectExpr(f"{USER} AS query", f"{ITEM} AS item"),
-    )
+    queries, items = users.withColumnRenamed(USER, "query"), items.withColumnRenamed(ITEM, "item")
+    held = strengths.selectExpr(f"{USER} AS query", f"{ITEM} AS item")
+    matches = top_dot_products(*whiten(queries, items, VECTOR_LENGTH), k, excluded=held)
     return matches.select("query", "rank", "item", "score").toDF(USER, RANK, ITEM, SCORE)

@@ -1,6 +1,6 @@
 """From a view log to implicit feedback: qualified views, strengths, histories and cohorts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.columns import DAY, ITEM, STRENGTH, USER
@@ -80,25 +80,18 @@ def cumulative_reach(qualified_views: DataFrame) -> DataFrame:
     Each day is reduced to mergeable sketches, so the running union sees one row per day. A merged
     theta sketch keeps the smallest hashes of its values, whatever their order or repetition.
     """
-    days = (
-        qualified_views.dropna(subset=[DAY])
-        .groupBy(DAY)
-        .agg(
-            F.expr("count(*) AS views"),
-            *(
-                F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS).alias(
-                    name
-                )
-                for name in (USER, ITEM)
-            ),
-        )
-    )
     so_far = Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def reached(sketches: str):
-        union = F.theta_union_agg(sketches, _SKETCH_BITS).over(so_far)
-        return F.theta_sketch_estimate(union)
+    def sketch(ids: str) -> Column:
+        # Sketches skip empty text, which is a valid id, so they are given hashes.
+        hashes = F.when(F.isnotnull(ids), F.xxhash64(ids))
+        return F.theta_sketch_agg(hashes, _SKETCH_BITS).alias(ids)
+
+    def reached(sketches: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS).over(so_far))
 
+    dated = qualified_views.dropna(subset=[DAY])
+    days = dated.groupBy(DAY).agg(F.count("*").alias("views"), sketch(USER), sketch(ITEM))
     return days.select(
         DAY,
         F.sum("views").over(so_far).alias("qualified_rows"),
@@ -154,7 +147,7 @@ def cohorts(train: DataFrame, test: DataFrame, threshold: float) -> DataFrame:
     )
     return users.selectExpr(
         USER,
-        "CASE WHEN NOT in_test THEN 'train_only' WHEN in_train THEN 'warm' ELSE 'cold' END AS cohort",
+        "IF(in_test, IF(in_train, 'warm', 'cold'), 'train_only') AS cohort",
         "has_history",
         "in_test AND has_history AS is_cf_warm",
     )

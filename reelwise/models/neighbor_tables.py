@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.columns import ITEM, NEIGHBOR, NEIGHBOR_COLUMNS, NEIGHBOR_RANK, SIMILARITY
 from reelwise.operators.components import connected_components
-from reelwise.operators.ranking import best_first, top_k
+from reelwise.operators.ranking import best_first, rank_within, top_k
 from reelwise.operators.skew import lookup_join
 from reelwise.operators.stacking import stack
 from reelwise.session import materialize
@@ -19,6 +19,27 @@ def keep_nearest(similarities: DataFrame, k: int) -> DataFrame:
     return top_k(similarities, [ITEM], order, k, NEIGHBOR_RANK).select(*NEIGHBOR_COLUMNS)
 
 
+def reverse(neighbors: DataFrame) -> DataFrame:
+    """The same pairs as lists of the neighbours, each of which gets all the items that list it."""
+    flipped = neighbors.selectExpr(f"{NEIGHBOR} AS {ITEM}", f"{ITEM} AS {NEIGHBOR}", SIMILARITY)
+    ranked = rank_within(flipped, [ITEM], best_first(SIMILARITY, NEIGHBOR), NEIGHBOR_RANK)
+    return ranked.select(*NEIGHBOR_COLUMNS)
+
+
+def agreement(by_audience: DataFrame, by_content: DataFrame) -> DataFrame:
+    """For each item with audience neighbours, how many of them are content neighbours too."""
+    alike = by_content.selectExpr(ITEM, NEIGHBOR, "true AS alike")
+    return (
+        by_audience.join(alike, [ITEM, NEIGHBOR], "left")
+        .groupBy(ITEM)
+        .agg(
+            F.expr("count(*) AS audience_neighbors"),
+            F.expr("count(alike) AS shared_neighbors"),
+            F.expr(f"sum(IF(alike, {SIMILARITY}, 0)) / sum({SIMILARITY}) AS explained_share"),
+        )
+    )
+
+
 def replace_lists(saved: DataFrame, items: DataFrame, fresh: DataFrame) -> DataFrame:
     """The saved table with fresh lists for ``items``, and each pair's ``previous_rank``."""
     saved = saved.select(*NEIGHBOR_COLUMNS, F.col(NEIGHBOR_RANK).alias("previous_rank"))

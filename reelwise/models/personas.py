@@ -98,9 +98,8 @@ def representatives(points: DataFrame) -> DataFrame:
 
 def demographics(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each cluster's median age and the regions where most of its members live."""
-    people = materialize(
-        members.join(profiles, USER, "left").selectExpr(CLUSTER, "double(age) AS age", "home_region")
-    )
+    profiled = members.join(profiles, USER, "left")
+    people = materialize(profiled.selectExpr(CLUSTER, "double(age) AS age", "home_region"))
     counts = people.groupBy(CLUSTER).agg(
         F.count("*").alias("users"), F.count("age").alias("users_with_age")
     )

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.columns import ITEM, PUBLISHER, RANK, USER
+from reelwise.columns import PUBLISHER, RANK, USER
 from reelwise.functions.numbers import zero_if_null
+from reelwise.models.scoring import first_two
 from reelwise.operators.skew import lookup_join
 from reelwise.operators.stacking import stack
 from reelwise.session import materialize
 
 
 def picks(live: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each subscriber's first two recommendations side by side, for those who have two."""
-    leading = lists.where(f"{RANK} <= 2").groupBy(USER)
-    wide = leading.agg(*(F.expr(f"max({ITEM}) FILTER (WHERE {RANK} = {n}) AS rec{n}") for n in (1, 2)))
-    served = lookup_join(live, materialize(wide.dropna()), USER, PUBLISHER)
+    """Each subscriber's first two recommendations, for those who have two."""
+    served = lookup_join(live, materialize(first_two(lists)), USER, PUBLISHER)
     return served.select(PUBLISHER, USER, "rec1", "rec2")
 
 

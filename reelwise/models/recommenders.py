@@ -31,7 +31,8 @@ def warm_histories(train: DataFrame, cohorts: DataFrame, threshold: float) -> Da
 
 def content_lists(histories: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
     """Lists from content neighbours, in which each qualified item votes once."""
-    return scoring.recommend(histories.withColumn(STRENGTH, F.least(STRENGTH, F.lit(1))), neighbors, k)
+    unweighted = histories.withColumn(STRENGTH, F.least(STRENGTH, F.lit(1)))
+    return scoring.recommend(unweighted, neighbors, k)
 
 
 def trending_lists(pool: DataFrame, histories: DataFrame, cohorts: DataFrame, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.columns import ITEM, LIST_COLUMNS, RANK, SCORE, SIMILARITY, STRENGTH, USER
-from reelwise.models.votes import KIND, Tally, count_votes, vote_rows
+from reelwise.models.votes import KIND, Tally, count_votes, votes_for
 from reelwise.operators.arrays import leaders
 from reelwise.operators.ranking import best_first, numbered, top_k
 from reelwise.operators.skew import lookup_join
@@ -45,18 +45,20 @@ def without_seen(lists: DataFrame, seen: DataFrame) -> DataFrame:
     return numbered(unseen, [USER], ["original_rank"], RANK)
 
 
-def sources_of(lists: DataFrame, history: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """One row for each recommendation and history item that voted for it.
+def first_two(lists: DataFrame, *groups: str) -> DataFrame:
+    """The first two items of each list that has two, side by side as ``rec1`` and ``rec2``."""
+    picks = (F.expr(f"max({ITEM}) FILTER (WHERE {RANK} = {rank}) AS rec{rank}") for rank in (1, 2))
+    return lists.where(f"{RANK} <= 2").groupBy(*groups, USER).agg(*picks).dropna()
 
-    Each history row takes its user's short list along, so that the votes for other items are
-    dropped where they arise and never reach a shuffle.
-    """
+
+def sources_of(lists: DataFrame, history: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """One row for each recommendation and history item that voted for it."""
     entry = F.struct(RANK, ITEM, SCORE)
     picks = lists.groupBy(USER).agg(F.sort_array(F.collect_list(entry)).alias("list"))
     picks = materialize(picks.selectExpr(USER, f"list.{ITEM} AS picks", f"list.{SCORE} AS scores"))
-    voters = materialize(lookup_join(history.where(f"{STRENGTH} > 0"), picks, USER, ITEM))
+    voters = lookup_join(history, picks, USER, ITEM)
     return (
-        vote_rows(voters, neighbors, among="picks")
+        votes_for(voters, neighbors, "picks")
         .withColumn(RANK, F.expr(f"int(array_position(picks, {ITEM}))"))
         .withColumn(SCORE, F.expr(f"scores[{RANK} - 1]"))
         .drop("picks", "scores")
@@ -75,7 +77,9 @@ def _lists_from_tally(tally: Tally, k: int, per_kind: int | None) -> pa.Table:
     return pa.table(columns, names=LIST_COLUMNS)
 
 
-def _lists_from_rows(votes: DataFrame, history: DataFrame, k: int, per_kind: int | None) -> DataFrame:
+def _lists_from_rows(
+    votes: DataFrame, history: DataFrame, k: int, per_kind: int | None
+) -> DataFrame:
     keys = [USER, ITEM, KIND] if per_kind else [USER, ITEM]
     summed = votes.groupBy(*keys).agg(F.expr(f"sum({SIMILARITY} * {STRENGTH}) AS {SCORE}"))
     candidates = summed.join(history, [USER, ITEM], "left_anti")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelwise.columns import DAY, ITEM, RANK, SCORE, USER
 from reelwise.functions.engagement import fade
 from reelwise.models.calendar import newest_day_column
-from reelwise.operators.ranking import best_first, top_k, top_overall
+from reelwise.operators.ranking import best_first, rank_within, top_k, top_overall
 from reelwise.operators.skew import lookup_join
 from reelwise.operators.stacking import stack
+from reelwise.session import materialize
 
 VIEW_COUNT = "qualified_view_count"
 POOL_RANK = "pool_rank"

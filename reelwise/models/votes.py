@@ -60,8 +60,8 @@ def count_votes(
 ) -> DataFrame:
     """Reduce each user's votes to rows of ``schema``. Both inputs should be saved.
 
-    ``from_tally`` does that inside a task for usual users. ``from_rows`` does the same for the users
-    with long histories, given the result of ``vote_rows`` and those histories.
+    ``from_tally`` does that inside a task for usual users. ``from_rows`` does the same for the
+    users with long histories, given one row per vote and those histories.
     """
     spark = history.sparkSession
     lengths = history.groupBy(USER).count()
@@ -75,7 +75,7 @@ def count_votes(
         long_users = materialize(lengths.where(f"count > {LONG_HISTORY}").select(USER))
         long = materialize(lookup_join(history, long_users, USER, ITEM, "left_semi"))
         history = lookup_join(history, long_users, USER, ITEM, "left_anti")
-        parts.append(from_rows(vote_rows(long, neighbors), long))
+        parts.append(from_rows(_vote_rows(long, neighbors), long))
 
     buckets = bucket_count(spark, (rows or 0) * (list_length or 1))
     usual = with_bucket(history.select(USER, ITEM, STRENGTH), USER, buckets)
@@ -85,19 +85,24 @@ def count_votes(
     return counted.unionByName(*parts) if parts else counted
 
 
-def vote_rows(history: DataFrame, neighbors: DataFrame, among: str | None = None) -> DataFrame:
-    """One row per vote, for ``content_id`` by ``source_content_id``, with both inputs' columns.
+def votes_for(history: DataFrame, neighbors: DataFrame, items: str) -> DataFrame:
+    """One row per vote for any item in the history's array column ``items``.
 
-    ``among`` may name an array column of the history; then only votes for its items are kept.
+    The other votes are dropped inside the neighbour lists and never become rows.
     """
-    lists = _as_lists(neighbors)
-    joined = salted_join(history.where(f"{STRENGTH} > 0"), lists, ITEM, USER)
-    places = f"sequence(1, size({NEIGHBOR}))"
-    if among:
-        chosen = f"array_intersect({NEIGHBOR}, {among})"
-        places = f"transform({chosen}, item -> array_position({NEIGHBOR}, item))"
-    entries = (f"{name}[place - 1] AS {name}" for name in lists.columns[1:])
-    votes = joined.selectExpr("*", f"explode({places}) AS place").selectExpr(*history.columns, *entries)
+    joined = salted_join(history.where(f"{STRENGTH} > 0"), _as_lists(neighbors), ITEM, USER)
+    similarity = f"{SIMILARITY}[array_position({NEIGHBOR}, {ITEM}) - 1]"
+    return (
+        joined.withColumnRenamed(ITEM, SOURCE)
+        .withColumn(ITEM, F.explode(F.array_intersect(NEIGHBOR, items)))
+        .withColumn(SIMILARITY, F.expr(similarity))
+        .drop(NEIGHBOR)
+    )
+
+
+def _vote_rows(history: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """One row per vote, for ``content_id`` by ``source_content_id``, with both inputs' columns."""
+    votes = lookup_join(neighbors, history.where(f"{STRENGTH} > 0"), ITEM, NEIGHBOR)
     return votes.withColumnRenamed(ITEM, SOURCE).withColumnRenamed(NEIGHBOR, ITEM)
 
 

@@ -19,6 +19,7 @@ from reelwise.functions.numbers import TIE_MARGIN, double_literal
 from reelwise.functions.vectors import as_matrix, squared_length
 from reelwise.operators import tiles
 from reelwise.operators.arrays import list_lengths
+from reelwise.operators.pca import second_moments
 from reelwise.operators.ranking import top_k
 from reelwise.operators.skew import lookup_join
 from reelwise.operators.tiles import TILE
@@ -26,7 +27,6 @@ from reelwise.session import materialize
 from reelwise.sources.sinks import literal_frame
 
 TILE_SIZE = 8192
-_VISITS_PER_BLOCK = 2048
 
 
 def top_dot_products(
@@ -36,10 +36,10 @@ def top_dot_products(
     excluded: DataFrame | None = None,
     positive_only: bool = False,
 ) -> DataFrame:
-    """For each query its ``k`` best items, as ``query, item, score, rank``.
+    """For each query its ``k`` best items, as ``query, item, rank, score``.
 
-    ``queries`` has ``query`` and ``vector``, ``items`` has ``item`` and ``vector``. The
-    ``query, item`` pairs of ``excluded`` are never returned and take up no place.
+    ``queries`` has ``query`` and ``vector``, ``items`` has ``item`` and ``vector``, and both should
+    be saved. The ``query, item`` pairs of ``excluded`` are never returned and take up no place.
     """
     if excluded is None:
         # Among items with the same vector, only the k lowest ids can win a place.
@@ -54,21 +54,40 @@ def top_dot_products(
     for first, last, longest in _waves(members):
         if first:
             searching = _still_searching(searching, found, k, longest)
-            open_queries = searching.count()
-            if not open_queries:
-                break
+        visit_count = searching.count() * (last - first + 1)
+        if not visit_count:
+            break
         wave = members.where(F.col(TILE).between(first, last))
         visits = searching.withColumn(TILE, F.expr(f"explode(sequence({first}L, {last}L))"))
         if excluded is not None:
             visits = visits.join(_barred_by_tile(excluded, wave), ["query", TILE], "left")
-        matches = tiles.visit_tiles(visits, wave, compare, visits_per_block=_VISITS_PER_BLOCK)
+        matches = tiles.visit_tiles(visits, visit_count, wave, compare)
         if first:
-            visit_count = found.count() + open_queries * (last - first + 1)
-            matches = tiles.merge_matches(found.union(matches), k, visit_count)
+            matches = tiles.merge_matches(found.union(matches), found.count() + visit_count, k)
         found = materialize(matches)
     return tiles.match_rows(found)
 
 
+def whiten(queries: DataFrame, items: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
+    """Change basis so that the items spread equally in all directions; dot products are kept.
+
+    Learned vectors are often long in directions that hardly any query looks at. Without those, the
+    lengths say far more about the scores, and the search stops sooner.
+    """
+    spreads, axes = np.linalg.eigh(second_moments(items, dimensions))
+    stretch = np.sqrt(spreads + 1e-6 * (spreads.max() or 1.0))
+
+    def mapped(frame: DataFrame, matrix: np.ndarray) -> DataFrame:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                vectors = pa.array(list(as_matrix(batch) @ matrix), batch["vector"].type)
+                yield batch.set_column(batch.schema.get_field_index("vector"), "vector", vectors)
+
+        return materialize(frame.mapInArrow(apply, frame.schema))
+
+    return mapped(queries, axes * stretch), mapped(items, axes / stretch)
+
+
 def _waves(members: DataFrame) -> list[tuple[int, int, float]]:
     """First tile, last tile and greatest length of runs of tiles that grow eightfold."""
     wave = F.expr(f"ceil(log(8, {TILE} + 1))").alias("wave")

@@ -97,7 +97,9 @@ def iterate_from(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, in
     return centres, MAX_ITERATIONS
 
 
-def assign(points: DataFrame, centres: Sequence[Sequence[float]], squared: bool = True) -> DataFrame:
+def assign(
+    points: DataFrame, centres: Sequence[Sequence[float]], squared: bool = True
+) -> DataFrame:
     """Add the number of the nearest centre as ``cluster`` and the ``distance`` to it.
 
     Distances, squared or not, are compared at nine decimals; ties go to the lower number.

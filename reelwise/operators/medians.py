@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 DIRECT_ROWS = 20_000
 
 
-def exact_medians(frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+def exact_medians(
+    frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
     """One row per group and column: ``feature`` (the column's name) and ``median_value``.
 
     A mergeable sketch first brackets each median. Clamping the values to that bracket leaves the

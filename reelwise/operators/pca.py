@@ -1,11 +1,15 @@
 """Principal components of centred points with few dimensions."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.vectors import as_matrix
+
 
 @dataclass(frozen=True)
 class Component:
@@ -15,23 +19,30 @@ class Component:
     variance_share: float
 
 
+def second_moments(points: DataFrame, dimensions: int) -> np.ndarray:
+    """The mean outer product of the ``vector`` column, reduced by Spark in one pass."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, rows = np.zeros((dimensions, dimensions)), 0
+        for vectors in map(as_matrix, filter(len, batches)):
+            products, rows = products + vectors.T @ vectors, rows + len(vectors)
+        columns = [np.arange(products.size), products.ravel(), np.full(products.size, rows)]
+        yield pa.record_batch(columns, names=["cell", "total", "rows"])
+
+    partials = points.select("vector").mapInArrow(sums, "cell bigint, total double, rows bigint")
+    means = partials.groupBy("cell").agg(F.expr("sum(total) / greatest(sum(rows), 1)"))
+    moments = np.zeros((dimensions, dimensions))
+    for cell, mean in means.collect():
+        moments.flat[cell] = mean
+    return moments
+
+
 def principal_components(points: DataFrame, dimensions: int, count: int) -> list[Component]:
     """The leading components of a ``vector`` column whose mean is zero.
 
-    Spark reduces the points to their covariance matrix in one pass. Each component is signed so
-    that its loading of greatest magnitude, the earliest one on a tie, is positive.
+    Each is signed so that its loading of greatest magnitude, the earliest on a tie, is positive.
     """
-    products = (f"avg(value * vector[{other}])" for other in range(dimensions))
-    rows = (
-        points.selectExpr("posexplode(vector) AS (axis, value)", "vector")
-        .groupBy("axis")
-        .agg(F.expr(f"array({', '.join(products)})"))
-    )
-    covariance = np.zeros((dimensions, dimensions))
-    for axis, values in rows.collect():
-        covariance[axis] = values
-
-    variances, directions = np.linalg.eigh(covariance)
+    variances, directions = np.linalg.eigh(second_moments(points, dimensions))
     components = []
     for index in np.argsort(-variances, kind="stable")[:count]:
         direction = directions[:, index]

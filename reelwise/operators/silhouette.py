@@ -81,8 +81,8 @@ def _score(batches: Iterator[pa.RecordBatch], clusters: list[_Cluster]) -> Itera
     sizes = np.array([cluster.size for cluster in clusters])
     for batch in filter(len, batches):
         blocks = np.array_split(as_matrix(batch), len(batch) // _ROWS_PER_BLOCK + 1)
-        distances = np.column_stack(
-            [np.concatenate([_mean_distances(block, each) for block in blocks]) for each in clusters]
+        distances = np.block(
+            [[_mean_distances(block, each)[:, None] for each in clusters] for block in blocks]
         )
         is_own = batch["cluster"].to_numpy()[:, None] == labels
         own_size = is_own @ sizes
@@ -91,4 +91,4 @@ def _score(batches: Iterator[pa.RecordBatch], clusters: list[_Cluster]) -> Itera
         larger = np.maximum(inside, outside)
         defined = (own_size > 1) & (larger > 0)
         values = np.divide(outside - inside, larger, out=np.zeros(len(batch)), where=defined)
-        yield pa.record_batch({"id": batch["id"], "cluster": batch["cluster"], "silhouette": values})
+        yield batch.select(["id", "cluster"]).append_column("silhouette", pa.array(values))

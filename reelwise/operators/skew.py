@@ -50,7 +50,8 @@ def salted_join(
     """A shuffle join that splits the hot keys of ``rows``. Right and full joins don't apply."""
     keys = [on] if isinstance(on, str) else on
     sides = shard_hot_keys(rows, partners, keys, spread_by, ROWS_PER_SHARD)
-    rows, partners = (side.repartition(full_width(rows.sparkSession), *keys, SHARD) for side in sides)
+    width = full_width(rows.sparkSession)
+    rows, partners = (side.repartition(width, *keys, SHARD) for side in sides)
     return rows.join(partners.hint("merge"), [*keys, SHARD], how).drop(SHARD)
 
 

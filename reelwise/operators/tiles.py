@@ -23,7 +23,9 @@ from reelwise.operators.skew import SHARD, shard_hot_keys
 from reelwise.session import full_width
 
 TILE = "tile"
-VISITS_PER_BLOCK = 8192
+# Each block of visitors needs its own copy of the tile, so blocks are as large as the cores allow.
+VISITS_PER_BLOCK = 16_384
+_LEAST_VISITS_PER_BLOCK = 1024
 # Scores are computed in stripes of about this many, which stay in the processor's cache.
 _SCORES_PER_STRIPE = 65_536
 
@@ -41,10 +43,10 @@ def cut_into_tiles(members: DataFrame, order: Sequence[Column | str], size: int)
 
 def visit_tiles(
     visits: DataFrame,
+    visit_count: int,
     members: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema = MATCHES,
-    visits_per_block: int | None = None,
 ) -> DataFrame:
     """Run ``compare(visitors, members)`` for every visited tile.
 
@@ -60,16 +62,18 @@ def visit_tiles(
         return compare(visitors, tile.take(first_rows))
 
     width = full_width(visits.sparkSession)
-    sides = shard_hot_keys(visits, members, [TILE], "query", visits_per_block or VISITS_PER_BLOCK)
+    per_block = min(max(ceil(visit_count / width), _LEAST_VISITS_PER_BLOCK), VISITS_PER_BLOCK)
+    sides = shard_hot_keys(visits, members, [TILE], "query", per_block)
     bucket = F.expr(f"int(({TILE} + {SHARD}) % {width})")
     left, right = (side.withColumn(BUCKET, bucket) for side in sides)
     return map_block_pairs(left, right, width, compare_block, schema, [TILE, SHARD])
 
 
-def merge_matches(matches: DataFrame, k: int, visits: int) -> DataFrame:
+def merge_matches(matches: DataFrame, visit_count: int, k: int) -> DataFrame:
     """Each query's ``k`` best distinct items over all its visits, in one row and best first."""
-    buckets = bucket_count(matches.sparkSession, visits * k)
-    return map_blocks(with_bucket(matches, "query", buckets), buckets, partial(_merge, k=k), MATCHES)
+    buckets = bucket_count(matches.sparkSession, visit_count * k)
+    by_query = with_bucket(matches, "query", buckets)
+    return map_blocks(by_query, buckets, partial(_merge, k=k), MATCHES)
 
 
 def match_rows(matches: DataFrame) -> DataFrame:
@@ -113,7 +117,8 @@ def best_matches(
         found.append((cells + stripe.start * members.num_rows, scores.ravel()[cells]))
     cells, values = map(np.concatenate, zip(*found))
     rows, columns = np.divmod(cells, members.num_rows)
-    return _as_matches(visitors["query"], rows, members["item"].combine_chunks(), columns, values, k)
+    items = members["item"].combine_chunks()
+    return _as_matches(visitors["query"], rows, items, columns, values, k)
 
 
 def _as_matches(
@@ -128,8 +133,13 @@ def _as_matches(
     kept, _ = leaders(rows, scores, k)
     starts, _ = runs(rows[kept])
     offsets = pa.array(np.append(starts, len(kept)), pa.int32())
-    lists = (pa.ListArray.from_arrays(offsets, each) for each in (items.take(columns[kept]), scores[kept]))
-    return pa.table([queries.take(rows[kept][starts]), *lists], names=MATCHES.names)
+    return pa.table(
+        {
+            "query": queries.take(rows[kept][starts]),
+            "items": pa.ListArray.from_arrays(offsets, items.take(columns[kept])),
+            "scores": pa.ListArray.from_arrays(offsets, scores[kept]),
+        }
+    )
 
 
 def _merge(matches: pa.Table, k: int) -> pa.Table:

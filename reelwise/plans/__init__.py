@@ -1,6 +1,6 @@
-"""The batch jobs. Each reads its inputs, applies the models, writes its outputs and returns a table.
+"""The batch jobs. Each applies the models to its inputs, writes its outputs and returns a table.
 
-Every job is called as ``job(spark, source, output_dir=None, settings=DEFAULTS)``. ``source`` is a
-folder of ``NAME.parquet`` tables or a mapping from table name to path. Without ``output_dir`` the
+Every job is called as ``job(spark, source, output=None, settings=DEFAULTS)``. ``source`` is a
+folder of ``NAME.parquet`` tables or a mapping from table name to path. Without ``output`` the
 job works in a fresh folder under ``spark.checkpoint.dir``.
 """

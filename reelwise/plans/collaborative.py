@@ -15,16 +15,16 @@ from reelwise.sources.inputs import Source
 
 
 def cf_neighbors(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save each item's nearest items by shared audience: the reusable collaborative model."""
-    return tables.cf_neighbors(Run(spark, source, output_dir, settings))
+    return tables.cf_neighbors(Run(spark, source, output, settings))
 
 
 def approx_cf_neighbors(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     recall: float = 0.9,
@@ -34,14 +34,14 @@ def approx_cf_neighbors(
     The similarities are exact and the table has the schema of the exact one, so scoring can use
     either. ``recall`` is the least share of the exact neighbours to find.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     strengths = tables.strengths(run)
     neighbors = approximately_nearest(strengths, settings.cf_neighbors, recall, settings.seed)
     return run.save("approx_cf_neighbors_top{cf_neighbors}", neighbors)
 
 
 def cf_neighbors_merge(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Update the stored strengths and neighbours with a batch of views, given as ``test_views``.
 
@@ -49,7 +49,7 @@ def cf_neighbors_merge(
     the lists that the batch can have changed are searched anew, and ``previous_rank`` shows how
     they moved. A batch is known by its files, so giving it again changes nothing.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     batch = _strengths_of(run, "test_views")
     batch_id = run.inputs.fingerprint("test_views")
     store = run.versions("cf_state_top{cf_neighbors}_threshold{threshold:g}")
@@ -64,20 +64,21 @@ def cf_neighbors_merge(
     merged = materialize(interactions.add_strengths(saved.read("strengths"), batch))
     stale = materialize(stale_items(batch, merged, neighbors))
     fresh = nearest_by_audience(merged, settings.cf_neighbors, only=stale)
-    state = {"strengths": merged, "neighbors": neighbor_tables.replace_lists(neighbors, stale, fresh)}
+    updated = neighbor_tables.replace_lists(neighbors, stale, fresh)
+    state = {"strengths": merged, "neighbors": updated}
     batches = [*saved.facts["batches"], batch_id]
     return store.commit(saved.number + 1, state, batches=batches).read("neighbors")
 
 
 def cf_rescore_job(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refresh everyone's list from the views of both splits, against the saved neighbours.
 
     The neighbours come from the train split alone, and are built only if the output folder has no
     complete table for these files and settings.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     newer = _strengths_of(run, "test_views")
     neighbors, history = run.together(
         tables.cf_neighbors,
@@ -88,54 +89,65 @@ def cf_rescore_job(
 
 
 def cf_recs_never_viewed(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Cut the collaborative lists down to items the user has not viewed at all, in either split."""
-    return never_viewed(Run(spark, source, output_dir, settings))
+    return never_viewed(Run(spark, source, output, settings))
 
 
 def cf_rec_explanations(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Explain each collaborative recommendation by the watched items whose votes make its score."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     strengths, neighbors = tables.strengths(run), tables.cf_neighbors(run)
     lists = materialize(scoring.recommend(strengths, neighbors, settings.list_length))
     return explanations.contributions(lists, strengths, neighbors)
 
 
 def cf_unreachable_items(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the items that collaborative filtering can never recommend, with the demand missed."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     run.check(tables.cf_neighbors, content_metadata=[ITEM], test_views=tables.FEEDBACK)
     train, test = (run.read(split, *tables.FEEDBACK) for split in ("train_views", "test_views"))
-    return explanations.unreachable_items(
-        run.read("content_metadata", ITEM), tables.cf_neighbors(run), train, test, settings.threshold
-    )
+    items, neighbors = run.read("content_metadata", ITEM), tables.cf_neighbors(run)
+    return explanations.unreachable_items(items, neighbors, train, test, settings.threshold)
 
 
 def history_coherence(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Measure how far each user's items are one another's neighbours and share further ones.
 
     Overlapping neighbourhoods give candidates several votes, which makes a list reliable.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     return coherence(tables.strengths(run), tables.cf_neighbors(run))
 
 
 def item_neighbor_groups(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group items that are among each other's three closest, to show tight and isolated spots."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     items = tables.strengths(run).select(ITEM).distinct()
     return neighbor_tables.mutual_groups(items, tables.cf_neighbors(run))
 
 
+def neighbor_agreement(
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show for each item how far its metadata explains the audience it shares with others.
+
+    ``explained_share`` is the part of its audience similarity that goes to content neighbours.
+    Where it is low, the content model is a poor stand-in for viewing data.
+    """
+    run = Run(spark, source, output, settings)
+    return neighbor_tables.agreement(*run.together(tables.cf_neighbors, tables.content_neighbors))
+
+
 def never_viewed(run: Run) -> DataFrame:
     """The collaborative lists without the items viewed in either split. They are not refilled."""
     run.check(tables.cf_lists, test_views=[USER, ITEM])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.columns import ITEM
-from reelwise.models import catalogue, explanations
+from reelwise.models import catalogue, explanations, neighbor_tables, recommenders
 from reelwise.models import item_features as features
 from reelwise.models.content_neighbors import nearest_by_content
 from reelwise.plans import tables
@@ -30,47 +30,62 @@ def length_statistics(run: Run) -> DataFrame:
     return literal_frame(run.spark, rows, "feature string, median double, scale double")
 
 
+@shared_table(
+    "new_item_neighbors_top{content_neighbors}",
+    reads={"content_changes": SCHEMAS["content_changes"]},
+    uses=[tables.item_vectors],
+    settings=["content_neighbors"],
+)
+def placed_new_items(run: Run) -> DataFrame:
+    """Each newly added item's nearest items of the catalogue as it was fitted."""
+    known, new = run.together(
+        tables.item_vectors,
+        lambda: materialize(features.feature_vectors(*_encodable_new_items(run))),
+    )
+    return nearest_by_content(new, known, run.settings.content_neighbors)
+
+
 def content_metadata_clean(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean the catalogue: one row per item, 'unknown' for missing text, medians for lengths."""
-    return tables.clean_items(Run(spark, source, output_dir, settings))
+    return tables.clean_items(Run(spark, source, output, settings))
 
 
 def title_vocabulary(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Choose the words and word pairs that describe titles, and weigh each by its rarity."""
-    return tables.vocabulary(Run(spark, source, output_dir, settings)).drop("term_rank")
+    return tables.vocabulary(Run(spark, source, output, settings)).drop("term_rank")
 
 
 def title_tfidf(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Turn every title into a unit-length vector of weighted words and word pairs."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     return features.title_weights(tables.clean_items(run), tables.vocabulary(run)).drop("term_rank")
 
 
 def item_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build each item's feature vector: title weights, category indicators and scaled lengths."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     return features.feature_rows(*run.together(lambda: tables.scaled_items(run), tables.vocabulary))
 
 
 def content_neighbors(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save each item's most similar items by title, studio, genre, language and length."""
-    return tables.content_neighbors(Run(spark, source, output_dir, settings))
+    return tables.content_neighbors(Run(spark, source, output, settings))
 
 
 def approx_content_neighbors(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     exact_share: float = 0.91,
@@ -80,17 +95,17 @@ def approx_content_neighbors(
     At least ``exact_share`` of the items get their exact lists; the search for the others stops at
     the same effort. Similarities are exact and the table has the schema of the exact one.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     vectors = tables.item_vectors(run)
     neighbors = nearest_by_content(vectors, vectors, settings.content_neighbors, exact_share)
     return run.save("approx_content_neighbors_top{content_neighbors}", neighbors)
 
 
 def content_rec_explanations(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split each content recommendation's score into title, category and length shares."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     parts = run.together(
         tables.content_lists, tables.warm_histories, tables.content_neighbors, tables.item_vectors
     )
@@ -98,34 +113,50 @@ def content_rec_explanations(
 
 
 def catalogue_upsert(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge new, edited and removed items into the stored catalogue, and return its items.
 
     The first run starts from ``content_metadata``. An item's newest change decides, in whichever
     run it arrives, and a run that is stopped leaves the earlier version in place.
     """
-    return _merged_catalogue(Run(spark, source, output_dir, settings))
+    run = Run(spark, source, output, settings)
+    changes = run.read("content_changes")
+    store = run.versions("catalogue")
+    saved = store.latest()
+    if saved is None:
+        items = catalogue.one_row_per_item(run.read("content_metadata"))
+        saved = store.commit(0, {"ledger": catalogue.as_ledger(items)})
+    merged = catalogue.merge_changes(saved.read("ledger"), changes)
+    return catalogue.live_items(store.commit(saved.number + 1, {"ledger": merged}).read("ledger"))
 
 
 def new_item_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Encode newly added items with the saved feature model, ignoring what it has never seen."""
-    return features.feature_rows(*_encodable_new_items(Run(spark, source, output_dir, settings)))
+    return features.feature_rows(*_encodable_new_items(Run(spark, source, output, settings)))
 
 
 def new_item_neighbors(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Place newly added items, which nobody has watched yet, among the catalogue's items."""
-    run = Run(spark, source, output_dir, settings)
-    known, new = run.together(
-        tables.item_vectors,
-        lambda: materialize(features.feature_vectors(*_encodable_new_items(run))),
-    )
-    neighbors = nearest_by_content(new, known, settings.content_neighbors)
-    return run.save("new_item_neighbors_top{content_neighbors}", neighbors)
+    return placed_new_items(Run(spark, source, output, settings))
+
+
+def new_item_recs(
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give newly added items an audience: each test user's best matches among them.
+
+    A new item scores the sum of its similarities to those of the user's qualified train items that
+    are among its neighbours. No other list can hold an item before the models are built again.
+    """
+    run = Run(spark, source, output, settings)
+    histories, placed = run.together(tables.warm_histories, placed_new_items)
+    offers = materialize(neighbor_tables.reverse(placed))
+    return recommenders.content_lists(histories, offers, settings.list_length)
 
 
 def saved_feature_model(run: Run) -> features.FeatureModel:
@@ -140,21 +171,9 @@ def saved_feature_model(run: Run) -> features.FeatureModel:
     )
 
 
-def _merged_catalogue(run: Run) -> DataFrame:
-    changes = run.read("content_changes")
-    store = run.versions("catalogue")
-    saved = store.latest()
-    if saved is None:
-        items = catalogue.one_row_per_item(run.read("content_metadata"))
-        saved = store.commit(0, {"ledger": catalogue.as_ledger(items)})
-    merged = catalogue.merge_changes(saved.read("ledger"), changes)
-    return catalogue.live_items(store.commit(saved.number + 1, {"ledger": merged}).read("ledger"))
-
-
 def _encodable_new_items(run: Run) -> tuple[DataFrame, DataFrame]:
-    """The items that changes have added, prepared by the saved model, and its vocabulary."""
-    run.check(tables.clean_items, content_changes=SCHEMAS["content_changes"])
-    model, items = run.together(lambda: saved_feature_model(run), lambda: _merged_catalogue(run))
-    changed = items.where("last_change_id IS NOT NULL")
+    """The items that the changes add, prepared by the saved model, and that model's vocabulary."""
+    changed = catalogue.live_items(catalogue.merge_changes(run.read("content_changes")))
+    model = saved_feature_model(run)
     added = changed.join(tables.clean_items(run), ITEM, "left_anti")
     return materialize(model.prepare(added)), model.vocabulary

@@ -61,13 +61,13 @@ class Run:
         self,
         spark: SparkSession,
         source: Source,
-        output_dir: str | None = None,
+        output: str | None = None,
         settings: Settings = DEFAULTS,
         rebuild: bool = False,
     ):
         self.spark = spark
         self.inputs = Inputs(spark, source)
-        self.output_dir = os.fspath(output_dir or new_scratch_folder(spark)).rstrip("/")
+        self.output = os.fspath(output or new_scratch_folder(spark)).rstrip("/")
         self.settings = settings
         self._rebuild = rebuild
         self._tables: dict[SharedTable, DataFrame] = {}
@@ -86,10 +86,10 @@ class Run:
         """Fail before any work is done unless the inputs of these tables are usable."""
         self.inputs.check(_merge_reads([reads, *(table.reads for table in tables)]))
 
-    def path(self, output: str | SharedTable) -> str:
+    def path(self, name: str | SharedTable) -> str:
         """Where an output lies. Its name may refer to settings, as in ``top{list_length}``."""
-        pattern = output if isinstance(output, str) else output.name_pattern
-        return f"{self.output_dir}/{pattern.format(**asdict(self.settings))}"
+        pattern = name if isinstance(name, str) else name.name_pattern
+        return f"{self.output}/{pattern.format(**asdict(self.settings))}"
 
     def save(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a Parquet output and return it as read back."""

@@ -21,6 +21,8 @@ from reelwise.settings import DEFAULTS, Settings
 from reelwise.sources.inputs import Source
 from reelwise.sources.sinks import literal_frame, write_csv
 
+_CENTRE = "cluster int, centre array<double>"
+
 
 @shared_table("persona_model_k{clusters}", uses=[tables.members])
 def persona_model(run: Run) -> DataFrame:
@@ -36,92 +38,95 @@ def persona_model(run: Run) -> DataFrame:
 
 
 def persona_clustering_job(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Segment all users into engagement personas by k-means on their scaled features.
 
     The same input always gives the same labels, numbered from the lightest viewers up. Features,
     assignments, cluster sizes, means and exact medians are written as CSV under ``csv/``.
     """
-    run = Run(spark, source, output_dir, settings, rebuild=True)
+    run = Run(spark, source, output, settings, rebuild=True)
     members, _ = run.together(tables.members, lambda: _export_features(run))
     summary = materialize(personas.summaries(members))
-    by_cluster = {
-        "cluster_sizes": summary.select(CLUSTER, "cluster_size").distinct(),
-        "cluster_means": personas.wide_summary(summary, "mean_value"),
-        "cluster_medians": personas.wide_summary(summary, "median_value"),
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1).sortWithinPartitions(CLUSTER)
+
+    exports = {
+        "csv/cluster_assignments": members.select(USER, CLUSTER),
+        "csv/cluster_sizes": in_order(summary.select(CLUSTER, "cluster_size").distinct()),
+        "csv/cluster_means": in_order(personas.wide_summary(summary, "mean_value")),
+        "csv/cluster_medians": in_order(personas.wide_summary(summary, "median_value")),
     }
-    exports = {name: rows.coalesce(1).sortWithinPartitions(CLUSTER) for name, rows in by_cluster.items()}
-    exports["cluster_assignments"] = members.select(USER, CLUSTER)
-    run.together(*(partial(write_csv, rows, run.path(f"csv/{name}")) for name, rows in exports.items()))
+    run.together(*(partial(write_csv, rows, run.path(name)) for name, rows in exports.items()))
     return members
 
 
 def persona_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build every user's 13 engagement features from views, subscriptions and app opens."""
-    return _export_features(Run(spark, source, output_dir, settings))
+    return _export_features(Run(spark, source, output, settings))
 
 
 def persona_scaled_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compress and standardise the user features, so that none dominates the clustering."""
-    features = tables.features(Run(spark, source, output_dir, settings))
+    features = tables.features(Run(spark, source, output, settings))
     return features.select(USER, *Scaling.fit(features).columns())
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate the quartiles and tail of every user feature, to see which are heavy-tailed."""
-    return user_features.quantiles(tables.features(Run(spark, source, output_dir, settings)))
+    return user_features.quantiles(tables.features(Run(spark, source, output, settings)))
 
 
 def persona_summaries(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Profile each persona by its size, its share, and the mean and median of every feature."""
-    return personas.summaries(tables.members(Run(spark, source, output_dir, settings)))
+    return personas.summaries(tables.members(Run(spark, source, output, settings)))
 
 
 def persona_defining_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the three features that most set each persona apart, as a basis for naming it."""
-    members = tables.members(Run(spark, source, output_dir, settings))
+    members = tables.members(Run(spark, source, output, settings))
     return personas.defining_features(tables.as_points(members))
 
 
 def persona_representatives(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pick each persona's most typical user: the one closest to its centre."""
-    members = tables.members(Run(spark, source, output_dir, settings))
+    members = tables.members(Run(spark, source, output, settings))
     return personas.representatives(tables.as_points(members))
 
 
 def persona_demographics(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Describe each persona by its members' median age and their most common home regions."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     profiles = run.read("adventurers")
     return personas.demographics(tables.members(run), profiles)
 
 
 def persona_scatter(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count users per persona on a grid of completion against time watched, for a chart."""
-    return personas.scatter(tables.members(Run(spark, source, output_dir, settings)))
+    return personas.scatter(tables.members(Run(spark, source, output, settings)))
 
 
 def persona_elbow(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     max_clusters: int = 10,
@@ -130,13 +135,13 @@ def persona_elbow(
 
     The centres found for each count are saved as ``elbow_centres``.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     counts = range(1, max_clusters + 1)
     points = materialize(tables.as_points(tables.features(run)).select("id", "vector"))
     fitted = kmeans.fit(points, counts, settings.seed)
 
     centres = [(k, *row) for k, each in fitted.items() for row in enumerate(each.means.tolist())]
-    run.save("elbow_centres", literal_frame(spark, centres, "k int, cluster int, centre array<double>"))
+    run.save("elbow_centres", literal_frame(spark, centres, f"k int, {_CENTRE}"))
     users = points.count()
     inertia = {k: fitted[k].inertia if users else 0.0 for k in counts}
     curve = [(k, users, inertia[k], inertia[k - 1] - inertia[k] if k > 1 else None) for k in counts]
@@ -144,24 +149,39 @@ def persona_elbow(
 
 
 def persona_silhouette(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Measure how well the personas are separated, by the mean silhouette of all users."""
-    return _silhouettes(Run(spark, source, output_dir, settings)).selectExpr(
+    return _silhouettes(Run(spark, source, output, settings)).selectExpr(
         "count(*) AS users",
         f"size(collect_set({CLUSTER})) AS clusters",
         "avg(silhouette) AS silhouette",
     )
 
 
+def persona_separation(
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show which personas are distinct and which blur into others, by their members' silhouettes.
+
+    ``misfit_share`` is the share of members who are on average closer to another persona.
+    """
+    scored = _silhouettes(Run(spark, source, output, settings))
+    return scored.groupBy(CLUSTER).agg(
+        F.count("*").alias("users"),
+        F.avg("silhouette").alias("silhouette"),
+        F.expr("avg(int(silhouette < 0)) AS misfit_share"),
+    )
+
+
 def persona_pca(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Map the user base by projecting everyone onto the first two principal components.
 
     The components' loadings and shares of variance go to the report.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     points = materialize(tables.as_points(tables.features(run)).select(USER, "vector"))
     components = dict(zip(("pc1", "pc2"), principal_components(points, len(FEATURES), 2)))
     facts = {
@@ -169,35 +189,38 @@ def persona_pca(
         for name, component in components.items()
     }
     run.report("persona_pca", **facts)
-    return points.select(USER, *(dot_with(each.loadings).alias(name) for name, each in components.items()))
+    projections = (dot_with(each.loadings).alias(name) for name, each in components.items())
+    return points.select(USER, *projections)
 
 
 def persona_kmeans_stable(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Cluster users from a fixed start, so that any system can reproduce personas and numbers.
 
     The starting centres are users spaced evenly from light to heavy viewers, and no randomness is
     involved. The final centres are saved, and the last column counts the iterations.
     """
-    run = Run(spark, source, output_dir, settings)
-    points = materialize(tables.as_points(tables.features(run)).select(USER, "views_total", "vector"))
+    run = Run(spark, source, output, settings)
+    points = materialize(
+        tables.as_points(tables.features(run)).select(USER, "views_total", "vector")
+    )
     start = personas.spaced_start(points, settings.clusters)
     centres, iterations = kmeans.iterate_from(points, start) if len(start) else (start, 0)
-    saved = literal_frame(spark, enumerate(centres.tolist()), "cluster int, centre array<double>")
+    saved = literal_frame(spark, enumerate(centres.tolist()), _CENTRE)
     run.save("stable_centres_k{clusters}", saved)
     labelled = kmeans.assign(points, centres)
     return labelled.select(USER, CLUSTER, "distance", F.lit(iterations).alias("rounds"))
 
 
 def persona_assign_saved(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Label users by the saved personas once the feed's views are added, and show who moved.
 
     Nothing is clustered again. The new labels are merged into the stored assignments by user.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     run.check(persona_model, enriched_views)
 
     def newer_features() -> DataFrame:

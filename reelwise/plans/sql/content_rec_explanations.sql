@@ -9,5 +9,6 @@ SELECT adventurer_id, rec_rank, lists.content_id, score,
 FROM content_recommender_job lists
 JOIN content_votes USING (adventurer_id, content_id)
 JOIN unit_item_features a ON a.content_id = lists.content_id
-JOIN unit_item_features b ON b.content_id = source_id AND b.block = a.block AND b.feature = a.feature
+JOIN unit_item_features b
+    ON b.content_id = source_id AND b.block = a.block AND b.feature = a.feature
 GROUP BY ALL

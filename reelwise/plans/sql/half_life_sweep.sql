@@ -27,7 +27,8 @@ WITH grid AS (
     QUALIFY rec_rank <= 10
 ), hits AS (
     SELECT *,
-           row_number() OVER (PARTITION BY half_life_days, adventurer_id ORDER BY rec_rank) AS so_far
+           row_number() OVER (PARTITION BY half_life_days, adventurer_id ORDER BY rec_rank)
+               AS so_far
     FROM lists
     SEMI JOIN relevant_items USING (adventurer_id, content_id)
     JOIN judged_users USING (adventurer_id)

@@ -19,16 +19,16 @@ from reelwise.sources.sinks import write_csv
 
 
 def current_subscriptions(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Work out who subscribes to which publisher now, from subscriptions and cancellations."""
-    return _current(Run(spark, source, output_dir, settings))
+    return _current(Run(spark, source, output, settings))
 
 
 def publisher_picks_job(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     publisher: str | None = None,
@@ -38,7 +38,7 @@ def publisher_picks_job(
     The picks are written as CSV with a folder per publisher. Naming a ``publisher`` makes a
     separate export for that one alone and leaves the others as they are.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     live, name = _current(run), "csv/publisher_picks"
     if publisher is not None:
         live = live.where(F.col(PUBLISHER) == publisher)
@@ -51,19 +51,19 @@ def publisher_picks_job(
 
 
 def publisher_cohorts(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how many of each publisher's current subscribers collaborative filtering can serve."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     known, live, lists = run.read("publishers"), _current(run), never_viewed(run)
     return publishers.cohorts(known, live, tables.strengths(run), lists)
 
 
 def cancellation_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Describe how often, from how many publishers and how recently each user cancelled."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     views, opens, subscribed, cancelled = run.together(
         lambda: run.all_views(USER, DAY),
         lambda: run.read("app_opens", USER),
@@ -77,31 +77,31 @@ def cancellation_features(
 
 
 def idle_subscribers(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List churn candidates: settled subscribers who have stopped watching at that publisher."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     return _idle(run, _current(run))
 
 
 def persona_churn_rates(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare personas by cancellation rate and idle subscribers, to find those prone to churn."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     live, members = _current(run), tables.members(run)
     return personas.churn_rates(members, run.read("cancellations"), live, _idle(run, live))
 
 
 def churn_risk_model(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn which subscribers, as of the last train day, cancel within the churn horizon.
 
     A fifth of the users, chosen by id, is held out of training. The model is saved as
     ``churn_model``, and its area under the ROC curve on those users goes to the report.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     views = run.read("train_views", USER, RATIO, DAY)
     logs = run.read("subscriptions"), run.read("cancellations")
     cutoff = newest_day(views)

@@ -17,24 +17,24 @@ from reelwise.sources.sinks import replace_partitions
 
 
 def trending_scores(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save every item's score: its qualified train views, each fading with its age."""
-    return tables.trending_scores(Run(spark, source, output_dir, settings))
+    return tables.trending_scores(Run(spark, source, output, settings))
 
 
 def trending_pool(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank the most trending items: the candidates from which every user is served."""
-    return tables.trending_pool(Run(spark, source, output_dir, settings))
+    return tables.trending_pool(Run(spark, source, output, settings))
 
 
 def trending_by_publisher(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the most trending items at each publisher, all faded to the same newest day."""
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     views = tables.qualified_train(run, PUBLISHER, DAY)
     scores = trending.scores(views, settings.half_life_days, [PUBLISHER])
     ranked = top_k(scores, [PUBLISHER], best_first(SCORE, ITEM), settings.list_length, "trend_rank")
@@ -44,7 +44,7 @@ def trending_by_publisher(
 def trending_daily_backfill(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     first_day: int | None = None,
@@ -55,7 +55,7 @@ def trending_daily_backfill(
     The lists are written with a partition per day. With ``first_day`` or ``last_day``, only the
     days in that range are made and replaced.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     views = interactions.qualified(run.all_views(ITEM, RATIO, DAY), settings.threshold)
     if last_day is not None:
         views = views.where(F.col(DAY) <= last_day)
@@ -69,7 +69,7 @@ def trending_daily_backfill(
 
 
 def trending_scores_merge(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Roll the stored trending scores forward with a batch of views, given as ``test_views``.
 
@@ -77,7 +77,7 @@ def trending_scores_merge(
     old scores only need to be faded. A batch is known by its files, so giving it again changes
     nothing.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     batch = interactions.qualified(run.read("test_views", ITEM, RATIO, DAY), settings.threshold)
     batch_id = run.inputs.fingerprint("test_views")
     store = run.versions("trending_state_half_life{half_life_days:g}_threshold{threshold:g}")
@@ -92,7 +92,9 @@ def trending_scores_merge(
 
     anchor = saved.facts["anchor_day"]
     today = max({anchor, newest_day(batch)} - {None}, default=None)
-    rolled = trending.roll_forward(saved.read("scores"), anchor, batch, today, settings.half_life_days)
+    rolled = trending.roll_forward(
+        saved.read("scores"), anchor, batch, today, settings.half_life_days
+    )
     batches = [*saved.facts["batches"], batch_id]
     merged = store.commit(saved.number + 1, {"scores": rolled}, anchor_day=today, batches=batches)
     return merged.read("scores")

@@ -54,11 +54,13 @@ def write_csv(frame: DataFrame, path: str, folder_per: Sequence[str] = ()) -> No
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote. The schema keeps ids such as ``004164`` from turning numeric."""
+    """Read what ``write_csv`` wrote. The schema keeps ids such as ``004164`` as text."""
     return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a frame that lives in the plan, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

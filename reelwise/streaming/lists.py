@@ -29,7 +29,7 @@ def pool_items_seen(run: Run) -> DataFrame:
 def stream_trending_recs(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
@@ -38,7 +38,7 @@ def stream_trending_recs(
 
     The stream is ``test_views``. The pool comes from the train split and stays as it is.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     folder = run.path("stream_trending_recs_top{list_length}")
     stream = run.inputs.stream("test_views", USER, ITEM, files_per_batch=files_per_batch)
     pool, seen_before = tables.trending_pool(run), pool_items_seen(run)
@@ -60,7 +60,7 @@ def stream_trending_recs(
 def stream_cf_recs(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
@@ -70,7 +70,7 @@ def stream_cf_recs(
     The stream is ``test_views``. The neighbours and the starting strengths are the saved ones from
     the train split, and each batch rescores only the users who are in it.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     folder = run.path("stream_cf_recs_top{list_length}_threshold{threshold:g}")
     stream = run.inputs.stream("test_views", *tables.FEEDBACK, files_per_batch=files_per_batch)
     neighbors, starting = tables.cf_neighbors(run), tables.strengths(run)

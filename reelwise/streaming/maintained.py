@@ -76,7 +76,9 @@ class MaintainedTable:
         return reader.parquet(*(part.path("rows") for part in parts))
 
 
-def catch_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+def catch_up(
+    stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]
+) -> None:
     """Hand each batch of new or changed rows to ``on_batch``, until all present files are done."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
@@ -84,8 +86,8 @@ def catch_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame,
 
 def append_to_files(stream: DataFrame, folder: str) -> None:
     """Append the stream's new rows, each exactly once, to the Parquet table ``folder/table``."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start(f"{folder}/table").awaitTermination()
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    writer.format("parquet").trigger(availableNow=True).start(f"{folder}/table").awaitTermination()
 
 
 def upsert_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:

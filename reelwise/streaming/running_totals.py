@@ -45,7 +45,8 @@ def maintain_totals(
 ) -> DataFrame:
     """Keep a stored table of one row per key current from streams of ``contributions``.
 
-    ``totals`` maps each total to the name of its aggregate, and ``counts`` names the distinct counts.
+    ``totals`` maps each total to the name of its aggregate, and ``counts`` names the distinct
+    counts.
     """
     # In a stream, current_timestamp is the time of the batch, and a replay gets the same one.
     state = (

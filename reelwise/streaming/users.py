@@ -17,7 +17,7 @@ from reelwise.streaming.running_totals import contributions, maintain_totals
 def stream_persona_features(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
@@ -27,7 +27,7 @@ def stream_persona_features(
     Each user's last days are stored rather than their recency, which is worked out when the table
     is read. So a new day moves every user's recency without rewriting any row.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
 
     def records(table: str, log: str, *columns: str) -> DataFrame:
         rows = run.inputs.stream(table, *columns, files_per_batch=files_per_batch)
@@ -52,7 +52,7 @@ def stream_persona_features(
 def stream_current_subscriptions(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
@@ -62,7 +62,7 @@ def stream_current_subscriptions(
     A removed pair stays in the stored table with the day of its cancellation, so that an older
     subscription arriving late cannot bring it back.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     logs = (
         run.inputs.stream(table, files_per_batch=files_per_batch)
         for table in ("subscriptions", "cancellations")

@@ -14,7 +14,12 @@ from reelwise.session import materialize
 from reelwise.settings import DEFAULTS, Settings
 from reelwise.sources.inputs import Source
 from reelwise.sources.schemas import ddl
-from reelwise.streaming.maintained import MaintainedTable, append_to_files, catch_up, upsert_aggregate
+from reelwise.streaming.maintained import (
+    MaintainedTable,
+    append_to_files,
+    catch_up,
+    upsert_aggregate,
+)
 from reelwise.streaming.running_totals import contributions, maintain_totals
 
 # Trending weights grow with the day and restart after this many half-lives, long before overflow.
@@ -24,7 +29,7 @@ _EPOCH_HALF_LIVES = 64
 def stream_enriched_views(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
@@ -34,7 +39,7 @@ def stream_enriched_views(
     A view's good report with the greatest number wins, whenever it arrives. Bad reports are
     appended to a quarantine table with their reason.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     folder = run.path("stream_enriched_views")
     feed = run.inputs.stream("view_feed", files_per_batch=files_per_batch)
     metadata = run.read("content_metadata", *DURATION_COLUMNS)
@@ -55,7 +60,7 @@ def stream_enriched_views(
 def stream_qualified_views(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
@@ -64,7 +69,7 @@ def stream_qualified_views(
 
     A late row counts on its own day. Undated rows are appended but belong to no day.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     folder = run.path("stream_qualified_views_threshold{threshold:g}")
     views = run.inputs.stream("train_views", files_per_batch=files_per_batch)
     good = qualifies(settings.threshold)
@@ -85,14 +90,16 @@ def stream_qualified_views(
 def stream_interaction_strength(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's strength for each item, and the last day of it, current as views arrive."""
-    run = Run(spark, source, output_dir, settings)
-    views = run.inputs.stream("train_views", USER, ITEM, RATIO, DAY, files_per_batch=files_per_batch)
+    run = Run(spark, source, output, settings)
+    views = run.inputs.stream(
+        "train_views", USER, ITEM, RATIO, DAY, files_per_batch=files_per_batch
+    )
     pairs = (
         views.where(qualifies(settings.threshold) & has_both_ids())
         .groupBy(USER, ITEM)
@@ -105,7 +112,7 @@ def stream_interaction_strength(
 def stream_trending_scores(
     spark: SparkSession,
     source: Source,
-    output_dir: str | None = None,
+    output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
@@ -115,7 +122,7 @@ def stream_trending_scores(
     Instead of fading all scores whenever the day changes, later views are given more weight and the
     sums are scaled to the newest day when read. A batch thus touches only its own items.
     """
-    run = Run(spark, source, output_dir, settings)
+    run = Run(spark, source, output, settings)
     views = run.inputs.stream("train_views", ITEM, RATIO, DAY, files_per_batch=files_per_batch)
     epoch_days = settings.half_life_days * _EPOCH_HALF_LIVES
 

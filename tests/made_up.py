@@ -49,7 +49,7 @@ def item(id_, title="", studio="s", genre="g", language="en", minutes=1.0, secon
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """All input tables, deliberately dirty. One user and one item each hold a third of the views."""
+    """All input tables, deliberately dirty. One user and one item each hold a third of the log."""
     draw = random.Random(seed)
     users = ["004164", "12e345", "", " padded ", "a,b", 'quo"te', "\U0001f600", "￮", "U1"]
     users += [f"u{number}" for number in range(110)]
@@ -81,13 +81,22 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
         return with_repeats(
             [
-                (skewed(viewers), skewed(items), *place(), seconds(), ratio(), sometimes(draw.choice(days)))
+                (
+                    skewed(viewers),
+                    skewed(items),
+                    *place(),
+                    seconds(),
+                    ratio(),
+                    sometimes(draw.choice(days)),
+                )
                 for _ in range(count)
             ]
         )
 
     def values():
-        title = draw.choice([" ", "-", ",\t", "\n"]).join(draw.choices(words, k=draw.randrange(1, 6)))
+        title = draw.choice([" ", "-", ",\t", "\n"]).join(
+            draw.choices(words, k=draw.randrange(1, 6))
+        )
         length = draw.choice([0.0, 60.0, 60.0, 95.0, 300.0, 301.0, 640.0, 7000.0, -45.0])
         return (
             sometimes(draw.choice(["Big", "Big", "big", "Big ", "", "unknown", "Small"])),
@@ -105,7 +114,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def report(number):
         received = datetime(2025, 1, 10) + timedelta(hours=draw.randrange(200))
         odd_times = datetime(1970, 1, 1), datetime(2024, 1, 1), received, received + timedelta(1)
-        viewed = sometimes(received - timedelta(minutes=draw.randrange(9000)), *odd_times, share=0.15)
+        viewed = sometimes(
+            received - timedelta(minutes=draw.randrange(9000)), *odd_times, share=0.15
+        )
         ids = sometimes(draw.randrange(150)), skewed([*users, "newcomer"]), skewed(items)
         return number, *ids, *place(), seconds(), viewed, received
 
@@ -132,5 +143,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (user, sometimes(draw.randrange(18, 80), 0, 999), sometimes(draw.choice("NnSEWC")))
             for user in [*users[3:], "no_activity"]
         ],
-        "publishers": [("0042", "Same, Name"), ("1e5", "Same, Name"), ("p3", None), ("idle", "Été")],
+        "publishers": [
+            ("0042", "Same, Name"), ("1e5", "Same, Name"), ("p3", None), ("idle", "Été")
+        ],
     }

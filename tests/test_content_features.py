@@ -24,24 +24,32 @@ def test_terms_are_unicode_words_and_their_pairs(spark):
 
 def test_the_end_of_a_very_long_title_counts(spark, tmp_path, output):
     long_title = " ".join(f"w{number}" for number in range(20_000)) + " last words"
-    source = write_tables(tmp_path, content_metadata=[item("a", long_title), item("b", "Last, words")])
+    source = write_tables(
+        tmp_path, content_metadata=[item("a", long_title), item("b", "Last, words")]
+    )
     terms = content.title_vocabulary(spark, source, output).select("term")
     assert_same_rows(terms, [("last",), ("words",), ("last words",)])
 
 
 def test_the_vocabulary_is_cut_by_occurrences_then_term(spark, tmp_path, output):
     titles = ["z z z", "z", "b", "b", "a", "a", "once once once once once"]
-    source = write_tables(tmp_path, content_metadata=[item(f"i{n}", t) for n, t in enumerate(titles)])
+    source = write_tables(
+        tmp_path, content_metadata=[item(f"i{n}", t) for n, t in enumerate(titles)]
+    )
     vocabulary = content.title_vocabulary(spark, source, output, Settings(vocabulary_size=2))
     idf = math.log(8 / 3) + 1
     assert_same_rows(vocabulary, [("z", 2, 4, idf), ("a", 2, 2, idf)])
 
 
 def test_constant_lengths_stay_and_absent_ones_become_zero(spark, tmp_path, output):
-    rows = [item(name, minutes=0.1, seconds=gap) for name, gap in zip("abc", [None, math.nan, math.inf])]
+    rows = [
+        item(name, minutes=0.1, seconds=gap) for name, gap in zip("abc", [None, math.nan, math.inf])
+    ]
     features = content.item_features(spark, write_tables(tmp_path, content_metadata=rows), output)
     assert_same_rows(
-        features.where(F.col("block") == "numeric"), [(name, "numeric", "minutes", 0.1) for name in "abc"]
+        features.where(F.col("block") == "numeric"), [
+            (name, "numeric", "minutes", 0.1) for name in "abc"
+        ]
     )
 
 

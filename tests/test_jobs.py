@@ -22,7 +22,10 @@ from tests.support import (
 
 def part_files(output: str) -> dict[str, set[str]]:
     """The data files of each table. Spark gives them new names whenever it writes."""
-    return {table.name: {part.name for part in table.glob("*.parquet")} for table in Path(output).iterdir()}
+    return {
+        table.name: {part.name for part in table.glob("*.parquet")}
+        for table in Path(output).iterdir()
+    }
 
 
 def rewritten(before: dict[str, set[str]], output: str) -> set[str]:
@@ -41,8 +44,12 @@ def test_the_collaborative_job_writes_reports_and_replaces(spark, awkward, tmp_p
 
     # An item that was only sampled may still be recommended.
     train = [view("u1", "a"), view("u1", "b"), view("u2", "a"), view("u2", "b", ratio=0.1)]
-    recommending.cf_recommender_job(spark, write_tables(tmp_path, train_views=train, test_views=[]), output)
-    assert_same_rows(spark.read.parquet(f"{output}/cf_all_top10"), [("u2", 1, "b", 0.5**0.5, False)])
+    recommending.cf_recommender_job(
+        spark, write_tables(tmp_path, train_views=train, test_views=[]), output
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{output}/cf_all_top10"), [("u2", 1, "b", 0.5**0.5, False)]
+    )
     assert spark.read.parquet(f"{output}/cf_warm_top10").isEmpty()
 
 
@@ -59,7 +66,9 @@ def test_the_batch_job_makes_only_what_is_missing_or_outdated(spark, tmp_path, o
 
     before, smaller_pool = part_files(output), Settings(pool_size=20)
     recommending.recommenders_batch_job(spark, source, output, smaller_pool)
-    assert rewritten(before, output) == {"trending_pool", "trending_all_top10", "trending_warm_top10"}
+    assert rewritten(before, output) == {
+        "trending_pool", "trending_all_top10", "trending_warm_top10"
+    }
 
     before = part_files(output)
     add_file(source, "test_views", [view("newcomer", "007")])
@@ -100,7 +109,9 @@ def test_enrichment_accounts_for_every_report(spark, awkward, output):
 @pytest.mark.parametrize("share, cut", [(0, 0), (0.29, 29), (0.8, 80), (1, 100)])
 def test_the_split_follows_the_train_share_exactly(spark, tmp_path, output, share, cut):
     log = [view("u", "i", day=day) for day in [*range(101), None]]
-    source = write_tables(tmp_path, train_views=[], test_views=log, view_feed=[], content_metadata=[])
+    source = write_tables(
+        tmp_path, train_views=[], test_views=log, view_feed=[], content_metadata=[]
+    )
     views.temporal_split_job(spark, source, output, Settings(train_share=share))
     rows = {"train": cut + 1, "test": 100 - cut, "undated": 1}
     assert read_report(output, "temporal_split_job") == {"last_train_day": cut, "rows": rows}
@@ -125,7 +136,9 @@ def test_picks_read_back_unchanged_from_a_folder_per_publisher(spark, awkward, o
 
 
 def test_any_saved_lists_can_be_evaluated(spark, tmp_path, output):
-    test = [view("u1", "a"), view("u1", "b"), view("u1", "seen"), view("u2", "a"), view("cold", "a")]
+    test = [
+        view("u1", "a"), view("u1", "b"), view("u1", "seen"), view("u2", "a"), view("cold", "a")
+    ]
     source = write_tables(
         tmp_path,
         train_views=[view("u1", "seen"), view("u2", "seen")],
@@ -171,7 +184,9 @@ def test_reach_estimates_are_close_and_ignore_repeats(spark, tmp_path):
         reach = views.approx_qualified_stats(spark, {"train_views": str(tmp_path / name)})
         estimates.append(sorted(reach.drop("qualified_rows").collect()))
     assert estimates[0] == estimates[1]
-    assert estimates[0] == [(day, pytest.approx(10_000 * (day + 1), rel=0.05), 50) for day in range(10)]
+    assert estimates[0] == [
+        (day, pytest.approx(10_000 * (day + 1), rel=0.05), 50) for day in range(10)
+    ]
 
 
 def test_other_columns_and_convertible_types_are_accepted(spark, tmp_path, output):
@@ -186,7 +201,10 @@ def test_other_columns_and_convertible_types_are_accepted(spark, tmp_path, outpu
     "schema, complaint",
     [
         ("adventurer_id string, content_id string", "train_views is missing column watch_ratio"),
-        ("adventurer_id string, content_id string, watch_ratio string", "watch_ratio .* type string"),
+        (
+            "adventurer_id string, content_id string, watch_ratio string",
+            "watch_ratio .* type string",
+        ),
     ],
 )
 def test_unusable_columns_are_named(spark, tmp_path, output, schema, complaint):

@@ -18,15 +18,21 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 def test_factor_lists_are_the_best_dot_products_and_beat_half_of_trending(spark, output):
     source = data_folder("sf0.01")
     lists = combining.factor_model_recs(spark, source, output)
-    users, items = (dict(spark.read.parquet(f"{output}/{side}_factors").collect()) for side in ("user", "item"))
+    users, items = (
+        dict(spark.read.parquet(f"{output}/{side}_factors").collect()) for side in ("user", "item")
+    )
     held = {(user, item) for user, item, _ in defined_rows(connect(source), "interaction_strength")}
     assert set(users) == {user for user, _ in held} and set(items) == {item for _, item in held}
 
     expected, item_vectors = [], np.array(list(items.values()))
     for user, vector in users.items():
         scored = zip((item_vectors @ vector).tolist(), items)
-        free = sorted((-round(score, 9), item, score) for score, item in scored if (user, item) not in held)
-        expected += [(user, rank, item, score) for rank, (_, item, score) in enumerate(free[:10], 1)]
+        free = sorted(
+            (-round(score, 9), item, score) for score, item in scored if (user, item) not in held
+        )
+        expected += [
+            (user, rank, item, score) for rank, (_, item, score) in enumerate(free[:10], 1)
+        ]
     assert_same_rows(lists, expected)
 
     hit_rates = {row[0]: row[2] for row in defined_rows(connect(source), "offline_evaluation_job")}
@@ -45,7 +51,9 @@ def test_churn_risk_is_calibrated_and_beats_subscription_recency(spark, output):
         tables.execute(f"CREATE TABLE past_{log} AS FROM {log} WHERE event_day_index <= {cutoff}")
         tables.execute(f"CREATE OR REPLACE VIEW {log} AS FROM past_{log}")
     subscribed = {row[0] for row in defined_rows(tables, "current_subscriptions")}
-    assert_same_rows(zip(risks.adventurer_id, risks.churned), [(u, u in churned) for u in subscribed])
+    assert_same_rows(
+        zip(risks.adventurer_id, risks.churned), [(u, u in churned) for u in subscribed]
+    )
 
     held_out = risks[risks.is_holdout]
     latest = "SELECT adventurer_id, max(event_day_index) FROM subscriptions GROUP BY ALL"

@@ -53,8 +53,12 @@ def heavy_users(tmp_path_factory) -> str:
         for number in draw.sample(range(300), 280 // (account + 1))
         for _ in range(draw.choice([1, 1, 1, 2, 5]))
     ]
-    views += [view(f"u{draw.randrange(150)}", f"i{int(330 * draw.random() ** 2)}") for _ in range(600)]
-    later = [view(draw.choice(["shared3", "u1", "new"]), f"i{draw.randrange(340)}") for _ in range(9)]
+    views += [
+        view(f"u{draw.randrange(150)}", f"i{int(330 * draw.random() ** 2)}") for _ in range(600)
+    ]
+    later = [
+        view(draw.choice(["shared3", "u1", "new"]), f"i{draw.randrange(340)}") for _ in range(9)
+    ]
     return write_tables(tmp_path_factory.mktemp("heavy"), train_views=views, test_views=later)
 
 

@@ -40,13 +40,17 @@ def test_ties_at_nine_decimals_go_by_id_in_byte_order(spark):
 
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_k_of_a_dominant_group(spark, k):
-    frame = spark.range(6000).selectExpr("id", "IF(id % 3 = 0, 0, id % 10) AS group", "id % 97 AS score")
+    frame = spark.range(6000).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id % 10) AS group", "id % 97 AS score"
+    )
     expected = {}
     for id_, group, _ in sorted(frame.collect(), key=lambda row: (-row.score, row.id)):
         expected.setdefault(group, []).append(id_)
     ranked = ranking.top_k(frame, ["group"], [F.desc("score"), "id"], k, "rank")
     assert_same_rows(
-        ranked.select("rank", "id"), [row for ids in expected.values() for row in enumerate(ids[:k], 1)]
+        ranked.select("rank", "id"), [
+            row for ids in expected.values() for row in enumerate(ids[:k], 1)
+        ]
     )
 
 
@@ -69,7 +73,9 @@ def test_rank_within_splits_a_group_that_is_too_large_for_a_window(spark, monkey
 def test_salted_join_equals_a_plain_join(spark, without_broadcasts, how):
     rows = spark.range(300).selectExpr("IF(id % 3 = 0, 0, nullif(id % 40, 1)) AS key", "id")
     lookup = spark.range(60).selectExpr("id % 30 AS key", "id AS value")
-    assert_same_rows(skew.lookup_join(rows, lookup, "key", "id", how), rows.join(lookup, "key", how))
+    assert_same_rows(
+        skew.lookup_join(rows, lookup, "key", "id", how), rows.join(lookup, "key", how)
+    )
 
 
 def test_only_hot_keys_are_sharded(spark):
@@ -102,7 +108,8 @@ def test_components_follow_long_chains(spark):
     nodes = [f"n{number:03d}" for number in range(400)]
     random.Random(2).shuffle(nodes)
     groups = [nodes[:250], sorted(nodes[250:390]), nodes[390:398], nodes[398:]]
-    edges = [pair for group in groups for pair in zip(group, group[1:])] + [(nodes[397], nodes[390])]
+    edges = [pair for group in groups for pair in zip(group, group[1:])]
+    edges.append((nodes[397], nodes[390]))
     assert_same_rows(
         connected_components(literal_frame(spark, edges, "a string, b string")),
         [(node, min(group)) for group in groups for node in group],
@@ -142,7 +149,9 @@ def test_leaders_equal_a_stable_sort(rows, k):
     rows.sort(key=lambda row: row[0])
     groups, scores = np.array([g for g, _ in rows], int), np.array([s for _, s in rows], float)
     taken, expected = Counter(), []
-    for index in sorted(range(len(rows)), key=lambda i: (groups[i], -np.floor(scores[i] * 1e9 + 0.5))):
+    for index in sorted(
+        range(len(rows)), key=lambda i: (groups[i], -np.floor(scores[i] * 1e9 + 0.5))
+    ):
         taken[groups[index]] += 1
         if taken[groups[index]] <= k:
             expected.append((index, taken[groups[index]]))
@@ -151,6 +160,8 @@ def test_leaders_equal_a_stable_sort(rows, k):
 
 @given(st.lists(st.text(max_size=2)), st.lists(st.text(max_size=2)))
 def test_codes_keep_byte_order(first, second):
-    values, codes = arrays.encode(*(pa.chunked_array([each], pa.string()) for each in (first, second)))
+    values, codes = arrays.encode(
+        *(pa.chunked_array([each], pa.string()) for each in (first, second))
+    )
     assert values.to_pylist() == sorted({*first, *second}, key=str.encode)
     assert [values.take(each).to_pylist() for each in codes] == [first, second]

@@ -58,7 +58,8 @@ def true_silhouettes(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def by_user(rows, columns) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["adventurer_id", *columns]).set_index("adventurer_id").sort_index()
+    table = pd.DataFrame(rows, columns=["adventurer_id", *columns])
+    return table.set_index("adventurer_id").sort_index()
 
 
 def collected(frame) -> pd.DataFrame:
@@ -90,7 +91,8 @@ def members(run) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def vectors(run) -> np.ndarray:
-    return by_user(defined_rows(connect(run.source), "persona_scaled_features"), FEATURES).to_numpy()
+    scaled = defined_rows(connect(run.source), "persona_scaled_features")
+    return by_user(scaled, FEATURES).to_numpy()
 
 
 def test_personas_are_a_good_and_settled_clustering(run, members, vectors):
@@ -130,13 +132,25 @@ def test_the_elbow_falls_and_stays_near_the_best(spark, run, vectors):
 
 
 @pytest.mark.parametrize("sample, tolerance", [(5000, 1e-6), (150, 0.01)])
-def test_the_silhouette_is_close_to_the_true_one(run, members, vectors, monkeypatch, sample, tolerance):
+def test_the_silhouette_is_close_to_the_true_one(
+    run, members, vectors, monkeypatch, sample, tolerance
+):
     monkeypatch.setattr(silhouette, "SAMPLE_PER_CLUSTER", sample)
     true_mean = true_silhouettes(vectors, members.cluster.to_numpy()).mean()
     users, clusters, estimate = run(segments.persona_silhouette).first()
     assert (users, clusters, estimate) == (len(members), 5, pytest.approx(true_mean, abs=tolerance))
 
 
+def test_separation_of_each_persona(run, members, vectors):
+    labels = members.cluster.to_numpy()
+    values = true_silhouettes(vectors, labels)
+    for cluster, users, mean, misfit_share in run(segments.persona_separation).collect():
+        own = values[labels == cluster]
+        assert (users, mean, misfit_share) == pytest.approx(
+            (len(own), own.mean(), (own < 0).mean())
+        )
+
+
 def test_principal_components(run, vectors):
     _, spreads, directions = np.linalg.svd(vectors, full_matrices=False)
     signed = [each * np.sign(each[np.abs(each).argmax()]) for each in directions[:2]]
@@ -166,11 +180,15 @@ def test_assigning_to_saved_personas(spark, run, members, vectors):
 
     tables = connect(run.source)
     tables.execute(f"CREATE TABLE fed AS {definitions.sql_for('enrich_views_job')}")
-    tables.execute("CREATE TABLE later AS FROM test_views UNION ALL SELECT * EXCLUDE view_id FROM fed")
+    tables.execute(
+        "CREATE TABLE later AS FROM test_views UNION ALL SELECT * EXCLUDE view_id FROM fed"
+    )
     tables.execute("CREATE OR REPLACE VIEW test_views AS FROM later")
     newer = by_user(defined_rows(tables, "persona_features"), FEATURES)
     scaled = (compressed(newer) - compressed(members).mean()) / compressed(members).std(ddof=0)
-    gaps = squared_gaps(scaled.to_numpy(), means_of(vectors, members.cluster.to_numpy(), vectors[:5]))
+    gaps = squared_gaps(
+        scaled.to_numpy(), means_of(vectors, members.cluster.to_numpy(), vectors[:5])
+    )
 
     previous = [members.cluster.to_dict().get(user) for user in newer.index]
     nearest = gaps.argmin(axis=1).tolist(), np.sqrt(gaps.min(axis=1)).tolist()
@@ -210,7 +228,9 @@ def test_every_distinct_vector_gets_a_cluster_even_if_the_sample_misses_it(spark
     assert fitted[3].inertia == fitted[5].inertia == 0
 
 
-@pytest.mark.parametrize("job", [segments.persona_clustering_job, subscribers.cancellation_features])
+@pytest.mark.parametrize(
+    "job", [segments.persona_clustering_job, subscribers.cancellation_features]
+)
 def test_recency_needs_a_dated_row(spark, tmp_path, output, job):
     tables = dict.fromkeys(SCHEMAS, ()) | {"train_views": [view("u", "i", day=None)]}
     with pytest.raises(NoDatedRowsError, match="no event_day_index"):

@@ -75,6 +75,10 @@ def test_a_stream_survives_disorder_and_a_crash(spark, tmp_path, output, monkeyp
 def test_trending_scores_follow_the_newest_day_across_any_span(spark, tmp_path, output):
     source = str(tmp_path / "input")
     for days in ([3071, 3072], [-2_000_000, 3100], [1_999_999_990, 2_000_000_000]):
-        add_file(source, "train_views", [view("u", name, day=day) for day in days for name in ("a", str(day))])
+        add_file(
+            source,
+            "train_views",
+            [view("u", name, day=day) for day in days for name in ("a", str(day))],
+        )
         scores = stream_trending_scores(spark, source, output)
         assert_matches_definition(scores, connect(source), "trending_scores")

@@ -4,7 +4,7 @@ import pytest
 
 from reelwise import Settings
 from reelwise.models import trending
-from reelwise.plans import recommending, trends
+from reelwise.plans import evaluating, recommending, trends
 from tests.made_up import view, write_tables
 from tests.support import assert_matches_definition, assert_same_rows, connect
 
@@ -22,7 +22,9 @@ def test_scores_halve_with_each_half_life(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("pool_size", [25, 0, None])
-def test_lists_skip_seen_items_until_the_pool_runs_out(spark, tmp_path, output, monkeypatch, pool_size):
+def test_lists_skip_seen_items_until_the_pool_runs_out(
+    spark, tmp_path, output, monkeypatch, pool_size
+):
     monkeypatch.setattr(trending, "PAGE_SIZE", 4)
     draw = random.Random(4)
     items = [f"i{number:02d}" for number in range(40)]
@@ -40,6 +42,11 @@ def test_lists_skip_seen_items_until_the_pool_runs_out(spark, tmp_path, output,
     assert_same_rows(lists.drop("score"), expected)
 
 
+def test_pools_per_group_may_be_unlimited(spark, awkward, output):
+    metrics = evaluating.half_life_sweep(spark, awkward, output, Settings(pool_size=None))
+    assert_matches_definition(metrics, connect(awkward), "half_life_sweep")
+
+
 def test_backfill_survives_gaps_in_which_all_scores_fade_to_ties(spark, tmp_path, output):
     draw = random.Random(8)
     days = [-30_000, -3, 0, 1, 2, 40, 1400, 1500, 12_280, 12_287, 12_288, 12_300, 2_000_000]
@@ -56,7 +63,9 @@ def test_backfill_survives_gaps_in_which_all_scores_fade_to_ties(spark, tmp_path
 def test_backfill_of_a_range_replaces_only_those_days(spark, tmp_path, output):
     before = [view("u", "old", day=day) for day in range(5)]
     after = [view("u", "new", day=day) for day in (0, 1, 3, 4)]
-    for name, views, days in [("before", before, {}), ("after", after, {"first_day": 1, "last_day": 3})]:
+    for name, views, days in [
+        ("before", before, {}), ("after", after, {"first_day": 1, "last_day": 3})
+    ]:
         source = write_tables(tmp_path / name, train_views=views, test_views=[])
         trends.trending_daily_backfill(spark, source, output, **days)
     stored = spark.read.parquet(f"{output}/trending_daily_half_life48")

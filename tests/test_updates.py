@@ -48,9 +48,15 @@ def test_an_older_change_undoes_neither_an_edit_nor_a_removal(spark, tmp_path, o
     first = write_tables(
         tmp_path / "first",
         content_metadata=[item(id_, "original") for id_ in ("edited", "removed", "back", "same")],
-        content_changes=[change(1, "edited", 9, "newer"), change(2, "removed", 9), change(3, "back", 1)],
+        content_changes=[
+            change(1, "edited", 9, "newer"), change(2, "removed", 9), change(3, "back", 1)
+        ],
     )
-    late = [change(4, "edited", 2, "older"), change(5, "removed", 2, "older"), change(6, "back", 2, "again")]
+    late = [
+        change(4, "edited", 2, "older"),
+        change(5, "removed", 2, "older"),
+        change(6, "back", 2, "again"),
+    ]
     second = write_tables(tmp_path / "second", content_changes=late)
     after_first = [("edited", "newer", 1), ("same", "original", None)]
     stored = titles(first)
