@@ -39,12 +39,12 @@ _JOB_OPTIONS = {
     "first_day": {"type": int, "help": "first day to rebuild"},
     "last_day": {"type": int, "help": "last day to rebuild"},
     "recall": {"type": float, "help": "least share of the exact neighbours to find"},
-    "exact_share": {"type": float, "help": "least share of the items that get exact lists"},
     "max_clusters": {"type": int, "help": "greatest number of clusters to try"},
     "threshold_percents": {"type": int, "nargs": "+", "help": "thresholds to try, in percent"},
     "neighbor_counts": {"type": int, "nargs": "+", "help": "neighbour counts to try"},
     "half_lives": {"type": int, "nargs": "+", "help": "half-lives to try, in days"},
     "files_per_batch": {"type": int, "help": "most files of a stream to take in one batch"},
+    "poll_seconds": {"type": float, "help": "keep running, and look for new files this often"},
 }
 
 

@@ -22,12 +22,6 @@ def squared_distance_to(point: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def dot(one: str, other: str) -> Column:
-    """The dot product of two array columns; null if either is."""
-    products = f"zip_with({one}, {other}, (x, y) -> x * y)"
-    return F.expr(f"aggregate({products}, 0D, (total, term) -> total + term)")
-
-
 def dot_with(direction: Sequence[float]) -> Column:
     """The dot product of the vector and a fixed one."""
     terms = (f"vector[{axis}] * {double_literal(value)}" for axis, value in enumerate(direction))

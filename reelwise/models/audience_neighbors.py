@@ -1,9 +1,9 @@
 """Item neighbours by shared audience: the cosine of two items' strengths over all users.
 
-A user with d items adds to d²/2 dot products, which is cheap for a person and ruinous for a shared
-account or a crawler. So the dot product is split in two.
+A user with d items adds to d² dot products, which is cheap for a person and ruinous for an account
+that has seen most of the catalogue. So the dot product is split in two.
 
-* Ordinary users are joined with themselves, and their products are summed per item pair.
+* The products of ordinary users are summed through their baskets.
 * The heaviest users are never paired up. Their strengths become a short dense vector per item.
   For a pair that an ordinary user links, the two vectors simply add their dot product. Any other
   pair owes its whole similarity to these vectors, so it can only be a neighbour if it is also
@@ -15,20 +15,18 @@ Both parts are exact, and no user or view is left out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.columns import ITEM, NEIGHBOR, SIMILARITY, STRENGTH, USER
-from reelwise.functions.vectors import dot
+from reelwise.columns import ITEM, NEIGHBOR, STRENGTH, USER
+from reelwise.models.baskets import Baskets
 from reelwise.models.interactions import users_of
-from reelwise.models.neighbor_tables import keep_nearest
 from reelwise.operators.dot_search import top_dot_products
-from reelwise.operators.skew import SHARD, lookup_join, shard_hot_keys
-from reelwise.operators.stacking import stack
-from reelwise.session import full_width, materialize
+from reelwise.operators.skew import lookup_join
+from reelwise.session import concurrently, materialize
 
 # A user with more items than this is heavy.
-HEAVY_ITEMS = 500
-# This many heavy users get a place in the dense vectors. Any further ones each hold a small
-# share of the matrix; they are joined like ordinary users, with their items dealt to many tasks.
-DENSE_USERS = 128
+HEAVY_ITEMS = 2000
+# This many heavy users get a place in the dense vectors. Any further ones each hold a small share
+# of the matrix, and go through baskets of bounded size like everyone else.
+DENSE_USERS = 32
 
 
 def nearest_by_audience(strengths: DataFrame, k: int, only: DataFrame | None = None) -> DataFrame:
@@ -37,21 +35,25 @@ def nearest_by_audience(strengths: DataFrame, k: int, only: DataFrame | None = N
     ``strengths`` is read several times and should be saved. ``only`` limits the items whose lists
     are made; all items remain possible neighbours.
     """
-    heaviest = heaviest_users(strengths, DENSE_USERS + 1)
-    dense_users = heaviest[:DENSE_USERS]
-    profiles = item_profiles(strengths, dense_users, only)
+    measured, heaviest = with_history_lengths(strengths)
+    dense_users = list(heaviest)[:DENSE_USERS]
+    is_ordinary = ~F.col(USER).isin(dense_users)
 
-    entries = lookup_join(strengths.where(~F.col(USER).isin(dense_users)), profiles, ITEM, USER)
-    pairs = co_views(entries, bool(dense_users), split_users=len(heaviest) > DENSE_USERS)
+    profiles = item_profiles(measured.withColumn("partners", F.when(is_ordinary, F.col("length"))))
     if dense_users:
-        pairs = stack([pairs, dense_pairs(profiles, k)])
-    summed = pairs.groupBy("low", "high").agg(
-        F.expr(f"coalesce(sum(product) / max(norms), 0) + max(dense_part) AS {SIMILARITY}")
-    )
-    directed = both_directions(summed)
+        profiles = _with_dense_vectors(profiles, strengths.where(~is_ordinary), dense_users)
     if only is not None:
-        directed = directed.join(only, ITEM, "left_semi")
-    return keep_nearest(directed, k)
+        flagged = profiles.join(only.withColumn("wanted", F.lit(True)), ITEM, "left")
+        profiles = flagged.withColumn("products", F.expr("IF(wanted, products, 0)")).drop("wanted")
+    profiles = materialize(profiles)
+
+    baskets, by_vector = concurrently(
+        strengths.sparkSession,
+        lambda: Baskets(measured.where(is_ordinary), profiles),
+        lambda: _nearest_by_vector(profiles, k, only) if dense_users else None,
+    )
+    longest = max(list(heaviest.values())[DENSE_USERS:], default=HEAVY_ITEMS)
+    return baskets.nearest(baskets.of_histories(baskets.entries, longest), k, by_vector)
 
 
 def stale_items(batch: DataFrame, merged: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -66,80 +68,47 @@ def stale_items(batch: DataFrame, merged: DataFrame, neighbors: DataFrame) -> Da
     return through_users.select(ITEM).union(through_lists.select(ITEM)).distinct()
 
 
-def heaviest_users(strengths: DataFrame, count: int) -> list[str]:
-    """Up to ``count`` heavy users, those with the most items first."""
-    heavy = strengths.groupBy(USER).count().where(f"count > {HEAVY_ITEMS}")
-    return [row[USER] for row in heavy.orderBy(F.desc("count"), USER).limit(count).collect()]
-
+def with_history_lengths(strengths: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The strengths with their user's number of items as ``length``, and the heaviest users.
 
-def item_profiles(
-    strengths: DataFrame, dense_users: list[str], only: DataFrame | None = None
-) -> DataFrame:
-    """Per item: its ``norm``, whether its list is ``wanted``, and its dense ``vector``.
-
-    The vector holds the dense users' strengths divided by the norm, or is null if all are zero.
+    These come longest first: as many as fit in the dense vectors and one more, if there are so
+    many.
     """
-    aggregates = [F.expr(f"sqrt(sum(double({STRENGTH}) * {STRENGTH})) AS norm")]
-    vector = F.expr("CAST(NULL AS array<double>)")
-    if dense_users:
-        dense_entry = F.when(F.col(USER).isin(dense_users), F.struct(USER, STRENGTH))
-        aggregates.append(F.map_from_entries(F.collect_list(dense_entry)).alias("dense"))
-        slots = F.transform(
-            F.lit(dense_users),
-            lambda user: F.zeroifnull(F.try_element_at("dense", user)) / F.col("norm"),
-        )
-        vector = F.when(F.size("dense") > 0, slots)
-    profiles = strengths.groupBy(ITEM).agg(*aggregates).select(ITEM, "norm", vector.alias("vector"))
-    if only is None:
-        return materialize(profiles).withColumn("wanted", F.lit(True))
-    flagged = profiles.join(only.withColumn("wanted", F.lit(True)), ITEM, "left")
-    return materialize(flagged.fillna(False, ["wanted"]))
-
-
-def dense_pairs(profiles: DataFrame, k: int) -> DataFrame:
-    """Each wanted item's best partners by the dense users alone, as ``low, high, dense_part``."""
-    vectors = profiles.where("vector IS NOT NULL")
-    matches = top_dot_products(
-        vectors.where("wanted").selectExpr(f"{ITEM} AS query", "vector"),
-        vectors.selectExpr(f"{ITEM} AS item", "vector"),
-        k + 1,
-        positive_only=True,
-    )
-    return matches.where("query != item").selectExpr(
-        "least(query, item) AS low", "greatest(query, item) AS high", "score AS dense_part"
+    lengths = materialize(strengths.groupBy(USER).agg(F.count("*").alias("length")))
+    heavy = lengths.where(f"length > {HEAVY_ITEMS}").orderBy(F.desc("length"), USER)
+    measured, heaviest = concurrently(
+        strengths.sparkSession,
+        lambda: lookup_join(strengths, lengths, USER, ITEM),
+        heavy.limit(DENSE_USERS + 1).collect,
     )
+    return measured, dict(heaviest)
+
 
+def item_profiles(strengths: DataFrame) -> DataFrame:
+    """What ``Baskets`` needs to know of each item, from strengths with a ``partners`` count."""
+    return strengths.groupBy(ITEM).agg(
+        F.expr(f"sqrt(sum(double({STRENGTH}) * {STRENGTH})) AS norm"),
+        F.expr("coalesce(sum(partners), 0) AS products"),
+        F.expr("CAST(array() AS array<double>) AS vector"),
+    )
 
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each ``low, high`` pair once from either side, with its other columns."""
-    rest = [name for name in pairs.columns if name not in ("low", "high")]
-    sides = "inline(array(struct(low AS a, high AS b), struct(high AS a, low AS b)))"
-    return pairs.selectExpr(f"{sides} AS ({ITEM}, {NEIGHBOR})", *rest)
 
+def _with_dense_vectors(profiles: DataFrame, strengths: DataFrame, users: list[str]) -> DataFrame:
+    """Set ``vector`` to these users' strengths over the norm, for the items they have."""
+    by_user = F.map_from_entries(F.collect_list(F.struct(USER, STRENGTH))).alias("by_user")
+    slots = F.transform(
+        F.lit(users), lambda user: F.zeroifnull(F.try_element_at("by_user", user)) / F.col("norm")
+    )
+    joined = profiles.join(strengths.groupBy(ITEM).agg(by_user), ITEM, "left")
+    vector = F.when(F.isnotnull("by_user"), slots).otherwise(F.col("vector"))
+    return joined.withColumn("vector", vector).drop("by_user")
 
-def co_views(entries: DataFrame, with_dense: bool = False, split_users: bool = False) -> DataFrame:
-    """One row for every user and two of their items, of which at least one is wanted.
 
-    ``entries`` are strengths with the columns of ``item_profiles``.
-    """
-    keys = [USER]
-    if split_users:
-        keys.append(SHARD)
-        entries = materialize(entries)
-        sides = shard_hot_keys(entries.where("wanted"), entries, [USER], ITEM, HEAVY_ITEMS)
-    else:
-        sides = entries.where("wanted"), entries
-    left, right = (side.repartition(full_width(entries.sparkSession), *keys) for side in sides)
-    dense_part = F.zeroifnull(dot("a.vector", "b.vector")) if with_dense else F.lit(0.0)
-    return (
-        left.alias("a")
-        .join(right.hint("merge").alias("b"), keys)
-        .where(f"a.{ITEM} < b.{ITEM} OR NOT b.wanted")
-        .select(
-            F.expr(f"least(a.{ITEM}, b.{ITEM}) AS low"),
-            F.expr(f"greatest(a.{ITEM}, b.{ITEM}) AS high"),
-            F.expr(f"double(a.{STRENGTH}) * b.{STRENGTH} AS product"),
-            F.expr("a.norm * b.norm AS norms"),
-            dense_part.alias("dense_part"),
-        )
+def _nearest_by_vector(profiles: DataFrame, k: int, only: DataFrame | None) -> DataFrame:
+    """Each item's best partners by the dense users alone, with that ``dense_part``."""
+    vectors = profiles.select(ITEM, "vector").where("size(vector) > 0")
+    wanted = vectors if only is None else vectors.join(only, ITEM, "left_semi")
+    matches = top_dot_products(
+        wanted.toDF("query", "vector"), vectors.toDF("item", "vector"), k + 1, positive_only=True
     )
+    return matches.where("query != item").drop("rank").toDF(ITEM, NEIGHBOR, "dense_part")

@@ -1,110 +1,77 @@
 """Approximate audience neighbours, at a cost that is linear however many heavy users there are.
 
-Short histories are paired up as in the exact search. A long history only proposes its leaders,
-the k + 1 items in whose audience that user weighs most. Proposals are then scored over all users,
-so every returned similarity is the true cosine and only the choice of neighbours can be off.
-
-An item in at most one long history gets its exact list this way: a partner that only this user
-links to it is outranked by the leaders. The other items are doubtful. If they are too many for the
-wanted recall to be certain, a sample of them is checked against the exact search, and as many as
-necessary are redone by it.
+Ordinary users are handled as in the exact search. A heavy user's items only meet that user's
+leaders, the k + 1 items in whose audience the user weighs most. Each item's best partners by these
+sums form a shortlist, to which the missing products are then added. So every returned similarity is
+the true cosine, and only the choice of neighbours can be off, for items that a heavy user has.
 """
 
-from math import sqrt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.columns import ITEM, NEIGHBOR, SIMILARITY, STRENGTH, USER
-from reelwise.models.audience_neighbors import (
-    both_directions,
-    co_views,
-    item_profiles,
-    nearest_by_audience,
-)
-from reelwise.models.neighbor_tables import keep_nearest, recall_by_item
+from reelwise.models import audience_neighbors as exact
+from reelwise.models.baskets import Baskets
+from reelwise.models.neighbor_tables import keep_nearest
+from reelwise.models.recall import top_up
+from reelwise.operators.blocks import BUCKET
 from reelwise.operators.ranking import best_first, top_k
-from reelwise.operators.sampling import uniform_draw
 from reelwise.operators.skew import lookup_join
 from reelwise.operators.stacking import stack
-from reelwise.session import materialize
+from reelwise.session import full_width, materialize
 
-# A history is long if it has more than this many items for each neighbour wanted.
-LONG_HISTORY_FACTOR = 3
-# A doubtful item has this many proposals scored for each neighbour wanted.
-SHORTLIST_FACTOR = 4
-AUDITED_ITEMS = 400
+# A shortlist holds this many partners for each neighbour wanted.
+SHORTLIST_FACTOR = 3
 
 
 def approximately_nearest(strengths: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
-    """A neighbour table that holds at least the share ``recall`` of the exact one's rows."""
-    entries = lookup_join(strengths, item_profiles(strengths, []), ITEM, USER)
-    lengths = strengths.groupBy(USER).count()
-    long_users = materialize(lengths.where(f"count > {LONG_HISTORY_FACTOR * k}").select(USER))
-    short = lookup_join(entries, long_users, USER, ITEM, "left_anti")
-    long = lookup_join(entries, long_users, USER, ITEM, "left_semi")
-    long = materialize(long.selectExpr(USER, ITEM, f"{STRENGTH} / norm AS weight"))
-    doubtful = materialize(long.groupBy(ITEM).count().where("count > 1").select(ITEM))
-
-    proposals = materialize(_proposals(short, long, k))
-    shortlists = top_k(
-        lookup_join(proposals, doubtful, ITEM, NEIGHBOR, "left_semi"),
-        [ITEM],
-        best_first("known_part", NEIGHBOR),
-        SHORTLIST_FACTOR * k,
+    """A neighbour table that holds at least the share ``recall`` of the exact one's rows.
+
+    If all heavy users fit in its dense vectors, the exact search is cheaper and is used instead.
+    """
+    measured, heaviest = exact.with_history_lengths(strengths)
+    exact_for = partial(exact.nearest_by_audience, strengths, k)
+    if len(heaviest) <= exact.DENSE_USERS:
+        return exact_for()
+
+    is_heavy = F.col("length") > exact.HEAVY_ITEMS
+    partners = F.when(is_heavy, k + 2).otherwise(F.col("length"))
+    profiles = materialize(exact.item_profiles(measured.withColumn("partners", partners)))
+    baskets = Baskets(measured, profiles)
+    weight = F.expr(f"entry.{STRENGTH} / entry.norm")
+    heavy = baskets.entries.where(is_heavy).withColumn("weight", weight)
+    heavy = materialize(heavy.repartition(full_width(strengths.sparkSession), USER, ITEM))
+    leaders = materialize(top_k(heavy, [USER], best_first("weight", ITEM), k + 1))
+
+    ordinary = baskets.of_histories(baskets.entries.where(~is_heavy), exact.HEAVY_ITEMS)
+    shortlists = baskets.nearest(
+        ordinary.union(_with_leaders(heavy, leaders)), SHORTLIST_FACTOR * k
     )
-    candidates = stack([lookup_join(proposals, doubtful, ITEM, NEIGHBOR, "left_anti"), shortlists])
-    found = materialize(keep_nearest(_complete(candidates, long), k))
-
-    share = _share_to_redo(strengths, found, doubtful, k, recall, seed)
-    if share <= 0:
-        return found
-    redone = materialize(doubtful.where(uniform_draw(ITEM, seed) < share))
-    return stack([found.join(redone, ITEM, "left_anti"), nearest_by_audience(strengths, k, redone)])
-
-
-def _proposals(short: DataFrame, long: DataFrame, k: int) -> DataFrame:
-    """Directed pairs with the ``short_part`` of their cosine and all that is known of it so far."""
-    sums = (
-        co_views(short)
-        .groupBy("low", "high")
-        .agg(F.expr("sum(product) / max(norms) AS short_part"))
-    )
-    leaders = top_k(long, [USER], best_first("weight", ITEM), k + 1).toDF(USER, NEIGHBOR, "lead")
-    led = lookup_join(long, leaders, USER, ITEM).where(f"{ITEM} != {NEIGHBOR}")
-    parts = stack([both_directions(sums), led.selectExpr(ITEM, NEIGHBOR, "weight * lead AS led")])
-    return parts.groupBy(ITEM, NEIGHBOR).agg(
-        F.expr("sum(coalesce(short_part, 0)) AS short_part"),
-        F.expr("sum(coalesce(short_part, led)) AS known_part"),
-    )
-
-
-def _complete(candidates: DataFrame, long: DataFrame) -> DataFrame:
-    """The candidates' true similarities: their short parts plus what long histories add."""
-    long_parts = (
-        lookup_join(candidates, long, ITEM, NEIGHBOR)
-        .join(long.toDF(USER, NEIGHBOR, "partner_weight"), [USER, NEIGHBOR])
-        .selectExpr(ITEM, NEIGHBOR, "weight * partner_weight AS part")
+    found = materialize(keep_nearest(_complete(materialize(shortlists), heavy, leaders), k))
+    return top_up(found, materialize(heavy.select(ITEM).distinct()), exact_for, k, recall, seed)
+
+
+def _with_leaders(heavy: DataFrame, leaders: DataFrame) -> DataFrame:
+    """A basket for each heavy entry, in which the user's other leaders are only partners."""
+    as_partner = F.col("entry").withField(BUCKET, F.expr("int(NULL)"))
+    packed = leaders.groupBy(USER).agg(F.collect_list(as_partner).alias("leaders"))
+    others = f"filter(leaders, leader -> leader.{ITEM} != entry.{ITEM})"
+    return lookup_join(heavy, packed, USER, ITEM).selectExpr(
+        f"entry.{BUCKET}",
+        f"to_json(array({USER}, {ITEM})) AS basket",
+        f"concat(array(entry), {others}) AS entries",
     )
-    parts = stack([candidates.selectExpr(ITEM, NEIGHBOR, "short_part AS part"), long_parts])
-    return parts.groupBy(ITEM, NEIGHBOR).agg(F.sum("part").alias(SIMILARITY))
 
 
-def _share_to_redo(
-    strengths: DataFrame, found: DataFrame, doubtful: DataFrame, k: int, recall: float, seed: int
-) -> float:
-    """The share of doubtful items that need exact lists for the table to reach ``recall``."""
-    allowed_misses = (1 - recall) * found.count()
-    doubtful_rows = doubtful.count() * k
-    if doubtful_rows <= allowed_misses:
-        return 0.0
-    audited = materialize(doubtful.orderBy(uniform_draw(ITEM, seed), ITEM).limit(AUDITED_ITEMS))
-    missed = "1 - found_neighbors / true_neighbors"
-    mean, deviation, size = (
-        recall_by_item(found, nearest_by_audience(strengths, k, audited))
-        .selectExpr(f"avg({missed})", f"stddev_pop({missed})", "count(*)")
-        .first()
+def _complete(shortlists: DataFrame, heavy: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Add to each pair what heavy users contribute for whom the neighbour is not a leader."""
+    weights = heavy.select(USER, ITEM, "weight")
+    followers = weights.join(leaders, [USER, ITEM], "left_anti").toDF(USER, NEIGHBOR, "other")
+    through_users = lookup_join(shortlists.select(ITEM, NEIGHBOR), weights, ITEM, NEIGHBOR)
+    missing = lookup_join(through_users, followers, [USER, NEIGHBOR], ITEM).selectExpr(
+        ITEM, NEIGHBOR, f"weight * other AS {SIMILARITY}"
     )
-    likely_misses = doubtful_rows * (mean + 4 * deviation / sqrt(size))
-    # The redone items are drawn at random, so aim a little below the allowance.
-    return 0.0 if likely_misses <= allowed_misses else 1 - 0.8 * allowed_misses / likely_misses
+    pairs = stack([shortlists, missing]).groupBy(ITEM, NEIGHBOR)
+    return pairs.agg(F.sum(SIMILARITY).alias(SIMILARITY))

@@ -19,8 +19,10 @@ No tile that could hold a neighbour is skipped, so the result is exact. A very s
 treated as a single tile.
 """
 
+from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from reelwise.columns import ITEM, NEIGHBOR_COLUMNS
 from reelwise.functions.numbers import TIE_MARGIN
 from reelwise.models.catalogue import CATEGORIES, LENGTHS
 from reelwise.models.content_similarity import FLOORS, VECTOR, best_in_tile, floors_in_tile
+from reelwise.models.recall import top_up
 from reelwise.operators import tiles
 from reelwise.operators.ranking import top_k
 from reelwise.operators.skew import lookup_join
@@ -40,6 +43,8 @@ UNFILED_TILES = 4
 CROWD_SIZE = 8192
 # Outside a crowd, an item is filed under terms until the rest of its title is at most this long.
 UNFILED_TITLE = 0.7
+# The approximate search visits this many tiles on each of a query's own shelves.
+HOME_TILES = 4
 _MAX_CROWDS = 100_000
 
 _RADIUS = f"hypot({', '.join(LENGTHS)}) AS radius"
@@ -48,44 +53,97 @@ _TITLED = "double(size(terms) > 0)"
 _ALL_CATEGORIES = 2 ** len(CATEGORIES) - 1
 
 
-def nearest_by_content(
-    queries: DataFrame, items: DataFrame, k: int, exact_share: float = 1.0
-) -> DataFrame:
+def nearest_by_content(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """For each of ``queries``, its ``k`` most similar other ``items`` with positive similarity.
 
     Both are saved results of ``feature_vectors``; every one of ``items`` has all its categories.
-    An ``exact_share`` below 1 trades a little recall for the long tail of the cost: that share of
-    the queries is answered exactly, and the rest, which would scan the most tiles, are held to the
-    same number of visits, most promising tiles first.
     """
-    queries, items = queries.withColumnRenamed(ITEM, "query"), items.withColumnRenamed(ITEM, "item")
-    query_count, item_count = concurrently(items.sparkSession, queries.count, items.count)
-    if item_count > UNFILED_TILES * TILE_SIZE:
-        matches = _search_shelves(queries, items, k, exact_share)
-    else:
-        matches = tiles.visit_tiles(
-            queries.selectExpr("query", *VECTOR, f"0 AS {TILE}", "0D AS floor"),
-            query_count,
-            items.selectExpr("item", *VECTOR, f"0 AS {TILE}"),
-            partial(best_in_tile, k=k),
-        )
-    return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
+    if items.count() > UNFILED_TILES * TILE_SIZE:
+        return Shelves(items, k).nearest(queries)
+    visitors = queries.selectExpr(f"{ITEM} AS query", *VECTOR, f"0 AS {TILE}", "0D AS floor")
+    members = items.selectExpr(f"{ITEM} AS item", *VECTOR, f"0 AS {TILE}")
+    compare = partial(best_in_tile, k=k)
+    return _as_neighbors(tiles.visit_tiles(visitors, queries.count(), members, compare))
 
 
-def _search_shelves(queries: DataFrame, items: DataFrame, k: int, exact_share: float) -> DataFrame:
-    entries = _file_items(items, k)
-    filed = entries.select("item", TILE).distinct().join(items.select("item", *VECTOR), "item")
-    members, directory = concurrently(
-        items.sparkSession, partial(materialize, filed), partial(materialize, _directory(entries))
-    )
-    queries = materialize(_with_floors(queries, members, directory, k))
-    visits = materialize(_promising_tiles(queries, directory))
-    if exact_share < 1:
-        visits = _within_budget(visits, exact_share)
-    visitors = visits.select("query", TILE).join(queries.select("query", *VECTOR, "floor"), "query")
-    visit_count = visits.count()
-    matches = tiles.visit_tiles(visitors, visit_count, members, partial(best_in_tile, k=k))
-    return tiles.merge_matches(matches, visit_count, k)
+def approximately_nearest(items: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
+    """A neighbour table that holds at least the share ``recall`` of the exact one's rows.
+
+    Items visit only a few tiles of their own categories, so the cost is linear in the catalogue.
+    """
+    if items.count() <= UNFILED_TILES * TILE_SIZE:
+        return nearest_by_content(items, items, k)
+    shelves = Shelves(items, k)
+
+    def exact_for(ids: DataFrame) -> DataFrame:
+        return shelves.nearest(materialize(items.join(ids, ITEM, "left_semi")))
+
+    return top_up(shelves.nearest_at_home(items), items.select(ITEM), exact_for, k, recall, seed)
+
+
+class Shelves:
+    """A catalogue filed in tiles for the search of ``k`` neighbours, and the tiles' directory."""
+
+    def __init__(self, items: DataFrame, k: int):
+        items = items.withColumnRenamed(ITEM, "item")
+        entries = _file_items(items, k)
+        members = entries.select("item", TILE).distinct().join(items.drop("tails"), "item")
+        self._k = k
+        self._members, self._directory = concurrently(
+            items.sparkSession,
+            partial(materialize, members.repartition(full_width(items.sparkSession), TILE)),
+            partial(materialize, _directory(entries)),
+        )
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """The queries' exact neighbours."""
+        queries = queries.withColumnRenamed(ITEM, "query")
+        floors = self._visit(queries, self._home_tiles(queries, 1), floors_in_tile, FLOORS)
+        best = floors.groupBy("query").agg(F.max("floor").alias("floor"))
+        floor = F.expr("greatest(floor, 0D)")
+        queries = materialize(queries.join(best, "query", "left").withColumn("floor", floor))
+        return _as_neighbors(self._best_matches(queries, self._promising_tiles(queries)))
+
+    def nearest_at_home(self, queries: DataFrame) -> DataFrame:
+        """The queries' nearest items in the most promising tiles of their own categories."""
+        queries = queries.withColumnRenamed(ITEM, "query").withColumn("floor", F.lit(0.0))
+        visits = self._home_tiles(queries, HOME_TILES)
+        return _as_neighbors(materialize(self._best_matches(queries, visits)))
+
+    def _home_tiles(self, queries: DataFrame, per_shelf: int) -> DataFrame:
+        """For each shelf that has a query's genre and language in numbers, its best tiles."""
+        at_home = _probes(queries).where("(pattern | 1) = (known | 1)")
+        well_stocked = self._directory.where(f"term_entries = 0 OR term_entries >= {self._k}")
+        bounded = _with_bounds(at_home, well_stocked)
+        return _as_visits(top_k(bounded, ["query", "key"], [F.desc("bound"), TILE], per_shelf))
+
+    def _promising_tiles(self, queries: DataFrame) -> DataFrame:
+        """Every tile in which an item might reach a query's ``floor``."""
+        untitled = f"bit_count(pattern) / sqrt({len(CATEGORIES)})"
+        titled = f"(bit_count(pattern) + slack) / sqrt({len(CATEGORIES) + 1})"
+        at_any_length = f"sqrt(pow(greatest({untitled}, {titled}), 2) + radius * radius) / norm"
+        hopeful = _probes(queries).where(f"{at_any_length} >= floor - {TIE_MARGIN}")
+        bounded = _with_bounds(hopeful, self._directory)
+        return _as_visits(bounded.where(f"bound >= floor - {TIE_MARGIN}"))
+
+    def _best_matches(self, queries: DataFrame, visits: DataFrame) -> DataFrame:
+        matches = self._visit(queries, visits, best_in_tile, tiles.MATCHES)
+        return tiles.merge_matches(matches, visits.count(), self._k)
+
+    def _visit(
+        self, queries: DataFrame, visits: DataFrame, kernel: Callable, schema: pa.Schema
+    ) -> DataFrame:
+        visitors = visits.join(queries.drop("tails"), "query")
+        compare = partial(kernel, k=self._k)
+        return tiles.visit_tiles(visitors, visits.count(), self._members, compare, schema)
+
+
+def _as_visits(probes: DataFrame) -> DataFrame:
+    return materialize(probes.select("query", TILE).distinct())
+
+
+def _as_neighbors(matches: DataFrame) -> DataFrame:
+    return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
 
 
 def _lookup_key(pattern: str, *more: str) -> Column:
@@ -179,39 +237,3 @@ def _with_bounds(probes: DataFrame, directory: DataFrame) -> DataFrame:
         .withColumn("r", F.expr(f"least(greatest({peak}, least_radius), greatest_radius)"))
         .withColumn("bound", F.expr(f"({shared} + radius * r) / (norm * sqrt({base} + r * r))"))
     )
-
-
-def _with_floors(queries: DataFrame, members: DataFrame, directory: DataFrame, k: int) -> DataFrame:
-    """Add a ``floor``: a similarity that at least ``k`` other items are known to reach, or 0."""
-    at_home = _probes(queries).where("(pattern | 1) = (known | 1)")
-    well_stocked = directory.where(f"term_entries = 0 OR term_entries >= {k}")
-    visits = materialize(
-        _with_bounds(at_home, well_stocked)
-        .groupBy("query", "key")
-        .agg(F.max_by(TILE, "bound").alias(TILE))
-        .select("query", TILE)
-        .distinct()
-    )
-    visitors = visits.join(queries.select("query", *VECTOR), "query")
-    measure = partial(floors_in_tile, k=k)
-    floors = tiles.visit_tiles(visitors, visits.count(), members, measure, FLOORS)
-    best = floors.groupBy("query").agg(F.max("floor").alias("floor"))
-    return queries.join(best, "query", "left").withColumn("floor", F.expr("greatest(floor, 0D)"))
-
-
-def _promising_tiles(queries: DataFrame, directory: DataFrame) -> DataFrame:
-    """``query, tile, bound`` for every tile in which an item might reach the query's floor."""
-    count = len(CATEGORIES)
-    untitled = f"bit_count(pattern) / sqrt({count})"
-    titled = f"(bit_count(pattern) + slack) / sqrt({count + 1})"
-    at_any_length = f"sqrt(pow(greatest({untitled}, {titled}), 2) + radius * radius) / norm"
-    hopeful = _probes(queries).where(f"{at_any_length} >= floor - {TIE_MARGIN}")
-    reaching = _with_bounds(hopeful, directory).where(f"bound >= floor - {TIE_MARGIN}")
-    return reaching.groupBy("query", TILE).agg(F.max("bound").alias("bound"))
-
-
-def _within_budget(visits: DataFrame, exact_share: float) -> DataFrame:
-    """Hold every query to the number of visits that suffices for ``exact_share`` of them."""
-    needs = visits.groupBy("query").count()
-    budget = needs.agg(F.percentile_approx("count", exact_share)).first()[0] or 1
-    return materialize(top_k(visits, ["query"], [F.desc("bound"), TILE], budget))

@@ -63,5 +63,8 @@ def unreachable_items(
     reason = """CASE WHEN viewed = 0 THEN 'never_viewed' WHEN liked = 0 THEN 'never_qualified'
         WHEN has_neighbors = 0 THEN 'no_shared_viewers' ELSE 'outranked' END"""
     return counts.where("listed > 0 AND reachable = 0").selectExpr(
-        ITEM, f"{reason} AS reason", "viewed AS train_view_count", "demanded AS qualified_test_count"
+        ITEM,
+        f"{reason} AS reason",
+        "viewed AS train_view_count",
+        "demanded AS qualified_test_count",
     )

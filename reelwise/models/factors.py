@@ -3,7 +3,8 @@
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
-from reelwise.columns import ITEM, RANK, SCORE, STRENGTH, USER
+from reelwise.columns import ITEM, LIST_COLUMNS, STRENGTH, USER
+from reelwise.functions.numbers import rounded
 from reelwise.operators.dot_search import top_dot_products, whiten
 from reelwise.operators.ranking import with_position
 from reelwise.operators.skew import lookup_join
@@ -55,4 +56,4 @@ def recommend(users: DataFrame, items: DataFrame, strengths: DataFrame, k: int)
     queries, items = users.withColumnRenamed(USER, "query"), items.withColumnRenamed(ITEM, "item")
     held = strengths.selectExpr(f"{USER} AS query", f"{ITEM} AS item")
     matches = top_dot_products(*whiten(queries, items, VECTOR_LENGTH), k, excluded=held)
-    return matches.select("query", "rank", "item", "score").toDF(USER, RANK, ITEM, SCORE)
+    return matches.select("query", "rank", "item", rounded("score")).toDF(*LIST_COLUMNS)

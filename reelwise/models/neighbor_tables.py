@@ -47,18 +47,6 @@ def replace_lists(saved: DataFrame, items: DataFrame, fresh: DataFrame) -> DataF
     return stack([saved.join(items, ITEM, "left_anti"), compared])
 
 
-def recall_by_item(found: DataFrame, exact: DataFrame) -> DataFrame:
-    """For each item of ``exact``: its ``true_neighbors``, and the ``found_neighbors`` as good.
-
-    A found neighbour counts if it is as similar as the last true one, so ties are interchangeable.
-    """
-    truth = exact.groupBy(ITEM).agg(
-        F.count("*").alias("true_neighbors"), F.min(SIMILARITY).alias("bar")
-    )
-    good = F.expr(f"count_if({SIMILARITY} >= bar - 1e-9) AS found_neighbors")
-    return truth.join(found, ITEM, "left").groupBy(ITEM, "true_neighbors").agg(good)
-
-
 def mutual_groups(items: DataFrame, neighbors: DataFrame, link_rank: int = LINK_RANK) -> DataFrame:
     """Group ``items`` by chains of links: pairs that list each other at ``link_rank`` or better."""
     links = materialize(

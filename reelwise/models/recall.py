@@ -1,0 +1,59 @@
+"""Holding an approximate neighbour table to a wanted recall, whatever the data is like."""
+
+from collections.abc import Callable
+from math import sqrt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.columns import ITEM, NEIGHBOR, SIMILARITY
+from reelwise.functions.numbers import SCALE
+from reelwise.operators.sampling import uniform_draw
+from reelwise.operators.skew import lookup_join
+from reelwise.session import materialize
+
+AUDITED_ITEMS = 1000
+# The audit's estimate of the misses is raised by this many standard errors.
+_CAUTION = 4
+# Items to redo are drawn at random, so the misses are brought to this share of the allowance.
+_AIM = 0.8
+
+
+def top_up(
+    found: DataFrame,
+    doubtful: DataFrame,
+    exact_for: Callable[[DataFrame], DataFrame],
+    k: int,
+    recall: float,
+    seed: int,
+) -> DataFrame:
+    """Replace as many of the ``doubtful`` items' lists by exact ones as ``recall`` requires.
+
+    All other lists of ``found`` must be exact, and ``exact_for`` makes the exact lists of given
+    items. If the doubtful ones could cost too much recall, a sample shows how much they do.
+    """
+    allowed_misses = (1 - recall) * found.count()
+    doubtful_rows = doubtful.count() * k
+    if recall <= 0 or doubtful_rows <= allowed_misses:
+        return found
+
+    draw = uniform_draw(ITEM, seed)
+    audited = materialize(doubtful.orderBy(draw, ITEM).limit(AUDITED_ITEMS))
+    theirs = found.join(F.broadcast(audited), ITEM, "left_semi")
+    likely_misses = doubtful_rows * _cautious_miss_rate(theirs, exact_for(audited))
+    if likely_misses <= allowed_misses:
+        return found
+
+    redone = materialize(doubtful.where(draw < round(1 - _AIM * allowed_misses / likely_misses, 6)))
+    return lookup_join(found, redone, ITEM, NEIGHBOR, "left_anti").unionByName(exact_for(redone))
+
+
+def _cautious_miss_rate(found: DataFrame, exact: DataFrame) -> float:
+    """The share of true neighbours that a list lacks. One as similar as the last counts as true."""
+    truth = exact.groupBy(ITEM).agg(F.count("*").alias("length"), F.min(SIMILARITY).alias("bar"))
+    missed = F.expr(f"1 - count_if({SIMILARITY} >= bar - {1 / SCALE}) / length AS missed")
+    lists = truth.join(found, ITEM, "left").groupBy(ITEM, "length").agg(missed)
+    mean, deviation, size = lists.selectExpr(
+        "avg(missed)", "stddev_pop(missed)", "count(*)"
+    ).first()
+    return mean + _CAUTION * deviation / sqrt(size) if size else 0.0

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.columns import ITEM, NEIGHBOR, NEIGHBOR_RANK, SIMILARITY, STRENGTH, USER
-from reelwise.operators.arrays import encode, list_lengths, ranges, runs
+from reelwise.operators.arrays import encode, list_lengths, ranges, runs, steps
 from reelwise.operators.blocks import BUCKET, bucket_count, map_block_pairs, with_bucket
 from reelwise.operators.skew import lookup_join, salted_join
 from reelwise.session import concurrently, materialize
@@ -31,8 +31,6 @@ SOURCE = "source_content_id"
 KIND = "kind"
 
 LONG_HISTORY = 5000
-# A task counts about this many votes at a time, which keeps them in the processor's cache.
-VOTES_PER_STEP = 100_000
 
 
 class Tally(NamedTuple):
@@ -146,12 +144,10 @@ def _tallies(history: pa.Table, lists: pa.Table) -> Iterator[Tally]:
     users, items, held = users[order], items[order], held[order]
     strengths = history[STRENGTH].to_numpy()[order]
     cast = list_size[items] * (strengths > 0)
-    step_of_user = np.cumsum(np.bincount(users, cast)) // VOTES_PER_STEP
 
-    for start, length in zip(*runs(step_of_user[users])):
-        rows = slice(start, start + length)
+    for rows in steps(users, cast):
         edge = ranges(list_start[items[rows]], cast[rows])
-        voter = np.repeat(np.arange(start, start + length), cast[rows])
+        voter = np.repeat(np.arange(rows.start, rows.stop), cast[rows])
         cell = users[voter] * len(item_ids) + targets[edge]
         order = np.argsort(cell)
         edge, voter, cell = edge[order], voter[order], cell[order]
@@ -173,5 +169,5 @@ def _tallies(history: pa.Table, lists: pa.Table) -> Iterator[Tally]:
             score=scores[free],
             voters=voters[free],
             history_user=users[rows],
-            is_linked=np.bincount(voter[barred] - start, minlength=length) > 0,
+            is_linked=np.bincount(voter[barred] - rows.start, minlength=len(hits)) > 0,
         )

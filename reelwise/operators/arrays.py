@@ -6,6 +6,9 @@ import pyarrow.compute as pc
 
 from reelwise.functions.numbers import SCALE
 
+# Arrays of this length stay in the processor's cache.
+VALUES_PER_STEP = 100_000
+
 
 def encode(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     """The columns' distinct values in byte order, and each column as positions among them."""
@@ -18,8 +21,8 @@ def encode(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
 
 
 def list_lengths(lists: pa.ChunkedArray) -> np.ndarray:
-    """The length of each list, with 0 for null."""
-    return pc.list_value_length(lists).fill_null(0).to_numpy()
+    """The length of each list."""
+    return pc.list_value_length(lists).to_numpy()
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -33,6 +36,26 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys))
 
 
+def steps(groups: np.ndarray, work: np.ndarray) -> list[slice]:
+    """Cut rows, sorted by group, into runs of whole groups with about ``VALUES_PER_STEP`` work."""
+    starts, sizes = runs(groups)
+    step_of_group = np.cumsum(np.add.reduceat(work, starts)) // VALUES_PER_STEP
+    firsts, lengths = runs(np.repeat(step_of_group, sizes))
+    return list(map(slice, firsts, firsts + lengths))
+
+
+def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each the sum of its values, which must be positive."""
+    least = keys.min()
+    if keys.max() - least < 8 * len(keys):
+        sums = np.bincount(keys - least, values)
+        present = np.flatnonzero(sums > 0)
+        return present + least, sums[present]
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
+
+
 def leaders(groups: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The indices of each group's ``k`` best finite scores, and their ranks from 1.
 

@@ -1,4 +1,7 @@
-"""Arrow kernels over blocks: sets of rows, of bounded size, that Spark shuffles into one task."""
+"""Arrow kernels over blocks: sets of rows, of bounded size, that Spark shuffles into one task.
+
+Give kernels empty arrays rather than null ones: Spark converts long runs of those very slowly.
+"""
 
 from collections.abc import Callable, Sequence
 from math import ceil
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelwise.session import full_width
+
 BUCKET = "bucket"
 # A block that expands to this many values takes a few hundred megabytes at its peak.
 VALUES_PER_BLOCK = 4_000_000
@@ -58,5 +63,6 @@ def map_block_pairs(
 
 
 def _grouped(frame: DataFrame, buckets: int, keys: Sequence[str] = ()) -> GroupedData:
+    tasks = min(buckets, full_width(frame.sparkSession))
     # Fresh column ids let both sides of a cogroup derive from the same frame.
-    return frame.toDF(*frame.columns).repartitionById(buckets, BUCKET).groupBy(BUCKET, *keys)
+    return frame.toDF(*frame.columns).repartitionById(tasks, BUCKET).groupBy(BUCKET, *keys)

@@ -7,6 +7,7 @@ component's size and not with its diameter.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators.skew import lookup_join
 from reelwise.session import materialize
 
 
@@ -31,7 +32,9 @@ def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at its least neighbour, or leave them on it."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    # The root of a large component becomes a hot key.
+    joined = lookup_join(links, least, "low", "high", "left")
+    return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

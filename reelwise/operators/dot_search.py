@@ -61,6 +61,7 @@ def top_dot_products(
         visits = searching.withColumn(TILE, F.expr(f"explode(sequence({first}L, {last}L))"))
         if excluded is not None:
             visits = visits.join(_barred_by_tile(excluded, wave), ["query", TILE], "left")
+            visits = visits.withColumn("barred", F.expr("coalesce(barred, array())"))
         matches = tiles.visit_tiles(visits, visit_count, wave, compare)
         if first:
             matches = tiles.merge_matches(found.union(matches), found.count() + visit_count, k)

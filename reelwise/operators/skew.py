@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelwise.session import full_width
 
 SHARD = "_shard"
 
-# A table of ids and numbers with this many rows takes some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SHARD = 10_000
 # Only this many keys are split, so any other key holds less than 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
@@ -58,10 +58,28 @@ def salted_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Attach narrow ``lookup`` rows: by broadcast if they are few, else by a salted shuffle.
+    """Attach ``lookup`` rows: by broadcast if they are small in all, else by a salted shuffle.
 
-    ``lookup`` is counted at once, so it should be saved or cheap to recompute.
+    ``lookup`` is measured at once, so it should be saved or cheap to recompute.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    if size_in_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
     return salted_join(rows, lookup, on, spread_by, how)
+
+
+def size_in_bytes(frame: DataFrame) -> int:
+    """What the rows would take in a hash table, from the real lengths of their texts and arrays."""
+    sizes = (_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return frame.selectExpr(f"coalesce(sum(32L + {' + '.join(sizes)}), 0)").first()[0]
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the size of one value."""
+    if isinstance(kind, StringType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.{f.name}", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        each = _bytes_of("element", kind.elementType)
+        return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)"
+    return "8"

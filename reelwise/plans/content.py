@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.columns import ITEM
 from reelwise.models import catalogue, explanations, neighbor_tables, recommenders
 from reelwise.models import item_features as features
-from reelwise.models.content_neighbors import nearest_by_content
+from reelwise.models.content_neighbors import approximately_nearest, nearest_by_content
 from reelwise.plans import tables
 from reelwise.plans.run import Run, shared_table
 from reelwise.session import materialize
@@ -88,16 +88,16 @@ def approx_content_neighbors(
     output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
-    exact_share: float = 0.91,
+    recall: float = 0.9,
 ) -> DataFrame:
-    """Save nearly all content neighbours, without the few items that are costly to place exactly.
+    """Save nearly all content neighbours, searching only among items of the same categories.
 
-    At least ``exact_share`` of the items get their exact lists; the search for the others stops at
-    the same effort. Similarities are exact and the table has the schema of the exact one.
+    The similarities are exact and the table has the schema of the exact one, so scoring can use
+    either. ``recall`` is the least share of the exact neighbours to find.
     """
     run = Run(spark, source, output, settings)
     vectors = tables.item_vectors(run)
-    neighbors = nearest_by_content(vectors, vectors, settings.content_neighbors, exact_share)
+    neighbors = approximately_nearest(vectors, settings.content_neighbors, recall, settings.seed)
     return run.save("approx_content_neighbors_top{content_neighbors}", neighbors)
 
 

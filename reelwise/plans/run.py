@@ -50,6 +50,11 @@ def shared_table(
     )
 
 
+def output_path(output: str, name: str, settings: Settings) -> str:
+    """A path in an output folder. The name may refer to settings, as in ``top{list_length}``."""
+    return f"{output}/{name.format(**asdict(settings))}"
+
+
 class Run:
     """Gives a job its checked inputs and keeps its outputs.
 
@@ -87,9 +92,9 @@ class Run:
         self.inputs.check(_merge_reads([reads, *(table.reads for table in tables)]))
 
     def path(self, name: str | SharedTable) -> str:
-        """Where an output lies. Its name may refer to settings, as in ``top{list_length}``."""
+        """Where one of this run's outputs lies."""
         pattern = name if isinstance(name, str) else name.name_pattern
-        return f"{self.output}/{pattern.format(**asdict(self.settings))}"
+        return output_path(self.output, pattern, self.settings)
 
     def save(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a Parquet output and return it as read back."""

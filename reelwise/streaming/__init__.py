@@ -1,7 +1,9 @@
 """Streaming jobs: tables that are kept current as files arrive.
 
-Each job has the signature of a batch job. It works through the files that have arrived since its
-last run into the same output folder, in batches of ``files_per_batch``, and returns the maintained
-table. There are no watermarks: no row is dropped for being late, and the result is the same for
-any order of arrival and any batching.
+Each job is called like a batch job. It works through the files that have arrived since its last
+run into the same output folder, in batches of ``files_per_batch``, and returns the maintained
+table. With ``poll_seconds`` it keeps waiting for more files until it is stopped.
+
+There are no watermarks: no row is dropped for being late, and the result is the same for any order
+of arrival and any batching.
 """

@@ -11,10 +11,11 @@ from reelwise.models import interactions, scoring, trending
 from reelwise.operators.skew import lookup_join
 from reelwise.plans import tables
 from reelwise.plans.run import Run, shared_table
-from reelwise.session import materialize
+from reelwise.session import full_width, materialize
 from reelwise.settings import DEFAULTS, Settings
 from reelwise.sources.inputs import Source
-from reelwise.streaming.maintained import MaintainedTable, Merge, catch_up, newest_by
+from reelwise.streaming.maintained import MaintainedTable, Transform, newest_by
+from reelwise.streaming.run import StreamRun, each_batch
 
 _PAIR = f"{USER} string, {ITEM} string"
 _LIST = f"{USER} string, picks array<struct<{RANK}: int, {ITEM}: string, {SCORE}: double>>"
@@ -33,17 +34,18 @@ def stream_trending_recs(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Serve a trending list to each user as soon as they appear, and replace what they watch.
 
     The stream is ``test_views``. The pool comes from the train split and stays as it is.
     """
-    run = Run(spark, source, output, settings)
+    run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
     folder = run.path("stream_trending_recs_top{list_length}")
-    stream = run.inputs.stream("test_views", USER, ITEM, files_per_batch=files_per_batch)
+    stream = run.stream("test_views", USER, ITEM)
     pool, seen_before = tables.trending_pool(run), pool_items_seen(run)
     seen_since = MaintainedTable(spark, f"{folder}/seen", _PAIR, interactions.seen_pairs)
-    lists = MaintainedTable(spark, f"{folder}/table", _LIST, newest_by(USER))
+    lists = MaintainedTable(spark, f"{folder}/lists", _LIST, newest_by(USER))
 
     def refresh(views: DataFrame, batch_id: int) -> None:
         seen_since.apply(_seen_in_pool(views, pool), batch_id)
@@ -53,7 +55,7 @@ def stream_trending_recs(
         fresh = trending.first_unseen(users, pool, seen, settings.list_length)
         lists.apply(_packed(users, fresh), batch_id)
 
-    catch_up(stream, f"{folder}/checkpoint", refresh)
+    run.follow(folder, lists=each_batch(stream, refresh))
     return _unpacked(lists.read())
 
 
@@ -64,19 +66,20 @@ def stream_cf_recs(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Refresh a user's collaborative list whenever they finish watching something.
 
     The stream is ``test_views``. The neighbours and the starting strengths are the saved ones from
     the train split, and each batch rescores only the users who are in it.
     """
-    run = Run(spark, source, output, settings)
+    run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
     folder = run.path("stream_cf_recs_top{list_length}_threshold{threshold:g}")
-    stream = run.inputs.stream("test_views", *tables.FEEDBACK, files_per_batch=files_per_batch)
+    stream = run.stream("test_views", *tables.FEEDBACK)
     neighbors, starting = tables.cf_neighbors(run), tables.strengths(run)
     schema = f"{_PAIR}, {STRENGTH} bigint"
     gained = MaintainedTable(spark, f"{folder}/strengths", schema, interactions.add_strengths)
-    lists = MaintainedTable(spark, f"{folder}/table", _LIST, newest_by(USER))
+    lists = MaintainedTable(spark, f"{folder}/lists", _LIST, newest_by(USER))
 
     def refresh(views: DataFrame, batch_id: int) -> None:
         batch = materialize(interactions.strengths(views))
@@ -87,7 +90,8 @@ def stream_cf_recs(
         fresh = scoring.recommend(history, neighbors, settings.list_length)
         lists.apply(_packed(users, fresh), batch_id)
 
-    catch_up(interactions.qualified(stream, settings.threshold), f"{folder}/checkpoint", refresh)
+    qualified = interactions.qualified(stream, settings.threshold)
+    run.follow(folder, lists=each_batch(qualified, refresh))
     return _unpacked(lists.read())
 
 
@@ -96,7 +100,7 @@ def _seen_in_pool(views: DataFrame, pool: DataFrame) -> DataFrame:
     return pairs.select(USER, ITEM)
 
 
-def _rows_of(users: DataFrame) -> Merge:
+def _rows_of(users: DataFrame) -> Transform:
     """A filter that keeps the user and item pairs of these users."""
     return lambda pairs: lookup_join(pairs, users, USER, ITEM, "left_semi")
 
@@ -104,7 +108,8 @@ def _rows_of(users: DataFrame) -> Merge:
 def _packed(users: DataFrame, lists: DataFrame) -> DataFrame:
     """One row for each of the users; ``picks`` is null for those who are left without a list."""
     picks = F.expr(f"sort_array(collect_list(struct({RANK}, {ITEM}, {SCORE}))) AS picks")
-    return users.join(lists.groupBy(USER).agg(picks).hint("merge"), USER, "left")
+    packed = lists.repartition(full_width(users.sparkSession), USER).groupBy(USER).agg(picks)
+    return users.join(packed.hint("merge"), USER, "left")
 
 
 def _unpacked(stored: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelwise.operators.ranking import top_k
 from reelwise.sources.sinks import literal_frame
@@ -14,10 +13,10 @@ BATCH = "_batch"
 # After this many batches of changes the whole table is written, which keeps reading it cheap.
 BATCHES_PER_SNAPSHOT = 16
 
-Merge = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
-def newest_by(*keys: str) -> Merge:
+def newest_by(*keys: str) -> Transform:
     """The merge rule of an upsert: for each key, the row of the latest batch."""
     return lambda rows: top_k(rows, keys, [F.desc(BATCH)], 1)
 
@@ -27,40 +26,42 @@ class MaintainedTable:
 
     A batch writes only its own changes, as a version with the batch's number. A batch that Spark
     replays after a stop finds that version and is not applied twice. The changes of one batch must
-    already have one row per key. Without ``merge`` the table is append-only.
+    already have one row per key. The table can be read at any time, also by another application.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None
-    ):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform):
         self._versions = VersionedFolder(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._empty = literal_frame(spark, [], schema)
         self._merge = merge
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch's changes, unless that has been done before."""
         parts = self._parts()
-        if parts and parts[0].number >= batch_id:
+        last_batch = parts[0].number if parts else -1
+        if batch_id == last_batch:
             # A stateful query saves its state only when the batch's rows have been computed.
             changes.write.format("noop").mode("append").save()
             return
-        rows = changes.select(*self._schema.names).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        is_snapshot = self._merge is not None and len(parts) >= BATCHES_PER_SNAPSHOT
+        if batch_id != last_batch + 1:
+            raise RuntimeError(f"{self._versions.path} does not belong to this stream's checkpoint")
+
+        def stamped(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr(*self._empty.columns, f"{batch_id}L AS {BATCH}")
+
+        is_snapshot = len(parts) >= BATCHES_PER_SNAPSHOT
         if is_snapshot:
-            whole = self._merge(self._stored(parts).unionByName(rows)).select(*self._schema.names)
-            rows = whole.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        self._versions.commit(batch_id, {"rows": rows}, is_snapshot=is_snapshot)
+            changes = self._merge(self._stored(parts).unionByName(stamped(changes)))
+        self._versions.commit(batch_id, {"rows": stamped(changes)}, is_snapshot=is_snapshot)
 
-    def read(self, narrow: Merge | None = None) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table after the last complete batch. ``narrow`` may pick keys before the merge."""
         parts = self._parts()
-        rows = self._stored(parts) if parts else literal_frame(self._spark, [], self._schema)
+        rows = self._stored(parts) if parts else self._empty
         if narrow:
             rows = narrow(rows)
-        if self._merge and len(parts) > 1:
+        if len(parts) > 1:
             rows = self._merge(rows)
-        return rows.select(*self._schema.names)
+        return rows.select(*self._empty.columns)
 
     def _parts(self) -> list[Version]:
         """The versions that make up the table: the latest first, back to the last snapshot."""
@@ -72,27 +73,5 @@ class MaintainedTable:
         return parts
 
     def _stored(self, parts: Sequence[Version]) -> DataFrame:
-        reader = self._spark.read.schema(parts[0].schema("rows"))
+        reader = self._versions.spark.read.schema(parts[0].schema("rows"))
         return reader.parquet(*(part.path("rows") for part in parts))
-
-
-def catch_up(
-    stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]
-) -> None:
-    """Hand each batch of new or changed rows to ``on_batch``, until all present files are done."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
-
-
-def append_to_files(stream: DataFrame, folder: str) -> None:
-    """Append the stream's new rows, each exactly once, to the Parquet table ``folder/table``."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.format("parquet").trigger(availableNow=True).start(f"{folder}/table").awaitTermination()
-
-
-def upsert_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Bring a streaming aggregation up to date, mirror it in a stored table, and return that."""
-    spark = aggregate.sparkSession
-    table = MaintainedTable(spark, f"{folder}/table", aggregate.schema, newest_by(*keys))
-    catch_up(aggregate, f"{folder}/checkpoint", table.apply)
-    return table.read()

@@ -6,72 +6,86 @@ A value whose group appears for the first time adds 1 to its key's stored count.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelwise.operators.stacking import stack
-from reelwise.streaming.maintained import BATCH, MaintainedTable, catch_up
+from reelwise.streaming.maintained import BATCH, MaintainedTable
+from reelwise.streaming.run import each_batch
 
 
-def contributions(
-    rows: DataFrame, key: str, totals: Mapping[str, Column], counted: Mapping[str, Column]
-) -> DataFrame:
-    """What each row brings to its key: one record for the totals, and one per counted value.
+@dataclass(frozen=True)
+class RunningTotals:
+    """What to keep for each ``key``.
 
-    Rows without a key add to the totals of a null key, but their values are not counted.
+    ``totals`` maps each total to the name of its aggregate; all are kept in ``total_type``.
+    ``counts`` names the distinct counts.
     """
-    nothing = F.lit(None).cast("string")
-    records = [F.struct(nothing.alias("measure"), nothing.alias("value"))]
-    records += [
-        F.struct(F.lit(name).alias("measure"), value.cast("string").alias("value"))
-        for name, value in counted.items()
-    ]
-    is_totals = F.isnull("measure")
-    amounts = (F.when(is_totals, value).alias(name) for name, value in totals.items())
-    return (
-        rows.select("*", F.inline(F.array(*records)))
-        .where(is_totals | F.expr(f"{key} IS NOT NULL AND value IS NOT NULL"))
-        .select(key, "measure", "value", *amounts)
-    )
-
-
-def maintain_totals(
-    streams: Sequence[DataFrame],
-    folder: str,
-    key: str,
-    totals: Mapping[str, str],
-    counts: Sequence[str],
-) -> DataFrame:
-    """Keep a stored table of one row per key current from streams of ``contributions``.
-
-    ``totals`` maps each total to the name of its aggregate, and ``counts`` names the distinct
-    counts.
-    """
-    # In a stream, current_timestamp is the time of the batch, and a replay gets the same one.
-    state = (
-        stack(streams)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(key, "measure", "value")
-        .agg(
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-            *(F.expr(f"{how}({name}) AS {name}") for name, how in totals.items()),
-        )
-    )
 
-    def per_key(changed: DataFrame) -> DataFrame:
-        """The keys' totals so far, and by how much their distinct counts grew in this batch."""
-        return changed.groupBy(key).agg(
-            *(F.expr(f"max({name}) AS {name}") for name in totals),
-            *(F.expr(f"count_if(is_new AND measure = '{name}') AS {name}") for name in counts),
+    key: str
+    key_type: str
+    totals: Mapping[str, str]
+    total_type: str
+    counts: Sequence[str]
+
+    def table(self, spark: SparkSession, path: str) -> MaintainedTable:
+        """The stored table. A batch adds the new totals and the growth of the distinct counts."""
+        columns = [f"{self.key} {self.key_type}"]
+        columns += [f"{name} {self.total_type}" for name in self.totals]
+        columns += [f"{name} bigint" for name in self.counts]
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return stored.groupBy(self.key).agg(
+                *(F.expr(f"max_by({name}, {BATCH}) AS {name}") for name in self.totals),
+                *(F.expr(f"sum({name}) AS {name}") for name in self.counts),
+            )
+
+        return MaintainedTable(spark, path, ", ".join(columns), merge)
+
+    def records(
+        self, rows: DataFrame, amounts: Mapping[str, Column], counted: Mapping[str, Column]
+    ) -> DataFrame:
+        """What each row brings to its key: a record of amounts, and one for each counted value.
+
+        Rows without a key add to the totals of a null key, but their values are not counted.
+        """
+        records = [F.expr("struct(int(NULL) AS counter, string(NULL) AS value)")]
+        for name, value in counted.items():
+            counter = F.lit(self.counts.index(name)).alias("counter")
+            records.append(F.struct(counter, value.cast("string").alias("value")))
+        has_amounts = F.isnull("counter")
+        typed = (
+            F.when(has_amounts, amount.cast(self.total_type)).alias(name)
+            for name, amount in amounts.items()
+        )
+        return (
+            rows.select("*", F.inline(F.array(*records)))
+            .where(has_amounts | F.expr(f"{self.key} IS NOT NULL AND value IS NOT NULL"))
+            .select(self.key, "counter", "value", *typed)
         )
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return stored.groupBy(key).agg(
-            *(F.expr(f"max_by({name}, {BATCH}) AS {name}") for name in totals),
-            *(F.expr(f"sum({name}) AS {name}") for name in counts),
+    def query(self, records: Sequence[DataFrame], table: MaintainedTable) -> DataStreamWriter:
+        """A query that keeps the table current from streams of records."""
+        # In a stream, current_timestamp is the time of the batch, and a replay gets the same one.
+        groups = (
+            stack(records)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(self.key, "counter", "value")
+            .agg(
+                F.expr("min(batch_time) = max(batch_time) AS is_new"),
+                *(F.expr(f"{how}({name}) AS {name}") for name, how in self.totals.items()),
+            )
         )
+        changes = [f"max({name}) AS {name}" for name in self.totals]
+        changes += [
+            f"count_if(is_new AND counter = {counter}) AS {name}"
+            for counter, name in enumerate(self.counts)
+        ]
+
+        def store(changed: DataFrame, batch_id: int) -> None:
+            table.apply(changed.groupBy(self.key).agg(*map(F.expr, changes)), batch_id)
 
-    table = MaintainedTable(state.sparkSession, f"{folder}/table", per_key(state).schema, merge)
-    catch_up(state, f"{folder}/checkpoint", lambda rows, batch: table.apply(per_key(rows), batch))
-    return table.read()
+        return each_batch(groups, store)

@@ -7,11 +7,20 @@ from reelwise.columns import PUBLISHER, USER
 from reelwise.models import subscriptions, user_features
 from reelwise.models.calendar import require_day
 from reelwise.models.user_features import DISTINCT_COUNTS, TOTALS, VIEW_COLUMNS
-from reelwise.plans.run import Run
 from reelwise.settings import DEFAULTS, Settings
 from reelwise.sources.inputs import Source
-from reelwise.streaming.maintained import upsert_aggregate
-from reelwise.streaming.running_totals import contributions, maintain_totals
+from reelwise.streaming.maintained import MaintainedTable, newest_by
+from reelwise.streaming.run import StreamRun, each_batch
+from reelwise.streaming.running_totals import RunningTotals
+
+_FEATURES_FOLDER = "stream_persona_features"
+_USER_TOTALS = RunningTotals(
+    key=USER,
+    key_type="string",
+    totals=TOTALS,
+    total_type="double",
+    counts=[name for names in DISTINCT_COUNTS.values() for name in names],
+)
 
 
 def stream_persona_features(
@@ -21,30 +30,35 @@ def stream_persona_features(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep every user's 13 engagement features current from views, subscriptions and app opens.
 
     Each user's last days are stored rather than their recency, which is worked out when the table
     is read. So a new day moves every user's recency without rewriting any row.
     """
-    run = Run(spark, source, output, settings)
+    run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
 
     def records(table: str, log: str, *columns: str) -> DataFrame:
-        rows = run.inputs.stream(table, *columns, files_per_batch=files_per_batch)
+        amounts = user_features.row_totals(log)
         counted = {name: F.col(column) for name, column in DISTINCT_COUNTS[log].items()}
-        return contributions(rows, USER, user_features.row_totals(log), counted)
+        return _USER_TOTALS.records(run.stream(table, *columns), amounts, counted)
 
-    streams = [
-        records("train_views", "views", *VIEW_COLUMNS),
-        records("test_views", "views", *VIEW_COLUMNS),
-        records("subscriptions", "subscriptions"),
-        records("app_opens", "app_opens"),
-    ]
-    counts = [name for names in DISTINCT_COUNTS.values() for name in names]
-    totals = maintain_totals(
-        streams, run.path("stream_persona_features"), USER, TOTALS, counts
+    streams = run.together(
+        lambda: records("train_views", "views", *VIEW_COLUMNS),
+        lambda: records("test_views", "views", *VIEW_COLUMNS),
+        lambda: records("subscriptions", "subscriptions"),
+        lambda: records("app_opens", "app_opens"),
     )
-    newest = totals.selectExpr("max(greatest(last_view_day, last_sub_day))").first()[0]
+    query = _USER_TOTALS.query(streams, _stored_totals(spark, run.output))
+    run.follow(run.path(_FEATURES_FOLDER), totals=query)
+    return read_user_features(spark, run.output)
+
+
+def read_user_features(spark: SparkSession, output: str) -> DataFrame:
+    """The features as of the last complete batch of ``stream_persona_features``."""
+    totals = _stored_totals(spark, output).read()
+    newest = totals.selectExpr("bigint(max(greatest(last_view_day, last_sub_day)))").first()[0]
     today = require_day(newest, "the views or the subscriptions")
     return user_features.features_from_totals(totals, today)
 
@@ -56,17 +70,21 @@ def stream_current_subscriptions(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep the table of current subscribers right as events arrive out of order.
 
     A removed pair stays in the stored table with the day of its cancellation, so that an older
     subscription arriving late cannot bring it back.
     """
-    run = Run(spark, source, output, settings)
-    logs = (
-        run.inputs.stream(table, files_per_batch=files_per_batch)
-        for table in ("subscriptions", "cancellations")
-    )
+    run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
     folder = run.path("stream_current_subscriptions")
-    pairs = upsert_aggregate(subscriptions.latest_events(*logs), folder, [USER, PUBLISHER])
-    return pairs.where(subscriptions.is_current()).drop("cancelled_day")
+    pairs = subscriptions.latest_events(run.stream("subscriptions"), run.stream("cancellations"))
+    upsert = newest_by(USER, PUBLISHER)
+    table = MaintainedTable(spark, f"{folder}/pairs", pairs.schema.toDDL(), upsert)
+    run.follow(folder, pairs=each_batch(pairs, table.apply))
+    return table.read().where(subscriptions.is_current()).drop("cancelled_day")
+
+
+def _stored_totals(spark: SparkSession, output: str) -> MaintainedTable:
+    return _USER_TOTALS.table(spark, f"{output}/{_FEATURES_FOLDER}/totals")

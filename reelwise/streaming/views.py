@@ -1,27 +1,32 @@
 """Streaming jobs over views: enrichment, qualification, strengths and trending scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.columns import DAY, ITEM, RATIO, SCORE, STRENGTH, USER
 from reelwise.functions.engagement import has_both_ids, qualifies
-from reelwise.models import enrichment, interactions
+from reelwise.models import enrichment
 from reelwise.models.calendar import newest_day_column
 from reelwise.models.trending import VIEW_COUNT
-from reelwise.plans.run import Run
+from reelwise.plans.run import output_path
 from reelwise.plans.views import DURATION_COLUMNS
 from reelwise.session import materialize
 from reelwise.settings import DEFAULTS, Settings
 from reelwise.sources.inputs import Source
 from reelwise.sources.schemas import ddl
-from reelwise.streaming.maintained import (
-    MaintainedTable,
-    append_to_files,
-    catch_up,
-    upsert_aggregate,
+from reelwise.streaming.maintained import MaintainedTable, newest_by
+from reelwise.streaming.run import StreamRun, append_to, each_batch
+from reelwise.streaming.running_totals import RunningTotals
+
+DAILY_COUNTS = RunningTotals(
+    key=DAY,
+    key_type="int",
+    totals={"view_rows": "sum", "qualified_rows": "sum"},
+    total_type="bigint",
+    counts=("qualified_users", "qualified_items"),
 )
-from reelwise.streaming.running_totals import contributions, maintain_totals
 
+_TRENDING_FOLDER = "stream_trending_scores_half_life{half_life_days:g}_threshold{threshold:g}"
 # Trending weights grow with the day and restart after this many half-lives, long before overflow.
 _EPOCH_HALF_LIVES = 64
 
@@ -33,26 +38,28 @@ def stream_enriched_views(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Enrich player reports as they arrive, and keep one up-to-date row per view.
 
     A view's good report with the greatest number wins, whenever it arrives. Bad reports are
     appended to a quarantine table with their reason.
     """
-    run = Run(spark, source, output, settings)
+    run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
     folder = run.path("stream_enriched_views")
-    feed = run.inputs.stream("view_feed", files_per_batch=files_per_batch)
+    feed = run.stream("view_feed")
     metadata = run.read("content_metadata", *DURATION_COLUMNS)
     durations = materialize(enrichment.item_durations(metadata))
     schema = f"report_id bigint, view_id bigint, {ddl('train_views')}"
-    views = MaintainedTable(spark, f"{folder}/table", schema, enrichment.latest_reports)
+    views = MaintainedTable(spark, f"{folder}/views", schema, enrichment.latest_reports)
 
     def upsert(reports: DataFrame, batch_id: int) -> None:
         views.apply(enrichment.enrich(enrichment.latest_reports(reports), durations), batch_id)
 
-    run.together(
-        lambda: catch_up(enrichment.good_reports(feed), f"{folder}/checkpoint", upsert),
-        lambda: append_to_files(enrichment.bad_reports(feed), f"{folder}/quarantine"),
+    run.follow(
+        folder,
+        views=each_batch(enrichment.good_reports(feed), upsert),
+        quarantine=append_to(enrichment.bad_reports(feed), f"{folder}/quarantine"),
     )
     return views.read().drop("report_id")
 
@@ -64,27 +71,30 @@ def stream_qualified_views(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Append qualified views to their table as they arrive, and keep exact daily counts.
 
     A late row counts on its own day. Undated rows are appended but belong to no day.
     """
-    run = Run(spark, source, output, settings)
+    run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
     folder = run.path("stream_qualified_views_threshold{threshold:g}")
-    views = run.inputs.stream("train_views", files_per_batch=files_per_batch)
-    good = qualifies(settings.threshold)
-    totals = {"view_rows": F.lit(1), "qualified_rows": F.when(good, 1).otherwise(0)}
-    counted = {
-        "qualified_users": F.when(good, F.col(USER)),
-        "qualified_items": F.when(good, F.col(ITEM)),
-    }
-    records = [contributions(views.dropna(subset=[DAY]), DAY, totals, counted)]
-    sums = dict.fromkeys(totals, "sum")
-    daily, _ = run.together(
-        lambda: maintain_totals(records, f"{folder}/daily_counts", DAY, sums, list(counted)),
-        lambda: append_to_files(views.where(good), f"{folder}/views"),
+    views, good = run.stream("train_views"), qualifies(settings.threshold)
+    records = DAILY_COUNTS.records(
+        views.dropna(subset=[DAY]),
+        amounts={"view_rows": F.lit(1), "qualified_rows": F.when(good, 1).otherwise(0)},
+        counted={
+            "qualified_users": F.when(good, F.col(USER)),
+            "qualified_items": F.when(good, F.col(ITEM)),
+        },
     )
-    return daily
+    daily = DAILY_COUNTS.table(spark, f"{folder}/daily_counts")
+    run.follow(
+        folder,
+        daily_counts=DAILY_COUNTS.query([records], daily),
+        views=append_to(views.where(good), f"{folder}/views"),
+    )
+    return daily.read()
 
 
 def stream_interaction_strength(
@@ -94,19 +104,20 @@ def stream_interaction_strength(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep each user's strength for each item, and the last day of it, current as views arrive."""
-    run = Run(spark, source, output, settings)
-    views = run.inputs.stream(
-        "train_views", USER, ITEM, RATIO, DAY, files_per_batch=files_per_batch
-    )
+    run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
+    folder = run.path("stream_interaction_strength_threshold{threshold:g}")
     pairs = (
-        views.where(qualifies(settings.threshold) & has_both_ids())
+        run.stream("train_views", USER, ITEM, RATIO, DAY)
+        .where(qualifies(settings.threshold) & has_both_ids())
         .groupBy(USER, ITEM)
         .agg(F.count("*").alias(STRENGTH), F.max(DAY).alias("last_day"))
     )
-    folder = run.path("stream_interaction_strength_threshold{threshold:g}")
-    return upsert_aggregate(pairs, folder, [USER, ITEM])
+    table = MaintainedTable(spark, f"{folder}/pairs", pairs.schema.toDDL(), newest_by(USER, ITEM))
+    run.follow(folder, pairs=each_batch(pairs, table.apply))
+    return table.read()
 
 
 def stream_trending_scores(
@@ -116,35 +127,50 @@ def stream_trending_scores(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep every item's trending score current as views arrive and the newest day moves on.
 
     Instead of fading all scores whenever the day changes, later views are given more weight and the
     sums are scaled to the newest day when read. A batch thus touches only its own items.
     """
-    run = Run(spark, source, output, settings)
-    views = run.inputs.stream("train_views", ITEM, RATIO, DAY, files_per_batch=files_per_batch)
-    epoch_days = settings.half_life_days * _EPOCH_HALF_LIVES
-
-    def growth(day):
-        return F.pow(2.0, (day - F.col("epoch") * epoch_days) / settings.half_life_days)
-
+    run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
     sums = (
-        interactions.qualified(views, settings.threshold)
-        .withColumn("epoch", F.floor(F.col(DAY) / epoch_days))
+        run.stream("train_views", ITEM, RATIO, DAY)
+        .where(qualifies(settings.threshold))
+        .withColumn("epoch", F.floor(F.col(DAY) / (settings.half_life_days * _EPOCH_HALF_LIVES)))
         .groupBy(ITEM, "epoch")
         .agg(
-            F.sum(growth(F.col(DAY))).alias("weight"),
+            F.sum(_growth(F.col(DAY), settings)).alias("weight"),
             F.count("*").alias(VIEW_COUNT),
             F.max(DAY).alias(DAY),
         )
     )
-    folder = run.path("stream_trending_scores_half_life{half_life_days:g}_threshold{threshold:g}")
-    stored = upsert_aggregate(sums, folder, [ITEM, "epoch"])
-    score = F.least(F.zeroifnull(F.col("weight") / growth(newest_day_column(stored))), VIEW_COUNT)
+    folder = run.path(_TRENDING_FOLDER)
+    run.follow(folder, sums=each_batch(sums, _trending_sums(spark, folder).apply))
+    return read_trending_scores(spark, run.output, settings)
+
+
+def read_trending_scores(
+    spark: SparkSession, output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The scores as of the last complete batch of ``stream_trending_scores``."""
+    sums = _trending_sums(spark, output_path(output, _TRENDING_FOLDER, settings)).read()
+    faded = F.zeroifnull(F.col("weight") / _growth(newest_day_column(sums), settings))
     return (
-        stored.dropna(subset=[ITEM])
-        .withColumn(SCORE, score)
+        sums.dropna(subset=[ITEM])
+        .withColumn(SCORE, F.least(faded, VIEW_COUNT))
         .groupBy(ITEM)
         .agg(F.sum(SCORE).alias(SCORE), F.sum(VIEW_COUNT).alias(VIEW_COUNT))
     )
+
+
+def _trending_sums(spark: SparkSession, folder: str) -> MaintainedTable:
+    schema = f"{ITEM} string, epoch bigint, weight double, {VIEW_COUNT} bigint, {DAY} int"
+    return MaintainedTable(spark, f"{folder}/sums", schema, newest_by(ITEM, "epoch"))
+
+
+def _growth(day: Column, settings: Settings) -> Column:
+    """The weight of a view on ``day`` if one at the start of the row's epoch weighs 1."""
+    half_life = settings.half_life_days
+    return F.pow(2.0, (day - F.col("epoch") * (half_life * _EPOCH_HALF_LIVES)) / half_life)

@@ -35,5 +35,5 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def without_broadcasts(monkeypatch):
     """Send every lookup down the salted path that large tables take, with tiny shards."""
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 7)

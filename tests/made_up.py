@@ -28,7 +28,9 @@ def add_file(folder: Path | str, table: str, rows: Iterable[Sequence]) -> None:
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     number = len(list(directory.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, schema), directory / f"part-{number}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(records, schema), directory / "_pending")
+    (directory / "_pending").rename(directory / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path | str, **tables: Iterable[Sequence]) -> str:
@@ -54,7 +56,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     users = ["004164", "12e345", "", " padded ", "a,b", 'quo"te', "\U0001f600", "￮", "U1"]
     users += [f"u{number}" for number in range(110)]
     items = ["007", "7", "1e3", "\U0001f600", "￮", "I1", *(f"i{number}" for number in range(130))]
-    publishers = ["0042", "1e5", "p/2", "P3", "p3"]
+    publishers = ["0042", "1e5", "p/2", "P3", "p3", "été", "èté"]
     words = "Café café au_lait 2x НОЧЬ ночь ルオ the The river stone ½ x".split()
     words += [f"w{number}" for number in range(60)]
 

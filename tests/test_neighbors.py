@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from reelwise import Settings
-from reelwise.models import audience_neighbors, audience_shortlists, content_neighbors
+from reelwise.models import audience_neighbors, baskets, content_neighbors, recall
 from reelwise.operators import dot_search, tiles
 from reelwise.plans import collaborative, content
 from tests.made_up import item, view, write_tables
@@ -62,6 +62,12 @@ def heavy_users(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("heavy"), train_views=views, test_views=later)
 
 
+@pytest.fixture
+def many_heavy_users(monkeypatch):
+    monkeypatch.setattr(audience_neighbors, "HEAVY_ITEMS", 25)
+    monkeypatch.setattr(audience_neighbors, "DENSE_USERS", 2)
+
+
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(content_neighbors, "TILE_SIZE", 24)
@@ -72,6 +78,8 @@ def small_tiles(monkeypatch):
 @pytest.mark.parametrize("dense_users", [1, 3, 128])
 def test_heavy_users_are_handled_exactly(spark, heavy_users, output, monkeypatch, dense_users):
     monkeypatch.setattr(audience_neighbors, "HEAVY_ITEMS", 15)
+    monkeypatch.setattr(baskets, "BASKET_SIZE", 15)
+    monkeypatch.setattr(baskets, "PRODUCTS_PER_PIECE", 100)
     monkeypatch.setattr(audience_neighbors, "DENSE_USERS", dense_users)
     monkeypatch.setattr(dot_search, "TILE_SIZE", 40)
     found = collaborative.cf_neighbors(spark, heavy_users, output, Settings(cf_neighbors=6))
@@ -100,16 +108,16 @@ def test_an_item_without_shared_viewers_has_no_neighbours(spark, tmp_path, outpu
     assert collaborative.cf_neighbors(spark, source, output).isEmpty()
 
 
-def test_approximate_audience_neighbours_on_usual_data(spark, output):
+def test_approximate_audience_neighbours_on_usual_data(spark, output, many_heavy_users):
     source = data_folder("sf0.01")
     found = collaborative.approx_cf_neighbors(spark, source, output, Settings(cf_neighbors=10))
     assert recall_of(found, source, "cf_neighbors", 10) >= 0.9
 
 
 def test_approximate_audience_neighbours_keep_their_recall_under_heavy_users(
-    spark, heavy_users, output, monkeypatch
+    spark, heavy_users, output, monkeypatch, many_heavy_users
 ):
-    monkeypatch.setattr(audience_shortlists, "AUDITED_ITEMS", 60)
+    monkeypatch.setattr(recall, "AUDITED_ITEMS", 60)
     settings = Settings(cf_neighbors=5)
     unchecked = collaborative.approx_cf_neighbors(spark, heavy_users, output, settings, recall=0)
     assert recall_of(unchecked, heavy_users, "cf_neighbors", 5) < 0.9

@@ -78,6 +78,14 @@ def test_salted_join_equals_a_plain_join(spark, without_broadcasts, how):
     )
 
 
+@pytest.mark.parametrize("length, broadcast", [(10, True), (10_000, False)])
+def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch, length, broadcast):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 50_000)
+    monkeypatch.setattr(skew, "salted_join", lambda *_: None)
+    lookup = spark.range(10).selectExpr("id", f"struct(array(repeat('x', {length})) AS texts) AS s")
+    assert (skew.lookup_join(spark.range(5), lookup, "id", "id") is not None) == broadcast
+
+
 def test_only_hot_keys_are_sharded(spark):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
     left, right = skew.shard_hot_keys(rows, rows.select("key").distinct(), ["key"], "id", 100)

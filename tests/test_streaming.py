@@ -1,6 +1,8 @@
 """Streams end at the batch result, whatever the order, the batches and the interruptions."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from reelwise.jobs import JOBS
 from reelwise.models import enrichment
 from reelwise.streaming import maintained
-from reelwise.streaming.maintained import MaintainedTable
-from reelwise.streaming.views import stream_trending_scores
+from reelwise.streaming.maintained import MaintainedTable, newest_by
+from reelwise.streaming.views import read_trending_scores, stream_trending_scores
 from tests.made_up import add_file, awkward_tables, view, write_tables
 from tests.support import assert_matches_definition, assert_same_rows, connect
 
@@ -65,11 +67,11 @@ def test_a_stream_survives_disorder_and_a_crash(spark, tmp_path, output, monkeyp
     assert_matches_definition(run(), connect(source), name)
 
     if name == "stream_qualified_views":
-        appended = spark.read.parquet(f"{output}/{name}_threshold0.6/views/table")
+        appended = spark.read.parquet(f"{output}/{name}_threshold0.6/views")
         assert_matches_definition(appended, connect(source), "qualified_views")
     if name == "stream_enriched_views":
         bad = enrichment.bad_reports(spark.read.parquet(f"{source}/view_feed.parquet"))
-        assert_same_rows(spark.read.parquet(f"{output}/{name}/quarantine/table"), bad)
+        assert_same_rows(spark.read.parquet(f"{output}/{name}/quarantine"), bad)
 
 
 def test_trending_scores_follow_the_newest_day_across_any_span(spark, tmp_path, output):
@@ -82,3 +84,30 @@ def test_trending_scores_follow_the_newest_day_across_any_span(spark, tmp_path,
         )
         scores = stream_trending_scores(spark, source, output)
         assert_matches_definition(scores, connect(source), "trending_scores")
+
+
+def test_scores_can_be_read_while_the_stream_keeps_running(spark, tmp_path, output):
+    source = write_tables(tmp_path / "input", train_views=[view("u", "a", day=0)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_trending_scores, spark, source, output, poll_seconds=0.2)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert_same_rows(read_trending_scores(spark, output), [("a", 1.0, 1)])
+            add_file(source, "train_views", [view("u", "b", day=48)])
+            query.processAllAvailable()
+            assert_same_rows(read_trending_scores(spark, output), [("a", 0.5, 1), ("b", 1.0, 1)])
+        finally:
+            query.stop()
+        assert job.result().count() == 2
+
+
+def test_a_table_refuses_batches_from_another_checkpoint(spark, output):
+    table = MaintainedTable(spark, output, "id bigint", newest_by("id"))
+    for batch_id in (0, 1, 1):
+        table.apply(spark.range(batch_id + 1), batch_id)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.apply(spark.range(5), 0)
+    assert_same_rows(table.read(), [(0,), (1,)])
