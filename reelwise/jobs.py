@@ -10,6 +10,7 @@ from reelwise.plans import (
     combining,
     content,
     evaluating,
+    learning,
     recommending,
     segments,
     subscribers,
@@ -30,6 +31,7 @@ _MODULES = (
     subscribers,
     evaluating,
     combining,
+    learning,
     view_streams,
     user_streams,
     list_streams,

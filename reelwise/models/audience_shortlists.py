@@ -24,19 +24,21 @@ from reelwise.session import full_width, materialize
 
 # A shortlist holds this many partners for each neighbour wanted.
 SHORTLIST_FACTOR = 3
+# Shortlisting for one item of a heavy user takes about as long as summing this many products.
+PRODUCTS_PER_SHORTLIST = 2000
 
 
 def approximately_nearest(strengths: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
     """A neighbour table that holds at least the share ``recall`` of the exact one's rows.
 
-    If all heavy users fit in its dense vectors, the exact search is cheaper and is used instead.
+    Unless heavy users make the exact search the costlier one, that is used instead.
     """
     measured, heaviest = exact.with_history_lengths(strengths)
+    is_heavy = F.col("length") > exact.HEAVY_ITEMS
     exact_for = partial(exact.nearest_by_audience, strengths, k)
-    if len(heaviest) <= exact.DENSE_USERS:
+    if not _is_worthwhile(measured.where(is_heavy), list(heaviest.values())):
         return exact_for()
 
-    is_heavy = F.col("length") > exact.HEAVY_ITEMS
     partners = F.when(is_heavy, k + 2).otherwise(F.col("length"))
     profiles = materialize(exact.item_profiles(measured.withColumn("partners", partners)))
     baskets = Baskets(measured, profiles)
@@ -53,6 +55,15 @@ def approximately_nearest(strengths: DataFrame, k: int, recall: float, seed: int
     return top_up(found, materialize(heavy.select(ITEM).distinct()), exact_for, k, recall, seed)
 
 
+def _is_worthwhile(heavy: DataFrame, longest: list[int]) -> bool:
+    """Whether the heavy users outside the dense vectors cost more than shortlisting would."""
+    if len(longest) <= exact.DENSE_USERS:
+        return False
+    entries, products = heavy.agg(F.count("*"), F.sum("length")).first()
+    saved = sum(length**2 for length in longest[: exact.DENSE_USERS])
+    return products - saved > PRODUCTS_PER_SHORTLIST * entries
+
+
 def _with_leaders(heavy: DataFrame, leaders: DataFrame) -> DataFrame:
     """A basket for each heavy entry, in which the user's other leaders are only partners."""
     as_partner = F.col("entry").withField(BUCKET, F.expr("int(NULL)"))

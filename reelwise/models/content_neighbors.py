@@ -43,7 +43,9 @@ UNFILED_TILES = 4
 CROWD_SIZE = 8192
 # Outside a crowd, an item is filed under terms until the rest of its title is at most this long.
 UNFILED_TITLE = 0.7
-# The approximate search visits this many tiles on each of a query's own shelves.
+# The approximate search starts at a catalogue of this many tiles.
+EXACT_TILES = 64
+# It visits this many tiles on each of a query's own shelves.
 HOME_TILES = 4
 _MAX_CROWDS = 100_000
 
@@ -70,8 +72,9 @@ def approximately_nearest(items: DataFrame, k: int, recall: float, seed: int) ->
     """A neighbour table that holds at least the share ``recall`` of the exact one's rows.
 
     Items visit only a few tiles of their own categories, so the cost is linear in the catalogue.
+    For a catalogue of modest size the audit would eat up the gain, and the exact search is used.
     """
-    if items.count() <= UNFILED_TILES * TILE_SIZE:
+    if items.count() <= EXACT_TILES * TILE_SIZE:
         return nearest_by_content(items, items, k)
     shelves = Shelves(items, k)
 

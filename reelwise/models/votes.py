@@ -56,10 +56,11 @@ def count_votes(
     from_tally: Callable[[Tally], pa.Table],
     from_rows: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Reduce each user's votes to rows of ``schema``. Both inputs should be saved.
+    """Reduce each user's votes to rows of ``schema``.
 
-    ``from_tally`` does that inside a task for usual users. ``from_rows`` does the same for the
-    users with long histories, given one row per vote and those histories.
+    Both inputs should be saved, and each item's neighbours should lie together, as they are
+    written. ``from_tally`` does that inside a task for usual users. ``from_rows`` does the same for
+    the users with long histories, given one row per vote and those histories.
     """
     spark = history.sparkSession
     lengths = history.groupBy(USER).count()
@@ -68,19 +69,21 @@ def count_votes(
         lengths.agg(F.sum("count"), F.max("count")).first,
         neighbors.agg(F.max(NEIGHBOR_RANK)).first,
     )
-    parts = []
-    if rows and longest > LONG_HISTORY:
-        long_users = materialize(lengths.where(f"count > {LONG_HISTORY}").select(USER))
-        long = materialize(lookup_join(history, long_users, USER, ITEM, "left_semi"))
-        history = lookup_join(history, long_users, USER, ITEM, "left_anti")
-        parts.append(from_rows(_vote_rows(long, neighbors), long))
-
     buckets = bucket_count(spark, (rows or 0) * (list_length or 1))
-    usual = with_bucket(history.select(USER, ITEM, STRENGTH), USER, buckets)
-    needed = usual.where(f"{STRENGTH} > 0").select(BUCKET, ITEM).distinct()
-    lists = _as_lists(neighbors).join(needed.hint("shuffle_hash"), ITEM)
-    counted = map_block_pairs(usual, lists, buckets, partial(_count, from_tally=from_tally), schema)
-    return counted.unionByName(*parts) if parts else counted
+
+    def in_buckets(usual: DataFrame) -> DataFrame:
+        usual = with_bucket(usual.select(USER, ITEM, STRENGTH), USER, buckets)
+        needed = usual.where(f"{STRENGTH} > 0").select(BUCKET, ITEM).distinct()
+        lists = _as_lists(neighbors).join(needed.hint("merge"), ITEM)
+        count = partial(_count, from_tally=from_tally)
+        return map_block_pairs(usual, lists, buckets, count, schema)
+
+    if not rows or longest <= LONG_HISTORY:
+        return in_buckets(history)
+    long_users = materialize(lengths.where(f"count > {LONG_HISTORY}").select(USER))
+    long = materialize(lookup_join(history, long_users, USER, ITEM, "left_semi"))
+    usual = lookup_join(history, long_users, USER, ITEM, "left_anti")
+    return in_buckets(usual).unionByName(from_rows(_vote_rows(long, neighbors), long))
 
 
 def votes_for(history: DataFrame, neighbors: DataFrame, items: str) -> DataFrame:

@@ -32,7 +32,8 @@ def approx_cf_neighbors(
     """Save nearly all audience neighbours, for logs with too many heavy users to search exactly.
 
     The similarities are exact and the table has the schema of the exact one, so scoring can use
-    either. ``recall`` is the least share of the exact neighbours to find.
+    either. ``recall`` is the least share of the exact neighbours to find. Where the exact search
+    is no costlier, it is used instead.
     """
     run = Run(spark, source, output, settings)
     strengths = tables.strengths(run)

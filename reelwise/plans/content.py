@@ -93,7 +93,8 @@ def approx_content_neighbors(
     """Save nearly all content neighbours, searching only among items of the same categories.
 
     The similarities are exact and the table has the schema of the exact one, so scoring can use
-    either. ``recall`` is the least share of the exact neighbours to find.
+    either. ``recall`` is the least share of the exact neighbours to find. Where the exact search
+    is no costlier, it is used instead.
     """
     run = Run(spark, source, output, settings)
     vectors = tables.item_vectors(run)

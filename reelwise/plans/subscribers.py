@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.columns import DAY, PUBLISHER, RATIO, USER
 from reelwise.models import churn, personas, publishers, subscriptions
 from reelwise.models.calendar import newest_day, newest_day_column, require_day
-from reelwise.operators import classifier
+from reelwise.operators.classifier import LogisticModel, area_under_roc
 from reelwise.plans import tables
 from reelwise.plans.collaborative import never_viewed
 from reelwise.plans.run import Run
@@ -107,12 +107,10 @@ def churn_risk_model(
     cutoff = newest_day(views)
     examples = materialize(churn.examples(views, *logs, cutoff, settings))
 
-    model = classifier.fit(examples.where("NOT is_holdout"), churn.INPUTS, "churned")
-    scored = classifier.with_probability(model, examples, "risk")
-    risks, _ = run.together(
-        lambda: run.save("churn_risk", scored.select(USER, "churned", "is_holdout", "risk")),
-        lambda: model.write().overwrite().save(run.path("churn_model")),
-    )
+    model = LogisticModel.fit(examples.where("NOT is_holdout"), churn.INPUTS, "churned")
+    run.save("churn_model", model.as_frame(spark))
+    risk = model.probability().alias("risk")
+    risks = run.save("churn_risk", examples.select(USER, "churned", "is_holdout", risk))
     held_out = risks.where("is_holdout")
     run.report(
         "churn_risk_model",
@@ -120,7 +118,7 @@ def churn_risk_model(
         holdout=held_out.selectExpr(
             "count(*) AS users", "avg(int(churned)) AS churn_rate", "avg(risk) AS mean_risk"
         ).first,
-        holdout_area_under_roc=lambda: classifier.area_under_roc(held_out, "risk", "churned"),
+        holdout_area_under_roc=lambda: area_under_roc(held_out, "risk", "churned"),
     )
     return risks
 

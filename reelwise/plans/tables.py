@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelwise.columns import DAY, ITEM, LIST_COLUMNS, MODEL, RATIO, USER
+from reelwise.columns import DAY, ITEM, LIST_COLUMNS, MODEL, RATIO, STRENGTH, USER
 from reelwise.models import (
     catalogue,
     evaluation,
@@ -179,6 +179,15 @@ def lists_of_test_users(run: Run) -> DataFrame:
     return stack_labelled({name: rows.select(*LIST_COLUMNS) for name, rows in lists.items()}, MODEL)
 
 
+def unseen_offers(run: Run) -> DataFrame:
+    """``lists_of_test_users`` without any item that the user saw in the train split."""
+    lists = lists_of_test_users(run)
+    # Only collaborative filtering offers items that were seen without being finished.
+    sampled = warm_histories(run).where(f"{STRENGTH} = 0")
+    unseen = lists.where(f"{MODEL} = 'cf'").join(sampled, [USER, ITEM], "left_anti")
+    return lists.where(f"{MODEL} != 'cf'").unionByName(unseen)
+
+
 @shared_table("judged_pairs", reads={**_TRAIN, "test_views": FEEDBACK}, settings=["threshold"])
 def judged_pairs(run: Run) -> DataFrame:
     """The ground truth of offline evaluation."""

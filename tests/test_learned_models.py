@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
-from reelwise.plans import combining, subscribers
+from reelwise import Settings
+from reelwise.models import churn
+from reelwise.operators.classifier import LogisticModel
+from reelwise.plans import learning, subscribers
 from tests.made_up import awkward_tables, view, write_tables
 from tests.support import assert_same_rows, connect, data_folder, defined_rows, read_report
 
@@ -17,7 +19,7 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_factor_lists_are_the_best_dot_products_and_beat_half_of_trending(spark, output):
     source = data_folder("sf0.01")
-    lists = combining.factor_model_recs(spark, source, output)
+    lists = learning.factor_model_recs(spark, source, output)
     users, items = (
         dict(spark.read.parquet(f"{output}/{side}_factors").collect()) for side in ("user", "item")
     )
@@ -63,7 +65,14 @@ def test_churn_risk_is_calibrated_and_beats_subscription_recency(spark, output):
     assert held_out.risk.mean() == pytest.approx(held_out.churned.mean(), abs=0.03)
     assert area >= area_under_roc(recency, held_out.churned)
     assert report["holdout_area_under_roc"] == pytest.approx(area, abs=1e-3)
-    assert PipelineModel.load(f"{output}/churn_model").stages
+
+    saved = LogisticModel(*spark.read.parquet(f"{output}/churn_model").first())
+    names = ("train_views", "subscriptions", "cancellations")
+    logs = (spark.read.parquet(f"{source}/{name}.parquet") for name in names)
+    rescored = churn.examples(*logs, cutoff, Settings()).select(
+        "adventurer_id", saved.probability()
+    )
+    assert_same_rows(rescored, zip(risks.adventurer_id, risks.risk))
 
 
 @pytest.mark.parametrize("cancel_day, risk", [(70, 1.0), (71, 0.0)])
@@ -81,7 +90,7 @@ def test_risk_is_the_label_when_all_labels_are_equal(spark, tmp_path, output, ca
 
 def test_the_ranker_reorders_offered_items_at_least_as_well_as_the_blend(spark, output):
     source = data_folder("sf0.01")
-    lists = combining.persona_aware_ranker(spark, source, output).toArrow().to_pandas()
+    lists = learning.persona_aware_ranker(spark, source, output).toArrow().to_pandas()
     offers = {row[:2] for row in defined_rows(connect(source), "unseen_offers")}
     assert set(zip(lists.adventurer_id, lists.content_id)) <= offers
     assert set(lists.adventurer_id) == {user for user, _ in offers}
@@ -92,7 +101,7 @@ def test_the_ranker_reorders_offered_items_at_least_as_well_as_the_blend(spark,
     assert metrics["ranker"]["ndcg_at_10"] >= metrics["blend"]["ndcg_at_10"]
 
 
-@pytest.mark.parametrize("job", [combining.factor_model_recs, combining.persona_aware_ranker])
+@pytest.mark.parametrize("job", [learning.factor_model_recs, learning.persona_aware_ranker])
 def test_what_users_watch_in_the_test_split_changes_no_list(spark, awkward, tmp_path, output, job):
     tables = awkward_tables()
     other_views = [view(row[0], "i3", day=400) for row in tables["test_views"]]

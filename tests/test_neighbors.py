@@ -6,7 +6,13 @@ from collections import defaultdict
 import pytest
 
 from reelwise import Settings
-from reelwise.models import audience_neighbors, baskets, content_neighbors, recall
+from reelwise.models import (
+    audience_neighbors,
+    audience_shortlists,
+    baskets,
+    content_neighbors,
+    recall,
+)
 from reelwise.operators import dot_search, tiles
 from reelwise.plans import collaborative, content
 from tests.made_up import item, view, write_tables
@@ -66,12 +72,14 @@ def heavy_users(tmp_path_factory) -> str:
 def many_heavy_users(monkeypatch):
     monkeypatch.setattr(audience_neighbors, "HEAVY_ITEMS", 25)
     monkeypatch.setattr(audience_neighbors, "DENSE_USERS", 2)
+    monkeypatch.setattr(audience_shortlists, "PRODUCTS_PER_SHORTLIST", 1)
 
 
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(content_neighbors, "TILE_SIZE", 24)
     monkeypatch.setattr(content_neighbors, "CROWD_SIZE", 10)
+    monkeypatch.setattr(content_neighbors, "EXACT_TILES", 4)
     monkeypatch.setattr(tiles, "VISITS_PER_BLOCK", 60)
 
 
