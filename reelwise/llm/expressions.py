@@ -1,7 +1,6 @@
 """Column expressions over texts and arrays that several operators share."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,20 +27,10 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(translated)
-
-
 def shingles(tokens: Column, width: int) -> Column:
-    """Each run of ``width`` tokens, space-joined. ``tokens`` should be a column or bound."""
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (width - 1), F.lit(0)))
-    return F.transform(
-        firsts,
-        lambda first, at: F.concat_ws(" ", first, *(tokens[at + step] for step in range(1, width))),
-    )
+    """Each run of ``width`` words, space-joined. One pattern is faster than a lambda per word."""
+    run = " ".join(["[^ ]++"] * width)
+    return F.regexp_extract_all(F.concat_ws(" ", tokens), F.lit(f"\\G(?=({run}))[^ ]++ ?"), 1)
 
 
 def total(numbers: Column) -> Column:

@@ -17,17 +17,12 @@ _BUCKET = ["mask", "key"]
 _PROBES_AT_ONCE = 2**18
 
 
-def bit_counts(column: str) -> Column:
-    """An aggregate: for each of the 64 bits, in how many values it is set."""
-    return F.expr(f"array({', '.join(f'sum(bit_get({column}, {bit}))' for bit in range(BITS))})")
-
-
 def close_pairs(
     codes: DataFrame, distance: int, partitions: int | None = None, bucket_limit: int = 512
 ) -> DataFrame:
-    """The ids ``a, b`` of every two rows whose codes differ in at most ``distance`` bits.
+    """Every two codes, as ``a, b``, that differ in at most ``distance`` bits.
 
-    ``codes`` is a saved table of ``id, code`` with distinct codes and no nulls. A pair comes once
+    ``codes`` is a saved table whose column ``code`` is distinct and not null. A pair comes once
     for each bucket in which it is found. ``partitions`` defaults to the cheapest count for the
     number of codes. A bucket of more than ``bucket_limit`` codes is not compared but split by
     further bits, again by the pigeonhole principle. Neither parameter changes which pairs are found.
@@ -37,8 +32,8 @@ def close_pairs(
     plan = plan_search(codes, distance, partitions)
     masks = plan.masks
     filed = codes.withColumn("mask", F.explode(_longs(masks)))
-    index = filed.selectExpr("id", "code", "mask", "code & mask AS key")
-    probes = _probes(codes, plan, index.schema)
+    index = filed.selectExpr("code", "mask", "code & mask AS key")
+    probes = _probes(codes, plan)
     found = []
     while True:
         sizes = index.groupBy(*_BUCKET).count()
@@ -60,7 +55,8 @@ def plan_search(codes: DataFrame, distance: int, partitions: int | None = None)
         .groupBy("bit")
     )
     together = np.zeros((BITS, BITS))
-    for bit, counts in by_set_bit.agg(bit_counts("code")).collect():
+    sums = ", ".join(f"sum(bit_get(code, {bit}))" for bit in range(BITS))
+    for bit, counts in by_set_bit.agg(F.expr(f"array({sums})")).collect():
         together[bit] = counts
     n_codes = codes.count()
     count = partitions or pigeonhole.partition_count(n_codes, distance)
@@ -83,7 +79,7 @@ def _longs(values: list[int]) -> Column:
     return F.lit(values).cast("array<long>")
 
 
-def _probes(codes: DataFrame, plan: SearchPlan, schema) -> DataFrame:
+def _probes(codes: DataFrame, plan: SearchPlan) -> DataFrame:
     """For each code, every bucket that lies within its threshold in a partition."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,19 +88,17 @@ def _probes(codes: DataFrame, plan: SearchPlan, schema) -> DataFrame:
             for mask, rows, flips in plan.probes(values):
                 for some in np.array_split(rows, 1 + len(rows) * len(flips) // _PROBES_AT_ONCE):
                     keys = ((values[some] & mask)[:, None] ^ flips).ravel()
-                    copies = batch.take(some.repeat(len(flips))).columns
-                    masks = np.full(len(keys), mask, np.int64)
-                    yield pa.record_batch([*copies, masks, keys], ["id", "code", *_BUCKET])
+                    own, masks = values[some].repeat(len(flips)), np.full(len(keys), mask, np.int64)
+                    yield pa.record_batch({"code": own, "mask": masks, "key": keys})
 
-    return codes.select("id", "code").mapInArrow(probe, schema)
+    return codes.select("code").mapInArrow(probe, "code long, mask long, key long")
 
 
 def _verify(probes: DataFrame, index: DataFrame, distance: int) -> DataFrame:
     """Every code finds all its neighbours, so it is enough to keep the lesser ones."""
-    others = index.withColumnsRenamed({"id": "other_id", "code": "other"})
-    candidates = probes.join(others, _BUCKET)
-    close = candidates.where(f"other < code AND bit_count(code ^ other) <= {distance}")
-    return close.selectExpr("id AS a", "other_id AS b")
+    askers, others = probes.withColumnRenamed("code", "a"), index.withColumnRenamed("code", "b")
+    candidates = askers.join(others, _BUCKET)
+    return candidates.where(f"b < a AND bit_count(a ^ b) <= {distance}").select("a", "b")
 
 
 def _further_masks(mask: int, distance: int) -> list[int]:
@@ -116,4 +110,4 @@ def _further_masks(mask: int, distance: int) -> list[int]:
 def _split(rows: DataFrame, splits: list[tuple[int, int]]) -> DataFrame:
     extras = F.broadcast(literal_frame(rows.sparkSession, splits, "mask long, extra long"))
     wider = ["mask | extra AS mask", "key | code & extra AS key"]
-    return saved(rows.join(extras, "mask").selectExpr("id", "code", *wider).distinct())
+    return saved(rows.join(extras, "mask").selectExpr("code", *wider).distinct())

@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reelwise.llm.batches import SLAB_BYTES, slabs
-from reelwise.llm.sharing import saved
+from reelwise.llm.sharing import broadcast_model, saved
 from reelwise.llm.tokens import ID_TYPE, Encoder
 from reelwise.sources.sinks import literal_frame
 
@@ -45,7 +46,8 @@ def pack_documents(
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenised = saved(_tokenise(docs, path.read_text(encoding="utf-8"), separator_id))
+    encoder = Encoder(Tokenizer.from_file(str(path)))
+    tokenised = saved(_tokenise(docs, encoder, separator_id))
     placed = tokenised.join(F.broadcast(_partition_starts(tokenised)), "part").selectExpr(
         "doc_id", "doc_tokens", "ids", "part_start + local_start AS position"
     )
@@ -95,15 +97,15 @@ def _id_bytes(token_id: int) -> bytes:
     return np.array(token_id, ID_TYPE).tobytes()
 
 
-def _tokenise(docs: DataFrame, tokenizer_json: str, separator_id: int) -> DataFrame:
-    vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+def _tokenise(docs: DataFrame, encoder: Encoder, separator_id: int) -> DataFrame:
+    shared = broadcast_model(docs.sparkSession, encoder)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, position = None, 0
+        position = 0
         for batch in batches:
-            encoder, row = encoder or Encoder(vocabulary.value), 0
+            row = 0
             for slab in slabs(batch["text"], 2 * SLAB_BYTES):
-                ids = encoder.encode(*slab).cast(pa.binary())
+                ids = shared.value.encode(*slab).cast(pa.binary())
                 ids = pc.binary_join_element_wise(ids, _id_bytes(separator_id), b"")
                 counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize
                 yield pa.record_batch(

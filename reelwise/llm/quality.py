@@ -57,14 +57,9 @@ class Measures:
         """Words inside any three-word window that the text holds twice or more."""
         return let(shingles(self.words, 3), lambda windows: _covered_by_repeats(windows, 3))
 
-    def share_of_lines(self, pattern: str) -> Column:
-        """The share of lines in which a regular expression is found; null without lines."""
-
-        def share(lines: Column) -> Column:
-            matching = F.filter(lines, lambda line: line.rlike(pattern))
-            return F.try_divide(F.size(matching), F.size(lines))
-
-        return let(self.lines, share)
+    def share_of_lines(self, test: Callable[[Column], Column]) -> Column:
+        """The share of lines that pass a test; null without lines."""
+        return let(self.lines, lambda each: F.try_divide(F.size(F.filter(each, test)), F.size(each)))
 
 
 @dataclass(frozen=True)
@@ -84,6 +79,20 @@ class Step:
     rejected_share: float
 
 
+def _is_bullet(line: Column) -> Column:
+    return line.rlike(r"^\s*[-*•]\s")
+
+
+def _is_cut_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(" \t\r"))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
+def _is_garbled(doc: Measures) -> Column:
+    mark = "\N{REPLACEMENT CHARACTER}"
+    return doc.text.contains(mark) & (100 * doc.count(mark) > F.length(doc.text))
+
+
 BASE_RULES = (
     Rule("too_short", lambda doc: doc.n_words < 50),
     Rule("repeated_phrases", lambda doc: 2 * doc.n_repeat_words > doc.n_words),
@@ -94,11 +103,11 @@ STYLE_RULES = (
     Rule("symbols", lambda doc: 10 * doc.n_symbols > doc.n_words),
     Rule("few_letters", lambda doc: 5 * doc.count(r"(?<!\S)[^\s\p{L}]++(?!\S)") > doc.n_words),
     Rule("repeated_lines", lambda doc: 2 * doc.n_dup_lines > F.size(doc.lines)),
-    Rule("bullet_lines", lambda doc: doc.share_of_lines(r"^\s*[-*•]\s") > 0.9),
-    Rule("cut_off_lines", lambda doc: doc.share_of_lines(r"[.…](?<=\.\.\.|…)\s*+$") > 0.3),
+    Rule("bullet_lines", lambda doc: doc.share_of_lines(_is_bullet) > 0.9),
+    Rule("cut_off_lines", lambda doc: doc.share_of_lines(_is_cut_off) > 0.3),
     Rule("shouting", lambda doc: 2 * doc.count(r"\p{Lu}") > F.length(doc.text)),
-    Rule("broken_encoding", lambda doc: 100 * doc.count(r"�") > F.length(doc.text)),
-    Rule("placeholder", lambda doc: doc.text.rlike("(?i)lorem ipsum")),
+    Rule("broken_encoding", _is_garbled),
+    Rule("placeholder", lambda doc: doc.text.contains("ipsum dolor sit")),
 )
 RULES = BASE_RULES + STYLE_RULES
 

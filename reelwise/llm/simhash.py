@@ -4,38 +4,37 @@ Equal fingerprints collapse into one code before the search, so a group of copie
 there however large it is. The links between codes are closed into connected components.
 """
 
+from itertools import pairwise, repeat
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from reelwise.llm.expressions import let, lower_ascii, shingles, words
-from reelwise.llm.hamming import bit_counts, close_pairs
+from reelwise.llm.batches import over_slabs
+from reelwise.llm.hamming import close_pairs
 from reelwise.llm.sharing import saved
 from reelwise.operators.components import connected_components
 
+_SEED = 42
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Each ``doc_id`` with its ``fingerprint``: the bits set in over half its shingles' hashes.
-
-    Shingles are runs of words with A to Z lower-cased, repeats included, hashed by XXH64 with
-    seed 42. A text of fewer words is one shingle. The bits are counted before the shuffle.
-    """
 
-    def hashes(tokens: Column) -> Column:
-        is_short = F.size(tokens).between(1, shingle_words - 1)
-        whole = F.array(F.concat_ws(" ", tokens))
-        parts = F.when(is_short, whole).otherwise(shingles(tokens, shingle_words))
-        return F.transform(parts, lambda shingle: F.xxhash64(shingle))
+def fingerprint(text: Column, shingle_words: int = 3) -> Column:
+    """The bits that are set in over half of the hashes of a text's shingles, as a long.
 
+    Shingles are runs of words with A to Z lower-cased, repeats included, hashed by XXH64. A text
+    of fewer words is one shingle, and one that is null or has no words gets 0.
+    """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
-    hashed = docs.where("doc_id IS NOT NULL").select(
-        "doc_id", F.explode_outer(let(words(lower_ascii(F.col("text"))), hashes)).alias("hash")
-    )
-    votes = hashed.groupBy("doc_id").agg(bit_counts("hash").alias("ones"), F.count("hash").alias("n"))
-    majority = """aggregate(
-        transform(ones, (count, bit) -> IF(2 * count > n, 1L << bit, 0L)), 0L, (a, b) -> a | b
-    )"""
-    return votes.select("doc_id", F.expr(majority).alias("fingerprint"))
+
+    def of_slab(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        lowered = data.tobytes().lower()
+        texts = (lowered[start:end].split() for start, end in pairwise(bounds.tolist()))
+        return pa.array([_majority(words, shingle_words) for words in texts], pa.int64())
+
+    return over_slabs(of_slab, text, "long")
 
 
 def near_duplicate_groups(
@@ -44,19 +43,18 @@ def near_duplicate_groups(
     """``doc_id, fingerprint, component_id``, the last being the smallest id reachable by links.
 
     Fingerprints link if they differ in at most ``max_distance`` bits; no link is missed. Texts are
-    read whole. One that is null or has no words gets fingerprint 0 and links like any other. Rows
-    that share an id are one document, whose shingles are pooled, so repeating a row changes
-    nothing. Rows without an id are left out. Other columns are ignored, and an empty table stays
-    empty.
+    read whole. One that is null or has no words gets fingerprint 0 and links like any other. Every
+    row is returned, also a repeated one. A row without an id links but cannot name its group, so a
+    group of only such rows has a null id. Other columns are ignored, and an empty table stays empty.
     """
-    prints = saved(fingerprints(docs, shingle_words))
-    firsts = prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("id"))
-    codes = saved(firsts)
+    prints = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("code")))
+    codes = saved(prints.groupBy("code").agg(F.min("doc_id").alias("first")))
     components = connected_components(close_pairs(codes, max_distance))
-    labelled = codes.join(components, codes["id"] == components["node"], "left").selectExpr(
-        "code AS fingerprint", "coalesce(component, id) AS component_id"
-    )
-    return prints.join(saved(labelled), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    joined = codes.join(components.withColumnRenamed("node", "code"), "code", "left")
+    grouped = saved(joined.withColumn("component", F.coalesce("component", "code")))
+    names = saved(grouped.groupBy("component").agg(F.min("first").alias("component_id")))
+    labelled = prints.join(grouped.join(names, "component"), "code")
+    return labelled.selectExpr("doc_id", "code AS fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -64,10 +62,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, that with the smallest id, unchanged.
 
-    Of rows that share that id, the one with the least text stays. Rows without an id go.
+    Of rows that share an id, one stays, chosen by its text's hash. Rows without an id go.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where("doc_id = component_id").select("doc_id")
+    keepers = groups.where("doc_id = component_id").select("doc_id").distinct()
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     return rows.withColumn("place", place).where("place = 1").join(keepers, "doc_id").select("row.*")
+
+
+def _majority(words: list[bytes], width: int) -> int:
+    staggered = [words[step:] for step in range(min(width, len(words)))]
+    shingles = map(b" ".join, zip(*staggered, strict=False))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return np.packbits(ones > len(hashes) // 2).view(np.int64).item()

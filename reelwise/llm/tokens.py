@@ -1,6 +1,6 @@
 """Token ids for batches of texts, with each distinct word tokenised once."""
 
-from itertools import pairwise
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,54 +10,56 @@ from tokenizers.pre_tokenizers import ByteLevel
 from reelwise.llm.batches import byte_strings
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+_MEMORY_BYTES = 32 * 2**20
+_PIECES_PER_CALL = 500
+_MARKS = b".,;:!?"
+_NOTHING = pa.array([], pa.large_binary())
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, as little-endian 32-bit numbers.
 
-    A byte-level tokenizer never merges across the space in front of a word, so its texts are cut
-    there and the ids of the pieces are remembered. Any other tokenizer gets whole texts.
+    A byte-level tokenizer never merges across the end of a word, so its texts are cut there and
+    the ids of the pieces are remembered, in bounded memory. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+        self._cut_between = _safe_cuts() if _splits_at_word_ends(tokenizer) else None
+        self._pieces = self._ids = _NOTHING
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """One string of ids for each text of a slab."""
-        if not self._by_word:
-            texts = byte_strings(data, bounds).to_pylist()
-            return pa.array([self._ids([text])[0] for text in texts], pa.large_binary())
-        cuts = _word_cuts(data, bounds)
-        coded = byte_strings(data, cuts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, offsets, ids = self._look_up(distinct).take(coded.indices).buffers()
+        if self._cut_between is None:
+            return self._tokenise(byte_strings(data, bounds), 1)
+        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._pieces = self._ids = _NOTHING
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._cut_between[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        n_known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, byte_strings(data, cuts)]).dictionary_encode()
+        new_ids = self._tokenise(coded.dictionary[n_known:], _PIECES_PER_CALL)
+        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
+        _, offsets, ids = self._ids.take(coded.indices[n_known:]).buffers()
         id_bounds = np.frombuffer(offsets, np.int64, len(cuts))
         return byte_strings(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [piece for piece in pieces if piece not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._ids(some), strict=True))
-        return pa.array([self._known[piece] for piece in pieces], pa.large_binary())
-
-    def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1)) * ID_TYPE.itemsize
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    def _tokenise(self, pieces: pa.Array, per_call: int) -> pa.Array:
+        parts = [_NOTHING]
+        for first in range(0, len(pieces), per_call):
+            texts = [each.decode(errors="replace") for each in pieces.slice(first, per_call).tolist()]
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
+            parts.append(byte_strings(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize))
+        return pa.concat_arrays(parts)
 
 
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
+def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -65,14 +67,16 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(re.search(rb"[\s%b]" % _MARKS, token.content.encode()) for token in added)
     )
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and every space beside a visible ASCII character."""
-    visible = (data > 0x20) & (data < 0x7F)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+def _safe_cuts() -> np.ndarray:
+    """For each pair of bytes, whether a token ends between them whatever surrounds them."""
+    visible = list(range(0x21, 0x7F))
+    alphanumeric = [byte for byte in visible if chr(byte).isalnum()]
+    is_safe = np.zeros((256, 256), bool)
+    for before, after in ((visible, b" \n"), (b" ", visible), (alphanumeric, _MARKS)):
+        is_safe[np.ix_(list(before), list(after))] = True
+    return is_safe.ravel()
