@@ -1,6 +1,7 @@
 """Token ids for batches of texts, with each distinct word tokenised once."""
 
 import re
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +28,16 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._cut_between = _safe_cuts() if _splits_at_word_ends(tokenizer) else None
+        self._by_word = _splits_at_word_ends(tokenizer)
         self._pieces = self._ids = _NOTHING
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """One string of ids for each text of a slab."""
-        if self._cut_between is None:
+        if not self._by_word:
             return self._tokenise(byte_strings(data, bounds), 1)
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._pieces = self._ids = _NOTHING
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cut_between[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_cuts(data, bounds)
         n_known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, byte_strings(data, cuts)]).dictionary_encode()
         new_ids = self._tokenise(coded.dictionary[n_known:], _PIECES_PER_CALL)
@@ -72,11 +69,20 @@ def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _safe_cuts() -> np.ndarray:
-    """For each pair of bytes, whether a token ends between them whatever surrounds them."""
-    visible = list(range(0x21, 0x7F))
-    alphanumeric = [byte for byte in visible if chr(byte).isalnum()]
-    is_safe = np.zeros((256, 256), bool)
-    for before, after in ((visible, b" \n"), (b" ", visible), (alphanumeric, _MARKS)):
-        is_safe[np.ix_(list(before), list(after))] = True
-    return is_safe.ravel()
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The texts' bounds, and places where a token starts whatever the rest of the text is.
+
+    Only ASCII characters are relied on, since any other might be white space.
+    """
+
+    def among(characters: bytes) -> np.ndarray:
+        return np.frombuffer(text.translate(bytes(byte in characters for byte in range(256))), bool)
+
+    text = data.tobytes()
+    visible, is_space = among(bytes(range(0x21, 0x7F))), data == ord(" ")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = is_space[:-1] & visible[1:]
+    is_cut[1:-1] |= visible[:-1] & among(b" \n")[1:]
+    is_cut[1:-1] |= among(ascii_letters.encode())[:-1] & among(_MARKS)[1:]
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)

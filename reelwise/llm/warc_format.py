@@ -49,7 +49,7 @@ def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
         raw += line
         text = line.decode(errors="replace")
         if text[0] in " \t" and name:
-            fields[name] += f" {text.strip()}"
+            fields[name] = f"{fields[name]} {text.strip()}".strip()
         else:
             label, _, value = text.partition(":")
             name = label.lower()
