@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.expressions import let, words
-from reelwise.llm.sharing import saved
+from reelwise.llm.sharing import may_be_among, saved
 
 WILDCARD = "<*>"
 # Tokens that are variable on their face: numbers, dates, ids, addresses and links.
@@ -61,9 +61,8 @@ def drop_template_lines(
     """
     if min_texts < 2:
         raise ValueError("min_texts must be at least 2")
-    needed = F.when(F.col("n_tokens") > passage_words, 2).otherwise(min_texts)
-    lines = _parse(docs, tree).withColumn("needed", needed).drop("n_tokens")
-    lines = saved(lines.join(saved(_shared_leaves(lines)), "leaf"))
+    needed = F.when(F.size("tokens") > passage_words, 2).otherwise(min_texts)
+    lines = saved(_in_shared_leaves(_parse(docs, tree).withColumn("needed", needed), tree))
     lines = saved(_with_templates(lines, tree))
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"]
@@ -77,7 +76,7 @@ def drop_template_lines(
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Every line that has a token, with the hashes of its leaf and of its fields."""
+    """Every line that has a token, with its ``tokens`` and the hash of its ``leaf``."""
     line = F.col("line")
     masked = let(
         F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD),
@@ -90,14 +89,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .where(line.rlike(r"\S"))
         .withColumn("tokens", words(F.when(line.rlike("[0-9@/]"), masked).otherwise(line)))
     )
-    return tokenised.select(
-        "doc_id",
-        "text_key",
-        "line_no",
-        F.size("tokens").alias("n_tokens"),
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
-        _fields(F.col("tokens"), tree).alias("fields"),
-    )
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+    return tokenised.drop("line").withColumn("leaf", leaf)
 
 
 def _fields(tokens: Column, tree: TemplateTree) -> Column:
@@ -113,10 +106,13 @@ def _fields(tokens: Column, tree: TemplateTree) -> Column:
     )
 
 
-def _shared_leaves(lines: DataFrame) -> DataFrame:
-    """The leaves with enough lines, from more than one text, for a template to recur in them."""
-    is_shared = F.expr("min(text_key) != max(text_key) AND count(*) >= min(needed)")
-    return lines.groupBy("leaf").agg(is_shared.alias("is_shared")).where("is_shared").select("leaf")
+def _in_shared_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of leaves in which a template could recur, with ``fields`` for their tokens."""
+    is_shared = F.expr("min(text_key) != max(text_key) AND count(*) >= min(needed) AS is_shared")
+    leaves = saved(lines.groupBy("leaf").agg(is_shared).where("is_shared").select("leaf"))
+    # A plain filter would be pushed below the tokens and make Spark compute them again.
+    hopeful = F.when(may_be_among(leaves, "leaf"), F.array(_fields(F.col("tokens"), tree)))
+    return lines.withColumn("fields", F.explode(hopeful)).drop("tokens").join(leaves, "leaf")
 
 
 def _with_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
