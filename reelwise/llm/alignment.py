@@ -31,5 +31,6 @@ def _prefix_lengths(one: list[int], other: list[int]) -> np.ndarray:
     """The length of the longest common subsequence of ``one`` and each prefix of ``other``."""
     values, lengths = np.array(other), np.zeros(len(other) + 1, np.int32)
     for value in one:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (values == value)))
+        extended = lengths[:-1] + (values == value)
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
     return lengths

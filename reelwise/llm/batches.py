@@ -48,7 +48,9 @@ def over_slabs(
 
 
 def stream_rows(
-    frame: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType | str
+    frame: DataFrame,
+    transform: Callable[[Iterator[dict]], Iterable[dict]],
+    schema: StructType | str,
 ) -> DataFrame:
     """Pass each partition through a generator of rows, holding only a few of them at a time."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -64,7 +66,7 @@ def stream_rows(
         held, size = [], 0
         for row in transform(rows):
             held.append(row)
-            size += sum(len(value) if isinstance(value, str | bytes) else 8 for value in row.values())
+            size += sum(len(each) if isinstance(each, str | bytes) else 8 for each in row.values())
             if size >= SLAB_BYTES:
                 yield pa.RecordBatch.from_pylist(held, arrow_schema)
                 held, size = [], 0

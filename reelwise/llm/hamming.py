@@ -25,7 +25,8 @@ def close_pairs(
     ``codes`` is a saved table whose column ``code`` is distinct and not null. A pair comes once
     for each bucket in which it is found. ``partitions`` defaults to the cheapest count for the
     number of codes. A bucket of more than ``bucket_limit`` codes is not compared but split by
-    further bits, again by the pigeonhole principle. Neither parameter changes which pairs are found.
+    further bits, again by the pigeonhole principle. Neither parameter changes which pairs are
+    found.
     """
     if not 0 <= distance < bucket_limit.bit_length():
         raise ValueError("distance must be 0 or more, and bucket_limit at least 2 ** distance")

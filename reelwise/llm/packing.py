@@ -72,7 +72,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Join pieces into ``sequence_id, n_tokens, ids, boundaries``, ready for a data loader.
 
     ``boundaries`` lists ``doc_id, start, offset, length`` in order, for attention masks. A short
@@ -83,7 +85,8 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: i
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
     )
     ids = F.aggregate("pieces", F.lit(b""), lambda so_far, each: F.concat(so_far, each["ids"]))
-    padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_length)
+    is_power_of_two = F.bit_count("n_tokens") == 1
+    padded_length = F.when(is_power_of_two, F.col("n_tokens")).otherwise(sequence_length)
     n_bytes = (padded_length * ID_TYPE.itemsize).cast("int")
     return grouped.select(
         "sequence_id",

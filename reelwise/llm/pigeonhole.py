@@ -133,7 +133,8 @@ class SearchPlan:
         for blocks, thresholds in zip(self.partitions, self.thresholds(codes).T, strict=True):
             bits = _bits_of(blocks)
             for threshold in np.unique(thresholds[thresholds >= 0]).tolist():
-                yield mask_of(bits), np.flatnonzero(thresholds == threshold), _flips(bits, threshold)
+                rows = np.flatnonzero(thresholds == threshold)
+                yield mask_of(bits), rows, _flips(bits, threshold)
 
     def _costs(self, blocks: list[Block], codes: np.ndarray) -> np.ndarray:
         """Estimated candidates plus probes for each threshold, taking blocks as independent."""

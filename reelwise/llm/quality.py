@@ -59,7 +59,9 @@ class Measures:
 
     def share_of_lines(self, test: Callable[[Column], Column]) -> Column:
         """The share of lines that pass a test; null without lines."""
-        return let(self.lines, lambda each: F.try_divide(F.size(F.filter(each, test)), F.size(each)))
+        return let(
+            self.lines, lambda each: F.try_divide(F.size(F.filter(each, test)), F.size(each))
+        )
 
 
 @dataclass(frozen=True)
@@ -190,8 +192,8 @@ def judge_quality(
     included, except that the two results replace columns of their names.
     """
     cascade = plan_cascade(docs, rules, sample_rows)
-    judged = docs.withColumn("rejected_by", measure("text", lambda doc: first_failure(doc, cascade)))
-    return judged.withColumn("kept", F.isnull("rejected_by"))
+    failure = measure("text", lambda doc: first_failure(doc, cascade))
+    return docs.withColumn("rejected_by", failure).withColumn("kept", F.isnull("rejected_by"))
 
 
 def _timed(rules: Sequence[Rule]) -> Callable[[Measures], Column]:
@@ -200,7 +202,9 @@ def _timed(rules: Sequence[Rule]) -> Callable[[Measures], Column]:
     def trial(doc: Measures) -> Column:
         outcomes = [F.lit(False), *(rule.rejects(doc).eqNullSafe(True) for rule in rules)]
         clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
-        return F.array(*(F.struct(each.alias("rejected"), clock.alias("clock")) for each in outcomes))
+        return F.array(
+            *(F.struct(each.alias("rejected"), clock.alias("clock")) for each in outcomes)
+        )
 
     return trial
 

@@ -94,7 +94,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the base kinds, and all spans by kind."""
+    """Each document's personal data: counts and a digest of base kinds, and all spans by kind."""
     kinds = [each.kind for each in RECOGNIZERS]
     found = find_personal_data(read_table(spark, sf_dir, "documents"))
     ordered = spans.sort_spans(F.col("spans"), lambda s: _rank(s, kinds), lambda s: s["start"])

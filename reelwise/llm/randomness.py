@@ -35,7 +35,9 @@ def infer_encoding(token: Column) -> Column:
     for name, alphabet in ENCODINGS.items():
         cases = [sum(map(is_case, alphabet)) for is_case in (str.islower, str.isupper)]
         shares = ", ".join(f"{n}D / {len(alphabet)}" for n in (*cases, len(alphabet) - sum(cases)))
-        known.append(f"struct('{name}' AS name, '{alphabet}' AS alphabet, array({shares}) AS shares)")
+        known.append(
+            f"struct('{name}' AS name, '{alphabet}' AS alphabet, array({shares}) AS shares)"
+        )
     encodings = F.expr(f"array({', '.join(known)})")
     return F.get(F.filter(encodings, lambda each: F.btrim(token, each["alphabet"]) == ""), 0)
 
@@ -120,7 +122,8 @@ def _normal_tail(deviation: Column) -> Column:
     """By the approximation of Börjesson and Sundberg, within 0.3% however far out."""
 
     def tail(z: Column) -> Column:
-        beyond = F.exp(-z * z / 2) / sqrt(2 * pi) / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
+        density = F.exp(-z * z / 2) / sqrt(2 * pi)
+        beyond = density / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
         return let(F.least(beyond, F.lit(0.5)), lambda p: F.when(z >= 0, p).otherwise(1 - p))
 
     return let(deviation, tail)

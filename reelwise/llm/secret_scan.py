@@ -51,11 +51,11 @@ def scan_secrets(
         )
     )
     cuts = _discovery_levels(scanned.select(F.inline("tokens")), false_discovery_rate)
-    undiscovered = F.filter(
-        "tokens",
-        lambda token: ~(token["level"] >= F.try_element_at(cuts, token["stratum"])).eqNullSafe(True),
-    )
-    found = F.concat("known", F.transform(undiscovered, lambda token: token["span"]))
+
+    def passes_for_random(token: Column) -> Column:
+        return F.coalesce(token["level"] < F.try_element_at(cuts, token["stratum"]), F.lit(True))
+
+    found = F.concat("known", F.filter("tokens", passes_for_random)["span"])
     return scanned.select("doc_id", spans.without_covered(found).alias("spans"))
 
 

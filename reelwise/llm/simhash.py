@@ -45,7 +45,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits; no link is missed. Texts are
     read whole. One that is null or has no words gets fingerprint 0 and links like any other. Every
     row is returned, also a repeated one. A row without an id links but cannot name its group, so a
-    group of only such rows has a null id. Other columns are ignored, and an empty table stays empty.
+    group of only such rows has a null id. Other columns are ignored, and an empty table stays
+    empty.
     """
     prints = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("code")))
     codes = saved(prints.groupBy("code").agg(F.min("doc_id").alias("first")))
@@ -68,7 +69,8 @@ def drop_near_duplicates(
     keepers = groups.where("doc_id = component_id").select("doc_id").distinct()
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return rows.withColumn("place", place).where("place = 1").join(keepers, "doc_id").select("row.*")
+    one_per_id = rows.withColumn("place", place).where("place = 1")
+    return one_per_id.join(keepers, "doc_id").select("row.*")
 
 
 def _majority(words: list[bytes], width: int) -> int:

@@ -66,7 +66,7 @@ def describe(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` in place of each span; overlapping spans get the first one's mark."""
+    """The text with ``[KIND]`` in place of each span; overlapping spans share the first mark."""
 
     def rewrite(chars: Column, ordered: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -49,7 +49,8 @@ class Encoder:
     def _tokenise(self, pieces: pa.Array, per_call: int) -> pa.Array:
         parts = [_NOTHING]
         for first in range(0, len(pieces), per_call):
-            texts = [each.decode(errors="replace") for each in pieces.slice(first, per_call).tolist()]
+            some = pieces.slice(first, per_call).tolist()
+            texts = [piece.decode(errors="replace") for piece in some]
             encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
             parts.append(byte_strings(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize))

@@ -33,8 +33,9 @@ from reelwise.sources import files
 from reelwise.sources.sinks import literal_frame
 
 INDEX_SUFFIX = ".index.jsonl"
-_INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
-_RECORDS = """record_id string, record_type string, url string, page_id long, refers_to_record string,
+_IDENTITY = "record_type string, record_id string, url string"
+_INDEX = f"archive string, offset long, length long, {_IDENTITY}"
+_RECORDS = f"""{_IDENTITY}, page_id long, refers_to_record string,
     payload binary, payload_bytes long, payload_digest string"""
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -108,13 +109,14 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
         entries = spark.read.load(folder, "json", _INDEX, **options)
     else:
         entries = literal_frame(spark, [], _INDEX)
-    return entries.select(F.concat(F.lit(f"{folder}/"), "archive").alias("path"), "*").drop("archive")
+    path = F.concat(F.lit(f"{folder}/"), "archive")
+    return entries.select(path.alias("path"), "*").drop("archive")
 
 
 def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     """Fetch the records that rows of an index point at.
 
-    Returns ``record_id, record_type, url, page_id, refers_to_record, payload`` and the
+    Returns ``record_type, record_id, url, page_id, refers_to_record, payload`` and the
     ``payload_bytes`` and ``payload_digest`` of the payload as read, which is empty for a revisit.
     """
 
