@@ -32,7 +32,7 @@ def score_parts(
     sources = materialize(sources_of(lists, history, neighbors))
     closeness = F.struct(-rounded(SIMILARITY), SOURCE)
     return (
-        similarity_parts(sources, vectors, SOURCE, USER)
+        similarity_parts(sources, vectors, SOURCE)
         .groupBy(*LIST_COLUMNS)
         .agg(
             F.count("*").alias("sources"),

@@ -14,7 +14,6 @@ from reelwise.columns import ITEM
 from reelwise.functions.text import words, words_and_pairs
 from reelwise.models.catalogue import CATEGORIES, LENGTHS, fill_gaps
 from reelwise.operators.ranking import top_overall
-from reelwise.operators.skew import lookup_join
 from reelwise.operators.stacking import stack
 from reelwise.session import full_width
 
@@ -36,7 +35,7 @@ class FeatureModel:
         for block in CATEGORIES:
             known = self.categories.where(F.col("block") == block)
             known = known.selectExpr(f"feature AS {block}", "feature AS known")
-            matched = lookup_join(prepared, known, block, ITEM, "left")
+            matched = prepared.join(known, block, "left")
             prepared = matched.drop(block).withColumnRenamed("known", block)
         return prepared
 
@@ -76,7 +75,7 @@ def scale_lengths(items: DataFrame, scales: Mapping[str, float]) -> DataFrame:
 def title_weights(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per item and vocabulary term in its title; an item's weights have unit length."""
     known = vocabulary.select("term", "term_rank", "idf")
-    counts = _term_counts(lookup_join(_title_terms(items), known, "term", ITEM))
+    counts = _term_counts(_title_terms(items).join(known, "term"))
     raw = F.col("appearances") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(ITEM)))
     return counts.select(ITEM, "term", "term_rank", (raw / length).alias("weight"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.columns import ITEM, NEIGHBOR, NEIGHBOR_COLUMNS, NEIGHBOR_RANK, SIMILARITY
 from reelwise.operators.components import connected_components
 from reelwise.operators.ranking import best_first, rank_within, top_k
-from reelwise.operators.skew import lookup_join
+from reelwise.operators.skew import splittable
 from reelwise.operators.stacking import stack
 from reelwise.session import materialize
 
@@ -68,5 +68,5 @@ def mutual_groups(items: DataFrame, neighbors: DataFrame, link_rank: int = LINK_
         )
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    sized = lookup_join(members, sizes, "group_id", ITEM)
+    sized = members.join(splittable(sizes), "group_id")
     return sized.select(ITEM, "group_id", "group_size", "links")

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from reelwise.columns import PUBLISHER, RANK, USER
 from reelwise.functions.numbers import zero_if_null
 from reelwise.models.scoring import first_two
-from reelwise.operators.skew import lookup_join
 from reelwise.operators.stacking import stack
 from reelwise.session import materialize
 
 
 def picks(live: DataFrame, lists: DataFrame) -> DataFrame:
     """Each subscriber's first two recommendations, for those who have two."""
-    served = lookup_join(live, materialize(first_two(lists)), USER, PUBLISHER)
+    served = live.join(materialize(first_two(lists)), USER)
     return served.select(PUBLISHER, USER, "rec1", "rec2")
 
 
@@ -26,7 +25,7 @@ def cohorts(
     )
     known_users = materialize(marks.groupBy(USER).agg(F.count("served").alias("served")))
     counts = (
-        lookup_join(live, known_users, USER, PUBLISHER, "left")
+        live.join(known_users, USER, "left")
         .groupBy(PUBLISHER)
         .agg(
             F.count("*").alias("subscribers"),

@@ -9,9 +9,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.columns import ITEM, LIST_COLUMNS, STRENGTH, USER
+from reelwise.columns import LIST_COLUMNS, STRENGTH, USER
 from reelwise.models import interactions, scoring, trending
-from reelwise.operators.skew import lookup_join
 
 
 def collaborative_lists(
@@ -26,7 +25,7 @@ def warm_histories(train: DataFrame, cohorts: DataFrame, threshold: float) -> Da
     """Every item that a test user saw in the train split, with its strength, which may be 0."""
     warm_users = cohorts.where("cohort = 'warm'").select(USER)
     seen = interactions.seen_with_strength(train, threshold)
-    return lookup_join(seen, warm_users, USER, ITEM, "left_semi")
+    return seen.join(warm_users, USER, "left_semi")
 
 
 def content_lists(histories: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:

@@ -11,7 +11,6 @@ from reelwise.columns import ITEM, LIST_COLUMNS, RANK, SCORE, SIMILARITY, STRENG
 from reelwise.models.votes import KIND, Tally, count_votes, votes_for
 from reelwise.operators.arrays import leaders
 from reelwise.operators.ranking import best_first, numbered, top_k
-from reelwise.operators.skew import lookup_join
 from reelwise.session import materialize
 
 _LISTS = pa.schema({USER: pa.string(), RANK: pa.int32(), ITEM: pa.string(), SCORE: pa.float64()})
@@ -56,7 +55,7 @@ def sources_of(lists: DataFrame, history: DataFrame, neighbors: DataFrame) -> Da
     entry = F.struct(RANK, ITEM, SCORE)
     picks = lists.groupBy(USER).agg(F.sort_array(F.collect_list(entry)).alias("list"))
     picks = materialize(picks.selectExpr(USER, f"list.{ITEM} AS picks", f"list.{SCORE} AS scores"))
-    voters = lookup_join(history, picks, USER, ITEM)
+    voters = history.join(picks, USER)
     return (
         votes_for(voters, neighbors, "picks")
         .withColumn(RANK, F.expr(f"int(array_position(picks, {ITEM}))"))

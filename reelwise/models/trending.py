@@ -9,7 +9,6 @@ from reelwise.columns import DAY, ITEM, RANK, SCORE, USER
 from reelwise.functions.engagement import fade
 from reelwise.models.calendar import newest_day_column
 from reelwise.operators.ranking import best_first, rank_within, top_k, top_overall
-from reelwise.operators.skew import lookup_join
 from reelwise.operators.stacking import stack
 from reelwise.session import materialize
 
@@ -94,7 +93,7 @@ def first_unseen(
     page_size = max(PAGE_SIZE, k)
     owner = [USER, *groups]
     keys = [ITEM, *(name for name in groups if name in seen.columns)]
-    taken = lookup_join(seen.select(USER, *keys), ranked.drop(SCORE), keys, USER)
+    taken = seen.select(USER, *keys).join(ranked.drop(SCORE), keys)
     # The first free ranks lie on page 0 or on a page that follows a nearly exhausted one.
     page = f"int(({POOL_RANK} - 1) DIV {page_size})"
     page_ends = taken.where(f"({POOL_RANK} - 1) % {page_size} >= {page_size - k}")
@@ -119,4 +118,4 @@ def first_unseen(
         .select(*users.columns, F.posexplode("free").alias(RANK, POOL_RANK))
         .withColumn(RANK, F.expr(f"{RANK} + 1"))
     )
-    return lookup_join(picks, ranked, [*groups, POOL_RANK], USER).drop(POOL_RANK)
+    return picks.join(ranked, [*groups, POOL_RANK]).drop(POOL_RANK)

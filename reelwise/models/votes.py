@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelwise.columns import ITEM, NEIGHBOR, NEIGHBOR_RANK, SIMILARITY, STRENGTH, USER
 from reelwise.operators.arrays import encode, list_lengths, ranges, runs, steps
 from reelwise.operators.blocks import BUCKET, bucket_count, map_block_pairs, with_bucket
-from reelwise.operators.skew import lookup_join, salted_join
+from reelwise.operators.skew import salted_join
 from reelwise.session import concurrently, materialize
 
 SOURCE = "source_content_id"
@@ -81,8 +81,8 @@ def count_votes(
     if not rows or longest <= LONG_HISTORY:
         return in_buckets(history)
     long_users = materialize(lengths.where(f"count > {LONG_HISTORY}").select(USER))
-    long = materialize(lookup_join(history, long_users, USER, ITEM, "left_semi"))
-    usual = lookup_join(history, long_users, USER, ITEM, "left_anti")
+    long = materialize(history.join(long_users, USER, "left_semi"))
+    usual = history.join(long_users, USER, "left_anti")
     return in_buckets(usual).unionByName(from_rows(_vote_rows(long, neighbors), long))
 
 
@@ -103,7 +103,7 @@ def votes_for(history: DataFrame, neighbors: DataFrame, items: str) -> DataFrame
 
 def _vote_rows(history: DataFrame, neighbors: DataFrame) -> DataFrame:
     """One row per vote, for ``content_id`` by ``source_content_id``, with both inputs' columns."""
-    votes = lookup_join(neighbors, history.where(f"{STRENGTH} > 0"), ITEM, NEIGHBOR)
+    votes = neighbors.join(history.where(f"{STRENGTH} > 0"), ITEM)
     return votes.withColumnRenamed(ITEM, SOURCE).withColumnRenamed(NEIGHBOR, ITEM)
 
 

@@ -7,8 +7,9 @@ component's size and not with its diameter.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.skew import lookup_join
-from reelwise.session import materialize
+from reelwise.operators.skew import splittable
+from reelwise.session import width_for
+from reelwise.sources.sinks import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its least node.
     """
-    links = materialize(_downward(edges, "a", "b").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    links = saved(_downward(edges, "a", "b").distinct())
+    # No step adds links.
+    width = width_for(links.count())
+    while not _are_stars(links := links.coalesce(width)):
+        links = saved(_small_star(_large_star(links).coalesce(width)).coalesce(width))
     leaves = links.selectExpr("high AS node", "low AS component")
     roots = links.selectExpr("low AS node", "low AS component").distinct()
     return leaves.unionByName(roots)
@@ -33,7 +36,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at its least neighbour, or leave them on it."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
     # The root of a large component becomes a hot key.
-    joined = lookup_join(links, least, "low", "high", "left")
+    joined = links.join(splittable(least), "low", "left")
     return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import rounded
-from reelwise.operators.skew import lookup_join
 from reelwise.session import materialize
 
 ROWS_PER_WINDOW = 500_000
@@ -75,7 +74,7 @@ def rank_within(
         return numbered(frame, groups, order, rank)
     positioned, _ = with_position(frame, [*groups, *order], rank)
     firsts = materialize(positioned.groupBy(*groups).agg(F.min(rank).alias("_first")))
-    located = lookup_join(positioned, firsts, list(groups), rank)
+    located = positioned.join(firsts, list(groups))
     return located.selectExpr(*frame.columns, f"int({rank} - _first + 1) AS {rank}")
 
 

@@ -1,16 +1,19 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Help for the joins in which adaptive execution cannot balance a hot key by itself.
+
+Plain joins are left to Spark: it broadcasts a side that its statistics or its shuffle show to be
+small, and splits the partitions that a hot key has swollen. It does neither for a cogroup, and it
+judges by input bytes, which say little about a join that fans out.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelwise.session import full_width
 
 SHARD = "_shard"
 
-BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SHARD = 10_000
 # Only this many keys are split, so any other key holds less than 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
@@ -55,31 +58,9 @@ def salted_join(
     return rows.join(partners.hint("merge"), [*keys, SHARD], how).drop(SHARD)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Attach ``lookup`` rows: by broadcast if they are small in all, else by a salted shuffle.
+def splittable(lookup: DataFrame) -> DataFrame:
+    """An aggregate, made fit to be joined back on its own key when that key may be hot.
 
-    ``lookup`` is measured at once, so it should be saved or cheap to recompute.
+    Adaptive execution splits a partition only if both sides come straight from a shuffle.
     """
-    if size_in_bytes(lookup) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), on, how)
-    return salted_join(rows, lookup, on, spread_by, how)
-
-
-def size_in_bytes(frame: DataFrame) -> int:
-    """What the rows would take in a hash table, from the real lengths of their texts and arrays."""
-    sizes = (_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
-    return frame.selectExpr(f"coalesce(sum(32L + {' + '.join(sizes)}), 0)").first()[0]
-
-
-def _bytes_of(value: str, kind: DataType) -> str:
-    """SQL for the size of one value."""
-    if isinstance(kind, StringType):
-        return f"16 + coalesce(octet_length({value}), 0)"
-    if isinstance(kind, StructType):
-        return " + ".join(["16", *(_bytes_of(f"{value}.{f.name}", f.dataType) for f in kind)])
-    if isinstance(kind, ArrayType):
-        each = _bytes_of("element", kind.elementType)
-        return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)"
-    return "8"
+    return lookup.hint("rebalance")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -21,6 +22,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_ROWS_PER_TASK = 100_000
 
 
 def build_session(name: str = "reelwise", config: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,6 +65,11 @@ def full_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def width_for(rows: int) -> int:
+    """Partition count for a known number of narrow rows, in a loop that pays for every task."""
+    return rows // _ROWS_PER_TASK + 1
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -3,6 +3,7 @@
 import hashlib
 import json
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -38,21 +39,13 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of the data files under ``path``."""
-    system, location = _locate(spark, path)
-    described = []
-    pending = [location]
-    while pending:
-        for status in system.listStatus(pending.pop()):
-            child = status.getPath()
-            name = child.toString()
-            if name.rpartition("/")[2].startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                pending.append(child)
-            else:
-                described.append((name, status.getLen(), status.getModificationTime()))
-    return hashlib.sha256(json.dumps(sorted(described)).encode()).hexdigest()
+    """A digest of the names, sizes and modification times of the data files under ``path``.
+
+    Spark lists the files and reduces each to eight bytes; no content is read.
+    """
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    hashes = listed.selectExpr("xxhash64(path, length, modificationTime)").toArrow()
+    return hashlib.sha256(np.sort(hashes[0].to_numpy()).tobytes()).hexdigest()
 
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:

@@ -1,8 +1,10 @@
 """Checked access to the input tables, at rest or as streams of files."""
 
 import os
-from collections.abc import Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,9 @@ from reelwise.sources.schemas import SCHEMAS, conversion, ddl, is_convertible
 
 # Either a folder that holds each table as NAME.parquet, or a path for each table by name.
 Source = str | os.PathLike | Mapping[str, str]
+FILE = "_file"
+
+T = TypeVar("T")
 
 
 def default_path(folder: str | os.PathLike, table: str) -> str:
@@ -27,8 +32,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: Source):
         self._spark = spark
         self._source = source
-        self._frames: dict[str, DataFrame] = {}
-        self._fingerprints: dict[str, str] = {}
+        self._known: dict[tuple, object] = {}
+        self._locks: dict[tuple, threading.Lock] = {}
 
     def path(self, table: str) -> str:
         """Where the table is expected."""
@@ -49,20 +54,33 @@ class Inputs:
         others = [f"`{name}`" for name in stored.columns if name not in declared]
         return _conform(stored, table, declared, others)
 
+    def read_by_file(self, table: str, *required: str) -> DataFrame:
+        """``read_whole`` with the path of each row's file as ``FILE``."""
+        return self.read_whole(table, *required).selectExpr("*", f"_metadata.file_path AS {FILE}")
+
     def stream(self, table: str, *columns: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of files with the declared schema. It may still be empty."""
-        path = self._existing_path(table)
-        if files.is_file(self._spark, path):
+        """The table as a stream of files, in its declared types.
+
+        All files must store a column alike: as those present do, or as declared if there are none.
+        """
+        path, columns = self._existing_path(table), columns or SCHEMAS[table]
+        is_single = files.is_file(self._spark, path)
+        schema = ddl(table)
+        if is_single or any(name[0] not in "_." for name in files.child_names(self._spark, path)):
+            schema = self._stored(table).schema
+        if is_single:
             # The file source takes folders and patterns; this pattern matches the one file.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-            self.read(table, *columns)
-        elif any(name[0] not in "_." for name in files.child_names(self._spark, path)):
-            self.read(table, *columns)
-        reader = self._spark.readStream.schema(ddl(table))
+        reader = self._spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path).select(*(columns or SCHEMAS[table]))
+        return _conform(reader.parquet(path), table, columns)
+
+    def has(self, table: str) -> bool:
+        """Whether an optional table is there."""
+        is_named = not isinstance(self._source, Mapping) or table in self._source
+        return is_named and files.exists(self._spark, self.path(table))
 
     def check(self, needs: Mapping[str, Iterable[str]]) -> None:
         """Raise ``InputError`` unless every table has the columns listed for it."""
@@ -71,9 +89,14 @@ class Inputs:
 
     def fingerprint(self, table: str) -> str:
         """A digest that changes when the table's files do."""
-        if table not in self._fingerprints:
-            self._fingerprints[table] = files.fingerprint(self._spark, self._existing_path(table))
-        return self._fingerprints[table]
+        return self._once(files.fingerprint, table)
+
+    def _once(self, inspect: Callable[[SparkSession, str], T], table: str) -> T:
+        """What ``inspect`` says of the table's path, asked once even by concurrent steps."""
+        with self._locks.setdefault((inspect, table), threading.Lock()):
+            if (inspect, table) not in self._known:
+                self._known[inspect, table] = inspect(self._spark, self._existing_path(table))
+            return self._known[inspect, table]
 
     def _existing_path(self, table: str) -> str:
         path = self.path(table)
@@ -82,13 +105,19 @@ class Inputs:
         return path
 
     def _stored(self, table: str) -> DataFrame:
-        if table not in self._frames:
-            path = self._existing_path(table)
-            try:
-                self._frames[table] = self._spark.read.parquet(path)
-            except AnalysisException as error:
-                raise InputError(f"input table {table} at {path} cannot be read") from error
-        return self._frames[table]
+        try:
+            return self._once(_open, table)
+        except AnalysisException as error:
+            raise InputError(f"input table {table} at {self.path(table)} cannot be read") from error
+
+
+def read_as(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The Parquet table at any path, checked and typed as the named kind of table."""
+    return Inputs(spark, {table: path}).read(table)
+
+
+def _open(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
 
 
 def _conform(

@@ -19,6 +19,7 @@ _SUBSCRIPTION_EVENT = {
     "publisher_id": "string",
     "event_day_index": "int",
 }
+_APP_OPEN = {"adventurer_id": "string", "publisher_id": "string", "playlist_id": "string"}
 
 VIEW_LOG = {
     **_VIEW_IDS,
@@ -48,10 +49,18 @@ SCHEMAS = {
     },
     "subscriptions": _SUBSCRIPTION_EVENT,
     "cancellations": _SUBSCRIPTION_EVENT,
-    "app_opens": {"adventurer_id": "string", "publisher_id": "string", "playlist_id": "string"},
+    "app_opens": _APP_OPEN,
+    "dated_app_opens": {**_APP_OPEN, "event_day_index": "int"},
     "adventurers": {"adventurer_id": "string", "age": "int", "home_region": "string"},
     "publishers": {"publisher_id": "string", "publisher_name": "string"},
     "recommendations": {"adventurer_id": "string", "rec_rank": "int", "content_id": "string"},
+    "requested_users": {"adventurer_id": "string"},
+    "neighbors": {
+        "content_id": "string",
+        "neighbor_content_id": "string",
+        "neighbor_rank": "int",
+        "similarity": "double",
+    },
 }
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}

@@ -5,13 +5,16 @@ note in it last; a folder without its note is ignored and written again by the n
 One writer at a time is assumed.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelwise.session import concurrently
 from reelwise.sources import files
+from reelwise.sources.sinks import write_parquet
 
 _PREFIX = "version-"
 _NOTE = "_commit.json"
@@ -47,25 +50,29 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def newest_first(self) -> Iterator[Version]:
-        """The complete versions, starting from the latest."""
-        for name in reversed(files.child_names(self.spark, self.path)):
-            folder = f"{self.path}/{name}"
-            note = name.startswith(_PREFIX) and files.read_json(self.spark, f"{folder}/{_NOTE}")
-            if note:
-                yield Version(self.spark, int(name.removeprefix(_PREFIX)), folder, **note)
+    def version(self, number: int) -> Version | None:
+        """The version with this number, if it is complete."""
+        folder = self.folder_of(number)
+        note = files.read_json(self.spark, f"{folder}/{_NOTE}")
+        return Version(self.spark, number, folder, **note) if note else None
 
     def latest(self) -> Version | None:
         """The latest complete version, if there is one."""
-        return next(self.newest_first(), None)
+        names = reversed(files.child_names(self.spark, self.path))
+        numbers = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return next(filter(None, map(self.version, numbers)), None)
+
+    def folder_of(self, number: int) -> str:
+        """A version's folder. Whatever is written there before the commit belongs to it."""
+        return f"{self.path}/{_PREFIX}{number:010d}"
 
     def commit(self, number: int, tables: Mapping[str, DataFrame], **facts) -> Version:
         """Write the tables as a new version, which becomes visible all at once."""
-        folder = f"{self.path}/{_PREFIX}{number:010d}"
+        folder = self.folder_of(number)
         if files.exists(self.spark, f"{folder}/{_NOTE}"):
             raise FileExistsError(f"version {number} of {self.path} is already committed")
-        for name, frame in tables.items():
-            frame.write.mode("overwrite").parquet(f"{folder}/{name}")
+        writes = (partial(write_parquet, rows, f"{folder}/{name}") for name, rows in tables.items())
+        concurrently(self.spark, *writes)
         schemas = {name: frame.schema.jsonValue() for name, frame in tables.items()}
         files.publish_json(self.spark, f"{folder}/{_NOTE}", {"schemas": schemas, "facts": facts})
         return Version(self.spark, number, folder, schemas, facts)

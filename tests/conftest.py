@@ -33,7 +33,22 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def without_broadcasts(monkeypatch):
-    """Send every lookup down the salted path that large tables take, with tiny shards."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+def set_conf(spark):
+    """Changes SQL settings until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(monkeypatch, set_conf):
+    """Send every join through the shuffle that large tables take, with tiny shards."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 7)

@@ -1,6 +1,7 @@
 """What the jobs write and report, and how they behave when run again."""
 
 import csv
+from collections import Counter
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -53,6 +54,48 @@ def test_the_collaborative_job_writes_reports_and_replaces(spark, awkward, tmp_p
     assert spark.read.parquet(f"{output}/cf_warm_top10").isEmpty()
 
 
+def expected_cohorts(source: str) -> dict[str, int]:
+    users = defined_rows(connect(source), "user_cohorts")
+    sizes = Counter(cohort for _, cohort, _, _ in users)
+    return {
+        "train_users": sizes["warm"] + sizes["train_only"],
+        "qualified_train_users": sum(row[2] for row in users),
+        "test_users": sizes["warm"] + sizes["cold"],
+        "warm_users": sizes["warm"],
+        "cf_warm_users": sum(row[3] for row in users),
+        "cold_users": sizes["cold"],
+    }
+
+
+def test_the_cohort_report(spark, awkward, output):
+    views.user_cohorts(spark, awkward, output)
+    assert read_report(output, "user_cohorts") == {"cohorts": expected_cohorts(awkward)}
+
+
+def test_the_content_jobs_report(spark, awkward, output):
+    lists = sorted(recommending.content_recommender_job(spark, awkward, output).collect())
+    report, tables = read_report(output, "content_recommender_job"), connect(awkward)
+    assert report["cohorts"] == expected_cohorts(awkward)
+    assert report["items"] == len(defined_rows(tables, "content_metadata_clean"))
+    assert report["features"] == len({row[1:3] for row in defined_rows(tables, "item_features")})
+    assert report["neighbor_rows"] == len(defined_rows(tables, "content_neighbors"))
+    assert report["users_with_recommendations"] == len({row.adventurer_id for row in lists})
+    for preview in ("all_users_preview", "warm_users_preview"):
+        assert_same_rows((row.values() for row in report[preview]), lists[:20])
+
+
+def test_the_trending_jobs_report(spark, awkward, output):
+    lists = sorted(recommending.trending_recommender_job(spark, awkward, output).collect())
+    report, tables = read_report(output, "trending_recommender_job"), connect(awkward)
+    pool = sorted(defined_rows(tables, "trending_pool"))
+    assert report["cohorts"] == expected_cohorts(awkward) and report["pool_size"] == len(pool)
+    assert_same_rows([report["matrix"].values()], defined_rows(tables, "interaction_matrix_stats"))
+    assert [row["content_id"] for row in report["top_items"]] == [row[1] for row in pool[:15]]
+    warm = [row for row in lists if row.is_warm]
+    for preview, rows in (("all_users_preview", lists), ("warm_users_preview", warm)):
+        assert_same_rows((row.values() for row in report[preview]), rows[:20])
+
+
 def test_the_batch_job_makes_only_what_is_missing_or_outdated(spark, tmp_path, output):
     source = write_tables(tmp_path / "input", **awkward_tables())
     fresh = recommending.recommenders_batch_job(spark, source, output).collect()
