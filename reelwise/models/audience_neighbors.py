@@ -3,11 +3,11 @@
 A user with d items adds to d² dot products, which is cheap for a person and ruinous for an account
 that has seen most of the catalogue. So the dot product is split in two.
 
-* The products of ordinary users are summed through their baskets.
-* The heaviest users are never paired up. Their strengths become a short dense vector per item.
-  For a pair that an ordinary user links, the two vectors simply add their dot product. Any other
-  pair owes its whole similarity to these vectors, so it can only be a neighbour if it is also
-  among the item's top k by the vectors alone, and those are found by a pruned search.
+* The products of nearly all users are summed pair by pair, a long history in many pieces.
+* The very heaviest users are never paired up. Their weights become a short dense vector per item.
+  For a pair that another user links, the two vectors add their dot product once the pair is summed.
+  Any other pair owes its whole similarity to these vectors, so it can only be a neighbour if it is
+  also among the item's top k by the vectors alone, and those are found by a pruned search.
 
 Both parts are exact, and no user or view is left out.
 """
@@ -15,17 +15,15 @@ Both parts are exact, and no user or view is left out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.columns import ITEM, NEIGHBOR, STRENGTH, USER
-from reelwise.models.baskets import Baskets
+from reelwise.columns import ITEM, NEIGHBOR, USER
+from reelwise.models import co_viewing
 from reelwise.models.interactions import users_of
+from reelwise.models.neighbor_tables import keep_nearest
 from reelwise.operators.dot_search import top_dot_products
-from reelwise.operators.skew import lookup_join
 from reelwise.session import concurrently, materialize
 
-# A user with more items than this is heavy.
+# Of the users with more than HEAVY_ITEMS items, this many get a place in the dense vectors.
 HEAVY_ITEMS = 2000
-# This many heavy users get a place in the dense vectors. Any further ones each hold a small share
-# of the matrix, and go through baskets of bounded size like everyone else.
 DENSE_USERS = 32
 
 
@@ -35,25 +33,25 @@ def nearest_by_audience(strengths: DataFrame, k: int, only: DataFrame | None = N
     ``strengths`` is read several times and should be saved. ``only`` limits the items whose lists
     are made; all items remain possible neighbours.
     """
-    measured, heaviest = with_history_lengths(strengths)
-    dense_users = list(heaviest)[:DENSE_USERS]
-    is_ordinary = ~F.col(USER).isin(dense_users)
-
-    profiles = item_profiles(measured.withColumn("partners", F.when(is_ordinary, F.col("length"))))
-    if dense_users:
-        profiles = _with_dense_vectors(profiles, strengths.where(~is_ordinary), dense_users)
-    if only is not None:
-        flagged = profiles.join(only.withColumn("wanted", F.lit(True)), ITEM, "left")
-        profiles = flagged.withColumn("products", F.expr("IF(wanted, products, 0)")).drop("wanted")
-    profiles = materialize(profiles)
-
-    baskets, by_vector = concurrently(
+    heavy = strengths.groupBy(USER).count().where(f"count > {HEAVY_ITEMS}")
+    weights, heaviest = concurrently(
         strengths.sparkSession,
-        lambda: Baskets(measured.where(is_ordinary), profiles),
-        lambda: _nearest_by_vector(profiles, k, only) if dense_users else None,
+        lambda: co_viewing.unit_weights(strengths),
+        heavy.orderBy(F.desc("count"), USER).limit(DENSE_USERS).collect,
     )
-    longest = max(list(heaviest.values())[DENSE_USERS:], default=HEAVY_ITEMS)
-    return baskets.nearest(baskets.of_histories(baskets.entries, longest), k, by_vector)
+    dense_users = [row[USER] for row in heaviest]
+    paired = weights.where(~F.col(USER).isin(dense_users))
+    if only is None:
+        parts = co_viewing.products(paired)
+    else:
+        flagged = paired.join(only.withColumn("wanted", F.lit(True)), ITEM, "left")
+        parts = co_viewing.products(flagged, "wanted IS NOT NULL")
+
+    if dense_users:
+        pairs = _with_dense_users(parts, _dense_vectors(weights, dense_users), k, only)
+    else:
+        pairs = co_viewing.sum_by_pair(parts)
+    return keep_nearest(_limited_to(co_viewing.both_ways(pairs), only), k)
 
 
 def stale_items(batch: DataFrame, merged: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -62,53 +60,28 @@ def stale_items(batch: DataFrame, merged: DataFrame, neighbors: DataFrame) -> Da
     A dot product grows only between items of a user in the batch, and a norm only for an item in
     the batch. A greater norm lowers similarities, which matters only where the item is listed.
     """
-    through_users = lookup_join(merged, materialize(users_of(batch)), USER, ITEM, "left_semi")
+    through_users = merged.join(materialize(users_of(batch)), USER, "left_semi")
     grown = materialize(batch.select(F.col(ITEM).alias(NEIGHBOR)).distinct())
-    through_lists = lookup_join(neighbors, grown, NEIGHBOR, ITEM, "left_semi")
+    through_lists = neighbors.join(grown, NEIGHBOR, "left_semi")
     return through_users.select(ITEM).union(through_lists.select(ITEM)).distinct()
 
 
-def with_history_lengths(strengths: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """The strengths with their user's number of items as ``length``, and the heaviest users.
-
-    These come longest first: as many as fit in the dense vectors and one more, if there are so
-    many.
-    """
-    lengths = materialize(strengths.groupBy(USER).agg(F.count("*").alias("length")))
-    heavy = lengths.where(f"length > {HEAVY_ITEMS}").orderBy(F.desc("length"), USER)
-    measured, heaviest = concurrently(
-        strengths.sparkSession,
-        lambda: lookup_join(strengths, lengths, USER, ITEM),
-        heavy.limit(DENSE_USERS + 1).collect,
-    )
-    return measured, dict(heaviest)
-
+def _limited_to(rows: DataFrame, items: DataFrame | None) -> DataFrame:
+    return rows if items is None else rows.join(items, ITEM, "left_semi")
 
-def item_profiles(strengths: DataFrame) -> DataFrame:
-    """What ``Baskets`` needs to know of each item, from strengths with a ``partners`` count."""
-    return strengths.groupBy(ITEM).agg(
-        F.expr(f"sqrt(sum(double({STRENGTH}) * {STRENGTH})) AS norm"),
-        F.expr("coalesce(sum(partners), 0) AS products"),
-        F.expr("CAST(array() AS array<double>) AS vector"),
-    )
 
-
-def _with_dense_vectors(profiles: DataFrame, strengths: DataFrame, users: list[str]) -> DataFrame:
-    """Set ``vector`` to these users' strengths over the norm, for the items they have."""
-    by_user = F.map_from_entries(F.collect_list(F.struct(USER, STRENGTH))).alias("by_user")
-    slots = F.transform(
-        F.lit(users), lambda user: F.zeroifnull(F.try_element_at("by_user", user)) / F.col("norm")
-    )
-    joined = profiles.join(strengths.groupBy(ITEM).agg(by_user), ITEM, "left")
-    vector = F.when(F.isnotnull("by_user"), slots).otherwise(F.col("vector"))
-    return joined.withColumn("vector", vector).drop("by_user")
+def _dense_vectors(weights: DataFrame, users: list[str]) -> DataFrame:
+    """These users' weights as the ``profile`` of each item that one of them has."""
+    slots = (F.sum(F.when(F.col(USER) == user, F.col("weight")).otherwise(0.0)) for user in users)
+    theirs = weights.where(F.col(USER).isin(users))
+    return materialize(theirs.groupBy(ITEM).agg(F.array(*slots).alias("profile")))
 
 
-def _nearest_by_vector(profiles: DataFrame, k: int, only: DataFrame | None) -> DataFrame:
-    """Each item's best partners by the dense users alone, with that ``dense_part``."""
-    vectors = profiles.select(ITEM, "vector").where("size(vector) > 0")
-    wanted = vectors if only is None else vectors.join(only, ITEM, "left_semi")
-    matches = top_dot_products(
-        wanted.toDF("query", "vector"), vectors.toDF("item", "vector"), k + 1, positive_only=True
-    )
-    return matches.where("query != item").drop("rank").toDF(ITEM, NEIGHBOR, "dense_part")
+def _with_dense_users(
+    parts: DataFrame, vectors: DataFrame, k: int, only: DataFrame | None
+) -> DataFrame:
+    queries = _limited_to(vectors, only).toDF("query", "vector")
+    matches = top_dot_products(queries, vectors.toDF("item", "vector"), k + 1, positive_only=True)
+    pairs = co_viewing.sum_by_pair(parts.union(co_viewing.as_pairs(matches, "query", "item")))
+    terms = (f"coalesce(get(of_a, {slot}) * get(of_b, {slot}), 0)" for slot in range(DENSE_USERS))
+    return co_viewing.add_from_profiles(pairs, vectors, " + ".join(terms))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.columns import ITEM, LIST_COLUMNS, USER
 from reelwise.models import explanations, interactions, neighbor_tables, scoring
+from reelwise.models.audience_leaders import approximately_nearest
 from reelwise.models.audience_neighbors import nearest_by_audience, stale_items
-from reelwise.models.audience_shortlists import approximately_nearest
 from reelwise.models.coherence import coherence
 from reelwise.plans import tables
 from reelwise.plans.run import Run
 from reelwise.session import materialize
 from reelwise.settings import DEFAULTS, Settings
+from reelwise.sources.deliveries import LEDGER, unapplied
 from reelwise.sources.inputs import Source
 
 
@@ -27,48 +28,54 @@ def approx_cf_neighbors(
     output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
-    recall: float = 0.9,
+    skipped_users: int = 4,
 ) -> DataFrame:
     """Save nearly all audience neighbours, for logs with too many heavy users to search exactly.
 
-    The similarities are exact and the table has the schema of the exact one, so scoring can use
-    either. ``recall`` is the least share of the exact neighbours to find. Where the exact search
-    is no costlier, it is used instead.
+    Each item is compared with only the likeliest items of its ``skipped_users`` heaviest viewers;
+    a lower number misses fewer neighbours and costs more. The similarities are true cosines at nine
+    decimals and the table has the schema of the exact one, so scoring can use either.
     """
     run = Run(spark, source, output, settings)
-    strengths = tables.strengths(run)
-    neighbors = approximately_nearest(strengths, settings.cf_neighbors, recall, settings.seed)
+    neighbors = approximately_nearest(tables.strengths(run), settings.cf_neighbors, skipped_users)
     return run.save("approx_cf_neighbors_top{cf_neighbors}", neighbors)
 
 
 def cf_neighbors_merge(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Update the stored strengths and neighbours with a batch of views, given as ``test_views``.
 
     The first run builds the state from ``train_views``; later ones never read those again. Only
     the lists that the batch can have changed are searched anew, and ``previous_rank`` shows how
-    they moved. A batch is known by its files, so giving it again changes nothing.
+    they moved. A batch is known by ``batch_id`` or else by what its files hold, so giving it again,
+    from any path, changes nothing.
     """
     run = Run(spark, source, output, settings)
-    batch = _strengths_of(run, "test_views")
-    batch_id = run.inputs.fingerprint("test_views")
+    delivered = run.inputs.read_by_file("test_views", *tables.FEEDBACK)
     store = run.versions("cf_state_top{cf_neighbors}_threshold{threshold:g}")
     saved = store.latest()
     if saved is None:
         start = {"strengths": tables.strengths(run), "neighbors": tables.cf_neighbors(run)}
-        saved = store.commit(0, start, batches=[])
-    if batch_id in saved.facts["batches"]:
+        saved = store.commit(0, start)
+    news = unapplied(delivered, saved, batch_id)
+    if news is None:
         return saved.read("neighbors")
 
-    batch, neighbors = materialize(batch), saved.read("neighbors")
+    views = interactions.qualified(news.rows, settings.threshold)
+    neighbors = saved.read("neighbors")
+    batch = materialize(interactions.strengths(views))
     merged = materialize(interactions.add_strengths(saved.read("strengths"), batch))
     stale = materialize(stale_items(batch, merged, neighbors))
     fresh = nearest_by_audience(merged, settings.cf_neighbors, only=stale)
     updated = neighbor_tables.replace_lists(neighbors, stale, fresh)
-    state = {"strengths": merged, "neighbors": updated}
-    batches = [*saved.facts["batches"], batch_id]
-    return store.commit(saved.number + 1, state, batches=batches).read("neighbors")
+    state = {"strengths": merged, "neighbors": updated, LEDGER: news.ledger}
+    return store.commit(saved.number + 1, state).read("neighbors")
 
 
 def cf_rescore_job(
@@ -80,7 +87,8 @@ def cf_rescore_job(
     complete table for these files and settings.
     """
     run = Run(spark, source, output, settings)
-    newer = _strengths_of(run, "test_views")
+    views = run.read("test_views", *tables.FEEDBACK)
+    newer = interactions.strengths(interactions.qualified(views, settings.threshold))
     neighbors, history = run.together(
         tables.cf_neighbors,
         lambda: materialize(interactions.add_strengths(tables.strengths(run), newer)),
@@ -154,8 +162,3 @@ def never_viewed(run: Run) -> DataFrame:
     run.check(tables.cf_lists, test_views=[USER, ITEM])
     seen = interactions.seen_pairs(run.all_views(USER, ITEM))
     return scoring.without_seen(tables.cf_lists(run), seen).select(*LIST_COLUMNS, "original_rank")
-
-
-def _strengths_of(run: Run, log: str) -> DataFrame:
-    views = run.read(log, *tables.FEEDBACK)
-    return interactions.strengths(interactions.qualified(views, run.settings.threshold))

@@ -12,6 +12,7 @@ from reelwise.plans import tables
 from reelwise.plans.run import Run
 from reelwise.session import materialize
 from reelwise.settings import DEFAULTS, Settings
+from reelwise.sources.deliveries import LEDGER, unapplied
 from reelwise.sources.inputs import Source
 from reelwise.sources.sinks import replace_partitions
 
@@ -69,32 +70,37 @@ def trending_daily_backfill(
 
 
 def trending_scores_merge(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Roll the stored trending scores forward with a batch of views, given as ``test_views``.
 
     The first run builds the state from ``train_views``; later ones never read those again, since
-    old scores only need to be faded. A batch is known by its files, so giving it again changes
-    nothing.
+    old scores only need to be faded. A batch is known by ``batch_id`` or else by what its files
+    hold, so giving it again, from any path, changes nothing.
     """
     run = Run(spark, source, output, settings)
-    batch = interactions.qualified(run.read("test_views", ITEM, RATIO, DAY), settings.threshold)
-    batch_id = run.inputs.fingerprint("test_views")
+    delivered = run.inputs.read_by_file("test_views", ITEM, RATIO, DAY)
     store = run.versions("trending_state_half_life{half_life_days:g}_threshold{threshold:g}")
     saved = store.latest()
     if saved is None:
         views = tables.qualified_train(run, DAY)
         day = newest_day(views)
         scores = trending.scores(views, settings.half_life_days, today=F.lit(day))
-        saved = store.commit(0, {"scores": scores}, anchor_day=day, batches=[])
-    if batch_id in saved.facts["batches"]:
+        saved = store.commit(0, {"scores": scores}, anchor_day=day)
+    news = unapplied(delivered, saved, batch_id)
+    if news is None:
         return saved.read("scores")
 
+    batch = interactions.qualified(news.rows, settings.threshold)
     anchor = saved.facts["anchor_day"]
     today = max({anchor, newest_day(batch)} - {None}, default=None)
     rolled = trending.roll_forward(
         saved.read("scores"), anchor, batch, today, settings.half_life_days
     )
-    batches = [*saved.facts["batches"], batch_id]
-    merged = store.commit(saved.number + 1, {"scores": rolled}, anchor_day=today, batches=batches)
-    return merged.read("scores")
+    state = {"scores": rolled, LEDGER: news.ledger}
+    return store.commit(saved.number + 1, state, anchor_day=today).read("scores")

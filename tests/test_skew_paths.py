@@ -3,7 +3,7 @@
 import pytest
 
 from reelwise.jobs import JOBS
-from reelwise.models import baskets, trending, votes
+from reelwise.models import co_viewing, trending, votes
 from reelwise.operators import arrays, blocks, kmeans, medians, ranking
 from reelwise.plans import definitions
 from tests.support import assert_matches_definition, connect
@@ -17,7 +17,7 @@ def shared_output(tmp_path_factory) -> str:
 @pytest.fixture(autouse=True)
 def low_limits(monkeypatch, without_broadcasts):
     monkeypatch.setattr(votes, "LONG_HISTORY", 12)
-    monkeypatch.setattr(baskets, "PRODUCTS_PER_PIECE", 150)
+    monkeypatch.setattr(co_viewing, "CHUNK_ITEMS", 6)
     monkeypatch.setattr(arrays, "VALUES_PER_STEP", 300)
     monkeypatch.setattr(blocks, "VALUES_PER_BLOCK", 5000)
     monkeypatch.setattr(trending, "PAGE_SIZE", 12)
