@@ -11,77 +11,75 @@ short cut. The search uses bounds instead.
    terms.
 2. A directory says which tiles hold which combinations of term, studio, genre and language, with
    the range of lengths and the most that a title can add there.
-3. Every query first visits the most promising tiles of its own categories. The k-th best
-   similarity among them is its floor.
-4. It then visits exactly those tiles whose upper bound reaches the floor.
+3. Every query first visits the most promising tiles of its own categories. The k-th best of the
+   matches found there is its floor.
+4. It then visits those other tiles whose upper bound reaches the floor.
 
-No tile that could hold a neighbour is skipped, so the result is exact. A very small catalogue is
-treated as a single tile.
+No tile that could hold a neighbour is skipped, so the result is exact. The approximate search
+passes over tiles that could improve a list only a little.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.columns import ITEM, NEIGHBOR_COLUMNS
+from reelwise.columns import ITEM, NEIGHBOR, NEIGHBOR_COLUMNS, NEIGHBOR_RANK
 from reelwise.functions.numbers import TIE_MARGIN
 from reelwise.models.catalogue import CATEGORIES, LENGTHS
-from reelwise.models.content_similarity import FLOORS, VECTOR, best_in_tile, floors_in_tile
-from reelwise.models.recall import top_up
+from reelwise.models.content_similarity import best_in_tile
+from reelwise.models.neighbor_tables import keep_nearest
 from reelwise.operators import tiles
 from reelwise.operators.ranking import top_k
-from reelwise.operators.skew import lookup_join
 from reelwise.operators.tiles import TILE
 from reelwise.session import concurrently, full_width, materialize
 
-TILE_SIZE = 2048
-# A query visits about half a dozen tiles, so a catalogue of this many is not worth filing.
-UNFILED_TILES = 4
+TILE_SIZE = 512
 CROWD_SIZE = 8192
 # Outside a crowd, an item is filed under terms until the rest of its title is at most this long.
 UNFILED_TITLE = 0.7
-# The approximate search starts at a catalogue of this many tiles.
-EXACT_TILES = 64
-# It visits this many tiles on each of a query's own shelves.
-HOME_TILES = 4
 _MAX_CROWDS = 100_000
 
 _RADIUS = f"hypot({', '.join(LENGTHS)}) AS radius"
 _TITLED = "double(size(terms) > 0)"
+_N_CATEGORIES = " + ".join(f"int({name} IS NOT NULL)" for name in CATEGORIES)
 # A pattern is a set of categories, one bit for each. The studio has the lowest bit.
 _ALL_CATEGORIES = 2 ** len(CATEGORIES) - 1
 
 
-def nearest_by_content(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def nearest_by_content(
+    queries: DataFrame, items: DataFrame, k: int, tolerance: float = 0.0
+) -> DataFrame:
     """For each of ``queries``, its ``k`` most similar other ``items`` with positive similarity.
 
-    Both are saved results of ``feature_vectors``; every one of ``items`` has all its categories.
+    Both are saved results of ``feature_vectors``. With a ``tolerance``, an item may be missed if
+    its cosine distance from the query is at least ``1 - tolerance`` times that of the last
+    neighbour.
     """
-    if items.count() > UNFILED_TILES * TILE_SIZE:
-        return Shelves(items, k).nearest(queries)
-    visitors = queries.selectExpr(f"{ITEM} AS query", *VECTOR, f"0 AS {TILE}", "0D AS floor")
-    members = items.selectExpr(f"{ITEM} AS item", *VECTOR, f"0 AS {TILE}")
-    compare = partial(best_in_tile, k=k)
-    return _as_neighbors(tiles.visit_tiles(visitors, queries.count(), members, compare))
+    if not 0 <= tolerance < 1:
+        raise ValueError(f"tolerance must be at least 0 and below 1, not {tolerance}")
+    return Shelves(items, k).nearest(queries, tolerance)
 
 
-def approximately_nearest(items: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
-    """A neighbour table that holds at least the share ``recall`` of the exact one's rows.
+def follow_changes(saved: DataFrame, vectors: DataFrame, changed: DataFrame, k: int) -> DataFrame:
+    """The exact neighbours among ``vectors``, given those from before some items ``changed``.
 
-    Items visit only a few tiles of their own categories, so the cost is linear in the catalogue.
-    For a catalogue of modest size the audit would eat up the gain, and the exact search is used.
+    A list is searched anew if its item or one of its neighbours was edited or removed. Any other
+    list can only gain changed items, so it is compared with those alone.
     """
-    if items.count() <= EXACT_TILES * TILE_SIZE:
-        return nearest_by_content(items, items, k)
-    shelves = Shelves(items, k)
+    spoilt = saved.join(changed.toDF(NEIGHBOR), NEIGHBOR, "left_semi").select(ITEM)
+    stale = materialize(changed.union(spoilt).distinct())
 
-    def exact_for(ids: DataFrame) -> DataFrame:
-        return shelves.nearest(materialize(items.join(ids, ITEM, "left_semi")))
+    def some(ids: DataFrame, how: str) -> DataFrame:
+        return materialize(vectors.join(ids, ITEM, how))
 
-    return top_up(shelves.nearest_at_home(items), items.select(ITEM), exact_for, k, recall, seed)
+    searched, rivals = concurrently(
+        saved.sparkSession,
+        lambda: nearest_by_content(some(stale, "left_semi"), vectors, k),
+        lambda: nearest_by_content(some(stale, "left_anti"), some(changed, "left_semi"), k),
+    )
+    contenders = saved.join(stale, ITEM, "left_anti").union(rivals).drop(NEIGHBOR_RANK)
+    return searched.union(keep_nearest(contenders, k))
 
 
 class Shelves:
@@ -90,65 +88,58 @@ class Shelves:
     def __init__(self, items: DataFrame, k: int):
         items = items.withColumnRenamed(ITEM, "item")
         entries = _file_items(items, k)
-        members = entries.select("item", TILE).distinct().join(items.drop("tails"), "item")
+        members = entries.select("item", TILE).join(items.drop("tails"), "item")
         self._k = k
-        self._members, self._directory = concurrently(
+        self._members, self._directory, (self._category_counts,) = concurrently(
             items.sparkSession,
-            partial(materialize, members.repartition(full_width(items.sparkSession), TILE)),
+            partial(materialize, members),
             partial(materialize, _directory(entries)),
+            items.selectExpr(f"collect_set({_N_CATEGORIES})").first,
         )
 
-    def nearest(self, queries: DataFrame) -> DataFrame:
-        """The queries' exact neighbours."""
-        queries = queries.withColumnRenamed(ITEM, "query")
-        floors = self._visit(queries, self._home_tiles(queries, 1), floors_in_tile, FLOORS)
-        best = floors.groupBy("query").agg(F.max("floor").alias("floor"))
-        floor = F.expr("greatest(floor, 0D)")
-        queries = materialize(queries.join(best, "query", "left").withColumn("floor", floor))
-        return _as_neighbors(self._best_matches(queries, self._promising_tiles(queries)))
-
-    def nearest_at_home(self, queries: DataFrame) -> DataFrame:
-        """The queries' nearest items in the most promising tiles of their own categories."""
+    def nearest(self, queries: DataFrame, tolerance: float) -> DataFrame:
+        """The queries' neighbours. No query visits a tile twice."""
         queries = queries.withColumnRenamed(ITEM, "query").withColumn("floor", F.lit(0.0))
-        visits = self._home_tiles(queries, HOME_TILES)
-        return _as_neighbors(materialize(self._best_matches(queries, visits)))
-
-    def _home_tiles(self, queries: DataFrame, per_shelf: int) -> DataFrame:
-        """For each shelf that has a query's genre and language in numbers, its best tiles."""
-        at_home = _probes(queries).where("(pattern | 1) = (known | 1)")
+        home = _as_visits(self._home_tiles(queries))
+        n_home = home.count()
+        at_home = self._visit(queries, home, n_home)
+        found = materialize(tiles.merge_matches(at_home, n_home, self._k))
+
+        floors = found.selectExpr("query", f"get(scores, {self._k - 1}) AS floor")
+        floored = queries.drop("floor").join(floors, "query", "left")
+        queries = materialize(floored.fillna(0, "floor"))
+        promising = self._promising_tiles(queries, tolerance)
+        away = _as_visits(promising.join(home, ["query", TILE], "left_anti"))
+        n_away = away.count()
+        matches = found.union(self._visit(queries, away, n_away))
+        merged = tiles.merge_matches(matches, n_home + n_away, self._k)
+        return tiles.match_rows(merged).toDF(*NEIGHBOR_COLUMNS)
+
+    def _home_tiles(self, queries: DataFrame) -> DataFrame:
+        """For each shelf that has a query's genre and language in numbers, its best tile."""
+        at_home = _probes(queries, self._category_counts).where("(pattern | 1) = (known | 1)")
         well_stocked = self._directory.where(f"term_entries = 0 OR term_entries >= {self._k}")
         bounded = _with_bounds(at_home, well_stocked)
-        return _as_visits(top_k(bounded, ["query", "key"], [F.desc("bound"), TILE], per_shelf))
+        return top_k(bounded, ["query", "key"], [F.desc("bound"), TILE], 1)
 
-    def _promising_tiles(self, queries: DataFrame) -> DataFrame:
-        """Every tile in which an item might reach a query's ``floor``."""
-        untitled = f"bit_count(pattern) / sqrt({len(CATEGORIES)})"
-        titled = f"(bit_count(pattern) + slack) / sqrt({len(CATEGORIES) + 1})"
+    def _promising_tiles(self, queries: DataFrame, tolerance: float) -> DataFrame:
+        """Every tile in which an item might beat a query's ``floor`` by the tolerance."""
+        bar = f"floor + IF(floor > 0, {tolerance}D * (1 - floor), 0) - {TIE_MARGIN}"
+        untitled = "bit_count(pattern) / sqrt(greatest(n_categories, 1))"
+        titled = "(bit_count(pattern) + slack) / sqrt(n_categories + 1)"
         at_any_length = f"sqrt(pow(greatest({untitled}, {titled}), 2) + radius * radius) / norm"
-        hopeful = _probes(queries).where(f"{at_any_length} >= floor - {TIE_MARGIN}")
-        bounded = _with_bounds(hopeful, self._directory)
-        return _as_visits(bounded.where(f"bound >= floor - {TIE_MARGIN}"))
+        hopeful = _probes(queries, self._category_counts).where(f"{at_any_length} >= {bar}")
+        return _with_bounds(hopeful, self._directory).where(f"bound >= {bar}")
 
-    def _best_matches(self, queries: DataFrame, visits: DataFrame) -> DataFrame:
-        matches = self._visit(queries, visits, best_in_tile, tiles.MATCHES)
-        return tiles.merge_matches(matches, visits.count(), self._k)
-
-    def _visit(
-        self, queries: DataFrame, visits: DataFrame, kernel: Callable, schema: pa.Schema
-    ) -> DataFrame:
+    def _visit(self, queries: DataFrame, visits: DataFrame, count: int) -> DataFrame:
         visitors = visits.join(queries.drop("tails"), "query")
-        compare = partial(kernel, k=self._k)
-        return tiles.visit_tiles(visitors, visits.count(), self._members, compare, schema)
+        return tiles.visit_tiles(visitors, count, self._members, partial(best_in_tile, k=self._k))
 
 
 def _as_visits(probes: DataFrame) -> DataFrame:
     return materialize(probes.select("query", TILE).distinct())
 
 
-def _as_neighbors(matches: DataFrame) -> DataFrame:
-    return tiles.match_rows(matches).toDF(*NEIGHBOR_COLUMNS)
-
-
 def _lookup_key(pattern: str, *more: str) -> Column:
     """A hash of the row's categories in a pattern. A collision only costs a needless visit."""
     chosen = [
@@ -176,7 +167,8 @@ def _file_items(items: DataFrame, k: int) -> DataFrame:
     title = "sha2(string(struct(terms, weights)), 224) AS title"
     shelved = (
         items.selectExpr("*", f"{_TITLED} AS titled", _RADIUS, title)
-        .withColumn("own_studio", F.expr("explode(array(0, 1))"))
+        .withColumn("n_categories", F.expr(_N_CATEGORIES))
+        .withColumn("own_studio", F.expr("explode(sequence(0, int(studio IS NOT NULL)))"))
         .withColumn("crowd", _lookup_key(f"own_studio + {_ALL_CATEGORIES - 1}"))
     )
     crowds = shelved.groupBy("crowd").agg(F.count("*").alias("crowd_size"))
@@ -186,7 +178,7 @@ def _file_items(items: DataFrame, k: int) -> DataFrame:
     planned = shelved.join(F.broadcast(crowds.limit(_MAX_CROWDS)), "crowd", "left").selectExpr(
         "*", f"{filed_terms} AS filed_terms", "IF(own_studio = 1, studio, NULL) AS shelf_studio"
     )
-    run = ["term", "shelf_studio", "genre_id", "language_code", "titled"]
+    run = ["term", "shelf_studio", "genre_id", "language_code", "n_categories", "titled"]
     entries = _by_term(planned, "filed_terms", "get(tails, filed_terms)").selectExpr(
         "item", *run, *LENGTHS, "radius", "slack", "IF(slack > 0, unhex(title), NULL) AS title"
     )
@@ -202,7 +194,7 @@ def _directory(entries: DataFrame) -> DataFrame:
     patterns = F.expr(f"explode(sequence(int(studio IS NOT NULL), {_ALL_CATEGORIES}, 2))")
     return (
         entries.withColumn("pattern", patterns)
-        .groupBy(_lookup_key("pattern", "term").alias("key"), TILE, "titled")
+        .groupBy(_lookup_key("pattern", "n_categories", "term").alias("key"), TILE, "titled")
         .agg(
             F.min("radius").alias("least_radius"),
             F.max("radius").alias("greatest_radius"),
@@ -212,16 +204,20 @@ def _directory(entries: DataFrame) -> DataFrame:
     )
 
 
-def _probes(queries: DataFrame) -> DataFrame:
-    """One row for each way in which an item can resemble a query: equal categories and a term."""
+def _probes(queries: DataFrame, category_counts: list[int]) -> DataFrame:
+    """One row for each way in which an item can resemble a query: equal categories and a term.
+
+    Items that lack categories have shorter vectors, so each count that occurs is probed apart.
+    """
     bits = (f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(CATEGORIES))
     spread = queries.repartition(full_width(queries.sparkSession), "query")
     described = spread.selectExpr("*", _RADIUS, f"{' + '.join(bits)} AS known")
     return (
         _by_term(described, "size(terms)", _TITLED)
         .withColumn("pattern", F.expr(f"explode(sequence(0, {_ALL_CATEGORIES}))"))
-        .where("(pattern & known) = pattern")
-        .withColumn("key", _lookup_key("pattern", "term"))
+        .withColumn("n_categories", F.explode(F.lit(category_counts).cast("array<int>")))
+        .where("(pattern & known) = pattern AND bit_count(pattern) <= n_categories")
+        .withColumn("key", _lookup_key("pattern", "n_categories", "term"))
     )
 
 
@@ -233,10 +229,10 @@ def _with_bounds(probes: DataFrame, directory: DataFrame) -> DataFrame:
     shared, so its maximum over the tile's range is at that r or at the nearer end.
     """
     shared = "(bit_count(pattern) + slack * tile_slack)"
-    base = f"({len(CATEGORIES)} + titled)"
+    base = "(n_categories + titled)"
     peak = f"coalesce(try_divide(radius * {base}, {shared}), greatest_radius)"
     return (
-        lookup_join(probes, directory, "key", "query")
+        probes.join(directory, "key")
         .withColumn("r", F.expr(f"least(greatest({peak}, least_radius), greatest_radius)"))
         .withColumn("bound", F.expr(f"({shared} + radius * r) / (norm * sqrt({base} + r * r))"))
     )

@@ -13,20 +13,18 @@ from reelwise.columns import ITEM
 from reelwise.models.catalogue import CATEGORIES, LENGTHS
 from reelwise.operators import tiles
 from reelwise.operators.arrays import encode, list_lengths, ranges
-from reelwise.operators.skew import lookup_join
 
 VECTOR = (*CATEGORIES, *LENGTHS, "terms", "weights", "norm")
-FLOORS = pa.schema({"query": pa.string(), "floor": pa.float64()})
 
 # A feature that this share of a block's pairs have in common is cheaper as a matrix column.
 _DENSE_SHARE = 1 / 500
 
 
-def similarity_parts(pairs: DataFrame, vectors: DataFrame, other: str, spread_by: str) -> DataFrame:
+def similarity_parts(pairs: DataFrame, vectors: DataFrame, other: str) -> DataFrame:
     """Split the cosine of ``content_id`` and ``other`` into title, category and length parts."""
     for side, key in (("a", ITEM), ("b", other)):
         packed = vectors.select(F.col(ITEM).alias(key), F.struct(*VECTOR).alias(side))
-        pairs = lookup_join(pairs, packed, key, spread_by)
+        pairs = pairs.join(packed, key)
     product = " * ".join(f"{v}.weights[array_position({v}.terms, term) - 1]" for v in "ab")
     shared_terms = "array_intersect(a.terms, b.terms)"
     dots = {
@@ -38,12 +36,6 @@ def similarity_parts(pairs: DataFrame, vectors: DataFrame, other: str, spread_by
     return pairs.withColumns(parts).drop("a", "b")
 
 
-def floors_in_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each visitor's k-th best similarity among the other members."""
-    floors = [tiles.kth_best(stripe, k) for stripe in _cosines(visitors, members)]
-    return pa.table({"query": visitors["query"], "floor": np.concatenate(floors)})
-
-
 def best_in_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Each visitor's ``k`` most similar other members, of those with positive similarity."""
     return tiles.best_matches(_cosines(visitors, members), visitors, members, k, above=0.0)

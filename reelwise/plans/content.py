@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.columns import ITEM
+from reelwise.columns import ITEM, NEIGHBOR, NEIGHBOR_RANK
 from reelwise.models import catalogue, explanations, neighbor_tables, recommenders
 from reelwise.models import item_features as features
-from reelwise.models.content_neighbors import approximately_nearest, nearest_by_content
+from reelwise.models.content_neighbors import follow_changes, nearest_by_content
 from reelwise.plans import tables
 from reelwise.plans.run import Run, shared_table
 from reelwise.session import materialize
@@ -13,6 +13,7 @@ from reelwise.settings import DEFAULTS, Settings
 from reelwise.sources.inputs import Source
 from reelwise.sources.schemas import SCHEMAS
 from reelwise.sources.sinks import literal_frame
+from reelwise.sources.versions import Version, VersionedFolder
 
 
 @shared_table("item_categories", uses=[tables.clean_items])
@@ -88,17 +89,16 @@ def approx_content_neighbors(
     output: str | None = None,
     settings: Settings = DEFAULTS,
     *,
-    recall: float = 0.9,
+    tolerance: float = 0.2,
 ) -> DataFrame:
-    """Save nearly all content neighbours, searching only among items of the same categories.
+    """Save nearly all content neighbours, passing over items that could hardly improve a list.
 
-    The similarities are exact and the table has the schema of the exact one, so scoring can use
-    either. ``recall`` is the least share of the exact neighbours to find. Where the exact search
-    is no costlier, it is used instead.
+    A missed item is at most the share ``tolerance`` closer than the last neighbour returned. The
+    similarities are exact and the table has the schema of the exact one, so scoring can use either.
     """
     run = Run(spark, source, output, settings)
     vectors = tables.item_vectors(run)
-    neighbors = approximately_nearest(vectors, settings.content_neighbors, recall, settings.seed)
+    neighbors = nearest_by_content(vectors, vectors, settings.content_neighbors, tolerance)
     return run.save("approx_content_neighbors_top{content_neighbors}", neighbors)
 
 
@@ -132,6 +132,39 @@ def catalogue_upsert(
     return catalogue.live_items(store.commit(saved.number + 1, {"ledger": merged}).read("ledger"))
 
 
+def content_model_update_job(
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the saved content model in step with catalogue changes, without fitting it again.
+
+    The first run fits and saves the model from ``content_metadata``; later ones need only
+    ``content_changes``. An item's newest change decides, in whichever run it arrives and however
+    often. ``previous_rank`` is each pair's rank in the model as it was first saved.
+    """
+    run = Run(spark, source, output, settings)
+    changes = run.read("content_changes")
+    store = run.versions("content_state_top{content_neighbors}_terms{vocabulary_size}")
+    saved = store.latest() or _save_content_model(run, store)
+    first = store.version(0)
+
+    ledger = materialize(catalogue.merge_changes(saved.read("ledger"), changes))
+    decided = ledger.dropna(subset=["change_id"])
+    news = materialize(decided.join(saved.read("ledger"), [ITEM, "change_id"], "left_anti"))
+    if not news.isEmpty():
+        model = _feature_model(*map(first.read, ("lengths", "vocabulary", "categories")))
+        prepared = materialize(model.prepare(catalogue.live_items(news)))
+        untouched = saved.read("vectors").join(news, ITEM, "left_anti")
+        encoded = features.feature_vectors(prepared, model.vocabulary)
+        vectors = materialize(untouched.unionByName(encoded))
+        neighbors = follow_changes(
+            saved.read("neighbors"), vectors, news.select(ITEM), settings.content_neighbors
+        )
+        state = {"ledger": ledger, "vectors": vectors, "neighbors": neighbors}
+        saved = store.commit(saved.number + 1, state)
+    before = first.read("neighbors").selectExpr(ITEM, NEIGHBOR, f"{NEIGHBOR_RANK} AS previous_rank")
+    return saved.read("neighbors").join(before, [ITEM, NEIGHBOR], "left")
+
+
 def new_item_features(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -162,7 +195,24 @@ def new_item_recs(
 
 def saved_feature_model(run: Run) -> features.FeatureModel:
     """The feature model as saved in the output folder; it is fitted first if need be."""
-    statistics, vocabulary, known = run.together(length_statistics, tables.vocabulary, categories)
+    return _feature_model(*run.together(length_statistics, tables.vocabulary, categories))
+
+
+def _save_content_model(run: Run, store: VersionedFolder) -> Version:
+    parts = {
+        "lengths": length_statistics,
+        "vocabulary": tables.vocabulary,
+        "categories": categories,
+        "vectors": tables.item_vectors,
+        "neighbors": tables.content_neighbors,
+    }
+    ledger = catalogue.as_ledger(catalogue.one_row_per_item(run.read("content_metadata")))
+    return store.commit(0, dict(zip(parts, run.together(*parts.values())), ledger=ledger))
+
+
+def _feature_model(
+    statistics: DataFrame, vocabulary: DataFrame, known: DataFrame
+) -> features.FeatureModel:
     rows = statistics.collect()
     return features.FeatureModel(
         medians={row.feature: row.median for row in rows},

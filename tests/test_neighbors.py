@@ -1,20 +1,13 @@
-"""Neighbour searches, with their limits lowered so that small tables take the large-scale paths."""
+"""Neighbour searches against brute force. Low limits make small tables split like large ones."""
 
 import random
-from collections import defaultdict
 
 import pytest
 
 from reelwise import Settings
-from reelwise.models import (
-    audience_neighbors,
-    audience_shortlists,
-    baskets,
-    content_neighbors,
-    recall,
-)
+from reelwise.models import audience_neighbors, co_viewing, content_neighbors
 from reelwise.operators import dot_search, tiles
-from reelwise.plans import collaborative, content
+from reelwise.plans import collaborative, content, definitions
 from tests.made_up import item, view, write_tables
 from tests.support import (
     assert_matches_definition,
@@ -24,39 +17,61 @@ from tests.support import (
     defined_rows,
 )
 
+# For each exact table, every item's unit vector as rows of content_id, axis and unit.
+UNIT_VECTORS = {
+    "cf_neighbors": f"""
+        SELECT content_id, adventurer_id AS axis,
+               strength / sqrt(sum(strength * strength) OVER (PARTITION BY content_id)) AS unit
+        FROM ({definitions.sql_for("interaction_strength")})""",
+    "content_neighbors": f"""
+        SELECT content_id, block || ':' || feature AS axis, unit
+        FROM ({definitions.sql_for("unit_item_features")})""",
+}
+
 
 def exact_neighbors(source: str, name: str, k: int) -> list[tuple]:
     return [row for row in defined_rows(connect(source), name) if row[2] <= k]
 
 
-def recall_of(found, source: str, name: str, k: int) -> float:
-    """Check that ``found`` is a sound neighbour table, and measure it against the exact one."""
-    exact = defined_rows(connect(source), name)
-    true_similarity = {(one, other): similarity for one, other, _, similarity in exact}
-    bars, lists = {}, defaultdict(list)
-    for one, _, rank, similarity in sorted(exact, key=lambda row: row[2]):
-        if rank <= k:
-            bars[one] = similarity
-    good = 0
-    for one, other, rank, similarity in found.collect():
-        assert one != other
-        assert similarity == pytest.approx(true_similarity.get((one, other), similarity))
-        good += true_similarity.get((one, other), 0) >= bars[one] - 1e-9
-        lists[one].append((-round(similarity, 9), other.encode(), rank))
-    for entries in lists.values():
-        assert [rank for *_, rank in sorted(entries)] == list(range(1, min(len(entries), k) + 1))
-        assert len({other for _, other, _ in entries}) == len(entries)
-    return good / sum(rank <= k for _, _, rank, _ in exact)
+def recall_of(neighbors, source: str, name: str) -> float:
+    """Check every rank and similarity of a neighbour table, and return its recall."""
+    tables = connect(source)
+    tables.register("found", neighbors.toArrow())
+    tables.execute(f"CREATE TABLE units AS {UNIT_VECTORS[name]}")
+    tables.execute(f"CREATE TABLE truth AS {definitions.sql_for(name)}")
+    sound, good = tables.execute("""
+        WITH ours AS MATERIALIZED (FROM found JOIN units USING (content_id)),
+        checked AS (
+            SELECT a.content_id, neighbor_content_id, any_value(neighbor_rank) AS place,
+                   any_value(similarity) AS claimed, sum(a.unit * b.unit) AS cosine
+            FROM ours a JOIN units b ON b.content_id = neighbor_content_id AND a.axis = b.axis
+            GROUP BY ALL
+        ), ranked AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY content_id ORDER BY round(claimed, 9) DESC, neighbor_content_id
+            ) AS due FROM checked
+        ), bars AS (
+            SELECT content_id, min(similarity) AS bar, count(*) AS places FROM truth GROUP BY ALL
+        )
+        SELECT count_if(
+                   abs(claimed - cosine) < 1e-8 AND place = due AND place <= places
+                   AND content_id <> neighbor_content_id
+               ) / (SELECT count(*) FROM found),
+               count_if(cosine >= bar - 1e-9) / (SELECT count(*) FROM truth)
+        FROM ranked JOIN bars USING (content_id)
+    """).fetchone()
+    assert sound == 1
+    return good
 
 
 @pytest.fixture(scope="module")
 def heavy_users(tmp_path_factory) -> str:
-    """A log in which twelve accounts each cover a large part of the catalogue."""
+    """A log in which eighty accounts each cover a large part of the catalogue."""
     draw = random.Random(5)
     views = [
         view(f"shared{account}", f"i{number}")
-        for account in range(12)
-        for number in draw.sample(range(300), 280 // (account + 1))
+        for account in range(80)
+        for number in draw.sample(range(300), 20 + 260 // (account + 1))
         for _ in range(draw.choice([1, 1, 1, 2, 5]))
     ]
     views += [
@@ -68,26 +83,17 @@ def heavy_users(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("heavy"), train_views=views, test_views=later)
 
 
-@pytest.fixture
-def many_heavy_users(monkeypatch):
-    monkeypatch.setattr(audience_neighbors, "HEAVY_ITEMS", 25)
-    monkeypatch.setattr(audience_neighbors, "DENSE_USERS", 2)
-    monkeypatch.setattr(audience_shortlists, "PRODUCTS_PER_SHORTLIST", 1)
-
-
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(content_neighbors, "TILE_SIZE", 24)
     monkeypatch.setattr(content_neighbors, "CROWD_SIZE", 10)
-    monkeypatch.setattr(content_neighbors, "EXACT_TILES", 4)
     monkeypatch.setattr(tiles, "VISITS_PER_BLOCK", 60)
 
 
-@pytest.mark.parametrize("dense_users", [1, 3, 128])
+@pytest.mark.parametrize("dense_users", [0, 3, 32])
 def test_heavy_users_are_handled_exactly(spark, heavy_users, output, monkeypatch, dense_users):
     monkeypatch.setattr(audience_neighbors, "HEAVY_ITEMS", 15)
-    monkeypatch.setattr(baskets, "BASKET_SIZE", 15)
-    monkeypatch.setattr(baskets, "PRODUCTS_PER_PIECE", 100)
+    monkeypatch.setattr(co_viewing, "CHUNK_ITEMS", 15)
     monkeypatch.setattr(audience_neighbors, "DENSE_USERS", dense_users)
     monkeypatch.setattr(dot_search, "TILE_SIZE", 40)
     found = collaborative.cf_neighbors(spark, heavy_users, output, Settings(cf_neighbors=6))
@@ -116,21 +122,24 @@ def test_an_item_without_shared_viewers_has_no_neighbours(spark, tmp_path, outpu
     assert collaborative.cf_neighbors(spark, source, output).isEmpty()
 
 
-def test_approximate_audience_neighbours_on_usual_data(spark, output, many_heavy_users):
-    source = data_folder("sf0.01")
-    found = collaborative.approx_cf_neighbors(spark, source, output, Settings(cf_neighbors=10))
-    assert recall_of(found, source, "cf_neighbors", 10) >= 0.9
+def test_approximate_audience_neighbours_on_usual_data(spark, output):
+    source = data_folder("sf0.1")
+    found = collaborative.approx_cf_neighbors(spark, source, output)
+    assert recall_of(found, source, "cf_neighbors") >= 0.9
 
 
-def test_approximate_audience_neighbours_keep_their_recall_under_heavy_users(
-    spark, heavy_users, output, monkeypatch, many_heavy_users
-):
-    monkeypatch.setattr(recall, "AUDITED_ITEMS", 60)
-    settings = Settings(cf_neighbors=5)
-    unchecked = collaborative.approx_cf_neighbors(spark, heavy_users, output, settings, recall=0)
-    assert recall_of(unchecked, heavy_users, "cf_neighbors", 5) < 0.9
-    found = collaborative.approx_cf_neighbors(spark, heavy_users, output, settings)
-    assert recall_of(found, heavy_users, "cf_neighbors", 5) >= 0.9
+def test_approximate_audience_neighbours_under_heavy_users(spark, tmp_path, output):
+    draw = random.Random(7)
+    views = [
+        view(f"shared{account}", f"i{number}")
+        for account in range(40)
+        for number in draw.choices(range(3000), k=300 + 2000 // (account + 1))
+    ]
+    source = write_tables(tmp_path, train_views=views)
+    found = collaborative.approx_cf_neighbors(spark, source, output)
+    assert 0.9 <= recall_of(found, source, "cf_neighbors") < 1
+    careful = collaborative.approx_cf_neighbors(spark, source, output, skipped_users=1)
+    assert recall_of(careful, source, "cf_neighbors") == 1
 
 
 @pytest.mark.parametrize("job", [content.content_neighbors, content.new_item_neighbors])
@@ -152,10 +161,24 @@ def test_a_third_of_the_catalogue_may_be_copies(spark, tmp_path, output, small_t
     assert_same_rows(found, exact_neighbors(source, "content_neighbors", 4))
 
 
-def test_approximate_content_neighbours(spark, output, small_tiles):
-    source = data_folder("sf0.01")
-    found = content.approx_content_neighbors(spark, source, output, Settings(content_neighbors=5))
-    assert recall_of(found, source, "content_neighbors", 5) >= 0.9
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_content_neighbours(spark, output, scale):
+    source = data_folder(scale)
+    found = content.approx_content_neighbors(spark, source, output)
+    assert recall_of(found, source, "content_neighbors") >= 0.9
+
+
+def test_no_item_visits_a_tile_twice(spark, awkward, output, small_tiles, monkeypatch):
+    passes, visit_tiles = [], tiles.visit_tiles
+
+    def recording(visits, *others):
+        passes.append(visits.select("query", tiles.TILE).collect())
+        return visit_tiles(visits, *others)
+
+    monkeypatch.setattr(tiles, "visit_tiles", recording)
+    content.content_neighbors(spark, awkward, output, Settings(content_neighbors=5))
+    home, away = passes
+    assert home and away and len({*home, *away}) == len(home) + len(away)
 
 
 def test_twins_are_neighbours_and_unrelated_items_are_not(spark, tmp_path, output):

@@ -1,12 +1,15 @@
 """Jobs that carry state from run to run: repeated, stopped and out-of-order batches."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from reelwise import Settings
+from reelwise.models import content_neighbors
 from reelwise.plans import collaborative, content, trends
 from reelwise.sources import files
-from tests.made_up import awkward_tables, item, write_tables
+from tests.made_up import add_file, awkward_tables, item, view, write_tables
 from tests.support import assert_same_rows, connect, defined_rows
 
 
@@ -36,6 +39,68 @@ def test_batches_are_merged_once_and_without_the_old_views(
     assert_same_rows(job(spark, first, output), merged)
 
 
+@pytest.mark.parametrize("job", [trends.trending_scores_merge, collaborative.cf_neighbors_merge])
+def test_redelivered_files_count_once_and_added_ones_count(spark, tmp_path, output, job):
+    tables = awkward_tables()
+    first, second = tables["test_views"][0::2], tables["test_views"][1::2]
+    source = write_tables(tmp_path / "in", train_views=tables["train_views"], test_views=first)
+    merged = job(spark, source, output).collect()
+
+    (delivered,) = Path(source, "test_views.parquet").iterdir()
+    delivered.write_bytes(delivered.read_bytes())
+    elsewhere = write_tables(tmp_path / "elsewhere", test_views=first[::-1])
+    for again in (source, elsewhere):
+        assert_same_rows(job(spark, again, output), merged)
+
+    # One of the new files is equal to the old one, and repeated rows count.
+    for rows in (second, first):
+        add_file(source, "test_views", rows)
+    rebuilt = defined_rows(connect(source), job.__name__)
+    grown = job(spark, source, output).collect()
+    assert_same_rows((row[:-1] for row in grown), (row[:-1] for row in rebuilt))
+
+
+def test_a_named_batch_is_known_by_its_name_alone(spark, tmp_path, output):
+    one, two = (
+        write_tables(tmp_path / str(count), train_views=[], test_views=[view("u", "i")] * count)
+        for count in (1, 2)
+    )
+    for source, name, views in [(one, "mon", 1), (two, "mon", 1), (one, "tue", 2), (one, None, 2)]:
+        merged = trends.trending_scores_merge(spark, source, output, batch_id=name)
+        assert merged.first().qualified_view_count == views
+
+
+def test_the_content_model_follows_changes_in_any_batches(
+    spark, awkward, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr(content_neighbors, "TILE_SIZE", 24)
+    tables = awkward_tables()
+    changes = sorted(tables["content_changes"], key=lambda change: change[2], reverse=True)
+    first = write_tables(
+        tmp_path / "first",
+        content_metadata=tables["content_metadata"],
+        content_changes=changes[:60],
+    )
+    older = write_tables(tmp_path / "older", content_changes=changes[50:])
+
+    def update(source):
+        return content.content_model_update_job(
+            spark, source, output, Settings(content_neighbors=4)
+        )
+
+    stored = update(first)
+    before = stored.collect()
+    expected = [
+        (*row[:-1], row[-1] if row[-1] in range(5) else None)
+        for row in defined_rows(connect(awkward), "content_model_update_job")
+        if row[2] <= 4
+    ]
+    assert_same_rows(update(older), expected)
+    assert_same_rows(stored, before)
+    monkeypatch.setattr(files, "publish_json", refuse_to_publish)
+    assert_same_rows(update(awkward), expected)
+
+
 def test_an_older_change_undoes_neither_an_edit_nor_a_removal(spark, tmp_path, output, monkeypatch):
     def change(number, id_, day, title=None):
         values = item(id_, title)[1:] if title else [None] * 6
