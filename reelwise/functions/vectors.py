@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelwise.functions.numbers import double_literal
+from reelwise.functions.numbers import SCALE, double_literal
 
 
 def squared_length() -> Column:
@@ -36,3 +36,15 @@ def mean_vector(dimensions: int) -> Column:
 def as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """Inside a task: the vectors of a non-empty Arrow batch as the rows of a matrix."""
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, -1)
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a task: each vector's nearest centre, and the squared distance to it.
+
+    Distances are compared at nine decimals, and ties go to the first centre.
+    """
+    gaps = vectors @ (-2 * centres.T)
+    gaps += np.einsum("ij,ij->i", vectors, vectors)[:, None]
+    gaps += np.square(centres).sum(axis=1)
+    labels = np.floor(gaps * SCALE + 0.5).argmin(axis=1)
+    return labels, np.maximum(gaps[np.arange(len(vectors)), labels], 0.0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelwise.columns import CLUSTER, USER
 from reelwise.functions.numbers import rounded
 from reelwise.functions.vectors import mean_vector
-from reelwise.models.user_features import FEATURES
+from reelwise.models.user_features import FEATURES, feature_names
 from reelwise.operators import kmeans
 from reelwise.operators.medians import exact_medians
 from reelwise.operators.ranking import best_first, top_k, with_position
@@ -31,7 +31,7 @@ def fit_centres(points: DataFrame, clusters: int, seed: int) -> list[np.ndarray]
 def label_users(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """The users' features with their ``cluster``."""
     labelled = kmeans.assign(points, fit_centres(points, clusters, seed))
-    return labelled.select(USER, *FEATURES, CLUSTER)
+    return labelled.select(USER, *feature_names(points), CLUSTER)
 
 
 def spaced_start(points: DataFrame, clusters: int) -> np.ndarray:
@@ -52,21 +52,22 @@ def centres(points: DataFrame) -> DataFrame:
 
 def summaries(members: DataFrame) -> DataFrame:
     """Per cluster and feature: the cluster's size and share, and the mean and exact median."""
+    names = feature_names(members)
     means = members.groupBy(CLUSTER).agg(
-        F.count("*").alias("cluster_size"), *(F.expr(f"avg({name}) AS {name}") for name in FEATURES)
+        F.count("*").alias("cluster_size"), *(F.expr(f"avg({name}) AS {name}") for name in names)
     )
     share = F.col("cluster_size") / members.agg(F.count("*")).scalar()
     return (
-        means.unpivot([CLUSTER, "cluster_size"], list(FEATURES), "feature", "mean_value")
-        .join(exact_medians(members, FEATURES, [CLUSTER]), [CLUSTER, "feature"])
+        means.unpivot([CLUSTER, "cluster_size"], names, "feature", "mean_value")
+        .join(exact_medians(members, names, [CLUSTER]), [CLUSTER, "feature"])
         .withColumn("user_share", share)
         .select(CLUSTER, "feature", "cluster_size", "user_share", "mean_value", "median_value")
     )
 
 
-def wide_summary(summary: DataFrame, statistic: str) -> DataFrame:
+def wide_summary(summary: DataFrame, names: list[str], statistic: str) -> DataFrame:
     """One statistic of ``summaries`` with a row per cluster and a column per feature."""
-    return summary.groupBy(CLUSTER).pivot("feature", list(FEATURES)).agg(F.first(statistic))
+    return summary.groupBy(CLUSTER).pivot("feature", names).agg(F.first(statistic))
 
 
 def defining_features(points: DataFrame) -> DataFrame:

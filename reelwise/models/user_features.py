@@ -30,6 +30,9 @@ FEATURES = (
     "unique_playlists_opened",
 )
 
+# An optional further input of the clustering.
+CANCELS = "cancels_total"
+
 VIEW_COLUMNS = (USER, PUBLISHER, PLAYLIST, SECONDS, RATIO, DAY)
 
 # For each log, the features that count distinct values and the columns they count.
@@ -93,18 +96,25 @@ def engagement_features(
     return features_from_totals(stack(per_log), today)
 
 
-def features_from_totals(partial_totals: DataFrame, today: int) -> DataFrame:
+def features_from_totals(partial_totals: DataFrame, today: int | str) -> DataFrame:
     """Combine rows of ``TOTALS`` and distinct counts, null where unknown, into the features.
 
     A user who never viewed or subscribed on a known day has a recency of ``today + 1``.
+    ``today`` may also name a column, to get the features of each user on each of its days.
     """
     values = {name: f"coalesce(sum({name}), 0)" for name in FEATURES} | {
         "watch_ratio_mean": "coalesce(try_divide(sum(ratio_total), sum(rated_views)), 0)",
-        "days_since_last_view": f"{today}D - coalesce(max(last_view_day), -1)",
-        "days_since_last_sub": f"{today}D - coalesce(max(last_sub_day), -1)",
+        "days_since_last_view": f"double({today}) - coalesce(max(last_view_day), -1)",
+        "days_since_last_sub": f"double({today}) - coalesce(max(last_sub_day), -1)",
     }
     columns = [F.expr(f"double({values[name]}) AS {name}") for name in FEATURES]
-    return partial_totals.dropna(subset=[USER]).groupBy(USER).agg(*columns)
+    keys = [today, USER] if isinstance(today, str) else [USER]
+    return partial_totals.dropna(subset=[USER]).groupBy(*keys).agg(*columns)
+
+
+def feature_names(users: DataFrame) -> list[str]:
+    """The features that a table has, in order."""
+    return [name for name in (*FEATURES, CANCELS) if name in users.columns]
 
 
 def quantiles(features: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)) -> DataFrame:
@@ -136,11 +146,12 @@ class Scaling:
     @classmethod
     def fit(cls, features: DataFrame) -> "Scaling":
         """Measure the features. A constant one gets exactly its value and a deviation of 0."""
-        compressed = features.selectExpr(*(f"{_compressed(name)} AS {name}" for name in FEATURES))
+        names = feature_names(features)
+        compressed = features.selectExpr(*(f"{_compressed(name)} AS {name}" for name in names))
 
         def statistic(if_varying: str, if_constant: str) -> str:
             template = f"IF(min({{0}}) < max({{0}}), {if_varying}, {if_constant})"
-            return f"array({', '.join(template.format(name) for name in FEATURES)})"
+            return f"array({', '.join(template.format(name) for name in names)})"
 
         means = statistic("avg({0})", "coalesce(min({0}), 0)")
         deviations = statistic("stddev_pop({0})", "0D")
@@ -152,7 +163,7 @@ class Scaling:
             F.expr(
                 f"({_compressed(name)} - {double_literal(mean)}) / {double_literal(deviation or 1)}"
             ).alias(name)
-            for name, mean, deviation in zip(FEATURES, self.means, self.deviations)
+            for name, mean, deviation in zip((*FEATURES, CANCELS), self.means, self.deviations)
         ]
 
     def as_points(self, features: DataFrame) -> DataFrame:

@@ -44,16 +44,9 @@ def steps(groups: np.ndarray, work: np.ndarray) -> list[slice]:
     return list(map(slice, firsts, firsts + lengths))
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and for each the sum of its values, which must be positive."""
-    least = keys.min()
-    if keys.max() - least < 8 * len(keys):
-        sums = np.bincount(keys - least, values)
-        present = np.flatnonzero(sums > 0)
-        return present + least, sums[present]
-    order = np.argsort(keys)
-    starts, _ = runs(keys[order])
-    return keys[order[starts]], np.add.reduceat(values[order], starts)
+def sum_rows_by_label(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """For each label below ``count``, the sum of its rows of ``values``."""
+    return np.column_stack([np.bincount(labels, column, count) for column in values.T])
 
 
 def leaders(groups: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,9 @@
 """Distributed k-means whose result depends on the data and the seed, not on the partitioning.
 
 MLlib seeds from per-partition samples and scans the data separately for every start. Here the
-starts are drawn on a sample chosen by id, and one scan serves all starts and cluster counts: each
-task reduces its points to per-cluster totals, and only those totals are gathered.
+draws go by id, and one scan serves all starts and cluster counts: each task reduces its points to
+per-cluster totals, and only those totals are gathered. Every point takes part in the seeding and
+in every iteration of every start.
 
 ``points`` always has an ``id`` and a standardised ``vector``, and should be materialized.
 """
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.numbers import SCALE, rounded
-from reelwise.functions.vectors import as_matrix, squared_distance_to
-from reelwise.operators.sampling import unpack_sample, with_priority
+from reelwise.functions.numbers import rounded
+from reelwise.functions.vectors import as_matrix, nearest_centres, squared_distance_to
+from reelwise.operators.arrays import sum_rows_by_label
+from reelwise.operators.sampling import draw_pivots
 
 STARTS = 10
 MAX_ITERATIONS = 300
-SEEDING_SAMPLE = 8192
+# For seeding, all points are summed into this many cells, and at least four for each cluster.
+SEEDING_CELLS = 384
 # A clustering is settled when one more iteration would move at most this share of the points.
 SETTLED_SHARE = 0.004
 # Iterations from given centres end when the centres' squared moves add up to at most this.
@@ -69,22 +72,21 @@ class Clustering:
 
 
 def fit(points: DataFrame, cluster_counts: Iterable[int], seed: int) -> dict[int, Clustering]:
-    """For each cluster count, the best of ``STARTS`` starts, iterated until it is settled.
+    """For each cluster count, the best of ``STARTS`` starts, each iterated until it is settled.
 
     Inertia never rises with the count. Without points the result is empty.
     """
     starts = _draw_starts(points, sorted(cluster_counts), seed)
     best: dict[int, Clustering] = {}
-    for clustering in scan(points, starts):
+    for clustering in _settle(points, starts):
         count = len(clustering.centres)
         if count not in best or clustering.inertia < best[count].inertia * (1 - 1e-6):
             best[count] = clustering
-    best = _settle(points, best)
 
     for fewer, more in zip(best, list(best)[1:]):
         if best[more].inertia > best[fewer].inertia:
             padded = np.resize(best[fewer].means, best[more].centres.shape)
-            best.update(_settle(points, {more: scan(points, [padded])[0]}))
+            (best[more],) = _settle(points, [padded])
     return best
 
 
@@ -157,42 +159,37 @@ def scan(
     return clusterings
 
 
-def _settle(points: DataFrame, clusterings: dict[int, Clustering]) -> dict[int, Clustering]:
-    """Iterate all clusterings side by side, each until it is settled."""
-    clusterings = dict(clusterings)
-    unsettled = list(clusterings)
+def _settle(points: DataFrame, starts: Sequence[np.ndarray]) -> list[Clustering]:
+    """Iterate from all starts side by side, each until it is settled."""
+    clusterings = scan(points, starts)
+    unsettled = list(range(len(starts)))
     for _ in range(MAX_ITERATIONS):
         if not unsettled:
             break
-        current = [clusterings[count] for count in unsettled]
+        current = [clusterings[trial] for trial in unsettled]
         following = scan(
             points, [each.next_centres() for each in current], [each.centres for each in current]
         )
-        for count, before, after in zip(list(unsettled), current, following):
+        for trial, before, after in zip(list(unsettled), current, following):
             if after.moved <= SETTLED_SHARE * after.sizes.sum() and not before.wastes_a_cluster:
-                unsettled.remove(count)
+                unsettled.remove(trial)
             else:
-                clusterings[count] = after
+                clusterings[trial] = after
     return clusterings
 
 
 def _draw_starts(points: DataFrame, cluster_counts: Sequence[int], seed: int) -> list[np.ndarray]:
-    """Starting centres for every count and start, each found on the sample by its own task."""
-    size = SEEDING_SAMPLE
-
-    def start(leaders: pa.Table) -> pa.Table:
-        return _start_on_sample(leaders, size, cluster_counts, seed)
-
-    drawn = (
-        with_priority(points, seed)
-        .orderBy(F.desc("priority"), "id")
-        .limit(size + 1)
-        .withColumn("start", F.expr(f"explode(sequence(0, {STARTS - 1}))"))
-        .repartitionById(STARTS, "start")
-        .groupBy("start")
-        .applyInArrow(start, "clusters int, start int, centres array<array<double>>")
+    """The distinct starting centres of all counts and starts, found by clustering fine cells."""
+    pivots = draw_pivots(points, max(SEEDING_CELLS, 4 * cluster_counts[-1]), seed)
+    if not len(pivots):
+        return []
+    (cells,) = scan(points, [pivots])
+    starts = (
+        _cluster_cells(cells, count, np.random.default_rng([seed % 2**32, count, start]))
+        for count in cluster_counts
+        for start in range(STARTS)
     )
-    return [np.array(row.centres) for row in sorted(drawn.collect())]
+    return list({centres.tobytes(): centres for centres in starts}.values())
 
 
 def _in_fixed_order(centres: np.ndarray) -> np.ndarray:
@@ -200,18 +197,6 @@ def _in_fixed_order(centres: np.ndarray) -> np.ndarray:
     return centres[np.lexsort(centres.round(6).T[::-1])]
 
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest centre, by the rule of ``assign``, and the squared distance to it."""
-    gaps = np.einsum("ij,ij->i", vectors, vectors)[:, None] - 2 * (vectors @ centres.T)
-    gaps += np.square(centres).sum(axis=1)
-    labels = np.floor(gaps * SCALE + 0.5).argmin(axis=1)
-    return labels, np.maximum(gaps[np.arange(len(vectors)), labels], 0.0)
-
-
-def _totals_by_label(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return (labels == np.arange(count)[:, None]) @ values
-
-
 def _tally(
     batches: Iterator[pa.RecordBatch],
     trials: Sequence[np.ndarray],
@@ -223,10 +208,10 @@ def _tally(
     for batch in filter(len, batches):
         vectors = as_matrix(batch)
         for trial, centres in enumerate(trials):
-            labels, costs = _nearest(vectors, centres)
-            before = _nearest(vectors, earlier[trial])[0] if earlier else labels
+            labels, costs = nearest_centres(vectors, centres)
+            before = nearest_centres(vectors, earlier[trial])[0] if earlier else labels
             values = np.column_stack([np.ones(len(labels)), costs, labels != before, vectors])
-            totals[trial] += _totals_by_label(labels, values, len(centres))
+            totals[trial] += sum_rows_by_label(labels, values, len(centres))
             costs = costs.round(9)
             worst = _in_fixed_order(vectors[costs == costs.max()])[-1]
             farthest[trial] = max(farthest[trial], [costs.max(), *worst])
@@ -250,31 +235,18 @@ def _merge_tallies(tallies: pa.Table) -> pa.Table:
     )
 
 
-def _start_on_sample(
-    leaders: pa.Table, size: int, cluster_counts: Sequence[int], seed: int
-) -> pa.Table:
-    """One start for each cluster count: k-means++ and Lloyd iterations on the weighted sample."""
-    start = leaders["start"][0].as_py()
-    vectors, weights = unpack_sample(leaders, size)
+def _cluster_cells(cells: Clustering, count: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++ and Lloyd iterations on the cells' means, weighted by their sizes."""
+    vectors, weights = cells.means.round(9), cells.sizes
     weighted = np.column_stack([weights, vectors * weights[:, None]])
-    found = []
-    for count in cluster_counts:
-        random = np.random.default_rng([seed % 2**32, count, start])
-        centres = _spread_centres(vectors, weights, count, random)
-        for _ in range(MAX_ITERATIONS):
-            totals = _totals_by_label(_nearest(vectors, centres)[0], weighted, count)
-            mass, previous = totals[:, :1], centres
-            centres = np.where(mass > 0, totals[:, 1:] / np.maximum(mass, 1), centres)
-            if np.square(centres - previous).sum() <= SHIFT_TOLERANCE:
-                break
-        found.append(_in_fixed_order(centres).tolist())
-    return pa.table(
-        {
-            "clusters": pa.array(cluster_counts, pa.int32()),
-            "start": pa.array([start] * len(found), pa.int32()),
-            "centres": found,
-        }
-    )
+    centres = _spread_centres(vectors, weights, count, random)
+    for _ in range(MAX_ITERATIONS):
+        totals = sum_rows_by_label(nearest_centres(vectors, centres)[0], weighted, count)
+        mass, previous = totals[:, :1], centres
+        centres = np.where(mass > 0, totals[:, 1:] / np.maximum(mass, 1), centres)
+        if np.square(centres - previous).sum() <= SHIFT_TOLERANCE:
+            break
+    return _in_fixed_order(centres)
 
 
 def _spread_centres(
@@ -283,7 +255,7 @@ def _spread_centres(
     """Greedy k-means++: each further centre is the best of a few distance-weighted draws."""
     chosen = [random.choice(len(vectors), p=weights / weights.sum())]
     costs = np.square(vectors - vectors[chosen[0]]).sum(axis=1)
-    while len(chosen) < count and costs.any():
+    while len(chosen) < count and costs @ weights > 0:
         odds = weights * costs
         draws = random.choice(len(vectors), size=2 + int(np.log(count)), p=odds / odds.sum())
         outcomes = [np.minimum(costs, np.square(vectors - vectors[d]).sum(axis=1)) for d in draws]

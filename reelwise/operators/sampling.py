@@ -1,18 +1,17 @@
-"""Fixed-size weighted samples of standardised points, by priority sampling (Duffield et al., 2007).
+"""Random draws that depend on each row's id alone, never on row order or partitioning."""
 
-Points far from the mean weigh most in sums of distances, so they are drawn more readily and given
-less weight (Bachem et al., "Lightweight coresets", 2018). The draw depends on each point's id
-alone, never on row order or partitioning.
-"""
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import as_matrix, squared_length
+from reelwise.functions.vectors import as_matrix, nearest_centres
 
 _HASH_RANGE = 1 << 52
+_PIVOT_PASSES = 2
 
 
 def uniform_draw(key: str, seed: int) -> Column:
@@ -20,19 +19,30 @@ def uniform_draw(key: str, seed: int) -> Column:
     return F.expr(f"(pmod(xxhash64({key}, {seed}L), {_HASH_RANGE}L) + 0.5D) / {_HASH_RANGE}L")
 
 
-def with_priority(points: DataFrame, seed: int) -> DataFrame:
-    """Add ``importance`` and ``priority``. A sample is the rows of highest priority."""
-    weighed = points.withColumn("importance", 1 + squared_length() / F.size("vector"))
-    return weighed.withColumn("priority", F.col("importance") / uniform_draw("id", seed))
+def draw_pivots(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` distinct vectors such that every point ``id, vector`` has one nearby.
 
-
-def unpack_sample(leaders: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of a sample and the number of points that each stands for.
-
-    ``leaders`` holds the ``size + 1`` rows of highest priority, of which the last only sets the
-    weights. With fewer rows the sample is complete and every weight is 1.
+    These are the draws of k-means|| (Bahmani et al., 2012). In each pass all points compete, with
+    odds that follow their squared distance from the pivots so far, and at first from the origin.
     """
-    leaders = leaders.sort_by([("priority", "descending"), ("id", "ascending")])
-    threshold = leaders["priority"][size].as_py() if leaders.num_rows > size else 0.0
-    sample = leaders.slice(0, size).sort_by("id")
-    return as_matrix(sample), np.maximum(1.0, threshold / sample["importance"].to_numpy())
+    per_pass, pivots = max(count // _PIVOT_PASSES, 1), np.empty((0, 0))
+    for number in range(_PIVOT_PASSES):
+        entrants = points.select("vector", uniform_draw(f"id, {number}", seed).alias("draw"))
+        winners = entrants.mapInArrow(
+            partial(_winners, pivots=pivots, count=per_pass),
+            "vector array<double>, priority double",
+        )
+        drawn = winners.orderBy(F.desc("priority")).limit(per_pass).collect()
+        pivots = np.unique([*pivots, *(row.vector for row in drawn)], axis=0)
+    return pivots
+
+
+def _winners(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, count: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        vectors = as_matrix(batch)
+        _, costs = nearest_centres(vectors, pivots if len(pivots) else np.zeros_like(vectors[:1]))
+        priority = (costs.round(9) + 1e-30) / batch["draw"].to_numpy()
+        best = np.argsort(-priority)[:count]
+        yield pa.record_batch({"vector": batch["vector"].take(best), "priority": priority[best]})

@@ -1,94 +1,107 @@
-"""The mean Euclidean silhouette of a clustering, in time linear in the number of points.
+"""Euclidean silhouettes of a clustering, in time linear in the number of points.
 
-Every point is scored. Its mean distance to a cluster is measured against a weighted sample of that
-cluster and corrected by the mean squared distance, which is known exactly from the cluster's
-moments. A cluster no larger than the sample is measured exactly.
+Each cluster is cut into fine cells, and all its members are summed into the count, mean and
+covariance of their cell. From those, a point's mean squared distance to a cell is known exactly,
+and its mean distance to second order. The mean silhouette is typically within 0.001 of the true
+one.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import as_matrix, mean_vector, squared_length
-from reelwise.operators.ranking import top_k
-from reelwise.operators.sampling import unpack_sample, with_priority
-from reelwise.session import concurrently, full_width
+from reelwise.functions.vectors import as_matrix, nearest_centres
+from reelwise.operators.arrays import sum_rows_by_label
+from reelwise.operators.sampling import draw_pivots
+from reelwise.session import full_width
 
-SAMPLE_PER_CLUSTER = 2048
-_ROWS_PER_BLOCK = 128
+# A cell holds those members of a cluster that are nearest to the same one of these pivots.
+PIVOTS = 512
+_ROWS_PER_BLOCK = 256
 
 
-class _Cluster(NamedTuple):
-    label: int
-    size: int
-    mean: np.ndarray
-    mean_squared_length: float
-    sample: np.ndarray
-    weights: np.ndarray
-
-
-def silhouettes(points: DataFrame, dimensions: int, seed: int) -> DataFrame:
+def silhouettes(points: DataFrame, seed: int) -> DataFrame:
     """``id, cluster, silhouette`` for materialized points ``id, vector, cluster``.
 
     The silhouette is null if there is only one cluster.
     """
-    clusters = _describe_clusters(points, dimensions, seed)
-    if len(clusters) < 2:
+    pivots = draw_pivots(points, PIVOTS, seed)
+    cells = _Cells.of(points, pivots) if len(pivots) else None
+    if cells is None or len(cells.labels) < 2:
         return points.selectExpr("id", "cluster", "double(NULL) AS silhouette")
     spread = points.repartition(full_width(points.sparkSession), "id")
-    return spread.mapInArrow(
-        partial(_score, clusters=clusters), "id string, cluster int, silhouette double"
-    )
-
-
-def _describe_clusters(points: DataFrame, dimensions: int, seed: int) -> list[_Cluster]:
-    moments = points.groupBy("cluster").agg(
-        F.count("*"), mean_vector(dimensions), F.avg(squared_length())
-    )
-    leaders = top_k(
-        with_priority(points, seed), ["cluster"], [F.desc("priority"), "id"], SAMPLE_PER_CLUSTER + 1
-    )
-    rows, sampled = concurrently(points.sparkSession, moments.collect, leaders.toArrow)
-    clusters = []
-    for label, size, mean, mean_squared_length in rows:
-        own = sampled.filter(sampled["cluster"].to_numpy() == label)
-        sample, weights = unpack_sample(own, SAMPLE_PER_CLUSTER)
-        weights /= weights.sum()
-        clusters.append(_Cluster(label, size, np.array(mean), mean_squared_length, sample, weights))
-    return clusters
-
-
-def _mean_distances(vectors: np.ndarray, cluster: _Cluster) -> np.ndarray:
-    """The estimated mean distance from each vector to the members of a cluster."""
-    lengths = np.square(vectors).sum(axis=1)
-    squared = vectors @ (-2 * cluster.sample.T)
-    squared += lengths[:, None]
-    squared += np.square(cluster.sample).sum(axis=1)
-    squared[squared < 1e-12] = 0.0
-    sampled = squared @ cluster.weights
-    exact = np.maximum(lengths - 2 * vectors @ cluster.mean + cluster.mean_squared_length, 0.0)
-    correction = np.sqrt(np.divide(exact, sampled, out=np.ones_like(exact), where=sampled > 0))
-    return np.sqrt(squared, out=squared) @ cluster.weights * correction
-
-
-def _score(batches: Iterator[pa.RecordBatch], clusters: list[_Cluster]) -> Iterator[pa.RecordBatch]:
-    labels = np.array([cluster.label for cluster in clusters])
-    sizes = np.array([cluster.size for cluster in clusters])
-    for batch in filter(len, batches):
-        blocks = np.array_split(as_matrix(batch), len(batch) // _ROWS_PER_BLOCK + 1)
-        distances = np.block(
-            [[_mean_distances(block, each)[:, None] for each in clusters] for block in blocks]
+    return spread.mapInArrow(cells.score, "id string, cluster int, silhouette double")
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """``members[cell, j]`` counts the cell's points if they belong to the cluster ``labels[j]``."""
+
+    labels: np.ndarray
+    members: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    @classmethod
+    def of(cls, points: DataFrame, pivots: np.ndarray) -> "_Cells":
+        partials = points.select("cluster", "vector").mapInArrow(
+            partial(_moments, pivots=pivots), "cell long, sums array<double>"
         )
-        is_own = batch["cluster"].to_numpy()[:, None] == labels
-        own_size = is_own @ sizes
-        inside = distances[is_own] * own_size / np.maximum(own_size - 1, 1)
-        outside = np.where(is_own, np.inf, distances).min(axis=1)
-        larger = np.maximum(inside, outside)
-        defined = (own_size > 1) & (larger > 0)
-        values = np.divide(outside - inside, larger, out=np.zeros(len(batch)), where=defined)
-        yield batch.select(["id", "cluster"]).append_column("silhouette", pa.array(values))
+        entries = partials.select("cell", F.posexplode("sums")).groupBy("cell", "pos")
+        gathered = entries.agg(F.sum("col")).toArrow()
+        cell, place, total = (column.to_numpy() for column in gathered.columns)
+        side = pivots.shape[1] + 1
+        moments = total[np.lexsort((place, cell))].reshape(-1, side, side)
+        counts = moments[:, :1, :1]
+        means = moments[:, :1, 1:] / counts
+        covariances = moments[:, 1:, 1:] / counts - means * means.transpose(0, 2, 1)
+        cluster = np.unique(cell) // len(pivots)
+        labels = np.unique(cluster)
+        return cls(labels, counts[:, 0] * (cluster[:, None] == labels), means[:, 0], covariances)
+
+    def mean_distances(self, vectors: np.ndarray) -> np.ndarray:
+        """From each vector to the members of each cluster."""
+        spreads = np.trace(self.covariances, axis1=1, axis2=2)
+        squared = np.square(vectors).sum(axis=1)[:, None] - 2 * vectors @ self.means.T
+        squared += np.square(self.means).sum(axis=1) + spreads
+        squared[squared < 1e-12] = 0.0
+        # How much the squared distance varies within a cell decides how far its root falls short.
+        pulled = np.einsum("cij,cj->ci", self.covariances, self.means)
+        along = _outer(vectors) @ self.covariances.reshape(len(pulled), -1).T
+        along += (pulled * self.means).sum(axis=1) - 2 * vectors @ pulled.T
+        variance = np.maximum(4 * along, 0.0)
+        relative = np.divide(variance, squared**2, out=np.zeros_like(squared), where=squared > 0)
+        distances = np.sqrt(squared / (1 + np.minimum(relative, 4) / 4))
+        return distances @ self.members / self.members.sum(axis=0)
+
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            blocks = np.array_split(as_matrix(batch), len(batch) // _ROWS_PER_BLOCK + 1)
+            distances = np.vstack([self.mean_distances(block) for block in blocks])
+            is_own = batch["cluster"].to_numpy()[:, None] == self.labels
+            own_size = is_own @ self.members.sum(axis=0)
+            inside = distances[is_own] * own_size / np.maximum(own_size - 1, 1)
+            outside = np.where(is_own, np.inf, distances).min(axis=1)
+            larger = np.maximum(inside, outside)
+            defined = (own_size > 1) & (larger > 0)
+            values = np.divide(outside - inside, larger, out=np.zeros(len(batch)), where=defined)
+            yield batch.select(["id", "cluster"]).append_column("silhouette", pa.array(values))
+
+
+def _outer(vectors: np.ndarray) -> np.ndarray:
+    return (vectors[:, :, None] * vectors[:, None, :]).reshape(len(vectors), -1)
+
+
+def _moments(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per cell, the summed outer products of the vectors with a 1 put in front."""
+    for batch in filter(len, batches):
+        vectors = as_matrix(batch)
+        cell = batch["cluster"].to_numpy() * len(pivots) + nearest_centres(vectors, pivots)[0]
+        cells, label = np.unique(cell, return_inverse=True)
+        sums = sum_rows_by_label(label, _outer(np.insert(vectors, 0, 1, axis=1)), len(cells))
+        yield pa.record_batch({"cell": cells, "sums": list(sums)})

@@ -9,34 +9,23 @@ from pyspark.sql import functions as F
 from reelwise.columns import CLUSTER, USER
 from reelwise.functions.vectors import dot_with
 from reelwise.models import personas, user_features
-from reelwise.models.user_features import FEATURES, VIEW_COLUMNS, Scaling
+from reelwise.models.feature_history import AS_OF_DAY, feature_snapshots
+from reelwise.models.user_features import CANCELS, FEATURES, VIEW_COLUMNS, Scaling
 from reelwise.operators import kmeans
 from reelwise.operators.pca import principal_components
 from reelwise.operators.silhouette import silhouettes
 from reelwise.plans import tables
-from reelwise.plans.run import Run, shared_table
+from reelwise.plans.run import Run
 from reelwise.plans.views import enriched_views
 from reelwise.session import materialize
 from reelwise.settings import DEFAULTS, Settings
 from reelwise.sources.inputs import Source
-from reelwise.sources.sinks import literal_frame, write_csv
+from reelwise.sources.sinks import literal_frame, replace_partitions, write_csv
+from reelwise.sources.versions import Version, VersionedFolder
 
 _CENTRE = "cluster int, centre array<double>"
 
 
-@shared_table("persona_model_k{clusters}", uses=[tables.members])
-def persona_model(run: Run) -> DataFrame:
-    """One row with all it takes to label further users: the scaling and the centres in order."""
-    members = tables.members(run)
-    scaling = Scaling.fit(members)
-    centres = personas.centres(scaling.as_points(members))
-    return centres.agg(
-        F.lit(scaling.means).alias("means"),
-        F.lit(scaling.deviations).alias("deviations"),
-        F.expr(f"sort_array(collect_list(struct({CLUSTER}, centre))).centre AS centres"),
-    )
-
-
 def persona_clustering_job(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -47,18 +36,32 @@ def persona_clustering_job(
     """
     run = Run(spark, source, output, settings, rebuild=True)
     members, _ = run.together(tables.members, lambda: _export_features(run))
-    summary = materialize(personas.summaries(members))
+    _export_clusters(run, members, "csv")
+    return members
 
-    def in_order(rows: DataFrame) -> DataFrame:
-        return rows.coalesce(1).sortWithinPartitions(CLUSTER)
 
-    exports = {
-        "csv/cluster_assignments": members.select(USER, CLUSTER),
-        "csv/cluster_sizes": in_order(summary.select(CLUSTER, "cluster_size").distinct()),
-        "csv/cluster_means": in_order(personas.wide_summary(summary, "mean_value")),
-        "csv/cluster_medians": in_order(personas.wide_summary(summary, "median_value")),
-    }
-    run.together(*(partial(write_csv, rows, run.path(name)) for name, rows in exports.items()))
+def persona_cancellation_job(
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Segment all users with their cancellations as a 14th feature, so that churners stand apart.
+
+    The tables of ``persona_clustering_job`` are written under ``csv/with_cancellations/``. Without
+    a ``cancellations`` table, this is that job.
+    """
+    run = Run(spark, source, output, settings)
+    if not run.inputs.has("cancellations"):
+        return persona_clustering_job(spark, source, output, settings)
+    run.check(tables.features, cancellations=[USER])
+    cancels = run.read("cancellations", USER).groupBy(USER).agg(F.sum(F.lit(1.0)).alias(CANCELS))
+    logs = run.all_views(*VIEW_COLUMNS), run.read("subscriptions")
+    features = tables.features_of(run, *logs, cancels.select(USER)).join(cancels, USER, "left")
+    features = materialize(features.fillna(0.0, CANCELS))
+    members = personas.label_users(tables.as_points(features), settings.clusters, settings.seed)
+    members, _ = run.together(
+        partial(run.save, "persona_members_with_cancellations_k{clusters}", members),
+        partial(write_csv, features, run.path("csv/with_cancellations/user_features")),
+    )
+    _export_clusters(run, members, "csv/with_cancellations")
     return members
 
 
@@ -69,6 +72,31 @@ def persona_features(
     return _export_features(Run(spark, source, output, settings))
 
 
+def persona_features_backfill(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    period_days: int = 30,
+    first_period: int | None = None,
+    last_period: int | None = None,
+) -> DataFrame:
+    """Rebuild every user's features as they stood at the end of each past period.
+
+    Models can learn from these snapshots without seeing the future. They are written with a
+    partition per period, counted from day 0. With ``first_period`` or ``last_period``, only the
+    periods in that range are made and replaced.
+    """
+    run = Run(spark, source, output, settings)
+    logs = run.all_views(*VIEW_COLUMNS), run.read("subscriptions"), run.read("dated_app_opens")
+    snapshots = materialize(feature_snapshots(*logs, period_days, first_period, last_period))
+    by_period = snapshots.withColumn("period", F.floor(F.col(AS_OF_DAY) / period_days))
+    path = run.path(f"user_features_every{period_days}days")
+    replace_partitions(by_period, path, "period", first_period, last_period)
+    return snapshots
+
+
 def persona_scaled_features(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -164,7 +192,8 @@ def persona_separation(
 ) -> DataFrame:
     """Show which personas are distinct and which blur into others, by their members' silhouettes.
 
-    ``misfit_share`` is the share of members who are on average closer to another persona.
+    ``misfit_share`` is the share of members who are on average closer to another persona. All
+    users count, but their distances are estimated: means to about 0.001 and shares to about 0.01.
     """
     scored = _silhouettes(Run(spark, source, output, settings))
     return scored.groupBy(CLUSTER).agg(
@@ -214,31 +243,76 @@ def persona_kmeans_stable(
 
 
 def persona_assign_saved(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    refit: bool = False,
 ) -> DataFrame:
     """Label users by the saved personas once the feed's views are added, and show who moved.
 
-    Nothing is clustered again. The new labels are merged into the stored assignments by user.
+    The first run saves the scaling and the centres, and they stay as they are, whatever becomes of
+    the inputs, until ``refit`` is asked for. The new labels are merged into the stored assignments
+    by user; a refit starts those afresh, so that labels of different models never mix.
     """
     run = Run(spark, source, output, settings)
-    run.check(persona_model, enriched_views)
+    run.check(tables.members, enriched_views)
+    store = run.versions("persona_assignments_k{clusters}")
+
+    def state() -> Version:
+        latest = store.latest()
+        if latest and not refit:
+            return latest
+        return _save_personas(run, store, latest.number + 1 if latest else 0)
 
     def newer_features() -> DataFrame:
         views = run.all_views(*VIEW_COLUMNS).union(enriched_views(run).select(*VIEW_COLUMNS))
         return materialize(tables.features_of(run, views, run.read("subscriptions")))
 
-    saved_model, features = run.together(persona_model, newer_features)
-    means, deviations, centres = saved_model.first()
+    saved, features = run.together(state, newer_features)
+    fitted = store.version(saved.facts["fitted_in"])
+    means, deviations, centres = fitted.read("model").first()
     points = Scaling(means, deviations).as_points(features)
     labelled = kmeans.assign(points, centres, squared=False)
     labelled = materialize(labelled.select(USER, "views_total", CLUSTER, "distance"))
 
-    original = tables.members(run).select(USER, CLUSTER)
-    store = run.versions("persona_assignments_k{clusters}")
-    saved = store.latest() or store.commit(0, {"assignments": original})
     untouched = saved.read("assignments").join(labelled, USER, "left_anti")
-    store.commit(saved.number + 1, {"assignments": untouched.union(labelled.select(USER, CLUSTER))})
-    return labelled.join(original.withColumnRenamed(CLUSTER, "previous_cluster"), USER, "left")
+    assignments = untouched.union(labelled.select(USER, CLUSTER))
+    store.commit(saved.number + 1, {"assignments": assignments}, fitted_in=fitted.number)
+    original = fitted.read("assignments").withColumnRenamed(CLUSTER, "previous_cluster")
+    return labelled.join(original, USER, "left")
+
+
+def _save_personas(run: Run, store: VersionedFolder, number: int) -> Version:
+    """Commit the labels, and one row with all it takes to label further users."""
+    members = tables.members(run)
+    scaling = Scaling.fit(members)
+    model = personas.centres(scaling.as_points(members)).agg(
+        F.lit(scaling.means).alias("means"),
+        F.lit(scaling.deviations).alias("deviations"),
+        F.expr(f"sort_array(collect_list(struct({CLUSTER}, centre))).centre AS centres"),
+    )
+    state = {"model": model, "assignments": members.select(USER, CLUSTER)}
+    return store.commit(number, state, fitted_in=number)
+
+
+def _export_clusters(run: Run, members: DataFrame, folder: str) -> None:
+    summary = materialize(personas.summaries(members)).coalesce(1)
+    names = user_features.feature_names(members)
+    per_cluster = {
+        "sizes": summary.select(CLUSTER, "cluster_size").distinct(),
+        "means": personas.wide_summary(summary, names, "mean_value"),
+        "medians": personas.wide_summary(summary, names, "median_value"),
+    }
+    exports = {name: _in_order(rows) for name, rows in per_cluster.items()}
+    exports["assignments"] = members.select(USER, CLUSTER)
+    paths = (run.path(f"{folder}/cluster_{name}") for name in exports)
+    run.together(*(partial(write_csv, *each) for each in zip(exports.values(), paths)))
+
+
+def _in_order(per_cluster: DataFrame) -> DataFrame:
+    return per_cluster.coalesce(1).sortWithinPartitions(CLUSTER)
 
 
 def _export_features(run: Run) -> DataFrame:
@@ -249,4 +323,4 @@ def _export_features(run: Run) -> DataFrame:
 
 def _silhouettes(run: Run) -> DataFrame:
     points = materialize(tables.as_points(tables.members(run)).select("id", "vector", CLUSTER))
-    return silhouettes(points, len(FEATURES), run.settings.seed)
+    return silhouettes(points, run.settings.seed)

@@ -195,10 +195,13 @@ def judged_pairs(run: Run) -> DataFrame:
     return evaluation.judged_pairs(train, test, run.settings.threshold)
 
 
-def features_of(run: Run, views: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def features_of(
+    run: Run, views: DataFrame, subscriptions: DataFrame, further_users: DataFrame | None = None
+) -> DataFrame:
     """Engagement features as of the newest day in the given views and subscriptions."""
     today = require_day(newest_day(views, subscriptions), "the views or the subscriptions")
-    return user_features.engagement_features(views, subscriptions, run.read("app_opens"), today)
+    opens = run.read("app_opens")
+    return user_features.engagement_features(views, subscriptions, opens, today, further_users)
 
 
 @shared_table("user_features", reads=PERSONA_INPUTS)

@@ -148,4 +148,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "publishers": [
             ("0042", "Same, Name"), ("1e5", "Same, Name"), ("p3", None), ("idle", "Été")
         ],
+        "dated_app_opens": [
+            (skewed([*users, "only_opens"]), *place(), sometimes(draw.randrange(400), -3))
+            for _ in range(900)
+        ],
     }

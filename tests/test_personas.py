@@ -1,17 +1,19 @@
 """Clustering and its diagnostics, against NumPy on the whole table."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from reelwise.errors import NoDatedRowsError
 from reelwise.models.user_features import FEATURES
-from reelwise.operators import kmeans, silhouette
+from reelwise.operators import kmeans
 from reelwise.plans import definitions, segments, subscribers
 from reelwise.session import materialize
 from reelwise.sources.schemas import SCHEMAS
 from reelwise.sources.sinks import literal_frame
-from tests.made_up import view, write_tables
+from tests.made_up import add_file, awkward_tables, view, write_tables
 from tests.support import assert_same_rows, connect, data_folder, defined_rows, read_report
 
 
@@ -47,14 +49,18 @@ def best_inertia(vectors: np.ndarray, clusters: int) -> float:
 
 
 def true_silhouettes(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    distances = np.sqrt(squared_gaps(vectors, vectors))
-    values = np.zeros(len(labels))
-    for row, own in enumerate(labels):
-        if (labels == own).sum() > 1:
-            inside = distances[row, labels == own].sum() / ((labels == own).sum() - 1)
-            outside = min(distances[row, labels == other].mean() for other in set(labels) - {own})
-            values[row] = (outside - inside) / max(inside, outside)
-    return values
+    is_member, lengths = labels[:, None] == np.unique(labels), np.square(vectors).sum(axis=1)
+    totals = np.vstack(
+        [
+            np.sqrt(np.abs(np.square(some).sum(axis=1)[:, None] - 2 * some @ vectors.T + lengths))
+            @ is_member.astype(float)
+            for some in np.array_split(vectors, 100)
+        ]
+    )
+    others = is_member @ is_member.sum(axis=0) - 1
+    inside = totals[is_member] / np.maximum(others, 1)
+    outside = np.where(is_member, np.inf, totals / is_member.sum(axis=0)).min(axis=1)
+    return np.where(others > 0, (outside - inside) / np.maximum(inside, outside), 0)
 
 
 def by_user(rows, columns) -> pd.DataFrame:
@@ -98,7 +104,10 @@ def vectors(run) -> np.ndarray:
 def test_personas_are_a_good_and_settled_clustering(run, members, vectors):
     features = members[list(FEATURES)].itertuples()
     assert_same_rows(features, defined_rows(connect(run.source), "persona_features"))
-    labels = members.cluster.to_numpy()
+    assert_good_and_settled(members.cluster.to_numpy(), vectors)
+
+
+def assert_good_and_settled(labels: np.ndarray, vectors: np.ndarray) -> None:
     assert set(labels) == set(range(5))
     gaps = squared_gaps(vectors, means_of(vectors, labels, vectors[:5]))
     assert gaps[np.arange(len(labels)), labels].sum() <= 1.05 * best_inertia(vectors, 5)
@@ -131,24 +140,48 @@ def test_the_elbow_falls_and_stays_near_the_best(spark, run, vectors):
         assert reached <= 1.1 * best_inertia(vectors, k)
 
 
-@pytest.mark.parametrize("sample, tolerance", [(5000, 1e-6), (150, 0.01)])
-def test_the_silhouette_is_close_to_the_true_one(
-    run, members, vectors, monkeypatch, sample, tolerance
-):
-    monkeypatch.setattr(silhouette, "SAMPLE_PER_CLUSTER", sample)
-    true_mean = true_silhouettes(vectors, members.cluster.to_numpy()).mean()
-    users, clusters, estimate = run(segments.persona_silhouette).first()
-    assert (users, clusters, estimate) == (len(members), 5, pytest.approx(true_mean, abs=tolerance))
-
-
-def test_separation_of_each_persona(run, members, vectors):
-    labels = members.cluster.to_numpy()
+def assert_silhouettes_are_close(run, labels: np.ndarray, vectors: np.ndarray) -> None:
     values = true_silhouettes(vectors, labels)
+    overall = run(segments.persona_silhouette).first()
+    assert overall == (len(labels), 5, pytest.approx(values.mean(), abs=0.001))
     for cluster, users, mean, misfit_share in run(segments.persona_separation).collect():
         own = values[labels == cluster]
-        assert (users, mean, misfit_share) == pytest.approx(
-            (len(own), own.mean(), (own < 0).mean())
-        )
+        assert (users, mean) == (len(own), pytest.approx(own.mean(), abs=0.002))
+        assert misfit_share == pytest.approx((own < 0).mean(), abs=0.01)
+
+
+def test_silhouettes_are_close_to_the_true_ones(run, members, vectors):
+    assert_silhouettes_are_close(run, members.cluster.to_numpy(), vectors)
+
+
+def test_inertia_and_silhouettes_of_the_largest_tables(spark, output):
+    source = data_folder("sf0.1")
+    labels = collected(segments.persona_clustering_job(spark, source, output)).cluster.to_numpy()
+    vectors = by_user(defined_rows(connect(source), "persona_scaled_features"), FEATURES).to_numpy()
+    assert_good_and_settled(labels, vectors)
+    assert_silhouettes_are_close(lambda job: job(spark, source, output), labels, vectors)
+
+
+def test_cancellations_are_an_optional_fourteenth_feature(spark, run, members, output):
+    found = collected(run(segments.persona_cancellation_job))
+    tables = connect(run.source)
+    cancels = {row[0]: row[2] for row in defined_rows(tables, "cancellation_features")}
+    ((today,),) = defined_rows(tables, "newest_day")
+    blank = {name: today + 1.0 if name.startswith("days_since") else 0.0 for name in FEATURES}
+    expected = members[list(FEATURES)].reindex(sorted(cancels)).fillna(blank)
+    expected["cancels_total"] = expected.index.map(cancels)
+    pd.testing.assert_frame_equal(found.drop(columns="cluster"), expected)
+
+    logged = np.log1p(expected.clip(lower=0)).assign(watch_ratio_mean=expected.watch_ratio_mean)
+    scaled = (logged - logged.mean()) / logged.std(ddof=0)
+    assert_good_and_settled(found.cluster.to_numpy(), scaled.to_numpy())
+    (medians,) = Path(run.output, "csv/with_cancellations/cluster_medians").glob("*.csv")
+    exported = pd.read_csv(medians, index_col="cluster")
+    pd.testing.assert_frame_equal(exported, found.groupby("cluster").median())
+
+    paths = {name: f"{run.source}/{name}.parquet" for name in SCHEMAS if name != "cancellations"}
+    without = segments.persona_cancellation_job(spark, paths, output)
+    pd.testing.assert_frame_equal(collected(without), members)
 
 
 def test_principal_components(run, vectors):
@@ -198,6 +231,38 @@ def test_assigning_to_saved_personas(spark, run, members, vectors):
     assert_same_rows(stored, result.select("adventurer_id", "cluster"))
 
 
+def test_saved_personas_stay_until_a_refit_is_asked_for(spark, tmp_path, output):
+    source = write_tables(tmp_path, **awkward_tables())
+    before = segments.persona_assign_saved(spark, source, output).collect()
+    add_file(
+        source, "test_views", [view(f"binger{n % 60}", "007", day=n % 300) for n in range(900)]
+    )
+
+    later = segments.persona_assign_saved(spark, source, output)
+    is_new = "adventurer_id LIKE 'binger%'"
+    assert_same_rows(later.where(f"NOT {is_new}"), before)
+    assert later.where(f"{is_new} AND previous_cluster IS NULL").count() == 60
+    refitted = segments.persona_assign_saved(spark, source, output, refit=True)
+    assert refitted.where(f"{is_new} AND previous_cluster IS NOT NULL").count() == 60
+
+
+def test_a_backfill_of_some_periods_replaces_only_those(spark, tmp_path, output):
+    logs = {"test_views": [], "subscriptions": [], "dated_app_opens": [("u", None, None, 9)]}
+    source = write_tables(
+        tmp_path, train_views=[view("u", "i", day=d) for d in (5, 12, 29)], **logs
+    )
+    segments.persona_features_backfill(spark, source, output, period_days=10)
+    add_file(source, "test_views", [view("u", "i", day=day) for day in (1, 14)])
+    segments.persona_features_backfill(
+        spark, source, output, period_days=10, first_period=1, last_period=1
+    )
+    stored = spark.read.parquet(f"{output}/user_features_every10days")
+    columns = ("period", "as_of_day", "views_total", "app_opens_total")
+    assert_same_rows(
+        stored.select(*columns), [(0, 5, 1.0, 0.0), (1, 14, 4.0, 1.0), (2, 29, 3.0, 1.0)]
+    )
+
+
 def test_feature_quantiles_are_close_in_rank(run, members):
     rows = run(segments.approx_feature_quantiles).collect()
     assert len(rows) == 52
@@ -208,8 +273,7 @@ def test_feature_quantiles_are_close_in_rank(run, members):
         assert (values <= value).sum() >= (percent / 100 - 0.005) * users - 1
 
 
-def test_labels_do_not_depend_on_partitioning_and_an_outlier_is_found(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 300)
+def test_labels_do_not_depend_on_partitioning_and_an_outlier_is_found(spark):
     raw = np.random.default_rng(9).normal(size=(4000, 3)) + np.arange(4000)[:, None] % 3 * 2
     raw[17, 2] = 1e6
     vectors = (raw - raw.mean(axis=0)) / raw.std(axis=0)
@@ -219,8 +283,8 @@ def test_labels_do_not_depend_on_partitioning_and_an_outlier_is_found(spark, mon
     assert one.inertia <= 1.05 * best_inertia(vectors, 4)
 
 
-def test_every_distinct_vector_gets_a_cluster_even_if_the_sample_misses_it(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 5)
+def test_every_distinct_vector_gets_a_cluster_even_if_the_seeding_misses_it(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_CELLS", 5)
     vectors = np.array([[-1.0]] * 500 + [[1.0]] * 500 + [[0.0]])
     fitted = kmeans.fit(as_points(spark, vectors), [3, 5], 42)
     assert fitted[3].sizes.tolist() == [500, 1, 500]
