@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 
 from reelwise.columns import ITEM, LIST_COLUMNS, STRENGTH, USER
 from reelwise.functions.numbers import rounded
-from reelwise.operators.dot_search import top_dot_products, whiten
+from reelwise.operators.dot_search import whiten
+from reelwise.operators.dot_shortlists import approximate_top_dot_products
 from reelwise.operators.ranking import with_position
-from reelwise.operators.skew import lookup_join
 from reelwise.session import concurrently
 
 VECTOR_LENGTH = 32
@@ -41,7 +41,7 @@ def learn_vectors(strengths: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
         numUserBlocks=max(cores, user_count // _IDS_PER_BLOCK),
         numItemBlocks=max(cores, item_count // _IDS_PER_BLOCK),
         seed=seed,
-    ).fit(lookup_join(lookup_join(strengths, users, USER, ITEM), items, ITEM, USER))
+    ).fit(strengths.join(users, USER).join(items, ITEM))
 
     def named(factors: DataFrame, ids: DataFrame) -> DataFrame:
         name, number = ids.columns
@@ -51,9 +51,11 @@ def learn_vectors(strengths: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
     return named(model.userFactors, users), named(model.itemFactors, items)
 
 
-def recommend(users: DataFrame, items: DataFrame, strengths: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` items of greatest dot product, other than those they have strength for."""
+def recommend(
+    users: DataFrame, items: DataFrame, strengths: DataFrame, k: int, seed: int
+) -> DataFrame:
+    """The ``k`` best dot products found for each user, among items they have no strength for."""
     queries, items = users.withColumnRenamed(USER, "query"), items.withColumnRenamed(ITEM, "item")
     held = strengths.selectExpr(f"{USER} AS query", f"{ITEM} AS item")
-    matches = top_dot_products(*whiten(queries, items, VECTOR_LENGTH), k, excluded=held)
+    matches = approximate_top_dot_products(*whiten(queries, items, VECTOR_LENGTH), k, held, seed)
     return matches.select("query", "rank", "item", rounded("score")).toDF(*LIST_COLUMNS)

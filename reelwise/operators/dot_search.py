@@ -21,7 +21,7 @@ from reelwise.operators import tiles
 from reelwise.operators.arrays import list_lengths
 from reelwise.operators.pca import second_moments
 from reelwise.operators.ranking import top_k
-from reelwise.operators.skew import lookup_join
+from reelwise.operators.skew import splittable
 from reelwise.operators.tiles import TILE
 from reelwise.session import materialize
 from reelwise.sources.sinks import literal_frame
@@ -48,7 +48,6 @@ def top_dot_products(
     longest_first = [F.desc("length"), "item"]
     members = tiles.cut_into_tiles(items.withColumn("length", length), longest_first, TILE_SIZE)
 
-    compare = partial(_compare, k=k, above=0.0 if positive_only else -np.inf)
     searching = queries.withColumns({"length": length, "floor": F.lit(-np.inf)})
     found = literal_frame(queries.sparkSession, [], from_arrow_schema(tiles.MATCHES))
     for first, last, longest in _waves(members):
@@ -59,16 +58,30 @@ def top_dot_products(
             break
         wave = members.where(F.col(TILE).between(first, last))
         visits = searching.withColumn(TILE, F.expr(f"explode(sequence({first}L, {last}L))"))
-        if excluded is not None:
-            visits = visits.join(_barred_by_tile(excluded, wave), ["query", TILE], "left")
-            visits = visits.withColumn("barred", F.expr("coalesce(barred, array())"))
-        matches = tiles.visit_tiles(visits, visit_count, wave, compare)
+        matches = score_visits(visits, visit_count, wave, k, excluded, positive_only)
         if first:
             matches = tiles.merge_matches(found.union(matches), found.count() + visit_count, k)
         found = materialize(matches)
     return tiles.match_rows(found)
 
 
+def score_visits(
+    visits: DataFrame,
+    visit_count: int,
+    members: DataFrame,
+    k: int,
+    excluded: DataFrame | None = None,
+    positive_only: bool = False,
+) -> DataFrame:
+    """The best ``k`` matches of each visit ``query, vector, floor, tile`` in its tile."""
+    if excluded is not None:
+        barred = _barred_by_visit(excluded, visits, members)
+        visits = visits.join(barred, ["query", TILE], "left")
+        visits = visits.withColumn("barred", F.expr("coalesce(barred, array())"))
+    compare = partial(_compare, k=k, above=0.0 if positive_only else -np.inf)
+    return tiles.visit_tiles(visits, visit_count, members, compare)
+
+
 def whiten(queries: DataFrame, items: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
     """Change basis so that the items spread equally in all directions; dot products are kept.
 
@@ -96,9 +109,15 @@ def _waves(members: DataFrame) -> list[tuple[int, int, float]]:
     return sorted(tuple(run) for run in runs.collect())
 
 
-def _barred_by_tile(excluded: DataFrame, members: DataFrame) -> DataFrame:
+def _barred_by_visit(excluded: DataFrame, visits: DataFrame, members: DataFrame) -> DataFrame:
     """Each query's excluded items, cut into one list per tile so that no list outgrows a tile."""
-    located = lookup_join(excluded, members.select("item", TILE), "item", "query")
+    homes = members.groupBy("item").agg(F.collect_set(TILE).alias("homes"))
+    routes = visits.groupBy("query").agg(F.collect_set(TILE).alias("route"))
+    located = (
+        excluded.join(splittable(routes), "query")
+        .join(splittable(homes), "item")
+        .withColumn(TILE, F.explode(F.array_intersect("homes", "route")))
+    )
     return located.groupBy("query", TILE).agg(F.collect_set("item").alias("barred"))
 
 

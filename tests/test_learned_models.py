@@ -17,7 +17,7 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].mean() - (positives + 1) / 2) / (len(labels) - positives)
 
 
-def test_factor_lists_are_the_best_dot_products_and_beat_half_of_trending(spark, output):
+def test_factor_lists_are_nearly_the_best_and_beat_half_of_trending(spark, output):
     source = data_folder("sf0.01")
     lists = learning.factor_model_recs(spark, source, output)
     users, items = (
@@ -26,16 +26,16 @@ def test_factor_lists_are_the_best_dot_products_and_beat_half_of_trending(spark,
     held = {(user, item) for user, item, _ in defined_rows(connect(source), "interaction_strength")}
     assert set(users) == {user for user, _ in held} and set(items) == {item for _, item in held}
 
-    expected, item_vectors = [], np.array(list(items.values()))
+    bars, item_vectors = {}, np.array(list(items.values()))
     for user, vector in users.items():
         scored = zip((item_vectors @ vector).tolist(), items)
-        free = sorted(
-            (-round(score, 9), item, score) for score, item in scored if (user, item) not in held
-        )
-        expected += [
-            (user, rank, item, score) for rank, (_, item, score) in enumerate(free[:10], 1)
-        ]
-    assert_same_rows(lists, expected)
+        bars[user] = sorted(score for score, item in scored if (user, item) not in held)[-10]
+    rows = sorted(lists.collect())
+    assert [row[:2] for row in rows] == [(user, n + 1) for user in sorted(users) for n in range(10)]
+    assert len({(user, item) for user, _, item, _ in rows} - held) == len(rows)
+    assert all(abs(score - np.dot(users[u], items[i])) < 1e-8 for u, _, i, score in rows)
+    assert all(b.rec_rank == 1 or b.score <= a.score for a, b in zip(rows, rows[1:]))
+    assert np.mean([score >= bars[user] - 1e-8 for user, _, _, score in rows]) >= 0.95
 
     hit_rates = {row[0]: row[2] for row in defined_rows(connect(source), "offline_evaluation_job")}
     (metrics,) = read_report(output, "factor_model_recs")["metrics"]
@@ -102,11 +102,19 @@ def test_the_ranker_reorders_offered_items_at_least_as_well_as_the_blend(spark,
 
 
 @pytest.mark.parametrize("job", [learning.factor_model_recs, learning.persona_aware_ranker])
-def test_what_users_watch_in_the_test_split_changes_no_list(spark, awkward, tmp_path, output, job):
+def test_the_test_split_changes_no_model_and_no_list(spark, awkward, tmp_path, output, job):
     tables = awkward_tables()
     other_views = [view(row[0], "i3", day=400) for row in tables["test_views"]]
+    other_views += [view(f"newcomer{number}", "i4", day=400) for number in range(500)]
     paths = {name: f"{awkward}/{name}.parquet" for name in tables}
     changed = {"test_views": f"{write_tables(tmp_path, test_views=other_views)}/test_views.parquet"}
     lists = job(spark, paths, output).collect()
     assert lists
-    assert_same_rows(job(spark, paths | changed, output), lists)
+    others = job(spark, paths | changed, str(tmp_path / "other"))
+    assert_same_rows(others.where("adventurer_id NOT LIKE 'newcomer%'"), lists)
+    if job is learning.persona_aware_ranker:
+        one, other = (
+            spark.read.parquet(f"{folder}/ranker_model").first()
+            for folder in (output, tmp_path / "other")
+        )
+        assert all(ours == pytest.approx(theirs) for ours, theirs in zip(one, other))

@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import rounded
-from reelwise.operators import arrays, dot_search, medians, ranking, skew
+from reelwise.operators import arrays, dot_search, medians, ranking, skew, tiles
 from reelwise.operators.components import connected_components
+from reelwise.operators.dot_shortlists import approximate_top_dot_products
 from reelwise.session import materialize
 from reelwise.sources.sinks import literal_frame
 from tests.support import assert_same_rows
@@ -74,16 +75,21 @@ def test_salted_join_equals_a_plain_join(spark, without_broadcasts, how):
     rows = spark.range(300).selectExpr("IF(id % 3 = 0, 0, nullif(id % 40, 1)) AS key", "id")
     lookup = spark.range(60).selectExpr("id % 30 AS key", "id AS value")
     assert_same_rows(
-        skew.lookup_join(rows, lookup, "key", "id", how), rows.join(lookup, "key", how)
+        skew.salted_join(rows, lookup, "key", "id", how), rows.join(lookup, "key", how)
     )
 
 
-@pytest.mark.parametrize("length, broadcast", [(10, True), (10_000, False)])
-def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch, length, broadcast):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 50_000)
-    monkeypatch.setattr(skew, "salted_join", lambda *_: None)
-    lookup = spark.range(10).selectExpr("id", f"struct(array(repeat('x', {length})) AS texts) AS s")
-    assert (skew.lookup_join(spark.range(5), lookup, "id", "id") is not None) == broadcast
+def test_a_hot_key_is_split_when_its_own_aggregate_is_joined_back(
+    spark, without_broadcasts, set_conf, capsys
+):
+    set_conf("spark.sql.shuffle.partitions", "16")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(30_000).selectExpr("IF(id % 2 = 0, -1, id) AS key", "xxhash64(id) AS value")
+    joined = rows.join(skew.splittable(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def test_only_hot_keys_are_sharded(spark):
@@ -149,6 +155,36 @@ def test_dot_search_equals_brute_force(spark, monkeypatch, with_exclusions):
     assert_same_rows(found, expected)
 
 
+def test_shortlists_bound_the_work_and_short_lists_are_filled(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    items, queries = draw.normal(size=(3000, 4)), draw.normal(size=(600, 4))
+    scores = queries @ items.T
+    barred = [("0", str(item)) for item in np.argsort(-scores[0])[:2000]]
+    scores[0, np.argsort(-scores[0])[:2000]] = -np.inf
+    scored, visit_tiles = [], tiles.visit_tiles
+
+    def counting(visits, count, members, compare):
+        scored.append(visits.join(members, tiles.TILE).count())
+        return visit_tiles(visits, count, members, compare)
+
+    def table(vectors, name):
+        rows = ((str(number), vector) for number, vector in enumerate(vectors))
+        return literal_frame(spark, rows, f"{name} string, vector array<double>")
+
+    monkeypatch.setattr(tiles, "visit_tiles", counting)
+    excluded = literal_frame(spark, barred, "query string, item string")
+    found = approximate_top_dot_products(
+        table(queries, "query"), table(items, "item"), 5, excluded, 1, cells=64, shortlist=50
+    ).collect()
+    assert sum(scored) == 600 * 2 * 50 + 3000
+    assert len({row[:2] for row in found}) == len(found) == 5 * 600
+    assert [row.score for row in found] == pytest.approx(
+        [scores[int(q), int(i)] for q, i, *_ in found]
+    )
+    fifth_best = np.sort(scores)[:, -5]
+    assert np.mean([row.score >= fifth_best[int(row.query)] - 1e-9 for row in found]) >= 0.9
+
+
 _SCORES = st.sampled_from([0.0, 0.3, 0.1 + 0.2, 0.3 + 2e-9, -1.0, 1e-12, 2.5e5]) | st.floats(-9, 9)
 
 
