@@ -1,6 +1,7 @@
 """Streaming jobs that refresh users' recommendation lists as they watch.
 
-A stored row holds a user's whole list, so replacing it can leave no stale rank behind.
+A stored row holds a user's whole list, so replacing it can leave no stale rank behind. Histories
+and neighbours are stored in shards, and a batch opens only those of its own users and their items.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +9,17 @@ from pyspark.sql import functions as F
 
 from reelwise.columns import ITEM, RANK, SCORE, STRENGTH, USER
 from reelwise.models import interactions, scoring, trending
-from reelwise.operators.skew import lookup_join
 from reelwise.plans import tables
-from reelwise.plans.run import Run, shared_table
 from reelwise.session import full_width, materialize
 from reelwise.settings import DEFAULTS, Settings
 from reelwise.sources.inputs import Source
-from reelwise.streaming.maintained import MaintainedTable, Transform, newest_by
+from reelwise.streaming.maintained import MaintainedTable, newest_by
 from reelwise.streaming.run import StreamRun, each_batch
 
 _PAIR = f"{USER} string, {ITEM} string"
 _LIST = f"{USER} string, picks array<struct<{RANK}: int, {ITEM}: string, {SCORE}: double>>"
 
 
-@shared_table("pool_items_seen", uses=[tables.trending_pool])
-def pool_items_seen(run: Run) -> DataFrame:
-    """The items of the trending pool that each user saw in the train split."""
-    return _seen_in_pool(run.read("train_views", USER, ITEM), tables.trending_pool(run))
-
-
 def stream_trending_recs(
     spark: SparkSession,
     source: Source,
@@ -43,15 +36,16 @@ def stream_trending_recs(
     run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
     folder = run.path("stream_trending_recs_top{list_length}")
     stream = run.stream("test_views", USER, ITEM)
-    pool, seen_before = tables.trending_pool(run), pool_items_seen(run)
-    seen_since = MaintainedTable(spark, f"{folder}/seen", _PAIR, interactions.seen_pairs)
-    lists = MaintainedTable(spark, f"{folder}/lists", _LIST, newest_by(USER))
+    pool = tables.trending_pool(run)
+    seen_in_train = _seen_in_pool(run.read("train_views", USER, ITEM), pool)
+    seen_before = MaintainedTable.frozen(f"{folder}/seen_before", seen_in_train, USER)
+    seen_since = MaintainedTable(spark, f"{folder}/seen", _PAIR, USER, interactions.seen_pairs)
+    lists = MaintainedTable(spark, f"{folder}/lists", _LIST, USER, newest_by(USER))
 
     def refresh(views: DataFrame, batch_id: int) -> None:
         seen_since.apply(_seen_in_pool(views, pool), batch_id)
         users = materialize(interactions.users_of(views))
-        theirs = _rows_of(users)
-        seen = theirs(seen_before).union(seen_since.read(theirs))
+        seen = seen_before.read(users).union(seen_since.read(users))
         fresh = trending.first_unseen(users, pool, seen, settings.list_length)
         lists.apply(_packed(users, fresh), batch_id)
 
@@ -76,18 +70,21 @@ def stream_cf_recs(
     run = StreamRun(spark, source, output, settings, files_per_batch, poll_seconds)
     folder = run.path("stream_cf_recs_top{list_length}_threshold{threshold:g}")
     stream = run.stream("test_views", *tables.FEEDBACK)
-    neighbors, starting = tables.cf_neighbors(run), tables.strengths(run)
+    neighbors, starting = run.together(
+        lambda: MaintainedTable.frozen(f"{folder}/neighbors", tables.cf_neighbors(run), ITEM),
+        lambda: MaintainedTable.frozen(f"{folder}/starting", tables.strengths(run), USER),
+    )
     schema = f"{_PAIR}, {STRENGTH} bigint"
-    gained = MaintainedTable(spark, f"{folder}/strengths", schema, interactions.add_strengths)
-    lists = MaintainedTable(spark, f"{folder}/lists", _LIST, newest_by(USER))
+    gained = MaintainedTable(spark, f"{folder}/strengths", schema, USER, interactions.add_strengths)
+    lists = MaintainedTable(spark, f"{folder}/lists", _LIST, USER, newest_by(USER))
 
     def refresh(views: DataFrame, batch_id: int) -> None:
         batch = materialize(interactions.strengths(views))
         gained.apply(batch, batch_id)
         users = materialize(interactions.users_of(batch))
-        theirs = _rows_of(users)
-        history = materialize(interactions.add_strengths(theirs(starting), gained.read(theirs)))
-        fresh = scoring.recommend(history, neighbors, settings.list_length)
+        history = materialize(interactions.add_strengths(starting.read(users), gained.read(users)))
+        needed = materialize(neighbors.read(materialize(history.select(ITEM).distinct())))
+        fresh = scoring.recommend(history, needed, settings.list_length)
         lists.apply(_packed(users, fresh), batch_id)
 
     qualified = interactions.qualified(stream, settings.threshold)
@@ -96,15 +93,10 @@ def stream_cf_recs(
 
 
 def _seen_in_pool(views: DataFrame, pool: DataFrame) -> DataFrame:
-    pairs = lookup_join(interactions.seen_pairs(views), pool.select(ITEM), ITEM, USER, "left_semi")
+    pairs = interactions.seen_pairs(views).join(pool.select(ITEM), ITEM, "left_semi")
     return pairs.select(USER, ITEM)
 
 
-def _rows_of(users: DataFrame) -> Transform:
-    """A filter that keeps the user and item pairs of these users."""
-    return lambda pairs: lookup_join(pairs, users, USER, ITEM, "left_semi")
-
-
 def _packed(users: DataFrame, lists: DataFrame) -> DataFrame:
     """One row for each of the users; ``picks`` is null for those who are left without a list."""
     picks = F.expr(f"sort_array(collect_list(struct({RANK}, {ITEM}, {SCORE}))) AS picks")

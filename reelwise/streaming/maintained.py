@@ -1,17 +1,20 @@
 """A Parquet table that a stream keeps current, applying each batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import top_k
+from reelwise.session import full_width
+from reelwise.sources import files
 from reelwise.sources.sinks import literal_frame
-from reelwise.sources.versions import Version, VersionedFolder
+from reelwise.sources.versions import VersionedFolder
 
 BATCH = "_batch"
-# After this many batches of changes the whole table is written, which keeps reading it cheap.
+# A shard that has been changed this many times is written whole, which keeps reading it cheap.
 BATCHES_PER_SNAPSHOT = 16
+_SHARD = "shard"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,22 +25,36 @@ def newest_by(*keys: str) -> Transform:
 
 
 class MaintainedTable:
-    """A snapshot and the changes since, which ``merge`` folds into one row per key when read.
+    """Rows in shards by a hash of the column ``key``, each shard a snapshot and the changes since.
 
-    A batch writes only its own changes, as a version with the batch's number. A batch that Spark
-    replays after a stop finds that version and is not applied twice. The changes of one batch must
-    already have one row per key. The table can be read at any time, also by another application.
+    ``merge`` folds those into current rows when they are read; rows that it combines must agree in
+    ``key``, and the changes of one batch must need no merging. A batch writes only its own changes,
+    as a version with the batch's number, and only shards that keep changing are ever rewritten. A
+    batch that Spark replays after a stop finds its version and is not applied twice. The table can
+    be read at any time, also by another application.
+
+    The number of shards is that of the shuffle partitions when the table is first written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, merge: Transform):
+        self._spark = spark
         self._versions = VersionedFolder(spark, path)
-        self._empty = literal_frame(spark, [], schema)
+        self._empty = literal_frame(spark, [], f"{schema}, {BATCH} bigint")
+        self._columns = self._empty.columns[:-1]
+        self._key = key
         self._merge = merge
 
+    @classmethod
+    def frozen(cls, path: str, rows: DataFrame, key: str) -> "MaintainedTable":
+        """A table for lookups that is written the first time and never changes."""
+        table = cls(rows.sparkSession, path, rows.schema.toDDL(), key, lambda stored: stored)
+        if table._versions.latest() is None:
+            table.apply(rows, 0)
+        return table
+
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch's changes, unless that has been done before."""
-        parts = self._parts()
-        last_batch = parts[0].number if parts else -1
+        last_batch, shards = self._state()
         if batch_id == last_batch:
             # A stateful query saves its state only when the batch's rows have been computed.
             changes.write.format("noop").mode("append").save()
@@ -46,32 +63,57 @@ class MaintainedTable:
             raise RuntimeError(f"{self._versions.path} does not belong to this stream's checkpoint")
 
         def stamped(rows: DataFrame) -> DataFrame:
-            return rows.selectExpr(*self._empty.columns, f"{batch_id}L AS {BATCH}")
-
-        is_snapshot = len(parts) >= BATCHES_PER_SNAPSHOT
-        if is_snapshot:
-            changes = self._merge(self._stored(parts).unionByName(stamped(changes)))
-        self._versions.commit(batch_id, {"rows": stamped(changes)}, is_snapshot=is_snapshot)
-
-    def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The table after the last complete batch. ``narrow`` may pick keys before the merge."""
-        parts = self._parts()
-        rows = self._stored(parts) if parts else self._empty
-        if narrow:
-            rows = narrow(rows)
-        if len(parts) > 1:
+            return rows.selectExpr(*self._columns, f"{batch_id}L AS {BATCH}")
+
+        due = [shard for shard, parts in enumerate(shards) if len(parts) >= BATCHES_PER_SNAPSHOT]
+        if due:
+            changes = self._merge(self._stored(shards, due).unionByName(stamped(changes)))
+        folder = f"{self._versions.folder_of(batch_id)}/rows"
+        (
+            stamped(changes)
+            .withColumn(_SHARD, self._shard_of(len(shards)))
+            .repartitionById(len(shards), _SHARD)
+            .sortWithinPartitions(_SHARD, self._key)
+            .write.option("partitionOverwriteMode", "static")
+            .parquet(folder, mode="overwrite", partitionBy=_SHARD)
+        )
+        for shard in due:
+            shards[shard] = []
+        for name in files.child_names(self._spark, folder):
+            if name.startswith(f"{_SHARD}="):
+                shards[int(name.partition("=")[2])].append(batch_id)
+        self._versions.commit(batch_id, {}, shards=shards)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table after the last complete batch.
+
+        With a saved table of ``keys``, only their rows, for which only their shards are opened.
+        """
+        _, shards = self._state()
+        if keys is None:
+            chosen = range(len(shards))
+            rows = self._stored(shards, chosen)
+        else:
+            chosen = keys.agg(F.collect_set(self._shard_of(len(shards)))).first()[0]
+            rows = self._stored(shards, chosen).join(keys, self._key, "left_semi")
+        if any(len(shards[shard]) > 1 for shard in chosen):
             rows = self._merge(rows)
-        return rows.select(*self._empty.columns)
-
-    def _parts(self) -> list[Version]:
-        """The versions that make up the table: the latest first, back to the last snapshot."""
-        parts = []
-        for version in self._versions.newest_first():
-            parts.append(version)
-            if version.facts["is_snapshot"]:
-                break
-        return parts
-
-    def _stored(self, parts: Sequence[Version]) -> DataFrame:
-        reader = self._versions.spark.read.schema(parts[0].schema("rows"))
-        return reader.parquet(*(part.path("rows") for part in parts))
+        return rows.select(*self._columns)
+
+    def _state(self) -> tuple[int, list[list[int]]]:
+        """The last batch, and for each shard the batches whose files make it up."""
+        latest = self._versions.latest()
+        if latest is None:
+            return -1, [[] for _ in range(full_width(self._spark))]
+        return latest.number, latest.facts["shards"]
+
+    def _shard_of(self, count: int) -> Column:
+        return F.expr(f"int(pmod(xxhash64({self._key}), {count}))")
+
+    def _stored(self, shards: list[list[int]], chosen: Iterable[int]) -> DataFrame:
+        paths = [
+            f"{self._versions.folder_of(batch)}/rows/{_SHARD}={shard}"
+            for shard in chosen
+            for batch in shards[shard]
+        ]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty

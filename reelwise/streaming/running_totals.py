@@ -43,7 +43,7 @@ class RunningTotals:
                 *(F.expr(f"sum({name}) AS {name}") for name in self.counts),
             )
 
-        return MaintainedTable(spark, path, ", ".join(columns), merge)
+        return MaintainedTable(spark, path, ", ".join(columns), self.key, merge)
 
     def records(
         self, rows: DataFrame, amounts: Mapping[str, Column], counted: Mapping[str, Column]

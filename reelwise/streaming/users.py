@@ -81,7 +81,7 @@ def stream_current_subscriptions(
     folder = run.path("stream_current_subscriptions")
     pairs = subscriptions.latest_events(run.stream("subscriptions"), run.stream("cancellations"))
     upsert = newest_by(USER, PUBLISHER)
-    table = MaintainedTable(spark, f"{folder}/pairs", pairs.schema.toDDL(), upsert)
+    table = MaintainedTable(spark, f"{folder}/pairs", pairs.schema.toDDL(), USER, upsert)
     run.follow(folder, pairs=each_batch(pairs, table.apply))
     return table.read().where(subscriptions.is_current()).drop("cancelled_day")
 

@@ -51,7 +51,7 @@ def stream_enriched_views(
     metadata = run.read("content_metadata", *DURATION_COLUMNS)
     durations = materialize(enrichment.item_durations(metadata))
     schema = f"report_id bigint, view_id bigint, {ddl('train_views')}"
-    views = MaintainedTable(spark, f"{folder}/views", schema, enrichment.latest_reports)
+    views = MaintainedTable(spark, f"{folder}/views", schema, "view_id", enrichment.latest_reports)
 
     def upsert(reports: DataFrame, batch_id: int) -> None:
         views.apply(enrichment.enrich(enrichment.latest_reports(reports), durations), batch_id)
@@ -115,7 +115,8 @@ def stream_interaction_strength(
         .groupBy(USER, ITEM)
         .agg(F.count("*").alias(STRENGTH), F.max(DAY).alias("last_day"))
     )
-    table = MaintainedTable(spark, f"{folder}/pairs", pairs.schema.toDDL(), newest_by(USER, ITEM))
+    upsert = newest_by(USER, ITEM)
+    table = MaintainedTable(spark, f"{folder}/pairs", pairs.schema.toDDL(), USER, upsert)
     run.follow(folder, pairs=each_batch(pairs, table.apply))
     return table.read()
 
@@ -167,7 +168,7 @@ def read_trending_scores(
 
 def _trending_sums(spark: SparkSession, folder: str) -> MaintainedTable:
     schema = f"{ITEM} string, epoch bigint, weight double, {VIEW_COUNT} bigint, {DAY} int"
-    return MaintainedTable(spark, f"{folder}/sums", schema, newest_by(ITEM, "epoch"))
+    return MaintainedTable(spark, f"{folder}/sums", schema, ITEM, newest_by(ITEM, "epoch"))
 
 
 def _growth(day: Column, settings: Settings) -> Column:

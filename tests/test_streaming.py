@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelwise.errors import InputError
 from reelwise.jobs import JOBS
-from reelwise.models import enrichment
+from reelwise.models import enrichment, scoring
 from reelwise.streaming import maintained
 from reelwise.streaming.maintained import MaintainedTable, newest_by
 from reelwise.streaming.views import read_trending_scores, stream_trending_scores
@@ -105,9 +106,50 @@ def test_scores_can_be_read_while_the_stream_keeps_running(spark, tmp_path, outp
 
 
 def test_a_table_refuses_batches_from_another_checkpoint(spark, output):
-    table = MaintainedTable(spark, output, "id bigint", newest_by("id"))
+    table = MaintainedTable(spark, output, "id bigint", "id", newest_by("id"))
     for batch_id in (0, 1, 1):
         table.apply(spark.range(batch_id + 1), batch_id)
     with pytest.raises(RuntimeError, match="checkpoint"):
         table.apply(spark.range(5), 0)
     assert_same_rows(table.read(), [(0,), (1,)])
+
+
+def test_only_the_shards_of_given_keys_are_read_and_rewritten(spark, output, monkeypatch):
+    monkeypatch.setattr(maintained, "BATCHES_PER_SNAPSHOT", 2)
+    table = MaintainedTable(spark, output, "id bigint, value int", "id", newest_by("id"))
+    for batch_id, count in enumerate((400, 1, 1)):
+        table.apply(spark.range(count).selectExpr("id", f"{batch_id} AS value"), batch_id)
+    assert 1 < spark.read.parquet(f"{output}/version-*2/rows").count() < 150
+    assert len(table.read(spark.range(1)).inputFiles()) == 1
+    assert_same_rows(table.read(), [(0, 2), *((id_, 0) for id_ in range(1, 400))])
+
+
+def test_a_small_batch_is_scored_with_only_its_own_items_neighbours(
+    spark, tmp_path, output, monkeypatch
+):
+    train, batch = awkward_tables()["train_views"], [view("newcomer", "i3")]
+    given, recommend = [], scoring.recommend
+
+    def recording(history, neighbors, k):
+        given.append((history.count(), {row.content_id for row in neighbors.collect()}))
+        return recommend(history, neighbors, k)
+
+    monkeypatch.setattr(scoring, "recommend", recording)
+    source = write_tables(tmp_path, train_views=train, test_views=batch)
+    assert JOBS["stream_cf_recs"](spark, source, output).count() == 10
+    assert given == [(1, {"i3"})]
+
+
+def test_streams_convert_column_types_or_name_the_unusable_one(spark, tmp_path, output):
+    log = spark.range(2).selectExpr(
+        "'u' AS adventurer_id",
+        "id AS content_id",
+        "1F AS watch_ratio",
+        "id * 48 AS event_day_index",
+    )
+    log.write.parquet(f"{tmp_path}/wide")
+    scores = stream_trending_scores(spark, {"train_views": f"{tmp_path}/wide"}, output)
+    assert_same_rows(scores, [("0", 0.5, 1), ("1", 1.0, 1)])
+    log.withColumn("watch_ratio", log.adventurer_id).write.parquet(f"{tmp_path}/text")
+    with pytest.raises(InputError, match="watch_ratio"):
+        stream_trending_scores(spark, {"train_views": f"{tmp_path}/text"}, output)
