@@ -38,7 +38,15 @@ _JOB_OPTIONS = {
     "lists": {**_NAMED_PATHS, "help": "a model's name and its saved lists; may be repeated"},
     "first_day": {"type": int, "help": "first day to rebuild"},
     "last_day": {"type": int, "help": "last day to rebuild"},
-    "recall": {"type": float, "help": "least share of the exact neighbours to find"},
+    "period_days": {"type": int, "help": "days between snapshots"},
+    "first_period": {"type": int, "help": "first period to rebuild"},
+    "last_period": {"type": int, "help": "last period to rebuild"},
+    "users": {"help": "path of a table of the users to serve"},
+    "neighbors": {**_NAMED_PATHS, "help": "a rule, cf or content, and a saved neighbour table"},
+    "batch_id": {"help": "a name for the batch; one that has been merged is not merged again"},
+    "refit": {"action": "store_true", "help": "replace the saved personas by new ones"},
+    "skipped_users": {"type": int, "help": "heavy viewers per item whose pairs are spared"},
+    "tolerance": {"type": float, "help": "how much closer a missed neighbour may be, as a share"},
     "max_clusters": {"type": int, "help": "greatest number of clusters to try"},
     "threshold_percents": {"type": int, "nargs": "+", "help": "thresholds to try, in percent"},
     "neighbor_counts": {"type": int, "nargs": "+", "help": "neighbour counts to try"},

@@ -13,6 +13,7 @@ from reelwise.plans import (
     learning,
     recommending,
     segments,
+    serving,
     subscribers,
     trends,
     views,
@@ -23,6 +24,7 @@ from reelwise.streaming import views as view_streams
 
 _MODULES = (
     recommending,
+    serving,
     views,
     collaborative,
     content,
