@@ -19,16 +19,21 @@ def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[tuple[np.ndarray,
 
     Text ``i`` of a slab is ``data[bounds[i]:bounds[i + 1]]``. Null counts as empty.
     """
-    texts = texts.fill_null("").cast(pa.large_binary())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(content or b"", np.uint8)
+    data, bounds = raw_bytes(texts.fill_null(""))
     firsts = np.flatnonzero(np.diff(bounds[:-1] // size)) + 1
     for first, stop in pairwise([0, *firsts, len(texts)]):
         yield data[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first]
 
 
-def byte_strings(data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
+def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes behind an array of strings, and the strings' bounds in them."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(content or b"", np.uint8), bounds
+
+
+def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between consecutive bounds, without copying the bytes."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

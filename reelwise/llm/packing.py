@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelwise.llm.batches import SLAB_BYTES, slabs
-from reelwise.llm.sharing import broadcast_model, saved
+from reelwise.llm.sharing import broadcast_model
 from reelwise.llm.tokens import ID_TYPE, Encoder
-from reelwise.sources.sinks import literal_frame
+from reelwise.sources.sinks import literal_frame, saved
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -122,7 +122,7 @@ def _tokenise(docs: DataFrame, encoder: Encoder, separator_id: int) -> DataFrame
                 )
                 position, row = position + counts.sum(), row + len(ids)
 
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     id_type = texts.schema[0].dataType.simpleString()
     schema = f"doc_id {id_type}, part int, local_start long, doc_tokens long, ids binary"
     return texts.mapInArrow(tokenise, schema)

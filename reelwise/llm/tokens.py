@@ -1,21 +1,27 @@
 """Token ids for batches of texts, with each distinct word tokenised once."""
 
 import re
+from itertools import chain
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from reelwise.llm.batches import byte_strings
+from reelwise.llm.batches import byte_strings, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
-_MEMORY_BYTES = 32 * 2**20
-_PIECES_PER_CALL = 500
-_MARKS = b".,;:!?"
+_MEMORY_BYTES = 64 * 2**20
+_PIECES_PER_CALL = 50
 _NOTHING = pa.array([], pa.large_binary())
 
+_MARKS = b".,;:!?"
+_VISIBLE = bytes(range(0x21, 0x7F))
+# The bytes that start a character in UTF-8, less those with which some white space starts.
+_STARTS_WORD = _VISIBLE + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, as little-endian 32-bit numbers.
@@ -28,33 +34,46 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._by_word = _splits_at_word_ends(tokenizer)
+        self._token_bytes = _token_bytes(tokenizer) if _splits_at_word_ends(tokenizer) else None
         self._pieces = self._ids = _NOTHING
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """One string of ids for each text of a slab."""
-        if not self._by_word:
-            return self._tokenise(byte_strings(data, bounds), 1)
-        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._pieces = self._ids = _NOTHING
+        """One string of ids for each text of a slab of valid UTF-8."""
+        if self._token_bytes is None:
+            ids = map(self._tokenise, byte_strings(data, bounds).tolist())
+            return pa.array([np.array(each, ID_TYPE).tobytes() for each in ids], pa.large_binary())
         cuts = _word_cuts(data, bounds)
-        n_known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, byte_strings(data, cuts)]).dictionary_encode()
-        new_ids = self._tokenise(coded.dictionary[n_known:], _PIECES_PER_CALL)
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-        _, offsets, ids = self._ids.take(coded.indices[n_known:]).buffers()
-        id_bounds = np.frombuffer(offsets, np.int64, len(cuts))
+        coded = byte_strings(data, cuts).dictionary_encode()
+        ids, id_bounds = raw_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return byte_strings(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def _tokenise(self, pieces: pa.Array, per_call: int) -> pa.Array:
-        parts = [_NOTHING]
-        for first in range(0, len(pieces), per_call):
-            some = pieces.slice(first, per_call).tolist()
-            texts = [piece.decode(errors="replace") for piece in some]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-            parts.append(byte_strings(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize))
-        return pa.concat_arrays(parts)
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. The remembered ones are probed, as they are the more."""
+        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._pieces = self._ids = _NOTHING
+        wanted_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        place = np.full(len(pieces), -1)
+        place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = pieces.filter(place < 0)
+        place[place < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces, self._ids = (
+            pa.concat_arrays([self._pieces, new]),
+            pa.concat_arrays([self._ids, self._tokenise_pieces(*raw_bytes(new))]),
+        )
+        return self._ids.take(place)
+
+    def _tokenise_pieces(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """A space and a word may follow any piece, so runs of those share a call."""
+        starts = bounds[:-1]
+        may_follow = _opens_word(data)[starts] & (np.diff(bounds) > 1)
+        may_follow[::_PIECES_PER_CALL] = False
+        runs = byte_strings(data, np.append(starts[~may_follow], bounds[-1])).tolist()
+        ids = np.fromiter(chain.from_iterable(map(self._tokenise, runs)), ID_TYPE)
+        id_bounds = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, side="right")
+        return byte_strings(ids, id_bounds * ID_TYPE.itemsize)
+
+    def _tokenise(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
 
 def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
@@ -65,25 +84,36 @@ def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip for token in added)
-        and not any(re.search(rb"[\s%b]" % _MARKS, token.content.encode()) for token in added)
+        and not any(re.search(rb"[^!-~]|[%b]" % _MARKS, token.content.encode()) for token in added)
     )
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and places where a token starts whatever the rest of the text is.
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for: one for each character of its name."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
 
-    Only ASCII characters are relied on, since any other might be white space.
-    """
 
-    def among(characters: bytes) -> np.ndarray:
-        return np.frombuffer(text.translate(bytes(byte in characters for byte in range(256))), bool)
+def _among(data: np.ndarray, chosen: bytes) -> np.ndarray:
+    table = bytes(byte in chosen for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
 
-    text = data.tobytes()
-    visible, is_space = among(bytes(range(0x21, 0x7F))), data == ord(" ")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = is_space[:-1] & visible[1:]
-    is_cut[1:-1] |= visible[:-1] & among(b" \n")[1:]
-    is_cut[1:-1] |= among(ascii_letters.encode())[:-1] & among(_MARKS)[1:]
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a space that no further white space follows."""
+    is_opening = np.zeros(len(data) + 1, bool)
+    is_opening[:-2] = (data[:-1] == ord(" ")) & _among(data[1:], _STARTS_WORD)
+    return is_opening
+
+
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The texts' bounds, and places where a token starts whatever the rest of the text is."""
+    is_cut, before, after = _opens_word(data), data[:-1], data[1:]
+    is_cut[1:-1] |= _among(before, _VISIBLE) & _among(after, b" \n")
+    is_cut[1:-1] |= _among(before, ascii_letters.encode()) & _among(after, _MARKS)
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)

@@ -29,6 +29,11 @@ def tokenizer(name: str = TOKENIZER_FILE) -> Tokenizer:
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
 
 
+@cache
+def lasting_encoder(name: str) -> Encoder:
+    return Encoder(tokenizer(name))
+
+
 def plain_ids(text: str | None, name: str = TOKENIZER_FILE) -> list[int]:
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
@@ -41,7 +46,7 @@ def unpacked(ids: bytes) -> list[int]:
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
 def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
-    encoder = Encoder(tokenizer(name))
+    encoder = lasting_encoder(name)
     found = [
         ids for slab in slabs(pa.array(texts, pa.string()), 30) for ids in encoder.encode(*slab)
     ]
