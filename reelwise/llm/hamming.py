@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from reelwise.llm import pigeonhole
 from reelwise.llm.pigeonhole import BITS, Block, SearchPlan, mask_of
-from reelwise.llm.sharing import saved
-from reelwise.sources.sinks import literal_frame
+from reelwise.session import width_for
+from reelwise.sources.sinks import literal_frame, saved
 
 _BUCKET = ["mask", "key"]
 _PROBES_AT_ONCE = 2**18
@@ -38,13 +38,17 @@ def close_pairs(
     found = []
     while True:
         sizes = index.groupBy(*_BUCKET).count()
-        crowded = saved(sizes.where(F.col("count") > bucket_limit).select(*_BUCKET))
-        if not crowded.count():
+        crowded = saved(sizes.where(F.col("count") > bucket_limit))
+        (n_crowded,) = crowded.agg(F.sum("count")).first()
+        if not n_crowded:
             return reduce(DataFrame.union, found, _verify(probes, index, distance))
         roomy = (side.join(crowded, _BUCKET, "left_anti") for side in (probes, index))
         found.append(_verify(*roomy, distance))
         splits = [(mask, extra) for mask in masks for extra in _further_masks(mask, distance)]
-        probes, index = (_split(side.join(crowded, _BUCKET), splits) for side in (probes, index))
+        width = width_for(n_crowded * (distance + 1))
+        probes, index = (
+            _split(side.join(crowded, _BUCKET), splits, width) for side in (probes, index)
+        )
         masks = sorted({mask | extra for mask, extra in splits})
 
 
@@ -108,7 +112,8 @@ def _further_masks(mask: int, distance: int) -> list[int]:
     return [mask_of(bits) for bits in pigeonhole.split_evenly(free, distance + 1)]
 
 
-def _split(rows: DataFrame, splits: list[tuple[int, int]]) -> DataFrame:
+def _split(rows: DataFrame, splits: list[tuple[int, int]], width: int) -> DataFrame:
+    """Each row once for every further group of bits, with those added to its bucket."""
     extras = F.broadcast(literal_frame(rows.sparkSession, splits, "mask long, extra long"))
     wider = ["mask | extra AS mask", "key | code & extra AS key"]
-    return saved(rows.join(extras, "mask").selectExpr("code", *wider).distinct())
+    return saved(rows.join(extras, "mask").selectExpr("code", *wider)).coalesce(width)
