@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.expressions import let, words
-from reelwise.llm.sharing import may_be_among, saved
+from reelwise.llm.sharing import may_be_among
+from reelwise.sources.sinks import saved
 
 WILDCARD = "<*>"
 # Tokens that are variable on their face: numbers, dates, ids, addresses and links.

@@ -1,4 +1,4 @@
-"""How intermediate tables and fitted models reach the executors."""
+"""How sets of hashes and fitted models reach the executors."""
 
 import pickle
 
@@ -6,22 +6,10 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.session import new_scratch_folder
-from reelwise.sources.sinks import write_parquet
-
 _BITS_PER_HASH = 16
 _MAX_BITMAP_WORDS = 2**20
 
 
-def saved(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` under ``spark.checkpoint.dir`` and return it as read back.
-
-    The table outlives any executor, and the planner knows its size. Joins against a saved table
-    also have a plain shuffle on both sides, which adaptive execution needs to split a hot key.
-    """
-    return write_parquet(frame, new_scratch_folder(frame.sparkSession))
-
-
 def may_be_among(known: DataFrame, column: str) -> Column:
     """True if a row's 64-bit hash is in that column of a saved table, and mostly false if not.
 
