@@ -3,14 +3,16 @@
 Pages with adjacent URL paths are nearly always built from the same template, so the lines that
 two of them share, in the same order, are the template's. Pages are sorted by host and path into
 ranges of equal size, which spreads a large host over many tasks. Each range also gets a copy of
-the page on either side of it, so the pairs do not depend on where the ranges end.
+the pages on either side of it, so the pairs do not depend on where the ranges end.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,11 @@ from reelwise.session import full_width
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@\s]*@)?([^/?#:\s]*)(?::[0-9]*)?(.*)"
 
 
-def extract_main_text(pages: DataFrame, min_own_share: float = 0.03) -> DataFrame:
+def extract_main_text(pages: DataFrame, reach: int = 4, min_own_share: float = 0.03) -> DataFrame:
     """``page_id, url, text``, with the article's blocks joined by spaces, and two counts.
 
-    A page is aligned, by longest common subsequence of lines, with the page before and the page
-    after it in its host's path order; one of the two has its nearest URL. Shared lines are deleted
+    A page is aligned, by longest common subsequence of lines, with the ``reach`` pages before it
+    and after it in its host's path order: those with the nearest URLs. Shared lines are deleted
     (``n_shared_lines``), except paragraphs and headings that the page declares as its article. A
     neighbour that would leave less than ``min_own_share`` of the text is a copy of the page and is
     ignored. Lines that survive but that the markup declares as menu, advert, comment or the like go
@@ -37,19 +39,23 @@ def extract_main_text(pages: DataFrame, min_own_share: float = 0.03) -> DataFram
     null URL, has no neighbours. Equal URLs are ordered by id, a null id is carried along, and a
     wholly repeated row comes out once. Other columns are ignored, and an empty table stays empty.
     """
+    if reach < 1:
+        raise ValueError("reach must be positive")
     keyed = pages.select("page_id", "url", "html", _sort_key().alias("key"))
     id_type = keyed.schema[0].dataType.simpleString()
     schema = f"page_id {id_type}, url string, text string, n_shared_lines long, n_marked_lines long"
 
     def difference(rows: Iterator[dict]) -> Iterator[dict]:
         parsed = (row | {"lines": text_lines(row["html"])} for row, _ in groupby(rows))
-        for (before, page), (_, after) in pairwise(pairwise(chain([None], parsed, [None]))):
-            if page["is_home"]:
-                neighbors = [each["lines"] for each in (before, after) if _same_host(page, each)]
+        nearby = deque([None] * (2 * reach), 2 * reach + 1)
+        for following in chain(parsed, [None] * reach):
+            nearby.append(following)
+            if (page := nearby[reach]) and page["is_home"]:
+                neighbors = [other["lines"] for other in nearby if _is_neighbor(page, other)]
                 own = {"page_id": page["page_id"], "url": page["url"]}
                 yield own | _main_text(page["lines"], neighbors, min_own_share)
 
-    return stream_rows(_in_overlapping_ranges(keyed), difference, schema)
+    return stream_rows(_in_overlapping_ranges(keyed, reach), difference, schema)
 
 
 def _sort_key() -> Column:
@@ -58,39 +64,46 @@ def _sort_key() -> Column:
     return F.concat_ws(" ", F.lower(host), path, F.col("page_id").cast("string"))
 
 
-def _same_host(page: dict, other: dict | None) -> bool:
+def _is_neighbor(page: dict, other: dict | None) -> bool:
     host = page["key"].partition(" ")[0]
-    return bool(host and other and other["key"].startswith(f"{host} "))
+    return bool(host and other and other is not page and other["key"].startswith(f"{host} "))
 
 
-def _in_overlapping_ranges(keyed: DataFrame) -> DataFrame:
-    """Sorted partitions, each with its neighbours' outermost rows marked as not ``is_home``.
+def _in_overlapping_ranges(keyed: DataFrame, reach: int) -> DataFrame:
+    """Sorted partitions, each with the ``reach`` pages beyond either end as not ``is_home``."""
+    edges, ranges = _range_edges(keyed, reach)
 
-    The ranges are found from the keys alone, two of which are gathered for each partition.
-    """
-    spread = keyed.select("key").repartitionByRange(full_width(keyed.sparkSession), "key")
-    ends = spread.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key")).collect()
-    firsts, lasts = (np.array(sorted(row[at] for row in ends), object) for at in (1, 2))
-
-    @F.arrow_udf("struct<home: int, is_first: boolean, is_last: boolean>")
+    @F.arrow_udf("struct<first: int, home: int, last: int>")
     def locate(keys: pa.Array) -> pa.Array:
         values = keys.to_numpy(zero_copy_only=False)
-        home = np.searchsorted(lasts[:-1], values).astype(np.int32)
-        fields = [home, values == firsts[home], values == lasts[home]]
-        return pa.StructArray.from_arrays(fields, ["home", "is_first", "is_last"])
-
-    reach = f"""explode(sequence(
-        greatest(place.home - int(place.is_first), 0),
-        least(place.home + int(place.is_last), {len(ends) - 1})
-    )) AS part"""
-    copies = keyed.withColumn("place", locate("key")).selectExpr("*", reach)
+        at = np.searchsorted(edges, values)
+        step = reach * (edges[at] == values)
+        fields = [ranges.take(each, mode="clip") for each in (at - step, at, at + step)]
+        return pa.StructArray.from_arrays(fields, ["first", "home", "last"])
+
     return (
-        copies.select(*keyed.columns, "part", F.expr("part = place.home AS is_home"))
-        .repartitionById(max(len(ends), 1), "part")
+        keyed.withColumn("place", locate("key"))
+        .withColumn("part", F.expr("explode(sequence(place.first, place.last))"))
+        .select(*keyed.columns, "part", F.expr("part = place.home AS is_home"))
+        .repartitionById(int(ranges.max(initial=0)) + 1, "part")
         .sortWithinPartitions("key", "url", "html")
     )
 
 
+def _range_edges(keyed: DataFrame, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the keys alone into ranges, and gather the outermost ones with their range's number."""
+
+    def outermost(rows: Iterator[dict]) -> Iterator[dict]:
+        keys = (row | {"part": TaskContext.get().partitionId()} for row, _ in groupby(rows))
+        yield from islice(keys, reach)
+        yield from deque(keys, reach)
+
+    spread = keyed.select("key").repartitionByRange(full_width(keyed.sparkSession), "key")
+    edges = stream_rows(spread.sortWithinPartitions("key"), outermost, "key string, part int")
+    keys, parts = edges.toArrow().sort_by("key").columns
+    return keys.to_numpy(), np.unique(parts.to_numpy(), return_inverse=True)[1].astype(np.int32)
+
+
 def _main_text(lines: list[Line], neighbors: Iterable[list[Line]], min_own_share: float) -> dict:
     texts = [line.text for line in lines]
     sizes = [0 if line.zone == FURNITURE else len(line.text) for line in lines]

@@ -40,15 +40,16 @@ def test_prepared_pages_give_exactly_their_articles(spark):
     assert any(row.n_shared_lines for row in found)
 
 
-@pytest.mark.parametrize("ranges", [1, 7, 40])
+@pytest.mark.parametrize("ranges", [1, 2, 7, 40])
 def test_templates_go_by_differencing_alone_wherever_the_ranges_end(spark, monkeypatch, ranges):
     monkeypatch.setattr(page_text, "full_width", lambda _: ranges)
     draw, rows, expected = random.Random(1), [], []
     for number in range(24):
-        section, paragraphs = f"topic{number % 12}", [prose(draw, 20), prose(draw, 9)]
-        host = ["http://Big.example:80", "https://big.example"][number // 12]
-        rows.append((number, f"{host}/{section}/{number}", unmarked_page(section, *paragraphs)))
-        expected.append((number, " ".join(paragraphs), 4, 0))
+        # The only other page of a section is the fourth before or after.
+        section, paragraphs = f"{number // 8}.{number % 4}", [prose(draw, 20), prose(draw, 9)]
+        host = draw.choice(["http://Big.example:80", "https://big.example"])
+        rows.append((-number, f"{host}/{number:02d}", unmarked_page(section, *paragraphs)))
+        expected.append((-number, " ".join(paragraphs), 4, 0))
     assert_same_rows(extract_main_text(pages(spark, rows)).drop("url"), expected)
 
 
