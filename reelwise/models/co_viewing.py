@@ -24,41 +24,29 @@ def unit_weights(strengths: DataFrame) -> DataFrame:
     return materialize(described.selectExpr(USER, ITEM, "length", f"{STRENGTH} / norm AS weight"))
 
 
-def products(weights: DataFrame, is_active: str = "true") -> DataFrame:
+def products(weights: DataFrame, is_active: str | None = None) -> DataFrame:
     """A row ``a, b, part`` for each user and each two of their items, with ``a < b``.
 
-    Two entries that both fail the condition ``is_active`` are not paired.
+    Two entries that both fail the condition ``is_active`` are not paired, nor shuffled to meet.
     """
-    width = full_width(weights.sparkSession)
-    chunked = weights.selectExpr(
-        USER,
-        f"int(ceil(length / {CHUNK_ITEMS})) AS chunks",
-        f"int(pmod(xxhash64({ITEM}), chunks)) AS chunk",
-        f"struct(NOT ({is_active}) AS is_passive, {ITEM} AS item, weight) AS entry",
-    )
-    # A cell holds the entries of two chunks, or of one. Active entries are sorted to the front.
     cells = (
-        chunked.withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
+        _in_chunks(weights, is_active)
+        .withColumn("other", F.expr("explode(sequence(0, chunks_to_meet - 1))"))
         .selectExpr(
-            USER,
-            "least(chunk, other) * bigint(chunks) + greatest(chunk, other) AS cell",
-            "chunk - other AS side",
-            "entry",
+            USER, "least(chunk, other) low", "greatest(chunk, other) high", "chunk", "entry"
         )
-        .repartition(width, USER, "cell")
-        .groupBy(USER, "cell")
+        .repartition(full_width(weights.sparkSession), USER, "low", "high")
+        .groupBy(USER, "low", "high")
         .agg(
-            F.expr("sort_array(collect_list(entry) FILTER (WHERE side <= 0)) AS ours"),
-            F.expr("sort_array(collect_list(entry) FILTER (WHERE side > 0)) AS others"),
-            F.expr("bool_and(side = 0) AS is_single"),
+            F.expr("collect_list(entry) FILTER (WHERE chunk = low) AS ours"),
+            F.expr("collect_list(entry) FILTER (WHERE chunk = high) AS theirs"),
         )
-        .selectExpr("ours", "is_single", "IF(is_single, ours, others) AS theirs")
-        .withColumn("n_active", F.expr("size(array_remove(theirs.is_passive, true))"))
     )
-    n_partners = "least(IF(one.is_passive, n_active, size(theirs)), IF(is_single, place, NULL))"
+    # A chunk that meets itself pairs each entry only with those before it.
+    partners = "array_repeat(0Y, IF(low = high, place, size(theirs)))"
     return (
-        cells.selectExpr("theirs", "is_single", "n_active", "posexplode(ours) AS (place, one)")
-        .selectExpr("theirs", "one", f"posexplode(array_repeat(0Y, {n_partners})) AS (at, unused)")
+        cells.selectExpr("low", "high", "theirs", "posexplode(ours) AS (place, one)")
+        .selectExpr("theirs", "one", f"posexplode({partners}) AS (at, unused)")
         .selectExpr(
             "least(one.item, theirs[at].item) AS a",
             "greatest(one.item, theirs[at].item) AS b",
@@ -93,3 +81,22 @@ def add_from_profiles(pairs: DataFrame, profiles: DataFrame, addend: str) -> Dat
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair as two rows of item, neighbour and similarity."""
     return pairs.selectExpr(f"stack(2, a, b, b, a) AS ({ITEM}, {NEIGHBOR})", SIMILARITY)
+
+
+def _in_chunks(weights: DataFrame, is_active: str | None) -> DataFrame:
+    """Each entry with its ``chunk``. A user's active chunks come first, and all meet them."""
+    if is_active is None:
+        counted = weights.selectExpr("*", "true AS is_active", "length AS n_active")
+    else:
+        flagged = weights.withColumn("is_active", F.expr(is_active))
+        counts = flagged.where("is_active").groupBy(USER).agg(F.count("*").alias("n_active"))
+        counted = flagged.join(splittable(counts), USER)
+    draw = f"xxhash64({ITEM})"
+    return counted.selectExpr(
+        USER,
+        f"int(ceil(n_active / {CHUNK_ITEMS})) AS active",
+        f"int(ceil((length - n_active) / {CHUNK_ITEMS})) AS passive",
+        f"int(IF(is_active, pmod({draw}, active), active + pmod({draw}, passive))) AS chunk",
+        "IF(is_active, active + passive, active) AS chunks_to_meet",
+        f"struct({ITEM} AS item, weight) AS entry",
+    )
