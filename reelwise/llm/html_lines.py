@@ -25,6 +25,8 @@ _FURNITURE_NAMES = set(
 # Class names that start like this describe a state or a topic: has-sidebar, tag-cookies.
 _DESCRIPTIVE = set("category has is no tag with without".split())
 _NAME_PART = re.compile("[a-z]+")
+# Python refuses numbers of thousands of digits, and eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Elements whose end tag may be left out before a sibling.
 _SELF_ENDING = set("dd dt li option p td th tr".split())
 
@@ -44,7 +46,8 @@ def text_lines(html: str | None) -> list[Line]:
     """
     parser = _LineParser()
     # Browsers read "<![" as the start of a comment; some versions of the parser reject it.
-    parser.feed((html or "").replace("<![", "<! ["))
+    tamed = (html or "").replace("<![", "<! [")
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", tamed))
     parser.close()
     parser.end_line()
     return parser.lines

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,15 @@ class LanguageModel:
 
     def code_lengths(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact bits of each whole text of a slab (rows) in each language (columns)."""
-        coded = pa.array(ppm.byte_grams(data, bounds, self.order)).dictionary_encode()
-        grams, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        gram_of_byte = rank[coded.indices.to_numpy()]
-        filled = np.flatnonzero(np.diff(bounds))
         bits = np.zeros((len(bounds) - 1, len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            per_byte = tree.code_lengths(grams)[gram_of_byte]
-            bits[filled, column] = np.add.reduceat(per_byte, bounds[filled])
+        for grams, inside in ppm.byte_grams(data, bounds, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            gram_of_byte = rank[coded.indices.to_numpy()]
+            filled = np.flatnonzero(np.diff(inside))
+            for column, tree in enumerate(self.trees.values()):
+                per_byte = tree.code_lengths(distinct)[gram_of_byte]
+                bits[filled, column] += np.add.reduceat(per_byte, inside[filled])
         return bits
 
     def predict(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -68,8 +70,10 @@ def fit_languages(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
-                for slab in slabs(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    grams, counts = ppm.count_suffixes(ppm.byte_grams(*slab, order))
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                portions = (ppm.byte_grams(*slab, order) for slab in slabs(texts))
+                for portion, _ in chain.from_iterable(portions):
+                    grams, counts = ppm.count_suffixes(portion)
                     langs = pa.repeat(lang, len(grams))
                     yield pa.record_batch({"lang": langs, "gram": grams, "n": counts})
 

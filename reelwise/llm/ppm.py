@@ -4,17 +4,32 @@ A string of up to seven bytes is kept as one integer: a leading 1 bit, then its
 tree is then two sorted arrays, and a node's parent is the same integer without its oldest byte.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 MAX_ORDER = 6
+_GRAMS_AT_ONCE = 3 * 2**20
 _EMPTY = 1
 _LEADING_BITS = 256 ** np.arange(MAX_ORDER + 2, dtype=np.int64)
 
 
-def byte_grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
-    """Every byte of a slab with the ``order`` bytes before it, or as many as its text has."""
+def byte_grams(
+    data: np.ndarray, bounds: np.ndarray, order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of a slab with the ``order`` bytes before it, or as many as its text has.
+
+    The grams come with the texts' bounds among them, and for a very long text in several portions.
+    """
+    for start in range(0, len(data), _GRAMS_AT_ONCE):
+        lead = min(start, order)
+        window = data[start - lead : start + _GRAMS_AT_ONCE]
+        inside = np.clip(bounds - (start - lead), 0, len(window))
+        yield _grams(window, inside, order)[lead:], np.maximum(inside - lead, 0)
+
+
+def _grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     padded = np.concatenate([np.zeros(order, np.uint8), data])
     grams = np.full(len(data), _EMPTY, np.int64)
     for step in range(order + 1):

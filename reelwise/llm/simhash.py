@@ -18,6 +18,7 @@ from reelwise.operators.components import connected_components
 from reelwise.sources.sinks import saved
 
 _SEED = 42
+_HASHES_AT_ONCE = 2**16
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -77,5 +78,8 @@ def _majority(words: list[bytes], width: int) -> int:
     staggered = [words[step:] for step in range(min(width, len(words)))]
     shingles = map(b" ".join, zip(*staggered, strict=False))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.uint32)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return np.packbits(ones > len(hashes) // 2).view(np.int64).item()

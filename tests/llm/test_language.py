@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.llm import queries
+from reelwise.llm import ppm, queries
 from reelwise.llm.batches import slabs
 from reelwise.llm.language import fit_languages, identify_languages, is_recognised
 from reelwise.sources.sinks import literal_frame
@@ -86,6 +86,13 @@ def test_the_next_bytes_probabilities_sum_to_one(model, context):
     assert np.exp2(bits[0] - bits[1:]).sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_a_text_costs_the_same_in_any_portions(model, monkeypatch):
+    texts = [b"bako miru", b"", LABELLED[0][1].encode(), b"t"]
+    whole = code_lengths(model, texts)
+    monkeypatch.setattr(ppm, "_GRAMS_AT_ONCE", 5)
+    assert code_lengths(model, texts) == pytest.approx(whole)
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, tmp_path):
     docs = queries.read_table(spark, data_folder("sf0.01"), "documents")
     spoilt = docs.withColumn(

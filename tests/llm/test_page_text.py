@@ -88,6 +88,16 @@ def test_lines_follow_the_markup(markup, expected):
     assert [line.text for line in text_lines(markup) if line.zone != FURNITURE] == expected
 
 
+def test_overlong_character_references_are_decoded():
+    (line,) = text_lines(f"&#{'0' * 5000}65;&#{'9' * 5000};")
+    assert line.text == "A\N{REPLACEMENT CHARACTER}"
+
+
+@given(st.lists(st.sampled_from([*"<>/![]-?&#;=' ", "p", "b", "script", "main", "class", "x1"])))
+def test_no_markup_is_too_broken_to_read(fragments):
+    assert all(line.text == line.text.strip() != "" for line in text_lines("".join(fragments)))
+
+
 @given(st.text("abcd", max_size=14), st.text("abce", max_size=14))
 def test_alignment_is_a_longest_common_subsequence(one, other):
     lengths = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
