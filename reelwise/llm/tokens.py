@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from reelwise.llm.batches import byte_strings, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
-_MEMORY_BYTES = 64 * 2**20
+_MEMORY_BYTES = 32 * 2**20
 _PIECES_PER_CALL = 50
 _NOTHING = pa.array([], pa.large_binary())
 
@@ -60,6 +60,8 @@ class Encoder:
             pa.concat_arrays([self._pieces, new]),
             pa.concat_arrays([self._ids, self._tokenise_pieces(*raw_bytes(new))]),
         )
+        # The outgrown arrays are of no size that the allocator could use again.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(place)
 
     def _tokenise_pieces(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
