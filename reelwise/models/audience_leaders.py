@@ -31,33 +31,42 @@ def approximately_nearest(strengths: DataFrame, k: int, skipped_users: int) -> D
     # A history that is no longer than a list of leaders has no pairs to spare.
     long = weights.where(f"length > {k + 1}")
     skipped = materialize(top_k(long, [ITEM], [F.desc("length"), USER], skipped_users, "place"))
-    profile = F.expr(f"sort_array(collect_list(struct({USER} AS user, weight))) AS profile")
-    profiles = materialize(skipped.groupBy(ITEM).agg(profile))
+    places = range(1, skipped_users + 1)
+    slots = (
+        f"max(IF(place = {place}, {value}, NULL)) AS {name}{place}"
+        for place in places
+        for name, value in (("user", f"xxhash64({USER})"), ("weight", "weight"))
+    )
+    profiles = materialize(
+        skipped.groupBy(ITEM).agg(F.struct(*map(F.expr, slots)).alias("profile"))
+    )
 
     marked = weights.join(skipped.select(USER, ITEM, "place"), [USER, ITEM], "left")
     parts = co_viewing.products(marked, "place IS NULL")
-    pairs = co_viewing.sum_by_pair(parts.union(_meet_leaders(profiles, k, skipped_users)))
+    pairs = co_viewing.sum_by_pair(parts.union(_meet_leaders(profiles, k, places)))
     shared = (
-        f"IF(get(of_a, {i}).user = get(of_b, {j}).user, of_a[{i}].weight * of_b[{j}].weight, 0)"
-        for i, j in product(range(skipped_users), repeat=2)
+        f"IF(of_a.user{i} = of_b.user{j}, of_a.weight{i} * of_b.weight{j}, 0)"
+        for i, j in product(places, repeat=2)
     )
     completed = co_viewing.add_from_profiles(pairs, profiles, " + ".join(shared))
     repeatable = completed.withColumn(SIMILARITY, rounded(SIMILARITY))
     return keep_nearest(co_viewing.both_ways(repeatable), k)
 
 
-def _meet_leaders(profiles: DataFrame, k: int, skipped_users: int) -> DataFrame:
+def _meet_leaders(profiles: DataFrame, k: int, places: range) -> DataFrame:
     """Every item paired with the leaders of each list that it is on."""
-    places = list(map(list, combinations_with_replacement(range(skipped_users), 2)))
+    lists = [
+        f"profile.user{i}, profile.user{j}, profile.weight{i} + profile.weight{j}"
+        for i, j in combinations_with_replacement(places, 2)
+    ]
     listed = (
-        profiles.withColumn("places", F.explode(F.lit(places)))
-        .where("places[1] < size(profile)")
-        .selectExpr(ITEM, "profile[places[0]] AS one", "profile[places[1]] AS other")
-        .selectExpr(
-            ITEM, "xxhash64(one.user, other.user) AS list", "one.weight + other.weight AS w"
+        profiles.selectExpr(
+            ITEM, f"stack({len(lists)}, {', '.join(lists)}) AS (one, other, weight)"
         )
+        .dropna()
+        .selectExpr(ITEM, "xxhash64(one, other) AS list", "weight")
     )
-    best = top_k(listed, ["list"], best_first("w", ITEM), k + 1)
+    best = top_k(listed, ["list"], best_first("weight", ITEM), k + 1)
     leaders = best.groupBy("list").agg(F.collect_list(ITEM).alias("leaders"))
     met = salted_join(listed, leaders, "list", ITEM).withColumn("leader", F.explode("leaders"))
     return co_viewing.as_pairs(met, ITEM, "leader")
