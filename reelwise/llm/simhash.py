@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash (Charikar, 2002).
 
 Equal fingerprints collapse into one code before the search, so a group of copies costs one row
-there however large it is. The links between codes are closed into connected components.
+there however large it is. The links between codes are closed into connected components. When the
+documents fetch their component, those of a frequent code are salted over many tasks.
 """
 
 from itertools import pairwise, repeat
@@ -15,6 +16,7 @@ from xxhash import xxh64_intdigest
 from reelwise.llm.batches import over_slabs
 from reelwise.llm.hamming import close_pairs
 from reelwise.operators.components import connected_components
+from reelwise.operators.skew import salted_join, splittable
 from reelwise.sources.sinks import saved
 
 _SEED = 42
@@ -49,14 +51,13 @@ def near_duplicate_groups(
     group of only such rows has a null id. Other columns are ignored, and an empty table stays
     empty.
     """
-    prints = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("code")))
-    codes = saved(prints.groupBy("code").agg(F.min("doc_id").alias("first")))
-    components = connected_components(close_pairs(codes, max_distance))
-    joined = codes.join(components.withColumnRenamed("node", "code"), "code", "left")
-    grouped = saved(joined.withColumn("component", F.coalesce("component", "code")))
-    names = saved(grouped.groupBy("component").agg(F.min("first").alias("component_id")))
-    labelled = prints.join(grouped.join(names, "component"), "code")
-    return labelled.selectExpr("doc_id", "code AS fingerprint", "component_id")
+    prints = _fingerprints(docs, shingle_words)
+    codes = _named_codes(prints, max_distance)
+    shared = codes.where("is_shared").select("code", "component_id")
+    labelled = salted_join(prints, shared, "code", "doc_id", "left")
+    return labelled.selectExpr(
+        "doc_id", "code AS fingerprint", "coalesce(component_id, doc_id) AS component_id"
+    )
 
 
 def drop_near_duplicates(
@@ -66,14 +67,38 @@ def drop_near_duplicates(
 
     Of rows that share an id, one stays, chosen by its text's hash. Rows without an id go.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where("doc_id = component_id").select("doc_id").distinct()
+    codes = _named_codes(_fingerprints(docs, shingle_words), max_distance)
+    keepers = codes.selectExpr("component_id AS doc_id").distinct()
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     one_per_id = rows.withColumn("place", place).where("place = 1")
     return one_per_id.join(keepers, "doc_id").select("row.*")
 
 
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("code")))
+
+
+def _named_codes(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``code``, its ``component_id``, and whether its group ``is_shared`` by rows.
+
+    Most codes link to no other. They are named after their own first document, and only the rest
+    take part in the naming of components.
+    """
+    codes = saved(
+        prints.groupBy("code").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
+    )
+    components = connected_components(close_pairs(codes, max_distance))
+    linked = saved(components.withColumnRenamed("node", "code").join(codes, "code"))
+    names = linked.groupBy("component").agg(F.min("first").alias("name"))
+    named = saved(linked.join(splittable(names), "component").select("code", "name"))
+    return codes.join(named, "code", "left").selectExpr(
+        "code",
+        "coalesce(name, first) AS component_id",
+        "n_rows > 1 OR name IS NOT NULL AS is_shared",
+    )
+
+
 def _majority(words: list[bytes], width: int) -> int:
     staggered = [words[step:] for step in range(min(width, len(words)))]
     shingles = map(b" ".join, zip(*staggered, strict=False))

@@ -93,7 +93,7 @@ def test_keys_widen_with_the_corpus():
     assert [pigeonhole.partition_count(n, 2) for n in (10**5, 10**10)] == [3, 2]
 
 
-def test_null_ids_repeated_rows_and_a_third_of_copies(spark):
+def test_null_ids_repeated_rows_and_a_third_of_copies(spark, without_broadcasts):
     draw = random.Random(5)
     texts = ["the same old text" if at % 3 == 1 else prose(draw, 30) for at in range(90)]
     odd = [(0, texts[0]), (None, texts[1]), (None, "all on its own"), (90, None), (91, "")]
