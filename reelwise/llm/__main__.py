@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from reelwise.llm import queries, warc
+from reelwise.llm import cleaning, queries, warc
 from reelwise.session import build_session
 
 _QUERIES = (
@@ -17,6 +17,8 @@ _QUERIES = (
     queries.personal_data_findings,
     queries.deduplicated_lines,
     queries.predicted_languages,
+    cleaning.good_documents,
+    cleaning.masked_documents,
 )
 
 

@@ -33,30 +33,52 @@ def scan_secrets(
 
     A span has ``kind, start, end, base, encoding, p_value``; the last two are null for base forms.
     Tokens of ``min_length`` characters or more are tested if they fit an encoding and mix cases, or
-    letters and digits. One that lies inside a base span is not reported again. To mask the spans,
-    pass them to ``spans.redact``.
+    letters and digits. One that lies inside a base span is not reported again.
 
     A null or empty text has no spans. There is a row for each input row, also a repeated one or
     one without an id, but equal tokens are one hypothesis and share their verdict. Other columns
     are ignored, and an empty table stays empty.
     """
+    scanned, cuts = _scan(docs, min_length, false_discovery_rate)
+    return scanned.select("doc_id", _secrets(F.col("known"), F.col("tokens"), cuts).alias("spans"))
+
+
+def redact_secrets(
+    docs: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.01
+) -> DataFrame:
+    """Add the ``spans`` of ``scan_secrets``, and the text with them masked as ``redacted``.
+
+    The texts are read twice, first for the corpus's thresholds, and never shuffled. A null or empty
+    text is its own redaction, repeated rows stay, and an empty table stays empty. Other columns
+    pass through, nulls included, except that the two results replace columns of their names.
+    """
+    _, cuts = _scan(docs, min_length, false_discovery_rate)
+    text = F.col("text")
+    found = _secrets(_known_forms(text), _tested_tokens(text, min_length), cuts)
+    return docs.withColumn("spans", found).withColumn(
+        "redacted", spans.redact(text, F.col("spans"))
+    )
+
+
+def _scan(docs: DataFrame, min_length: int, rate: float) -> tuple[DataFrame, Column]:
+    """Each row's ``known`` forms and tested ``tokens``, and the corpus's discovery levels."""
     if min_length < 3:
         raise ValueError("min_length must be at least 3")
     text = F.col("text")
-    scanned = saved(
-        docs.select(
-            "doc_id",
-            F.concat(*(_base_spans(text, kind) for kind in BASE_PATTERNS)).alias("known"),
-            _tested_tokens(text, min_length).alias("tokens"),
-        )
-    )
-    cuts = _discovery_levels(scanned.select(F.inline("tokens")), false_discovery_rate)
+    known, tokens = _known_forms(text), _tested_tokens(text, min_length)
+    scanned = saved(docs.select("doc_id", known.alias("known"), tokens.alias("tokens")))
+    return scanned, _discovery_levels(scanned.select(F.inline("tokens")), rate)
 
+
+def _secrets(known: Column, tokens: Column, cuts: Column) -> Column:
     def passes_for_random(token: Column) -> Column:
         return F.coalesce(token["level"] < F.try_element_at(cuts, token["stratum"]), F.lit(True))
 
-    found = F.concat("known", F.filter("tokens", passes_for_random)["span"])
-    return scanned.select("doc_id", spans.without_covered(found).alias("spans"))
+    return spans.without_covered(F.concat(known, F.filter(tokens, passes_for_random)["span"]))
+
+
+def _known_forms(text: Column) -> Column:
+    return F.concat(*(_base_spans(text, kind) for kind in BASE_PATTERNS))
 
 
 def _span(kind: str, match: Column, encoding: Column, p_value: Column) -> Column:
