@@ -4,22 +4,25 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of in
 returns a DataFrame. All but the last return the columns of the documents. Every stage accepts null
 values, empty and very long texts, repeated rows, further columns and an empty table.
 
-    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER [--work FOLDER]
 """
 
 import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelwise import build_session
+from reelwise.llm.cleaning import keeping_columns, with_true_lengths
 from reelwise.llm.decontamination import find_contamination
 from reelwise.llm.language import fit_languages, identify_languages, is_recognised
 from reelwise.llm.line_dedup import drop_template_lines
 from reelwise.llm.packing import assemble_sequences, pack_documents
 from reelwise.llm.queries import is_held_out, read_table, with_checksums
 from reelwise.llm.simhash import drop_near_duplicates
+from reelwise.llm.stages import run_stages
+from reelwise.session import new_scratch_folder
+from reelwise.sources import files
 from reelwise.sources.sinks import saved
 
 
@@ -30,7 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     document needs no label of its own, and repeated rows share their fate.
     """
     model = fit_languages(docs.where(~is_held_out()))
-    return _unpack(identify_languages(_pack(docs), model).where(is_recognised()), docs)
+    return keeping_columns(
+        docs, lambda rows: identify_languages(rows, model).where(is_recognised())
+    )
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +43,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, also a repeated one or one whose text is null or has become empty.
     """
-    cleaned = _unpack(drop_template_lines(_pack(docs)), docs)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return with_true_lengths(keeping_columns(docs, drop_template_lines))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +59,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay, and repeated rows share their fate.
     """
-    judged = find_contamination(_pack(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unpack(judged.where("NOT contaminated"), docs)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return keeping_columns(
+        docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated")
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,23 +92,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the pipeline and write whole sequences, with their boundaries, as Parquet."""
+    """Run the pipeline and write whole sequences, with their boundaries, as Parquet.
+
+    ``_funnel.json`` beside them says how many documents and bytes each cleaning stage left.
+    """
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
     parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--work", help="folder for the stages' results; a rerun goes on from them")
     options = parser.parse_args(argv)
-    pieces = run(build_session("corpus pipeline"), options.input)
-    assemble_sequences(pieces).write.parquet(options.output)
-
-
-def _pack(docs: DataFrame) -> DataFrame:
-    """Put the other columns aside, where an operator's results cannot replace them."""
-    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-
 
-def _unpack(packed: DataFrame, like: DataFrame) -> DataFrame:
-    others = F.col("others")
-    return packed.select(*(n if n == "text" else others[n].alias(n) for n in like.columns))
+    spark = build_session("corpus pipeline")
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    *cleaning, (_, pack) = STAGES
+    work = options.work or new_scratch_folder(spark)
+    docs, funnel = run_stages(spark, cleaning, options.input, work, ["benchmark"])
+    assemble_sequences(pack(spark, docs, options.input)).write.parquet(options.output)
+    files.write_json(spark, f"{options.output}/_funnel.json", {"stages": funnel})
 
 
 if __name__ == "__main__":
