@@ -1,5 +1,6 @@
 """The stages together: each removes what it is meant to, and nothing else."""
 
+import json
 import random
 
 import pytest
@@ -45,6 +46,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, benc
     sequences = spark.read.parquet(str(tmp_path / "packed")).collect()
     assert {piece.doc_id for each in sequences for piece in each.boundaries} == set(clean)
     assert sum(each.n_tokens < 1024 for each in sequences) <= 1
+    funnel = json.loads((tmp_path / "packed" / "_funnel.json").read_text())["stages"]
+    assert [stage["documents"] for stage in funnel] == [26, 26, 22, 21]
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path, benchmark):
