@@ -15,3 +15,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
     """All rows of the frames, with a leading column that says where each came from."""
     return stack(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
+
+
+def row_counts(**frames: DataFrame) -> dict[str, int]:
+    """The number of rows of each frame, all counted by one query."""
+    labels = stack_labelled({name: frame.select() for name, frame in frames.items()}, "name")
+    return dict.fromkeys(frames, 0) | dict(labels.groupBy("name").count().collect())

@@ -15,6 +15,7 @@ from reelwise.functions.numbers import rounded
 from reelwise.operators import arrays, dot_search, medians, ranking, skew, tiles
 from reelwise.operators.components import connected_components
 from reelwise.operators.dot_shortlists import approximate_top_dot_products
+from reelwise.operators.stacking import row_counts
 from reelwise.session import materialize
 from reelwise.sources.sinks import literal_frame
 from tests.support import assert_same_rows
@@ -209,3 +210,9 @@ def test_codes_keep_byte_order(first, second):
     )
     assert values.to_pylist() == sorted({*first, *second}, key=str.encode)
     assert [values.take(each).to_pylist() for each in codes] == [first, second]
+
+
+def test_frames_of_any_columns_are_counted_together(spark):
+    named = spark.range(2).selectExpr("NULL AS name")
+    counts = row_counts(some=spark.range(5), none=spark.range(0), named=named)
+    assert counts == {"some": 5, "none": 0, "named": 2}
