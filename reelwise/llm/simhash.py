@@ -16,7 +16,8 @@ from xxhash import xxh64_intdigest
 from reelwise.llm.batches import over_slabs
 from reelwise.llm.hamming import close_pairs
 from reelwise.operators.components import connected_components
-from reelwise.operators.skew import salted_join, splittable
+from reelwise.operators.skew import SHARD, shard_hot_keys, splittable
+from reelwise.session import full_width
 from reelwise.sources.sinks import saved
 
 _SEED = 42
@@ -54,8 +55,9 @@ def near_duplicate_groups(
     prints = _fingerprints(docs, shingle_words)
     codes = _named_codes(prints, max_distance)
     shared = codes.where("is_shared").select("code", "component_id")
-    labelled = salted_join(prints, shared, "code", "doc_id", "left")
-    return labelled.selectExpr(
+    rows_per_task = prints.count() // full_width(docs.sparkSession) + 1
+    prints, shared = shard_hot_keys(prints, shared, ["code"], "doc_id", rows_per_task)
+    return prints.join(shared, ["code", SHARD], "left").selectExpr(
         "doc_id", "code AS fingerprint", "coalesce(component_id, doc_id) AS component_id"
     )
 
