@@ -10,7 +10,7 @@ Lines travel as hashes. The texts themselves are shuffled at most once, to meet
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.llm.expressions import let, words
@@ -49,10 +49,12 @@ def drop_template_lines(
 ) -> DataFrame:
     """Rewrite ``text`` without its recurring lines, and add their numbers as ``dropped_lines``.
 
-    A template recurs if ``min_texts`` different texts have it, or two if its lines are longer than
-    ``passage_words`` words. With ``keep_first``, it stays in the text with the smallest ``doc_id``,
-    so that nothing vanishes from the corpus altogether. Whole copies of a text count once and are
-    rewritten alike; removing them is the work of document deduplication.
+    A line recurs if ``min_texts`` different texts have its template, or if it is part of a passage:
+    one or more consecutive lines, over ``passage_words`` words in all, each with a template that
+    another text has too. Blank lines do not end a passage. With ``keep_first``, a template stays in
+    the text with the smallest ``doc_id``, so that nothing vanishes from the corpus altogether.
+    Whole copies of a text count once and are rewritten alike; removing them is the work of document
+    deduplication.
 
     Lines end at line feeds, count from 0 and are read whole. Blank lines stay, a null text stays
     null, and a text that loses every line becomes empty. Every row is returned, also a repeated
@@ -62,14 +64,14 @@ def drop_template_lines(
     """
     if min_texts < 2:
         raise ValueError("min_texts must be at least 2")
-    needed = F.when(F.size("tokens") > passage_words, 2).otherwise(min_texts)
-    lines = saved(_in_shared_leaves(_parse(docs, tree).withColumn("needed", needed), tree))
+    lines = saved(_in_shared_leaves(_parse(docs, tree), tree))
     lines = saved(_with_templates(lines, tree))
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"]
-    recurs = F.count_distinct("text_key") >= F.min("needed")
-    templates = lines.groupBy("template").agg(first.alias("first"), recurs.alias("recurs"))
-    dropped = lines.join(saved(templates.where("recurs").drop("recurs")), "template")
+    n_texts = F.count_distinct("text_key").alias("n_texts")
+    templates = lines.groupBy("template").agg(first.alias("first"), n_texts)
+    shared = _with_run_words(lines.join(saved(templates.where("n_texts > 1")), "template"))
+    dropped = shared.where((F.col("n_texts") >= min_texts) | (F.col("run_words") > passage_words))
     if keep_first:
         dropped = dropped.where("text_key != first")
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
@@ -77,21 +79,28 @@ def drop_template_lines(
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Every line that has a token, with its ``tokens`` and the hash of its ``leaf``."""
+    """Every line that has a token, with its ``tokens``, ``n_words`` and the hash of its ``leaf``.
+
+    ``line_no`` counts all lines of the text, and ``place`` only those that have a token.
+    """
     line = F.col("line")
     masked = let(
         F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD),
         # A row of figures would be nothing but wildcards, and equal to every other such row.
         lambda general: F.when(general.rlike(r"\p{L}"), general).otherwise(line),
     )
+    numbered = F.transform(
+        F.split("text", "\n"), lambda each, at: F.struct(at.alias("line_no"), each.alias("line"))
+    )
+    filled = F.filter(numbered, lambda each: each["line"].rlike(r"\S"))
     tokenised = (
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-        .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(line.rlike(r"\S"))
+        .select("doc_id", "text_key", F.posexplode(filled).alias("place", "filled"))
+        .select("doc_id", "text_key", "place", "filled.*")
         .withColumn("tokens", words(F.when(line.rlike("[0-9@/]"), masked).otherwise(line)))
     )
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
-    return tokenised.drop("line").withColumn("leaf", leaf)
+    return tokenised.drop("line").withColumns({"n_words": F.size("tokens"), "leaf": leaf})
 
 
 def _fields(tokens: Column, tree: TemplateTree) -> Column:
@@ -109,7 +118,7 @@ def _fields(tokens: Column, tree: TemplateTree) -> Column:
 
 def _in_shared_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines of leaves in which a template could recur, with ``fields`` for their tokens."""
-    is_shared = F.expr("min(text_key) != max(text_key) AND count(*) >= min(needed) AS is_shared")
+    is_shared = F.expr("min(text_key) != max(text_key) AS is_shared")
     leaves = saved(lines.groupBy("leaf").agg(is_shared).where("is_shared").select("leaf"))
     # A plain filter would be pushed below the tokens and make Spark compute them again.
     hopeful = F.when(may_be_among(leaves, "leaf"), F.array(_fields(F.col("tokens"), tree)))
@@ -142,10 +151,20 @@ def _with_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .selectExpr("wording", f"xxhash64({constants}) AS template")
     )
     return lines.join(saved(general), "wording", "left").selectExpr(
-        "doc_id", "text_key", "line_no", "needed", "coalesce(template, wording) AS template"
+        "doc_id", "text_key", "line_no", "place", "n_words", "nvl(template, wording) AS template"
     )
 
 
+def _with_run_words(lines: DataFrame) -> DataFrame:
+    """Add ``run_words``: the words in the unbroken run of these lines that each belongs to."""
+    text = ["doc_id", "text_key"]
+    # The lines of a repeated row count once.
+    lines = lines.drop("template").repartition(*text).distinct()
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*text).orderBy("place"))
+    run_words = F.sum("n_words").over(Window.partitionBy(*text, "run"))
+    return lines.withColumn("run", run).withColumn("run_words", run_words)
+
+
 def _rewrite(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("own_key"))
     is_own = F.expr("row.doc_id <=> doc_id AND own_key = text_key")

@@ -4,6 +4,9 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
+
+import pytest
 
 from reelwise.llm import queries
 from reelwise.llm.line_dedup import drop_template_lines
@@ -34,14 +37,17 @@ def plain_drops(texts: dict[int, str]) -> dict[int, list[int]]:
         for line in text.split("\n"):
             holders[template(line)][text] = None
 
-    def goes(line: str, text: str) -> bool:
-        first, *others = holders[template(line)]
-        enough = 1 if len(line.split()) > 50 else 2
-        return line.strip() and text != first and len(others) >= enough
+    def drops(text: str) -> list[int]:
+        lines = {at: line for at, line in enumerate(text.split("\n")) if line.strip()}
+        held = {at: list(holders[template(line)]) for at, line in lines.items()}
+        runs = [list(run) for shared, run in groupby(lines, lambda at: len(held[at]) > 1) if shared]
+        found = []
+        for run in runs:
+            enough = 2 if sum(len(lines[at].split()) for at in run) > 50 else 3
+            found += [at for at in run if text != held[at][0] and len(held[at]) >= enough]
+        return found
 
-    return {
-        n: [at for at, line in enumerate(t.split("\n")) if goes(line, t)] for n, t in texts.items()
-    }
+    return {n: drops(text) for n, text in texts.items()}
 
 
 def test_the_prepared_corpus_equals_the_plain_version(spark):
@@ -76,11 +82,28 @@ def test_what_counts_as_recurring(spark):
     passage = prose(random.Random(2), 51)
     texts = [f"a\n{passage}\ntwice", f"b\n{passage}\ntwice", *["copied\nwhole"] * 20]
     texts += ["echo\necho\necho", "thrice\nc", "thrice\nc", "d\nthrice\nthrice", "thrice"]
-    expected = dict(enumerate(texts)) | {1: "b\ntwice", 25: "d", 26: ""}
+    other = prose(random.Random(5), 51)
+    texts += [f"{other}\ne\napart", f"{other}\nf\napart"]
+    expected = dict(enumerate(texts)) | {1: "b", 25: "d", 26: "", 28: "f\napart"}
     found = drop_template_lines(documents(spark, texts).repartition(3))
     assert_same_rows(found.select("doc_id", "text"), expected.items())
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_passage_of_short_lines_in_two_texts_goes(spark, keep_first):
+    draw = random.Random(4)
+    a, b, c, d, e, f, g = (prose(draw, n_words) for n_words in (17, 17, 17, 25, 25, 30, 30))
+    texts = [f"one\n{a}\n{b}\n\n{c}", f"{a}\n \n{b}\n{c}\ntwo"]
+    texts += [f"three\n{d}\n{e}", f"four\n{d}\n{e}", f"{f}\nfive\n{g}", f"{f}\nsix\n{g}"]
+    expected = [(at, text, []) for at, text in enumerate(texts)]
+    expected[1] = (1, " \ntwo", [0, 2, 3])
+    if not keep_first:
+        expected[0] = (0, "one\n", [1, 2, 4])
+    docs = documents(spark, texts, (1, texts[1]), (3, texts[3]))
+    found = drop_template_lines(docs, keep_first=keep_first)
+    assert_same_rows(found, [*expected, expected[1], expected[3]])
+
+
 def test_nulls_repeats_long_texts_clashing_columns_and_no_rows(spark):
     long = prose(random.Random(3), 100_000)
     texts = [*ODD_TEXTS, "the end", "the end\n" * 20_000 + long]
