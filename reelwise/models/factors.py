@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 
 from reelwise.columns import ITEM, LIST_COLUMNS, STRENGTH, USER
 from reelwise.functions.numbers import rounded
-from reelwise.operators.dot_search import whiten
-from reelwise.operators.dot_shortlists import approximate_top_dot_products
+from reelwise.operators.dot_search import top_dot_products, whiten
 from reelwise.operators.ranking import with_position
 from reelwise.session import concurrently
 
@@ -51,11 +50,9 @@ def learn_vectors(strengths: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
     return named(model.userFactors, users), named(model.itemFactors, items)
 
 
-def recommend(
-    users: DataFrame, items: DataFrame, strengths: DataFrame, k: int, seed: int
-) -> DataFrame:
-    """The ``k`` best dot products found for each user, among items they have no strength for."""
+def recommend(users: DataFrame, items: DataFrame, strengths: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best dot products of each user, among all items they have no strength for."""
     queries, items = users.withColumnRenamed(USER, "query"), items.withColumnRenamed(ITEM, "item")
     held = strengths.selectExpr(f"{USER} AS query", f"{ITEM} AS item")
-    matches = approximate_top_dot_products(*whiten(queries, items, VECTOR_LENGTH), k, held, seed)
+    matches = top_dot_products(*whiten(queries, items, VECTOR_LENGTH), k, held)
     return matches.select("query", "rank", "item", rounded("score")).toDF(*LIST_COLUMNS)

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 
 from reelwise import Settings
-from reelwise.models import churn
+from reelwise.columns import ITEM, USER
+from reelwise.models import churn, factors
 from reelwise.operators.classifier import LogisticModel
 from reelwise.plans import learning, subscribers
+from reelwise.sources.sinks import literal_frame
 from tests.made_up import awkward_tables, view, write_tables
 from tests.support import assert_same_rows, connect, data_folder, defined_rows, read_report
 
@@ -42,6 +44,26 @@ def test_factor_lists_are_nearly_the_best_and_beat_half_of_trending(spark, outpu
     assert metrics["hit_rate"] >= hit_rates["trending"] / 2
 
 
+def test_a_heavy_user_gets_the_best_of_the_whole_catalogue(spark):
+    draw = np.random.default_rng(5)
+    users, items = (draw.normal(size=(n, factors.VECTOR_LENGTH)) for n in (1_000, 9_000))
+    ranked = np.argsort(-users @ items.T, axis=1)
+    held, best = ranked[0, :700], [ranked[0, 700:710], *ranked[1:, :10]]
+
+    def table(vectors, name):
+        rows = ((str(number), vector) for number, vector in enumerate(vectors))
+        return literal_frame(spark, rows, f"{name} string, vector array<double>")
+
+    strengths = literal_frame(spark, [("0", str(n)) for n in held], f"{USER} string, {ITEM} string")
+    lists = factors.recommend(table(users, USER), table(items, ITEM), strengths, 10)
+    expected = [
+        (str(user), rank, str(item))
+        for user, own in enumerate(best)
+        for rank, item in enumerate(own, 1)
+    ]
+    assert sorted(row[:3] for row in lists.collect()) == sorted(expected)
+
+
 def test_churn_risk_is_calibrated_and_beats_subscription_recency(spark, output):
     source = data_folder("sf0.1")
     risks = subscribers.churn_risk_model(spark, source, output).toArrow().to_pandas()
