@@ -24,6 +24,9 @@ ENCODINGS = {
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
 _CLASSES = ("[a-z]", "[A-Z]", "[^A-Za-z]")
+_VOWELS = "aeiouy"
+# About four fifths of the letters in the major languages that are written in Latin script.
+_COMMON_LETTERS = "acehilnorstu"
 
 
 def infer_encoding(token: Column) -> Column:
@@ -43,11 +46,16 @@ def infer_encoding(token: Column) -> Column:
 
 
 def combined_p_value(token: Column, encoding: Column) -> Column:
-    """All tests as one probability, by Fisher's method. The token has three characters or more."""
+    """All tests as one probability, by Fisher's method. The token has three characters or more.
+
+    If all are letters of one case, classes cannot tell a key from a word, so spelling counts too.
+    """
     tests = (symbol_uniformity, class_uniformity, runs, serial_correlation)
-    logs = F.array(*(F.log(F.greatest(test(token, encoding), F.lit(1e-100))) for test in tests))
+    is_one_case = token.rlike("^(?:[a-z]++|[A-Z]++)$")
+    spelling = (common_letters(token), vowel_changes(token))
     return let(
-        -total(logs), lambda x: F.exp(-x) * sum(x**k / factorial(k) for k in range(len(tests)))
+        _fisher(*(test(token, encoding) for test in tests)),
+        lambda general: F.when(is_one_case, _fisher(general, *spelling)).otherwise(general),
     )
 
 
@@ -108,6 +116,29 @@ def serial_correlation(token: Column, encoding: Column) -> Column:
     return 2 * _normal_tail(F.abs(total(products)) / spread)
 
 
+def common_letters(token: Column) -> Column:
+    """One-sided test that a token of letters does not favour those that words use most."""
+    n, share = F.length(token), len(_COMMON_LETTERS) / len(ascii_lowercase)
+    seen = F.regexp_count(token, F.lit(f"(?i)[{_COMMON_LETTERS}]"))
+    return _normal_tail((seen - n * share) / F.sqrt(n * share * (1 - share)))
+
+
+def vowel_changes(token: Column) -> Column:
+    """One-sided test that vowels and consonants do not take turns, as they do in syllables."""
+    pairs, share = F.length(token) - 1, len(_VOWELS) / len(ascii_lowercase)
+    changes = F.regexp_count(token, F.lit(f"(?i)[{_VOWELS}]+|[^{_VOWELS}]+")) - 1
+    unlike = 2 * share * (1 - share)
+    variance = pairs * unlike * (1 - unlike) + 2.0 * (pairs - 1) * (unlike / 2 - unlike**2)
+    return _normal_tail((changes - pairs * unlike) / F.sqrt(variance))
+
+
+def _fisher(*p_values: Column) -> Column:
+    logs = F.array(*(F.log(F.greatest(each, F.lit(1e-100))) for each in p_values))
+    return let(
+        -total(logs), lambda x: F.exp(-x) * sum(x**k / factorial(k) for k in range(len(p_values)))
+    )
+
+
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
     """By the cube-root approximation of Wilson and Hilferty."""
 

@@ -21,6 +21,8 @@ BASE_PATTERNS = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[
 RANDOM_KIND = "random"
 _MIN_ASSIGNED_CHARS = 6
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# A key inside a path or a name may hold either pair of separators itself, or neither.
+_PIECE_CHARACTERS = ("[A-Za-z0-9+/]", "[A-Za-z0-9_-]", "[A-Za-z0-9]")
 # Probabilities are counted in levels: level k holds those just under 10 ** (-k / 20).
 _LEVELS_PER_DECADE = 20
 _LEAST_PROBABILITY = 1e-20
@@ -32,8 +34,8 @@ def scan_secrets(
     """Each row's ``doc_id`` and the ``spans`` of secrets in its whole ``text``, in text order.
 
     A span has ``kind, start, end, base, encoding, p_value``; the last two are null for base forms.
-    Tokens of ``min_length`` characters or more are tested if they fit an encoding and mix cases, or
-    letters and digits. One that lies inside a base span is not reported again.
+    Tokens, and their pieces between the separators ``+/_-``, are tested if they fit an encoding and
+    have ``min_length`` characters or more. One that lies inside another span is not reported again.
 
     A null or empty text has no spans. There is a row for each input row, also a repeated one or
     one without an id, but equal tokens are one hypothesis and share their verdict. Other columns
@@ -103,17 +105,13 @@ def _base_spans(text: Column, kind: str) -> Column:
 
 
 def _tested_tokens(text: Column, min_length: int) -> Column:
-    """The candidate tokens as ``span, digest, stratum, level``."""
+    """The candidate tokens and pieces as ``span, digest, stratum, level``."""
 
     def classified(match: Column) -> Column:
         token = F.rtrim(match["value"], F.lit("="))
         encoding = randomness.infer_encoding(token)
         return F.struct(match.alias("match"), token.alias("token"), encoding.alias("encoding"))
 
-    def is_candidate(each: Column) -> Column:
-        classes = sum(each["token"].rlike(kind).cast("int") for kind in ("[a-z]", "[A-Z]", "[0-9]"))
-        return each["encoding"].isNotNull() & (classes > 1)
-
     def tested(each: Column) -> Column:
         token, name = each["token"], each["encoding"]["name"]
         length_band = F.floor(2 * F.log2(F.length(token)))
@@ -127,9 +125,34 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
             ),
         )
 
-    pattern = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_length},}}+={{0,2}}"
-    candidates = F.filter(F.transform(spans.matches(text, pattern), classified), is_candidate)
-    return F.transform(candidates, tested)
+    tokens = _long_runs(text, _TOKEN_CHARACTER, min_length, F.lit(0))
+    pieces = F.flatten(F.transform(tokens, lambda token: _pieces(token, min_length)))
+    return F.transform(F.transform(pieces, classified), tested)
+
+
+def _pieces(token: Column, min_length: int) -> Column:
+    """The longest parts of a token that fit an encoding; the whole is among them if it fits one."""
+    found = (
+        _long_runs(token["value"], character, min_length, token["start"])
+        for character in _PIECE_CHARACTERS
+    )
+    # Sorting puts equals side by side; array_distinct would compare all pairs of structs.
+    distinct = let(
+        F.sort_array(F.concat(*found)),
+        lambda ranked: F.filter(ranked, lambda each, at: ~each.eqNullSafe(F.get(ranked, at - 1))),
+    )
+    return F.when(token["value"].rlike("[+/_-]"), distinct).otherwise(F.array(token))
+
+
+def _long_runs(text: Column, character: str, min_length: int, offset: Column) -> Column:
+    """Runs of a character class, with their padding, as ``start, end, value`` from ``offset``."""
+
+    def placed(match: Column) -> Column:
+        edges = ((match[edge] + offset).alias(edge) for edge in ("start", "end"))
+        return F.struct(*edges, match["value"].alias("value"))
+
+    pattern = f"(?<!{character}){character}{{{min_length},}}+={{0,2}}"
+    return F.transform(spans.matches(text, pattern), placed)
 
 
 def _level(p_value: Column) -> Column:

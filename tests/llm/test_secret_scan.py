@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from string import ascii_uppercase
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -77,6 +78,35 @@ def test_random_tokens_are_reported_and_orderly_ones_are_not(spark):
     assert not any(spans[len(keys) :])
 
 
+def test_keys_inside_paths_and_names_are_reported(spark):
+    # The keys are made up for the test.
+    draw = random.Random(4)
+    a, b, c, d = ("".join(draw.choices(ENCODINGS["base62"], k=12)) for _ in range(4))
+    cases = [
+        ("api/v1/my-app/", a + b, ""),
+        ("api/v1/projects/", f"{a}_{c}-{d}", "/user-settings"),
+        ("my-own-upload_", f"{b}/{c}+{a}", ""),
+        ("src/main/resources/application/settings/", c + d, ""),
+    ]
+    texts = [f"é {before}{key}{after}, so" for before, key, after in cases]
+    plain = "api/v1/my-app/AbstractSingletonProxyFactoryBean"
+    found = dict(scan_secrets(documents(spark, [*texts, plain])).collect())
+    for at, (_, key, _) in enumerate(cases):
+        assert any(key in texts[at][span.start : span.end] for span in found[at])
+    assert not found[len(cases)]
+
+
+def test_keys_of_one_case_are_reported_and_long_words_are_not(spark):
+    # The keys are made up for the test.
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(ascii_uppercase, k=20)) for _ in range(40)]
+    keys += [key.lower() for key in keys]
+    words = ["internationalization", "COUNTERREVOLUTIONARIES", "geschwindigkeitsbegrenzung"]
+    found = dict(scan_secrets(documents(spark, [*keys, *words, "x" * 30, "-" * 30])).collect())
+    assert sum(bool(found[at]) for at in range(len(keys))) >= 0.95 * len(keys)
+    assert not any(found[at] for at in range(len(keys), len(found)))
+
+
 def test_p_values_of_random_tokens_are_about_uniform(spark):
     tests = [
         randomness.symbol_uniformity,
