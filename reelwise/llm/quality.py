@@ -109,7 +109,7 @@ STYLE_RULES = (
     Rule("cut_off_lines", lambda doc: doc.share_of_lines(_is_cut_off) > 0.3),
     Rule("shouting", lambda doc: 2 * doc.count(r"\p{Lu}") > F.length(doc.text)),
     Rule("broken_encoding", _is_garbled),
-    Rule("placeholder", lambda doc: doc.text.contains("ipsum dolor sit")),
+    Rule("placeholder", lambda doc: F.lower(doc.text).contains("lorem ipsum")),
 )
 RULES = BASE_RULES + STYLE_RULES
 

@@ -83,6 +83,16 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
     assert_same_rows(judged.select("doc_id", "rejected_by", "kept"), expected)
 
 
+def test_placeholders_are_found_in_any_case(spark):
+    # The filler texts are made up for the test.
+    clean = prose(random.Random(4), 80)
+    fillers = ["Lorem Ipsum", "LOREM IPSUM DOLOR SIT", "lorem ipsum"]
+    texts = [f"{clean} {each}" for each in [*fillers, "lorem"]]
+    judged = quality.judge_quality(documents(spark, texts))
+    expected = [*["placeholder"] * len(fillers), None]
+    assert_same_rows(judged.select("doc_id", "rejected_by"), list(enumerate(expected)))
+
+
 def test_rules_are_ordered_by_new_rejections_per_cost(spark):
     draw = random.Random(3)
     docs = documents(spark, [f"{'ab'[at % 2]} {prose(draw, 400)}" for at in range(300)])
