@@ -63,13 +63,14 @@ def count_votes(
     the users with long histories, given one row per vote and those histories.
     """
     spark = history.sparkSession
-    lengths = history.groupBy(USER).count()
-    (rows, longest), (list_length,) = concurrently(
+    voting = F.expr(f"count_if({STRENGTH} > 0) AS voting")
+    lengths = history.groupBy(USER).agg(F.count("*").alias("count"), voting)
+    (rows, voters, longest), (list_length,) = concurrently(
         spark,
-        lengths.agg(F.sum("count"), F.max("count")).first,
+        lengths.agg(F.sum("count"), F.sum("voting"), F.max("count")).first,
         neighbors.agg(F.max(NEIGHBOR_RANK)).first,
     )
-    buckets = bucket_count(spark, (rows or 0) * (list_length or 1))
+    buckets = bucket_count(spark, (rows or 0) + (voters or 0) * (list_length or 0))
 
     def in_buckets(usual: DataFrame) -> DataFrame:
         usual = with_bucket(usual.select(USER, ITEM, STRENGTH), USER, buckets)

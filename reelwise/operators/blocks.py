@@ -14,8 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelwise.session import full_width
 
 BUCKET = "bucket"
-# A block that expands to this many values takes a few hundred megabytes at its peak.
-VALUES_PER_BLOCK = 4_000_000
+# A block that expands to this many values takes about a hundred megabytes at its peak.
+VALUES_PER_BLOCK = 1_000_000
+# A task sorts its blocks before it hands them over, and this many fit in memory without a spill.
+BLOCKS_PER_TASK = 16
 
 
 def bucket_count(spark: SparkSession, values: int) -> int:
@@ -63,6 +65,6 @@ def map_block_pairs(
 
 
 def _grouped(frame: DataFrame, buckets: int, keys: Sequence[str] = ()) -> GroupedData:
-    tasks = min(buckets, full_width(frame.sparkSession))
+    tasks = max(min(buckets, full_width(frame.sparkSession)), ceil(buckets / BLOCKS_PER_TASK))
     # Fresh column ids let both sides of a cogroup derive from the same frame.
     return frame.toDF(*frame.columns).repartitionById(tasks, BUCKET).groupBy(BUCKET, *keys)
