@@ -114,6 +114,9 @@ def best_matches(
         if np.count_nonzero(reaching) > 2 * k * len(scores):
             reaching &= scores > (kth_best(scores, k) - TIE_MARGIN)[:, None]
         cells = np.flatnonzero(reaching)
+        if len(cells) > 2 * k * len(scores):
+            # Ties are settled at once, or a block could pile up all its scores.
+            cells = np.sort(cells[leaders(cells // members.num_rows, scores.ravel()[cells], k)[0]])
         found.append((cells + stripe.start * members.num_rows, scores.ravel()[cells]))
     cells, values = map(np.concatenate, zip(*found))
     rows, columns = np.divmod(cells, members.num_rows)
