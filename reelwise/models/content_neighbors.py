@@ -5,14 +5,14 @@
 Through their lengths nearly all pairs are somewhat similar, so an inverted index alone finds no
 short cut. The search uses bounds instead.
 
-1. Items are filed on shelves, once among all studios and once within their own, and also under
-   their rarest title terms. A shelf is sorted by genre, language and length, and the shelves are
-   cut into tiles. Where a crowd of items shares its categories, they are filed under all their
-   terms.
+1. Items are filed on four shelves: one for each two of studio, genre and language, and one by
+   length, where they also stand under their rarest title terms. The shelves are cut into tiles so
+   that items with the same two categories, or of similar length, stay together. Where a crowd of
+   items shares its categories, they are filed under all their terms.
 2. A directory says which tiles hold which combinations of term, studio, genre and language, with
    the range of lengths and the most that a title can add there.
-3. Every query first visits the most promising tiles of its own categories. The k-th best of the
-   matches found there is its floor.
+3. Every query first visits the most promising tile of its own categories, and a long one also that
+   of the longest items. The k-th best of the matches found in a tile is its floor.
 4. It then visits those other tiles whose upper bound reaches the floor.
 
 No tile that could hold a neighbour is skipped, so the result is exact. The approximate search
@@ -35,7 +35,9 @@ from reelwise.operators.tiles import TILE
 from reelwise.session import concurrently, full_width, materialize
 
 TILE_SIZE = 512
-CROWD_SIZE = 8192
+# Every visit ships a query and up to k matches, which costs as much as many thousand scores.
+LARGEST_TILE = 65_536
+CROWD_SIZE = 8 * LARGEST_TILE
 # Outside a crowd, an item is filed under terms until the rest of its title is at most this long.
 UNFILED_TITLE = 0.7
 _MAX_CROWDS = 100_000
@@ -44,7 +46,16 @@ _RADIUS = f"hypot({', '.join(LENGTHS)}) AS radius"
 _TITLED = "double(size(terms) > 0)"
 _N_CATEGORIES = " + ".join(f"int({name} IS NOT NULL)" for name in CATEGORIES)
 # A pattern is a set of categories, one bit for each. The studio has the lowest bit.
-_ALL_CATEGORIES = 2 ** len(CATEGORIES) - 1
+_STUDIO, _GENRE, _LANGUAGE = 1, 2, 4
+_ALL_CATEGORIES = _STUDIO | _GENRE | _LANGUAGE
+_BY_LENGTH = 0
+# Each shelf is named by the pattern it is sorted on, and serves the lookups of these patterns.
+_SHELVES = {
+    _BY_LENGTH: [_BY_LENGTH, _GENRE, _LANGUAGE],
+    _GENRE | _LANGUAGE: [_GENRE | _LANGUAGE],
+    _STUDIO | _GENRE: [_STUDIO, _STUDIO | _GENRE, _ALL_CATEGORIES],
+    _STUDIO | _LANGUAGE: [_STUDIO | _LANGUAGE],
+}
 
 
 def nearest_by_content(
@@ -87,12 +98,12 @@ class Shelves:
 
     def __init__(self, items: DataFrame, k: int):
         items = items.withColumnRenamed(ITEM, "item")
-        entries = _file_items(items, k)
-        members = entries.select("item", TILE).join(items.drop("tails"), "item")
+        entries = materialize(_file_items(items, k))
         self._k = k
-        self._members, self._directory, (self._category_counts,) = concurrently(
+        self._items = items.drop("tails")
+        self._places = entries.select("item", TILE)
+        self._directory, (self._category_counts,) = concurrently(
             items.sparkSession,
-            partial(materialize, members),
             partial(materialize, _directory(entries)),
             items.selectExpr(f"collect_set({_N_CATEGORIES})").first,
         )
@@ -102,10 +113,9 @@ class Shelves:
         queries = queries.withColumnRenamed(ITEM, "query").withColumn("floor", F.lit(0.0))
         home = _as_visits(self._home_tiles(queries))
         n_home = home.count()
-        at_home = self._visit(queries, home, n_home)
-        found = materialize(tiles.merge_matches(at_home, n_home, self._k))
+        found = materialize(self._visit(queries, home, n_home))
 
-        floors = found.selectExpr("query", f"get(scores, {self._k - 1}) AS floor")
+        floors = found.groupBy("query").agg(F.expr(f"max(get(scores, {self._k - 1})) AS floor"))
         floored = queries.drop("floor").join(floors, "query", "left")
         queries = materialize(floored.fillna(0, "floor"))
         promising = self._promising_tiles(queries, tolerance)
@@ -116,11 +126,17 @@ class Shelves:
         return tiles.match_rows(merged).toDF(*NEIGHBOR_COLUMNS)
 
     def _home_tiles(self, queries: DataFrame) -> DataFrame:
-        """For each shelf that has a query's genre and language in numbers, its best tile."""
-        at_home = _probes(queries, self._category_counts).where("(pattern | 1) = (known | 1)")
-        well_stocked = self._directory.where(f"term_entries = 0 OR term_entries >= {self._k}")
-        bounded = _with_bounds(at_home, well_stocked)
-        return top_k(bounded, ["query", "key"], [F.desc("bound"), TILE], 1)
+        """The best tile that has a query's categories in numbers; in a crowd, also one per term.
+
+        A query that consists mostly of its lengths resembles long items of any category.
+        """
+        is_long = f"pattern = {_BY_LENGTH} AND term IS NULL AND 2 * radius * radius > norm * norm"
+        probes = _probes(queries, self._category_counts)
+        at_home = probes.where(f"(pattern | {_STUDIO}) = (known | {_STUDIO}) OR {is_long}")
+        bounded = _with_bounds(at_home, self._directory.where(f"!by_term OR stock >= {self._k}"))
+        homes = ["query", "term", F.col("pattern") == _BY_LENGTH]
+        fullest = F.least("stock", F.lit(self._k + 1)).desc()
+        return top_k(bounded, homes, [fullest, F.desc("bound"), TILE], 1)
 
     def _promising_tiles(self, queries: DataFrame, tolerance: float) -> DataFrame:
         """Every tile in which an item might beat a query's ``floor`` by the tolerance."""
@@ -133,7 +149,9 @@ class Shelves:
 
     def _visit(self, queries: DataFrame, visits: DataFrame, count: int) -> DataFrame:
         visitors = visits.join(queries.drop("tails"), "query")
-        return tiles.visit_tiles(visitors, count, self._members, partial(best_in_tile, k=self._k))
+        visited = materialize(visits.select(TILE).distinct())
+        members = self._places.join(visited, TILE, "left_semi").join(self._items, "item")
+        return tiles.visit_tiles(visitors, count, members, partial(best_in_tile, k=self._k))
 
 
 def _as_visits(probes: DataFrame) -> DataFrame:
@@ -168,38 +186,54 @@ def _file_items(items: DataFrame, k: int) -> DataFrame:
     shelved = (
         items.selectExpr("*", f"{_TITLED} AS titled", _RADIUS, title)
         .withColumn("n_categories", F.expr(_N_CATEGORIES))
-        .withColumn("own_studio", F.expr("explode(sequence(0, int(studio IS NOT NULL)))"))
-        .withColumn("crowd", _lookup_key(f"own_studio + {_ALL_CATEGORIES - 1}"))
+        .withColumn("shelf", F.explode(F.lit(list(_SHELVES))))
+        .where(f"studio IS NOT NULL OR shelf & {_STUDIO} = 0")
+        .withColumn("crowd", _lookup_key("shelf"))
     )
-    crowds = shelved.groupBy("crowd").agg(F.count("*").alias("crowd_size"))
+    by_categories = shelved.where(f"shelf != {_BY_LENGTH}")
+    crowds = by_categories.groupBy("crowd").agg(F.count("*").alias("crowd_size"))
     crowds = crowds.where(f"crowd_size > {CROWD_SIZE}").orderBy(F.desc("crowd_size"), "crowd")
-    filed_terms = f"""CASE WHEN crowd_size IS NOT NULL THEN size(terms) WHEN own_studio = 1 THEN 0
-        ELSE size(filter(tails, tail -> tail > {UNFILED_TITLE})) END"""
+    filed_terms = f"""CASE WHEN crowd_size IS NOT NULL THEN size(terms)
+        WHEN shelf = {_BY_LENGTH} THEN size(filter(tails, tail -> tail > {UNFILED_TITLE}))
+        ELSE 0 END"""
     planned = shelved.join(F.broadcast(crowds.limit(_MAX_CROWDS)), "crowd", "left").selectExpr(
-        "*", f"{filed_terms} AS filed_terms", "IF(own_studio = 1, studio, NULL) AS shelf_studio"
+        "*",
+        f"{filed_terms} AS filed_terms",
+        f"IF(shelf & {_STUDIO} > 0, studio, NULL) AS shelf_studio",
     )
-    run = ["term", "shelf_studio", "genre_id", "language_code", "n_categories", "titled"]
+    run = ["term", "shelf", "shelf_studio", "genre_id", "language_code", "n_categories", "titled"]
     entries = _by_term(planned, "filed_terms", "get(tails, filed_terms)").selectExpr(
         "item", *run, *LENGTHS, "radius", "slack", "IF(slack > 0, unhex(title), NULL) AS title"
     )
     # Entries that no query could tell apart here rank by id. Only the first k can be picked, or
     # the one after them by a query that is itself among these.
     needed = top_k(entries, [*run, *LENGTHS, "title"], ["item"], k + 1).drop("title", *LENGTHS)
-    tiled = tiles.cut_into_tiles(needed, [*run, "radius", "item"], max(TILE_SIZE, 4 * k))
-    return tiled.withColumnRenamed("shelf_studio", "studio")
+    sectioned = needed.selectExpr(
+        "*",
+        f"IF(shelf & {_GENRE} > 0, genre_id, NULL) AS shelf_genre",
+        f"IF(shelf & {_LANGUAGE} > 0, language_code, NULL) AS shelf_language",
+        f"IF(shelf = {_BY_LENGTH} AND term IS NULL, floor(log2(radius)), NULL) AS octave",
+    )
+    section = [*run[:3], "shelf_genre", "shelf_language", "octave"]
+    size = max(TILE_SIZE, 4 * k)
+    tiled = tiles.cut_between_sections(
+        sectioned, section, [*run[3:], "radius", "item"], size, max(LARGEST_TILE, size)
+    )
+    return tiled.drop(*section[3:]).withColumnRenamed("shelf_studio", "studio")
 
 
 def _directory(entries: DataFrame) -> DataFrame:
     """For each lookup key, the tiles that hold such entries and what bounds their similarity."""
-    patterns = F.expr(f"explode(sequence(int(studio IS NOT NULL), {_ALL_CATEGORIES}, 2))")
+    served = F.create_map(*(F.lit(part) for shelf in _SHELVES.items() for part in shelf))
     return (
-        entries.withColumn("pattern", patterns)
+        entries.withColumn("pattern", F.explode(served[F.col("shelf")]))
         .groupBy(_lookup_key("pattern", "n_categories", "term").alias("key"), TILE, "titled")
         .agg(
             F.min("radius").alias("least_radius"),
             F.max("radius").alias("greatest_radius"),
             F.max("slack").alias("tile_slack"),
-            F.count("term").alias("term_entries"),
+            F.expr("count(term) > 0 AS by_term"),
+            F.count("*").alias("stock"),
         )
     )
 

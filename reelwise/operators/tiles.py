@@ -20,7 +20,7 @@ from reelwise.operators.arrays import encode, leaders, list_lengths, runs
 from reelwise.operators.blocks import BUCKET, bucket_count, map_block_pairs, map_blocks, with_bucket
 from reelwise.operators.ranking import with_position
 from reelwise.operators.skew import SHARD, shard_hot_keys
-from reelwise.session import full_width
+from reelwise.session import full_width, materialize
 
 TILE = "tile"
 # Each block of visitors needs its own copy of the tile, so blocks are as large as the cores allow.
@@ -41,6 +41,24 @@ def cut_into_tiles(members: DataFrame, order: Sequence[Column | str], size: int)
     return positioned.withColumn(TILE, F.expr(f"{TILE} * {tiles} DIV {max(rows, 1)}"))
 
 
+def cut_between_sections(
+    members: DataFrame, section: Sequence[str], order: Sequence[str], size: int, largest: int
+) -> DataFrame:
+    """Sort the members by ``section`` and ``order``, and add a ``tile`` that keeps sections whole.
+
+    Small sections share a tile of about ``size`` rows. Only one of more than ``largest`` rows is
+    cut, into equal parts. So the visits to a section do not multiply as it fills up.
+    """
+    positioned, _ = with_position(members, [*section, *order], TILE)
+    keyed = positioned.withColumn("_section", F.struct(*section))
+    extent = F.min(TILE).alias("_first"), F.count("*").alias("_rows")
+    large = materialize(keyed.groupBy("_section").agg(*extent).where(f"_rows > {size // 4}"))
+    part = f"ceil(_rows / ceil(_rows / {largest}))"
+    start = f"coalesce({TILE} - ({TILE} - _first) % {part}, {TILE})"
+    located = keyed.join(large, "_section", "left")
+    return located.selectExpr(*members.columns, f"{start} DIV {size} AS {TILE}")
+
+
 def visit_tiles(
     visits: DataFrame,
     visit_count: int,
