@@ -1,8 +1,8 @@
 """Sums, maxima and exact distinct counts per key over streams.
 
-Spark has no exact distinct count for streams. Here each key and counted value is a group of its
-own in the state store, so a busy key is spread over all partitions and combined before the shuffle.
-A value whose group appears for the first time adds 1 to its key's stored count.
+Spark has no exact distinct count for streams, and its state store is slow with a row for every key
+and value. So each batch is aggregated like a table. Its distinct values go to a Parquet table of
+their own, from which the keys of the batch are counted anew.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelwise.operators.stacking import stack
-from reelwise.streaming.maintained import BATCH, MaintainedTable
+from reelwise.session import materialize
+from reelwise.streaming.maintained import MaintainedTable
 from reelwise.streaming.run import each_batch
 
 
@@ -32,18 +33,11 @@ class RunningTotals:
     counts: Sequence[str]
 
     def table(self, spark: SparkSession, path: str) -> MaintainedTable:
-        """The stored table. A batch adds the new totals and the growth of the distinct counts."""
+        """The stored table. A batch adds its own totals and the new distinct counts."""
         columns = [f"{self.key} {self.key_type}"]
         columns += [f"{name} {self.total_type}" for name in self.totals]
         columns += [f"{name} bigint" for name in self.counts]
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return stored.groupBy(self.key).agg(
-                *(F.expr(f"max_by({name}, {BATCH}) AS {name}") for name in self.totals),
-                *(F.expr(f"sum({name}) AS {name}") for name in self.counts),
-            )
-
-        return MaintainedTable(spark, path, ", ".join(columns), self.key, merge)
+        return MaintainedTable(spark, path, ", ".join(columns), self.key, self._combine)
 
     def records(
         self, rows: DataFrame, amounts: Mapping[str, Column], counted: Mapping[str, Column]
@@ -67,25 +61,34 @@ class RunningTotals:
             .select(self.key, "counter", "value", *typed)
         )
 
-    def query(self, records: Sequence[DataFrame], table: MaintainedTable) -> DataStreamWriter:
-        """A query that keeps the table current from streams of records."""
-        # In a stream, current_timestamp is the time of the batch, and a replay gets the same one.
-        groups = (
-            stack(records)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(self.key, "counter", "value")
-            .agg(
-                F.expr("min(batch_time) = max(batch_time) AS is_new"),
-                *(F.expr(f"{how}({name}) AS {name}") for name, how in self.totals.items()),
-            )
+    def query(self, records: Sequence[DataFrame], path: str) -> DataStreamWriter:
+        """A query that keeps the table at ``path`` current from streams of records."""
+        spark, identity = records[0].sparkSession, [self.key, "counter", "value"]
+        table = self.table(spark, path)
+        values = MaintainedTable(
+            spark,
+            f"{path}_values",
+            f"{self.key} {self.key_type}, counter int, value string",
+            self.key,
+            lambda stored: stored.select(*identity).distinct(),
         )
-        changes = [f"max({name}) AS {name}" for name in self.totals]
-        changes += [
-            f"count_if(is_new AND counter = {counter}) AS {name}"
-            for counter, name in enumerate(self.counts)
-        ]
-
-        def store(changed: DataFrame, batch_id: int) -> None:
-            table.apply(changed.groupBy(self.key).agg(*map(F.expr, changes)), batch_id)
-
-        return each_batch(groups, store)
+        counts = [f"count_if(counter = {at}) AS {name}" for at, name in enumerate(self.counts)]
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            # The values come first, so a batch that is replayed finds the same counts.
+            values.apply(batch.where("counter IS NOT NULL").select(*identity).distinct(), batch_id)
+            amounts = batch.where("counter IS NULL").groupBy(self.key).agg(*self._totals())
+            amounts = materialize(amounts)
+            counted = values.read(amounts.select(self.key)).groupBy(self.key)
+            changes = stack([amounts, counted.agg(*map(F.expr, counts))])
+            table.apply(self._combine(changes), batch_id)
+
+        return each_batch(stack(records), store)
+
+    def _totals(self) -> list[Column]:
+        return [F.expr(f"{how}({name}) AS {name}") for name, how in self.totals.items()]
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key. A distinct count never falls, so the greatest is the latest."""
+        counts = (F.expr(f"coalesce(max({name}), 0) AS {name}") for name in self.counts)
+        return rows.groupBy(self.key).agg(*self._totals(), *counts)

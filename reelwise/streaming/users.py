@@ -14,6 +14,7 @@ from reelwise.streaming.run import StreamRun, each_batch
 from reelwise.streaming.running_totals import RunningTotals
 
 _FEATURES_FOLDER = "stream_persona_features"
+_TOTALS_FOLDER = f"{_FEATURES_FOLDER}/user_totals"
 _USER_TOTALS = RunningTotals(
     key=USER,
     key_type="string",
@@ -50,14 +51,14 @@ def stream_persona_features(
         lambda: records("subscriptions", "subscriptions"),
         lambda: records("app_opens", "app_opens"),
     )
-    query = _USER_TOTALS.query(streams, _stored_totals(spark, run.output))
-    run.follow(run.path(_FEATURES_FOLDER), totals=query)
+    query = _USER_TOTALS.query(streams, run.path(_TOTALS_FOLDER))
+    run.follow(run.path(_FEATURES_FOLDER), user_totals=query)
     return read_user_features(spark, run.output)
 
 
 def read_user_features(spark: SparkSession, output: str) -> DataFrame:
     """The features as of the last complete batch of ``stream_persona_features``."""
-    totals = _stored_totals(spark, output).read()
+    totals = _USER_TOTALS.table(spark, f"{output}/{_TOTALS_FOLDER}").read()
     newest = totals.selectExpr("bigint(max(greatest(last_view_day, last_sub_day)))").first()[0]
     today = require_day(newest, "the views or the subscriptions")
     return user_features.features_from_totals(totals, today)
@@ -84,7 +85,3 @@ def stream_current_subscriptions(
     table = MaintainedTable(spark, f"{folder}/pairs", pairs.schema.toDDL(), USER, upsert)
     run.follow(folder, pairs=each_batch(pairs, table.apply))
     return table.read().where(subscriptions.is_current()).drop("cancelled_day")
-
-
-def _stored_totals(spark: SparkSession, output: str) -> MaintainedTable:
-    return _USER_TOTALS.table(spark, f"{output}/{_FEATURES_FOLDER}/totals")

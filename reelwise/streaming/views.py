@@ -88,13 +88,13 @@ def stream_qualified_views(
             "qualified_items": F.when(good, F.col(ITEM)),
         },
     )
-    daily = DAILY_COUNTS.table(spark, f"{folder}/daily_counts")
+    daily = f"{folder}/daily_totals"
     run.follow(
         folder,
-        daily_counts=DAILY_COUNTS.query([records], daily),
+        daily_totals=DAILY_COUNTS.query([records], daily),
         views=append_to(views.where(good), f"{folder}/views"),
     )
-    return daily.read()
+    return DAILY_COUNTS.table(spark, daily).read()
 
 
 def stream_interaction_strength(
