@@ -21,8 +21,11 @@ _DENSE_SHARE = 1 / 500
 
 
 def similarity_parts(pairs: DataFrame, vectors: DataFrame, other: str) -> DataFrame:
-    """Split the cosine of ``content_id`` and ``other`` into title, category and length parts."""
-    for side, key in (("a", ITEM), ("b", other)):
+    """Split the cosine of ``content_id`` and ``other`` into title, category and length parts.
+
+    The pairs leave grouped by ``content_id``, so sums over one item shrink before their shuffle.
+    """
+    for side, key in (("b", other), ("a", ITEM)):
         packed = vectors.select(F.col(ITEM).alias(key), F.struct(*VECTOR).alias(side))
         pairs = pairs.join(packed, key)
     product = " * ".join(f"{v}.weights[array_position({v}.terms, term) - 1]" for v in "ab")

@@ -31,9 +31,9 @@ def score_parts(
     """Each content recommendation's score split by kind of feature, with its closest source."""
     sources = materialize(sources_of(lists, history, neighbors))
     closeness = F.struct(-rounded(SIMILARITY), SOURCE)
-    return (
+    parts = (
         similarity_parts(sources, vectors, SOURCE)
-        .groupBy(*LIST_COLUMNS)
+        .groupBy(USER, RANK)
         .agg(
             F.count("*").alias("sources"),
             F.sum("title_part").alias("title_score"),
@@ -42,6 +42,7 @@ def score_parts(
             F.min_by(SOURCE, closeness).alias("best_source_id"),
         )
     )
+    return lists.select(*LIST_COLUMNS).join(parts, [USER, RANK])
 
 
 def unreachable_items(

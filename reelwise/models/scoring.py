@@ -52,15 +52,12 @@ def first_two(lists: DataFrame, *groups: str) -> DataFrame:
 
 def sources_of(lists: DataFrame, history: DataFrame, neighbors: DataFrame) -> DataFrame:
     """One row for each recommendation and history item that voted for it."""
-    entry = F.struct(RANK, ITEM, SCORE)
-    picks = lists.groupBy(USER).agg(F.sort_array(F.collect_list(entry)).alias("list"))
-    picks = materialize(picks.selectExpr(USER, f"list.{ITEM} AS picks", f"list.{SCORE} AS scores"))
-    voters = history.join(picks, USER)
+    in_order = F.expr(f"sort_array(collect_list(struct({RANK}, {ITEM}))).{ITEM} AS picks")
+    voters = history.join(materialize(lists.groupBy(USER).agg(in_order)), USER)
     return (
         votes_for(voters, neighbors, "picks")
         .withColumn(RANK, F.expr(f"int(array_position(picks, {ITEM}))"))
-        .withColumn(SCORE, F.expr(f"scores[{RANK} - 1]"))
-        .drop("picks", "scores")
+        .drop("picks")
     )
 
 
