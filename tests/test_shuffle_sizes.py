@@ -70,3 +70,10 @@ def test_explanations_are_summed_before_their_shuffle(spark, catalogue, output):
     rows, size = shuffled(spark, lambda: explanations.score_parts(lists, history, model, vectors))
     assert_same_rows([row[:4] for row in rows], lists)
     assert size / len(rows) < 1000
+
+
+def test_neighbour_lists_reach_their_voters_packed(spark):
+    history, model = histories(spark, IDS[:300], 2), neighbors(spark, 1)
+    rows, size = shuffled(spark, lambda: scoring.recommend(history, model, 10))
+    assert len(rows) == 300 * 10
+    assert size / (300 * 2 * 100) < 17
