@@ -1,16 +1,26 @@
 """Operations on neighbour tables, whichever similarity they were built from."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.columns import ITEM, NEIGHBOR, NEIGHBOR_COLUMNS, NEIGHBOR_RANK, SIMILARITY
+from reelwise.models.neighbor_lists import as_lists
+from reelwise.operators.blocks import bucket_count, map_block_pairs, with_bucket
 from reelwise.operators.components import connected_components
+from reelwise.operators.packed import PACKED, unpack
 from reelwise.operators.ranking import best_first, rank_within, top_k
 from reelwise.operators.skew import splittable
 from reelwise.operators.stacking import stack
 from reelwise.session import materialize
+from reelwise.sources import sinks
 
 LINK_RANK = 3
+PREVIOUS_RANK = "previous_rank"
+
+_TYPES = (pa.string(), pa.string(), pa.int32(), pa.float64())
 
 
 def keep_nearest(similarities: DataFrame, k: int) -> DataFrame:
@@ -26,6 +36,26 @@ def reverse(neighbors: DataFrame) -> DataFrame:
     return ranked.select(*NEIGHBOR_COLUMNS)
 
 
+def with_rank_in(neighbors: DataFrame, other: DataFrame, name: str) -> DataFrame:
+    """Add each pair's rank in the ``other`` table, null if it is not there. Both should be saved.
+
+    This is a left join on the pair, but the tables are shuffled as packed lists.
+    """
+    buckets = bucket_count(neighbors.sparkSession, neighbors.select().union(other.select()).count())
+    # Equal similarities take no room.
+    sides = neighbors, other.withColumn(SIMILARITY, F.lit(0.0))
+    lists = (as_lists(side.select(*NEIGHBOR_COLUMNS), packed=True) for side in sides)
+    left, right = (with_bucket(side, ITEM, buckets) for side in lists)
+
+    def look_up(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        ranks = _as_rows(theirs).drop_columns(SIMILARITY).rename_columns([ITEM, NEIGHBOR, name])
+        joined = _as_rows(ours).join(ranks, [ITEM, NEIGHBOR], use_threads=False)
+        return joined.sort_by([(ITEM, "ascending"), (NEIGHBOR_RANK, "ascending")])
+
+    schema = pa.schema([*zip(NEIGHBOR_COLUMNS, _TYPES), (name, pa.int32())])
+    return map_block_pairs(left, right, buckets, look_up, schema)
+
+
 def agreement(by_audience: DataFrame, by_content: DataFrame) -> DataFrame:
     """For each item with audience neighbours, how many of them are content neighbours too."""
     alike = by_content.selectExpr(ITEM, NEIGHBOR, "true AS alike")
@@ -70,3 +100,10 @@ def mutual_groups(items: DataFrame, neighbors: DataFrame, link_rank: int = LINK_
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = members.join(splittable(sizes), "group_id")
     return sized.select(ITEM, "group_id", "group_size", "links")
+
+
+def _as_rows(lists: pa.Table) -> pa.Table:
+    sizes, neighbors, similarities = unpack(lists[PACKED])
+    items = lists[ITEM].take(np.repeat(np.arange(len(sizes)), sizes))
+    ranks = pc.list_flatten(lists[NEIGHBOR_RANK])
+    return pa.table([items, neighbors, ranks, similarities], names=NEIGHBOR_COLUMNS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.columns import ITEM, NEIGHBOR, NEIGHBOR_RANK
+from reelwise.columns import ITEM
 from reelwise.models import catalogue, explanations, neighbor_tables, recommenders
 from reelwise.models import item_features as features
 from reelwise.models.content_neighbors import follow_changes, nearest_by_content
@@ -161,8 +161,8 @@ def content_model_update_job(
         )
         state = {"ledger": ledger, "vectors": vectors, "neighbors": neighbors}
         saved = store.commit(saved.number + 1, state)
-    before = first.read("neighbors").selectExpr(ITEM, NEIGHBOR, f"{NEIGHBOR_RANK} AS previous_rank")
-    return saved.read("neighbors").join(before, [ITEM, NEIGHBOR], "left")
+    now, before = saved.read("neighbors"), first.read("neighbors")
+    return neighbor_tables.with_rank_in(now, before, neighbor_tables.PREVIOUS_RANK)
 
 
 def new_item_features(

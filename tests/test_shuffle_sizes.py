@@ -77,3 +77,13 @@ def test_neighbour_lists_reach_their_voters_packed(spark):
     rows, size = shuffled(spark, lambda: scoring.recommend(history, model, 10))
     assert len(rows) == 300 * 10
     assert size / (300 * 2 * 100) < 17
+
+
+def test_ranks_are_looked_up_list_by_list(spark):
+    now, before = neighbors(spark, 1), neighbors(spark, 2)
+    rows, size = shuffled(spark, lambda: neighbor_tables.with_rank_in(now, before, "earlier"))
+    ranks = {row[:2]: row[2] for row in neighbor_rows(2)}
+    assert sorted(rows) == sorted((*row, ranks.get(row[:2])) for row in neighbor_rows(1))
+    assert size / len(rows) < 20
+    unranked = neighbor_tables.with_rank_in(now, before.limit(0), "earlier")
+    assert unranked.where("earlier IS NULL").count() == len(rows)
