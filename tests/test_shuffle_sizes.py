@@ -87,3 +87,12 @@ def test_ranks_are_looked_up_list_by_list(spark):
     assert size / len(rows) < 20
     unranked = neighbor_tables.with_rank_in(now, before.limit(0), "earlier")
     assert unranked.where("earlier IS NULL").count() == len(rows)
+
+
+def test_tables_are_saved_with_zstandard_unless_the_session_chooses(spark, tmp_path):
+    chooser = spark.newSession()
+    chooser.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    for session, codec in ((spark, "ZSTD"), (chooser, "GZIP")):
+        write_parquet(session.range(9).coalesce(1), str(tmp_path / codec))
+        (file,) = (tmp_path / codec).glob("*.parquet")
+        assert pq.read_metadata(file).row_group(0).column(0).compression == codec
