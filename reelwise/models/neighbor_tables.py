@@ -58,14 +58,13 @@ def with_rank_in(neighbors: DataFrame, other: DataFrame, name: str) -> DataFrame
 
 def agreement(by_audience: DataFrame, by_content: DataFrame) -> DataFrame:
     """For each item with audience neighbours, how many of them are content neighbours too."""
-    alike = by_content.selectExpr(ITEM, NEIGHBOR, "true AS alike")
     return (
-        by_audience.join(alike, [ITEM, NEIGHBOR], "left")
+        with_rank_in(by_audience, by_content, "alike")
         .groupBy(ITEM)
         .agg(
             F.expr("count(*) AS audience_neighbors"),
             F.expr("count(alike) AS shared_neighbors"),
-            F.expr(f"sum(IF(alike, {SIMILARITY}, 0)) / sum({SIMILARITY}) AS explained_share"),
+            F.expr(f"sum(IF(alike > 0, {SIMILARITY}, 0)) / sum({SIMILARITY}) AS explained_share"),
         )
     )
 

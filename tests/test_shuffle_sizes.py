@@ -96,3 +96,11 @@ def test_tables_are_saved_with_zstandard_unless_the_session_chooses(spark, tmp_p
         write_parquet(session.range(9).coalesce(1), str(tmp_path / codec))
         (file,) = (tmp_path / codec).glob("*.parquet")
         assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
+def test_agreement_shuffles_no_row_per_pair(spark):
+    ours, theirs = neighbors(spark, 1), neighbors(spark, 2)
+    rows, size = shuffled(spark, lambda: neighbor_tables.agreement(ours, theirs))
+    shared = {row[:2] for row in neighbor_rows(1)} & {row[:2] for row in neighbor_rows(2)}
+    assert sum(row.shared_neighbors for row in rows) == len(shared)
+    assert size / (len(ITEMS) * 100) < 20
