@@ -104,3 +104,18 @@ def test_agreement_shuffles_no_row_per_pair(spark):
     shared = {row[:2] for row in neighbor_rows(1)} & {row[:2] for row in neighbor_rows(2)}
     assert sum(row.shared_neighbors for row in rows) == len(shared)
     assert size / (len(ITEMS) * 100) < 20
+
+
+def test_histories_are_split_by_persona_once(spark, monkeypatch):
+    joins_again, recommend = [], scoring.recommend
+
+    def recording(history, *others):
+        joins_again.append("Join" in history._jdf.queryExecution().optimizedPlan().toString())
+        return recommend(history, *others)
+
+    monkeypatch.setattr(scoring, "recommend", recording)
+    explorers = literal_frame(spark, zip(IDS[:3]), "adventurer_id string")
+    items = literal_frame(spark, [], "content_id string, genre_id string")
+    lists = hybrid.diversify(histories(spark, IDS[:8], 2), neighbors(spark, 1), explorers, items, 5)
+    assert dict(lists.groupBy("is_explorer").count().collect()) == {True: 3 * 2, False: 5 * 5}
+    assert joins_again == [False, False]
