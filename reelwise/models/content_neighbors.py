@@ -115,7 +115,7 @@ class Shelves:
         n_home = home.count()
         found = materialize(self._visit(queries, home, n_home))
 
-        floors = found.groupBy("query").agg(F.expr(f"max(get(scores, {self._k - 1})) AS floor"))
+        floors = found.groupBy("query").agg(F.max("kth_score").alias("floor"))
         floored = queries.drop("floor").join(floors, "query", "left")
         queries = materialize(floored.fillna(0, "floor"))
         promising = self._promising_tiles(queries, tolerance)
@@ -151,7 +151,8 @@ class Shelves:
         visitors = visits.join(queries.drop("tails"), "query")
         visited = materialize(visits.select(TILE).distinct())
         members = self._places.join(visited, TILE, "left_semi").join(self._items, "item")
-        return tiles.visit_tiles(visitors, count, members, partial(best_in_tile, k=self._k))
+        compare = partial(best_in_tile, k=self._k)
+        return tiles.visit_tiles(visitors, count, members, compare, tiles.PACKED_MATCHES)
 
 
 def _as_visits(probes: DataFrame) -> DataFrame:

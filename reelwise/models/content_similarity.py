@@ -40,8 +40,9 @@ def similarity_parts(pairs: DataFrame, vectors: DataFrame, other: str) -> DataFr
 
 
 def best_in_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each visitor's ``k`` most similar other members, of those with positive similarity."""
-    return tiles.best_matches(_cosines(visitors, members), visitors, members, k, above=0.0)
+    """Each visitor's ``k`` most similar other members, of those with positive similarity, packed."""
+    matches = tiles.best_matches(_cosines(visitors, members), visitors, members, k, above=0.0)
+    return tiles.pack_matches(matches, k)
 
 
 class _Entries(NamedTuple):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.numbers import TIE_MARGIN
 from reelwise.operators.arrays import encode, leaders, list_lengths, runs
 from reelwise.operators.blocks import BUCKET, bucket_count, map_block_pairs, map_blocks, with_bucket
+from reelwise.operators.packed import PACKED, PACKED_TYPE, Entries, pack, unpack
 from reelwise.operators.ranking import with_position
 from reelwise.operators.skew import SHARD, shard_hot_keys
 from reelwise.session import full_width, materialize
@@ -32,6 +33,7 @@ _SCORES_PER_STRIPE = 65_536
 MATCHES = pa.schema(
     {"query": pa.string(), "items": pa.list_(pa.string()), "scores": pa.list_(pa.float64())}
 )
+PACKED_MATCHES = pa.schema({"query": pa.string(), "kth_score": pa.float64(), PACKED: PACKED_TYPE})
 
 
 def cut_into_tiles(members: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
@@ -87,8 +89,18 @@ def visit_tiles(
     return map_block_pairs(left, right, width, compare_block, schema, [TILE, SHARD])
 
 
+def pack_matches(matches: pa.Table, k: int) -> pa.Table:
+    """Matches as ``PACKED_MATCHES``. A visit that found fewer than ``k`` has no ``kth_score``."""
+    items, scores = (matches[name].combine_chunks() for name in ("items", "scores"))
+    kth_scores = pc.list_slice(scores, k - 1, k, return_fixed_size_list=True).flatten()
+    return pa.table([matches["query"], kth_scores, pack(items, scores)], PACKED_MATCHES.names)
+
+
 def merge_matches(matches: DataFrame, visit_count: int, k: int) -> DataFrame:
-    """Each query's ``k`` best distinct items over all its visits, in one row and best first."""
+    """Each query's ``k`` best distinct items over all its visits, in one row and best first.
+
+    The matches may be packed; the result is not.
+    """
     buckets = bucket_count(matches.sparkSession, visit_count * k)
     by_query = with_bucket(matches, "query", buckets)
     return map_blocks(by_query, buckets, partial(_merge, k=k), MATCHES)
@@ -164,10 +176,17 @@ def _as_matches(
 
 
 def _merge(matches: pa.Table, k: int) -> pa.Table:
+    sizes, found, scores = _entries(matches)
     queries, (rows,) = encode(matches["query"])
-    items, (columns,) = encode(pc.list_flatten(matches["items"]))
-    cells = np.repeat(rows, list_lengths(matches["items"])) * len(items) + columns
+    items, (columns,) = encode(found)
+    cells = np.repeat(rows, sizes) * len(items) + columns
     order = np.argsort(cells)
     once = order[runs(cells[order])[0]]
-    scores = pc.list_flatten(matches["scores"]).to_numpy()
     return _as_matches(queries, cells[once] // len(items), items, columns[once], scores[once], k)
+
+
+def _entries(matches: pa.Table) -> Entries:
+    if PACKED in matches.column_names:
+        return unpack(matches[PACKED])
+    items, scores = (pc.list_flatten(matches[name]) for name in ("items", "scores"))
+    return Entries(list_lengths(matches["items"]), items, scores.to_numpy())

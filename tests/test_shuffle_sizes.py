@@ -106,6 +106,16 @@ def test_agreement_shuffles_no_row_per_pair(spark):
     assert size / (len(ITEMS) * 100) < 20
 
 
+def test_content_matches_leave_their_tile_packed(spark, catalogue, output):
+    vectors = tables.item_vectors(Run(spark, catalogue, output)).orderBy("content_id")
+    tile = vectors.selectExpr("*", "content_id query", "content_id item", "0D floor").toArrow()
+    matches = best_in_tile(tile, tile, 100)
+    assert matches.num_rows == len(IDS)
+    assert matches.nbytes / (len(IDS) * 100) < 13
+    assert matches["kth_score"].null_count == 0
+    assert best_in_tile(tile, tile[:50], 100)["kth_score"].null_count == len(IDS)
+
+
 def test_histories_are_split_by_persona_once(spark, monkeypatch):
     joins_again, recommend = [], scoring.recommend
 
