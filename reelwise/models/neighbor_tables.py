@@ -71,9 +71,11 @@ def agreement(by_audience: DataFrame, by_content: DataFrame) -> DataFrame:
 
 def replace_lists(saved: DataFrame, items: DataFrame, fresh: DataFrame) -> DataFrame:
     """The saved table with fresh lists for ``items``, and each pair's ``previous_rank``."""
-    saved = saved.select(*NEIGHBOR_COLUMNS, F.col(NEIGHBOR_RANK).alias("previous_rank"))
-    compared = fresh.join(saved.select(ITEM, NEIGHBOR, "previous_rank"), [ITEM, NEIGHBOR], "left")
-    return stack([saved.join(items, ITEM, "left_anti"), compared])
+    # Nearly all lists are usually replaced, so the few others are picked out by their ids.
+    listed = saved.where(f"{NEIGHBOR_RANK} = 1").select(ITEM)
+    kept = saved.join(sinks.saved(listed.join(items, ITEM, "left_anti")), ITEM, "left_semi")
+    kept = kept.select(*NEIGHBOR_COLUMNS, F.col(NEIGHBOR_RANK).alias(PREVIOUS_RANK))
+    return stack([kept, with_rank_in(sinks.saved(fresh), saved, PREVIOUS_RANK)])
 
 
 def mutual_groups(items: DataFrame, neighbors: DataFrame, link_rank: int = LINK_RANK) -> DataFrame:

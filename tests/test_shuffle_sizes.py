@@ -116,6 +116,17 @@ def test_content_matches_leave_their_tile_packed(spark, catalogue, output):
     assert best_in_tile(tile, tile[:50], 100)["kth_score"].null_count == len(IDS)
 
 
+def test_replaced_lists_shuffle_no_row_per_pair(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1k")
+    before, stale = neighbors(spark, 2), literal_frame(spark, zip(ITEMS[1:]), "content_id string")
+    fresh = neighbors(spark, 1).where(f"content_id != '{ITEMS[0]}'")
+    rows, size = shuffled(spark, lambda: neighbor_tables.replace_lists(before, stale, fresh))
+    ranks = {row[:2]: row[2] for row in neighbor_rows(2)}
+    expected = neighbor_rows(2)[:100] + neighbor_rows(1)[100:]
+    assert sorted(rows) == sorted((*row, ranks.get(row[:2])) for row in expected)
+    assert size / len(rows) < 25
+
+
 def test_histories_are_split_by_persona_once(spark, monkeypatch):
     joins_again, recommend = [], scoring.recommend
 
