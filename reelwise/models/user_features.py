@@ -1,10 +1,11 @@
 """The 13 engagement features of a user, and their scaling for clustering.
 
 All features derive from totals that combine across any split of the logs, which batch and streaming
-jobs share. Spark counts distinct values by first grouping on user and value, so even the busiest
-account is spread over many tasks.
+jobs share. A usual user's rows are shuffled once, and their distinct values gathered in sets. Those
+of a busy account are first grouped on user and value, which spreads it over many tasks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from reelwise.columns import DAY, PLAYLIST, PUBLISHER, RATIO, SECONDS, USER
 from reelwise.functions.numbers import double_literal, finite
 from reelwise.operators.stacking import stack
+from reelwise.session import full_width
+from reelwise.sources.sinks import saved
 
 FEATURES = (
     "views_total",
@@ -35,6 +38,9 @@ CANCELS = "cancels_total"
 
 VIEW_COLUMNS = (USER, PUBLISHER, PLAYLIST, SECONDS, RATIO, DAY)
 
+# A user with more rows than this in all logs together is a busy account.
+BUSY_ROWS = 50_000
+
 # For each log, the features that count distinct values and the columns they count.
 DISTINCT_COUNTS = {
     "views": {
@@ -83,19 +89,32 @@ def engagement_features(
 ) -> DataFrame:
     """One row per user in any of the logs or ``further_users``. Recency counts from ``today``."""
     logs = {"views": views, "subscriptions": subscriptions, "app_opens": app_opens}
+    logs = {log: rows.dropna(subset=[USER]) for log, rows in logs.items()}
+    counts = stack(rows.select(USER) for rows in logs.values()).groupBy(USER).count()
+    busy = F.broadcast(saved(counts.where(f"count > {BUSY_ROWS}").select(USER)))
+    has_busy = not busy.isEmpty()
+
     per_log = [] if further_users is None else [further_users]
     for log, rows in logs.items():
-        totals = [
-            F.call_function(TOTALS[name], value).alias(name)
-            for name, value in row_totals(log).items()
-        ]
-        distinct = [
-            F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS[log].items()
-        ]
-        per_log.append(rows.dropna(subset=[USER]).groupBy(USER).agg(*totals, *distinct))
+        if has_busy:
+            per_log.append(_user_totals(rows.join(busy, USER, "left_semi"), log, F.count_distinct))
+            rows = rows.join(busy, USER, "left_anti")
+        together = rows.repartition(full_width(rows.sparkSession), USER)
+        per_log.append(_user_totals(together, log, _set_size))
     return features_from_totals(stack(per_log), today)
 
 
+def _user_totals(rows: DataFrame, log: str, count_distinct: Callable[[str], Column]) -> DataFrame:
+    amounts = row_totals(log).items()
+    totals = [F.call_function(TOTALS[name], value).alias(name) for name, value in amounts]
+    distinct = [count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS[log].items()]
+    return rows.groupBy(USER).agg(*totals, *distinct)
+
+
+def _set_size(column: str) -> Column:
+    return F.size(F.collect_set(column))
+
+
 def features_from_totals(partial_totals: DataFrame, today: int | str) -> DataFrame:
     """Combine rows of ``TOTALS`` and distinct counts, null where unknown, into the features.
 

@@ -127,6 +127,25 @@ def test_replaced_lists_shuffle_no_row_per_pair(spark, set_conf):
     assert size / len(rows) < 25
 
 
+def test_a_view_is_shuffled_once_for_all_features(spark, tmp_path, output):
+    draw = random.Random(1)
+    views = [
+        view(user, "i", draw.random(), draw.randrange(365), *draw.sample(IDS, 2))
+        for user in draw.choices(IDS, k=20_000)
+    ]
+    source = write_tables(tmp_path, train_views=views, subscriptions=[], app_opens=[])
+    logs = map(Run(spark, source, output).read, ("train_views", "subscriptions", "app_opens"))
+    rows, size = shuffled(spark, lambda: user_features.engagement_features(*logs, 365))
+    assert sum(row.views_total for row in rows) == len(views)
+    assert size / len(views) < 45
+
+
+def test_busy_accounts_get_the_same_features(spark, awkward, output, monkeypatch):
+    monkeypatch.setattr(user_features, "BUSY_ROWS", 30)
+    features = segments.persona_features(spark, awkward, output)
+    assert_matches_definition(features, connect(awkward), "persona_features")
+
+
 def test_histories_are_split_by_persona_once(spark, monkeypatch):
     joins_again, recommend = [], scoring.recommend
 
