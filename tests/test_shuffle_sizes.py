@@ -146,6 +146,13 @@ def test_busy_accounts_get_the_same_features(spark, awkward, output, monkeypatch
     assert_matches_definition(features, connect(awkward), "persona_features")
 
 
+def test_baskets_reach_their_items_packed(spark):
+    strengths = histories(spark, IDS, 20)
+    rows, size = shuffled(spark, lambda: nearest_by_audience(strengths, 5))
+    assert len(rows) == len(ITEMS) * 5
+    assert size / (len(IDS) * 20) < 90
+
+
 def test_histories_are_split_by_persona_once(spark, monkeypatch):
     joins_again, recommend = [], scoring.recommend
 
