@@ -8,10 +8,9 @@ import pytest
 
 from reelwise.models import explanations, hybrid, neighbor_tables, scoring, user_features
 from reelwise.models.audience_neighbors import nearest_by_audience
-from reelwise.models.content_similarity import best_in_tile
+from reelwise.models.content_similarity import best_in_tile, similarity_parts
 from reelwise.plans import segments, tables
 from reelwise.plans.run import Run
-from reelwise.session import SHUFFLE_CLEANUP
 from reelwise.sources.sinks import literal_frame, saved, write_parquet
 from tests.made_up import item, view, write_tables
 from tests.support import assert_matches_definition, assert_same_rows, connect
@@ -26,15 +25,14 @@ ITEMS = IDS[:300]
 NEIGHBORS = "content_id string, neighbor_content_id string, neighbor_rank int, similarity double"
 
 
-def shuffled(spark, build) -> tuple[list, int]:
-    """The rows of the frame that ``build`` returns, and the bytes shuffled on the way."""
-    before = shuffle_files(spark)
-    spark.conf.set(SHUFFLE_CLEANUP, "false")
-    try:
-        frame = build()
-        return frame.collect(), sum(path.stat().st_size for path in shuffle_files(spark) - before)
-    finally:
-        spark.conf.unset(SHUFFLE_CLEANUP)
+def shuffled(frame) -> tuple[list, int]:
+    """A frame's rows, and the bytes that its own plan shuffles.
+
+    The frame keeps those files alive, whereas garbage collection may remove any of earlier steps.
+    """
+    before = shuffle_files(frame.sparkSession)
+    rows = frame.collect()
+    return rows, sum(path.stat().st_size for path in shuffle_files(frame.sparkSession) - before)
 
 
 def neighbor_rows(seed: int) -> list[tuple]:
@@ -63,25 +61,32 @@ def catalogue(tmp_path) -> str:
     return write_tables(tmp_path, content_metadata=rows)
 
 
-def test_explanations_are_summed_before_their_shuffle(spark, catalogue, output):
+def test_explanations_are_summed_before_their_shuffle(spark, catalogue, output, set_conf):
     history, model = histories(spark, IDS[:300], 60), neighbors(spark, 1)
     lists = saved(scoring.recommend(history, model, 10))
     vectors = tables.item_vectors(Run(spark, catalogue, output))
-    rows, size = shuffled(spark, lambda: explanations.score_parts(lists, history, model, vectors))
+    rows, size = shuffled(explanations.score_parts(lists, history, model, vectors))
     assert_same_rows([row[:4] for row in rows], lists)
     assert size / len(rows) < 1000
 
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sources = scoring.sources_of(lists, history, model)
+    parts = similarity_parts(sources, vectors, "source_content_id")
+    tasks = parts.selectExpr("content_id", "spark_partition_id()").distinct()
+    assert tasks.count() == len({row.content_id for row in rows})
+    assert "score" not in sources.columns
+
 
 def test_neighbour_lists_reach_their_voters_packed(spark):
     history, model = histories(spark, IDS[:300], 2), neighbors(spark, 1)
-    rows, size = shuffled(spark, lambda: scoring.recommend(history, model, 10))
+    rows, size = shuffled(scoring.recommend(history, model, 10))
     assert len(rows) == 300 * 10
     assert size / (300 * 2 * 100) < 17
 
 
 def test_ranks_are_looked_up_list_by_list(spark):
     now, before = neighbors(spark, 1), neighbors(spark, 2)
-    rows, size = shuffled(spark, lambda: neighbor_tables.with_rank_in(now, before, "earlier"))
+    rows, size = shuffled(neighbor_tables.with_rank_in(now, before, "earlier"))
     ranks = {row[:2]: row[2] for row in neighbor_rows(2)}
     assert sorted(rows) == sorted((*row, ranks.get(row[:2])) for row in neighbor_rows(1))
     assert size / len(rows) < 20
@@ -100,7 +105,7 @@ def test_tables_are_saved_with_zstandard_unless_the_session_chooses(spark, tmp_p
 
 def test_agreement_shuffles_no_row_per_pair(spark):
     ours, theirs = neighbors(spark, 1), neighbors(spark, 2)
-    rows, size = shuffled(spark, lambda: neighbor_tables.agreement(ours, theirs))
+    rows, size = shuffled(neighbor_tables.agreement(ours, theirs))
     shared = {row[:2] for row in neighbor_rows(1)} & {row[:2] for row in neighbor_rows(2)}
     assert sum(row.shared_neighbors for row in rows) == len(shared)
     assert size / (len(ITEMS) * 100) < 20
@@ -120,7 +125,7 @@ def test_replaced_lists_shuffle_no_row_per_pair(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "1k")
     before, stale = neighbors(spark, 2), literal_frame(spark, zip(ITEMS[1:]), "content_id string")
     fresh = neighbors(spark, 1).where(f"content_id != '{ITEMS[0]}'")
-    rows, size = shuffled(spark, lambda: neighbor_tables.replace_lists(before, stale, fresh))
+    rows, size = shuffled(neighbor_tables.replace_lists(before, stale, fresh))
     ranks = {row[:2]: row[2] for row in neighbor_rows(2)}
     expected = neighbor_rows(2)[:100] + neighbor_rows(1)[100:]
     assert sorted(rows) == sorted((*row, ranks.get(row[:2])) for row in expected)
@@ -135,7 +140,7 @@ def test_a_view_is_shuffled_once_for_all_features(spark, tmp_path, output):
     ]
     source = write_tables(tmp_path, train_views=views, subscriptions=[], app_opens=[])
     logs = map(Run(spark, source, output).read, ("train_views", "subscriptions", "app_opens"))
-    rows, size = shuffled(spark, lambda: user_features.engagement_features(*logs, 365))
+    rows, size = shuffled(user_features.engagement_features(*logs, 365))
     assert sum(row.views_total for row in rows) == len(views)
     assert size / len(views) < 45
 
@@ -148,9 +153,9 @@ def test_busy_accounts_get_the_same_features(spark, awkward, output, monkeypatch
 
 def test_baskets_reach_their_items_packed(spark):
     strengths = histories(spark, IDS, 20)
-    rows, size = shuffled(spark, lambda: nearest_by_audience(strengths, 5))
+    rows, size = shuffled(nearest_by_audience(strengths, 5))
     assert len(rows) == len(ITEMS) * 5
-    assert size / (len(IDS) * 20) < 90
+    assert size / (len(IDS) * 20) < 66
 
 
 def test_histories_are_split_by_persona_once(spark, monkeypatch):
