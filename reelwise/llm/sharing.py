@@ -1,28 +1,9 @@
-"""How sets of hashes and fitted models reach the executors."""
+"""How fitted models reach the executors."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-_BITS_PER_HASH = 16
-_MAX_BITMAP_WORDS = 2**20
-
-
-def may_be_among(known: DataFrame, column: str) -> Column:
-    """True if a row's 64-bit hash is in that column of a saved table, and mostly false if not.
-
-    The hashes are shared as a bitmap of at most 8 MB, which thins out rows before a join shuffles
-    them. With billions of hashes it lets everything pass, and the join alone decides.
-    """
-    n_words = min(known.count() * _BITS_PER_HASH // 64 + 1, _MAX_BITMAP_WORDS)
-    word, bit = f"pmod(shiftright({column}, 6), {n_words})", f"int({column} & 63)"
-    blank = known.sparkSession.range(n_words).selectExpr("id AS word", "0L AS bits")
-    marks = blank.union(known.selectExpr(word, f"shiftleft(1L, {bit})"))
-    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    bitmap = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
-    return F.bit_get(bitmap[F.expr(word)], F.expr(bit)) == 1
+from pyspark.sql import SparkSession
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:

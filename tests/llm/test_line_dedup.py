@@ -12,6 +12,7 @@ from reelwise.llm import queries
 from reelwise.llm.line_dedup import drop_template_lines
 from tests.llm.support import ODD_TEXTS, documents, executed_plan, prose, stored_rows, with_clashing
 from tests.support import assert_same_rows, data_folder
+from tests.test_shuffle_sizes import shuffled
 
 
 def plain_parse(line: str) -> tuple[tuple, tuple]:
@@ -114,3 +115,12 @@ def test_nulls_repeats_long_texts_clashing_columns_and_no_rows(spark):
     expected = [*enumerate([*texts[:-1], long]), (None, "mine"), (None, "mine")]
     assert_same_rows(found.select("doc_id", "text", "row"), [(*row, "theirs") for row in expected])
     assert drop_template_lines(documents(spark, [])).isEmpty()
+
+
+def test_texts_that_keep_their_lines_are_not_shuffled(spark, without_broadcasts):
+    draw = random.Random(6)
+    own = [prose(draw, 500 + at) for at in range(200)]
+    texts = [*own[:-5], *(f"{text}\nthe end" for text in own[-5:])]
+    rows, size = shuffled(drop_template_lines(documents(spark, texts), keep_first=False))
+    assert sorted((row.doc_id, row.text) for row in rows) == list(enumerate(own))
+    assert size < sum(map(len, texts)) / 8
