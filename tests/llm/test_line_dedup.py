@@ -8,6 +8,7 @@ from itertools import groupby
 
 import pytest
 
+import corpus_pipeline
 from reelwise.llm import queries
 from reelwise.llm.line_dedup import drop_template_lines
 from tests.llm.support import ODD_TEXTS, documents, executed_plan, prose, stored_rows, with_clashing
@@ -124,3 +125,10 @@ def test_texts_that_keep_their_lines_are_not_shuffled(spark, without_broadcasts)
     rows, size = shuffled(drop_template_lines(documents(spark, texts), keep_first=False))
     assert sorted((row.doc_id, row.text) for row in rows) == list(enumerate(own))
     assert size < sum(map(len, texts)) / 8
+
+
+def test_the_pipeline_stage_broadcasts_no_table_that_grows_with_the_corpus(spark):
+    docs = documents(spark, [f"{word}\nthe end" for word in ("one", "two", "three")])
+    found = corpus_pipeline.drop_recurring_lines(spark, docs.selectExpr("*", "0L AS n_chars"), "")
+    assert "BroadcastExchange" not in executed_plan(found)
+    assert_same_rows(found, [(0, "one\nthe end", 11), (1, "two", 3), (2, "three", 5)])
