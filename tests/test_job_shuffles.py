@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reelwise.models import reranking
+from reelwise.models import evaluation, reranking
 from reelwise.plans import tables
 from reelwise.sources.sinks import literal_frame, saved
 from tests.test_shuffle_sizes import IDS, ITEMS, shuffled
@@ -45,3 +45,9 @@ def test_user_vectors_are_not_shuffled_with_each_candidate(spark, lists, pairs):
 
     labelled = [(*row[3:], row[:2] in RELEVANT) for row in rows]
     assert sorted(reranking.examples(*parts, pairs).collect()) == sorted(labelled)
+
+
+def test_hits_are_marked_without_shuffling_the_misses(lists, pairs):
+    rows, size = shuffled(evaluation.mark_hits(lists, pairs))
+    assert sorted(rows) == sorted((*row, (row[1], row[3]) in RELEVANT) for row in OFFERS)
+    assert size / len(OFFERS) < 5
