@@ -51,3 +51,12 @@ def test_hits_are_marked_without_shuffling_the_misses(lists, pairs):
     rows, size = shuffled(evaluation.mark_hits(lists, pairs))
     assert sorted(rows) == sorted((*row, (row[1], row[3]) in RELEVANT) for row in OFFERS)
     assert size / len(OFFERS) < 5
+
+
+def test_metrics_shuffle_few_of_the_misses(lists, pairs):
+    users = pairs.selectExpr("adventurer_id", "1 AS relevant_items")
+    rows, size = shuffled(evaluation.ranking_metrics(lists, tables.MODELS, pairs, users, 10))
+    hits = [row[0] for row in OFFERS if (row[1], row[3]) in RELEVANT]
+    rates = {model: hits.count(model) / len(USERS) for model in tables.MODELS}
+    assert {row.model: row.hit_rate for row in rows} == pytest.approx(rates)
+    assert size / len(OFFERS) < 7
