@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwise.session import full_width
-
 BUCKET = "bucket"
 # A block that expands to this many values takes about a hundred megabytes at its peak.
 VALUES_PER_BLOCK = 1_000_000
@@ -65,6 +63,11 @@ def map_block_pairs(
 
 
 def _grouped(frame: DataFrame, buckets: int, keys: Sequence[str] = ()) -> GroupedData:
-    tasks = max(min(buckets, full_width(frame.sparkSession)), ceil(buckets / BLOCKS_PER_TASK))
+    """The blocks in as few tasks as keep all cores busy; a bucket cut by ``keys`` gets its own.
+
+    Copies of a row that go to the same task lie side by side, where compression removes them.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = buckets if keys else min(buckets, cores * ceil(buckets / BLOCKS_PER_TASK / cores))
     # Fresh column ids let both sides of a cogroup derive from the same frame.
     return frame.toDF(*frame.columns).repartitionById(tasks, BUCKET).groupBy(BUCKET, *keys)

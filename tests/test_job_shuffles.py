@@ -4,10 +4,11 @@ import random
 
 import pytest
 
-from reelwise.models import evaluation, reranking
+from reelwise.models import evaluation, reranking, scoring
+from reelwise.operators import blocks
 from reelwise.plans import tables
 from reelwise.sources.sinks import literal_frame, saved
-from tests.test_shuffle_sizes import IDS, ITEMS, shuffled
+from tests.test_shuffle_sizes import IDS, ITEMS, histories, neighbors, shuffled
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -60,3 +61,12 @@ def test_metrics_shuffle_few_of_the_misses(lists, pairs):
     rates = {model: hits.count(model) / len(USERS) for model in tables.MODELS}
     assert {row.model: row.hit_rate for row in rows} == pytest.approx(rates)
     assert size / len(OFFERS) < 7
+
+
+def test_more_shuffle_partitions_make_no_more_copies_of_a_list(spark, set_conf, monkeypatch):
+    monkeypatch.setattr(blocks, "VALUES_PER_BLOCK", 40_000)
+    history, model = histories(spark, IDS, 10), neighbors(spark, 1)
+    set_conf("spark.sql.shuffle.partitions", "64")
+    rows, size = shuffled(scoring.recommend(history, model, 10))
+    assert len(rows) == len(IDS) * 10
+    assert size / (len(IDS) * 10 * 100) < 3
