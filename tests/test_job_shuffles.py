@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reelwise.models import evaluation, reranking, scoring
+from reelwise.models import content_neighbors, evaluation, reranking, scoring
 from reelwise.operators import blocks
 from reelwise.plans import tables
 from reelwise.sources.sinks import literal_frame, saved
@@ -70,3 +70,15 @@ def test_more_shuffle_partitions_make_no_more_copies_of_a_list(spark, set_conf,
     rows, size = shuffled(scoring.recommend(history, model, 10))
     assert len(rows) == len(IDS) * 10
     assert size / (len(IDS) * 10 * 100) < 3
+
+
+def test_probes_that_find_no_tile_are_not_shuffled(spark):
+    ones = "n_categories slack radius norm".split()
+    probes = spark.range(50_000).selectExpr(
+        "id AS query", "xxhash64(id) AS key", "1 AS pattern", *(f"1D AS {name}" for name in ones)
+    )
+    ones = "titled least_radius greatest_radius tile_slack".split()
+    directory = spark.range(500).selectExpr("xxhash64(id) key", *(f"1D {name}" for name in ones))
+    rows, size = shuffled(content_neighbors._with_bounds(probes, saved(directory)))
+    assert sorted(row.query for row in rows) == list(range(500))
+    assert size / 50_000 < 4
