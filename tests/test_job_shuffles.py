@@ -4,10 +4,13 @@ import random
 
 import pytest
 
+from reelwise.errors import InvalidListsError
 from reelwise.models import content_neighbors, evaluation, reranking, scoring
 from reelwise.operators import blocks
 from reelwise.plans import tables
+from reelwise.session import SHUFFLE_CLEANUP
 from reelwise.sources.sinks import literal_frame, saved
+from tests.test_shuffle_files import shuffle_files
 from tests.test_shuffle_sizes import IDS, ITEMS, histories, neighbors, shuffled
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -82,3 +85,24 @@ def test_probes_that_find_no_tile_are_not_shuffled(spark):
     rows, size = shuffled(content_neighbors._with_bounds(probes, saved(directory)))
     assert sorted(row.query for row in rows) == list(range(500))
     assert size / 50_000 < 4
+
+
+def test_sound_lists_are_cleared_with_a_row_each(spark):
+    keeper = spark.newSession()
+    keeper.conf.set(SHUFFLE_CLEANUP, "false")
+    before = shuffle_files(spark)
+    evaluation.check_lists(literal_frame(keeper, OFFERS, LISTS))
+    assert sum(path.stat().st_size for path in shuffle_files(spark) - before) / len(OFFERS) < 12
+
+
+def test_long_lists_are_checked_whole(spark):
+    rows = [("cf", "u", rank, pick, 1.0) for rank, pick in enumerate(ITEMS, 1)]
+    evaluation.check_lists(literal_frame(spark, rows, LISTS))
+    faults = {
+        "rec_rank 200 twice": ("u", 200, "new"),
+        f"content_id {ITEMS[0]} twice": ("u", 400, ITEMS[0]),
+        "None has a row with a null": (None, 1, "new"),
+    }
+    for message, row in faults.items():
+        with pytest.raises(InvalidListsError, match=message):
+            evaluation.check_lists(literal_frame(spark, [*rows, ("cf", *row, 1.0)], LISTS))
