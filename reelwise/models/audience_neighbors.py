@@ -39,18 +39,19 @@ def nearest_by_audience(strengths: DataFrame, k: int, only: DataFrame | None = N
     ``strengths`` is read several times and should be saved. ``only`` limits the items whose lists
     are made; all items remain possible neighbours.
     """
-    heavy = strengths.groupBy(USER).count().where(f"count > {HEAVY_ITEMS}")
+    lengths = saved(strengths.groupBy(USER).agg(F.count("*").alias("length")))
+    heavy = lengths.where(f"length > {HEAVY_ITEMS}")
     sized, heaviest = concurrently(
         strengths.sparkSession,
-        lambda: materialize(co_viewing.with_lengths(strengths)),
-        heavy.orderBy(F.desc("count"), USER).limit(DENSE_USERS).collect,
+        lambda: materialize(strengths.join(lengths.hint("merge"), USER)),
+        heavy.orderBy(F.desc("length"), USER).limit(DENSE_USERS).collect,
     )
     fits = f"max(length) <= {HEAVY_ITEMS} AND sum(length) <= {blocks.VALUES_PER_BLOCK // 4} AS fits"
-    loads = sized.groupBy(ITEM).agg(F.sum("length").alias("products"), F.expr(fits))
-    norms = strengths.groupBy(ITEM).agg(F.expr(co_viewing.NORM))
-    # Saved first, or Spark would pick the wanted items from all rows instead of from their sums.
-    wanted = loads if only is None else _limited_to(materialize(loads), only)
-    loads = materialize(norms.join(wanted, ITEM, "left"))
+    totals = F.expr(co_viewing.NORM), F.sum("length").alias("products"), F.expr(fits)
+    loads = materialize(sized.groupBy(ITEM).agg(*totals))
+    if only is not None:
+        wanted = _limited_to(loads.drop("norm"), only)
+        loads = materialize(loads.select(ITEM, "norm").join(wanted, ITEM, "left"))
     products = dict(loads.groupBy("fits").sum("products").collect())
     described = sized.join(loads, ITEM)
     routed = materialize(described.selectExpr(USER, ITEM, "length", co_viewing.WEIGHT, "fits"))

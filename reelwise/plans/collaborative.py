@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.columns import ITEM, LIST_COLUMNS, USER
+from reelwise.functions.engagement import qualifies
 from reelwise.models import explanations, interactions, neighbor_tables, scoring
 from reelwise.models.audience_leaders import approximately_nearest
 from reelwise.models.audience_neighbors import nearest_by_audience, stale_items
@@ -160,5 +161,8 @@ def neighbor_agreement(
 def never_viewed(run: Run) -> DataFrame:
     """The collaborative lists without the items viewed in either split. They are not refilled."""
     run.check(tables.cf_lists, test_views=[USER, ITEM])
-    seen = interactions.seen_pairs(run.all_views(USER, ITEM))
+    # A list never holds an item of which its user has a qualified train view.
+    is_barred = qualifies(run.settings.threshold).eqNullSafe(True)
+    sampled = run.read("train_views", *tables.FEEDBACK).where(~is_barred).select(USER, ITEM)
+    seen = interactions.seen_pairs(sampled.union(run.read("test_views", USER, ITEM)))
     return scoring.without_seen(tables.cf_lists(run), seen).select(*LIST_COLUMNS, "original_rank")

@@ -7,9 +7,10 @@ import pytest
 from reelwise.errors import InvalidListsError
 from reelwise.models import content_neighbors, evaluation, reranking, scoring
 from reelwise.operators import blocks
-from reelwise.plans import tables
+from reelwise.plans import collaborative, tables
 from reelwise.session import SHUFFLE_CLEANUP
 from reelwise.sources.sinks import literal_frame, saved
+from tests.made_up import view, write_tables
 from tests.test_shuffle_files import shuffle_files
 from tests.test_shuffle_sizes import IDS, ITEMS, histories, neighbors, shuffled
 
@@ -106,3 +107,13 @@ def test_long_lists_are_checked_whole(spark):
     for message, row in faults.items():
         with pytest.raises(InvalidListsError, match=message):
             evaluation.check_lists(literal_frame(spark, [*rows, ("cf", *row, 1.0)], LISTS))
+
+
+def test_finished_views_are_not_shuffled_to_filter_the_lists(spark, tmp_path, output):
+    finished = [view(user, own, 1.0) for user in USERS for own in ITEMS[:40]]
+    train = [view(user, own, 1.0) for user, own in zip("uuuuuv", "abcdea")]
+    train += [view("v", "b", 0.0), view("v", "c", None), *finished]
+    source = write_tables(tmp_path, train_views=train, test_views=[view("v", "d", 1.0)])
+    rows, size = shuffled(collaborative.cf_recs_never_viewed(spark, source, output))
+    assert [(*row[:3], row.original_rank) for row in rows] == [("v", 1, "e", 4)]
+    assert size / len(finished) < 2
