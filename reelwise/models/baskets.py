@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.columns import ITEM, NEIGHBOR_COLUMNS, USER
-from reelwise.operators.arrays import factorize, leaders, ranges, runs, steps
+from reelwise.operators.arrays import factorize, leaders, list_lengths, ranges, runs, steps
 from reelwise.operators.blocks import bucket_count, map_blocks, with_bucket
 from reelwise.operators.packed import PACKED, PACKED_DDL, pack, unpack
 from reelwise.session import full_width
 
 _NEIGHBORS = pa.schema(zip(NEIGHBOR_COLUMNS, (pa.string(), pa.string(), pa.int32(), pa.float64())))
+# Read as a double, a whole number below this is far less than any weight, so none is mistaken.
+_SHORT_FORMS = 2**52
 
 
 def nearest_in_baskets(weights: DataFrame, is_wanted: str, products: int, k: int) -> DataFrame:
@@ -45,16 +47,35 @@ def nearest_in_baskets(weights: DataFrame, is_wanted: str, products: int, k: int
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        packed = pack(batch["items"], batch["weights"])
+        bounds = np.append(0, np.cumsum(list_lengths(batch["weights"])))
+        weights = _shortened(batch["weights"].flatten().to_numpy())
+        packed = pack(batch["items"], pa.ListArray.from_arrays(bounds, weights))
         yield batch.select(["items", "wanted"]).append_column(PACKED, packed)
 
 
+def _shortened(weights: np.ndarray) -> np.ndarray:
+    """The weights in a form that packs into few bytes and is restored bit for bit.
+
+    The weight of one or two views is 2 over the root of a small whole number, which stands for it.
+    """
+    wholes = np.clip(np.rint(4 / np.square(weights)), 1, _SHORT_FORMS - 1)
+    is_exact = 2 / np.sqrt(wholes) == weights
+    return np.where(is_exact, wholes.astype(np.uint64), weights.view(np.uint64)).view(float)
+
+
+def _restored(shortened: np.ndarray) -> np.ndarray:
+    wholes = shortened.view(np.uint64)
+    is_short = (wholes > 0) & (wholes < _SHORT_FORMS)
+    return np.divide(2, np.sqrt(wholes), out=shortened.copy(), where=is_short)
+
+
 def _nearest(baskets: pa.Table, k: int) -> pa.Table:
     """Sum a bucket's products by item and partner, for a few whole items at a time.
 
     Each basket was sent for the item at its ``place``.
     """
-    sizes, items, partner_weights = unpack(baskets[PACKED])
+    sizes, items, shortened = unpack(baskets[PACKED])
+    partner_weights = _restored(shortened)
     ids, (partners,) = factorize(items)
     starts = np.cumsum(sizes) - sizes
     own = starts + baskets["place"].to_numpy()
