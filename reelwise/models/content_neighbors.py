@@ -8,7 +8,8 @@ short cut. The search uses bounds instead.
 1. Items are filed on four shelves: one for each two of studio, genre and language, and one by
    length, where they also stand under their rarest title terms. The shelves are cut into tiles so
    that items with the same two categories, or of similar length, stay together. Where a crowd of
-   items shares its categories, they are filed under all their terms.
+   items shares its categories, they are filed under all their terms. Elsewhere a wordy title
+   stands under none: its weight is spread so thinly that no usual title can share much of it.
 2. A directory says which tiles hold which combinations of term, studio, genre and language, with
    the range of lengths and the most that a title can add there.
 3. Every query first visits the most promising tile of its own categories, and a long one also that
@@ -43,9 +44,18 @@ CROWD_SIZE = 8 * LARGEST_TILE
 # Outside a crowd, an item is filed under terms until the rest of its title is at most this long.
 UNFILED_TITLE = 0.7
 _MAX_CROWDS = 100_000
+# The head of a title is the length of this many of its greatest weights: all, for a usual title.
+HEAD_TERMS = 16
 
 _RADIUS = f"hypot({', '.join(LENGTHS)}) AS radius"
 _TITLED = "double(size(terms) > 0)"
+_HEAD = f"""IF(size(terms) <= {HEAD_TERMS}, 1D, sqrt(aggregate(
+    slice(sort_array(weights, false), 1, {HEAD_TERMS}), 0D, (total, each) -> total + each * each
+))) AS head"""
+_WORDY = f"head <= {UNFILED_TITLE}"
+_BY_TAILS = "slack * tile_slack"
+# A dot product is greatest if head meets head, and the rest of one title the rest of the other.
+_BY_HEADS = "head * tile_head + sqrt(greatest(1 - head * head, 0)) * tile_rest"
 _N_CATEGORIES = " + ".join(f"int({name} IS NOT NULL)" for name in CATEGORIES)
 # A pattern is a set of categories, one bit for each. The studio has the lowest bit.
 _STUDIO, _GENRE, _LANGUAGE = 1, 2, 4
@@ -157,7 +167,8 @@ class Shelves:
         titled = "(bit_count(pattern) + slack) / sqrt(n_categories + 1)"
         at_any_length = f"sqrt(pow(greatest({untitled}, {titled}), 2) + radius * radius) / norm"
         hopeful = _probes(queries, self._category_counts).where(f"{at_any_length} >= {bar}")
-        return _with_bounds(hopeful, self._directory).where(f"bound >= {bar}")
+        title_bound = f"least({_BY_TAILS}, {_BY_HEADS})"
+        return _with_bounds(hopeful, self._directory, title_bound).where(f"bound >= {bar}")
 
     def _visit(
         self, queries: DataFrame, items: DataFrame, visits: DataFrame, count: int
@@ -199,7 +210,7 @@ def _file_items(items: DataFrame, k: int) -> DataFrame:
     """The shelves: one narrow row per item and place where it is filed, with its ``tile``."""
     title = "sha2(string(struct(terms, weights)), 224) AS title"
     shelved = (
-        items.selectExpr("*", f"{_TITLED} AS titled", _RADIUS, title)
+        items.selectExpr("*", f"{_TITLED} AS titled", _RADIUS, _HEAD, title)
         .withColumn("n_categories", F.expr(_N_CATEGORIES))
         .withColumn("shelf", F.explode(F.lit(list(_SHELVES))))
         .where(f"studio IS NOT NULL OR shelf & {_STUDIO} = 0")
@@ -209,6 +220,7 @@ def _file_items(items: DataFrame, k: int) -> DataFrame:
     crowds = by_categories.groupBy("crowd").agg(F.count("*").alias("crowd_size"))
     crowds = crowds.where(f"crowd_size > {CROWD_SIZE}").orderBy(F.desc("crowd_size"), "crowd")
     filed_terms = f"""CASE WHEN crowd_size IS NOT NULL THEN size(terms)
+        WHEN {_WORDY} THEN 0
         WHEN shelf = {_BY_LENGTH} THEN size(filter(tails, tail -> tail > {UNFILED_TITLE}))
         ELSE 0 END"""
     planned = shelved.join(F.broadcast(crowds.limit(_MAX_CROWDS)), "crowd", "left").selectExpr(
@@ -218,7 +230,13 @@ def _file_items(items: DataFrame, k: int) -> DataFrame:
     )
     run = ["term", "shelf", "shelf_studio", "genre_id", "language_code", "n_categories", "titled"]
     entries = _by_term(planned, "filed_terms", "get(tails, filed_terms)").selectExpr(
-        "item", *run, *LENGTHS, "radius", "slack", "IF(slack > 0, unhex(title), NULL) AS title"
+        "item",
+        *run,
+        *LENGTHS,
+        "radius",
+        "head",
+        "slack",
+        "IF(slack > 0, unhex(title), NULL) AS title",
     )
     # Entries that no query could tell apart here rank by id. Only the first k can be picked, or
     # the one after them by a query that is itself among these.
@@ -227,9 +245,10 @@ def _file_items(items: DataFrame, k: int) -> DataFrame:
         "*",
         f"IF(shelf & {_GENRE} > 0, genre_id, NULL) AS shelf_genre",
         f"IF(shelf & {_LANGUAGE} > 0, language_code, NULL) AS shelf_language",
+        f"shelf = {_BY_LENGTH} AND {_WORDY} AS aside",
         f"IF(shelf = {_BY_LENGTH} AND term IS NULL, floor(log2(radius)), NULL) AS octave",
     )
-    section = [*run[:3], "shelf_genre", "shelf_language", "octave"]
+    section = [*run[:3], "shelf_genre", "shelf_language", "aside", "octave"]
     size = max(TILE_SIZE, 4 * k)
     tiled = tiles.cut_between_sections(
         sectioned, section, [*run[3:], "radius", "item"], size, max(LARGEST_TILE, size)
@@ -242,11 +261,14 @@ def _directory(entries: DataFrame) -> DataFrame:
     served = F.create_map(*(F.lit(part) for shelf in _SHELVES.items() for part in shelf))
     return (
         entries.withColumn("pattern", F.explode(served[F.col("shelf")]))
-        .groupBy(_lookup_key("pattern", "n_categories", "term").alias("key"), TILE, "titled")
+        .withColumn("key", _lookup_key("pattern", "n_categories", "term"))
+        .groupBy("key", TILE, "titled", F.expr(f"{_WORDY} AS wordy"))
         .agg(
             F.min("radius").alias("least_radius"),
             F.max("radius").alias("greatest_radius"),
             F.max("slack").alias("tile_slack"),
+            F.max("head").alias("tile_head"),
+            F.expr("sqrt(greatest(1 - pow(min(head), 2), 0)) AS tile_rest"),
             F.expr("count(term) > 0 AS by_term"),
             F.count("*").alias("stock"),
         )
@@ -260,7 +282,7 @@ def _probes(queries: DataFrame, category_counts: list[int]) -> DataFrame:
     """
     bits = (f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(CATEGORIES))
     spread = queries.repartition(full_width(queries.sparkSession), "query")
-    described = spread.selectExpr("*", _RADIUS, f"{' + '.join(bits)} AS known")
+    described = spread.selectExpr("*", _RADIUS, _HEAD, f"{' + '.join(bits)} AS known")
     return (
         _by_term(described, "size(terms)", _TITLED)
         .withColumn("pattern", F.expr(f"explode(sequence(0, {_ALL_CATEGORIES}))"))
@@ -270,14 +292,15 @@ def _probes(queries: DataFrame, category_counts: list[int]) -> DataFrame:
     )
 
 
-def _with_bounds(probes: DataFrame, directory: DataFrame) -> DataFrame:
+def _with_bounds(probes: DataFrame, directory: DataFrame, title: str = _BY_TAILS) -> DataFrame:
     """The tiles of each probe, with a ``bound`` on the similarity of the entries it finds there.
 
     With ``shared`` from categories and title, an item whose lengths have radius r is at most as
     similar as (shared + radius * r) / (norm * sqrt(base + r²)). That peaks at r = radius * base /
-    shared, so its maximum over the tile's range is at that r or at the nearer end.
+    shared, so its maximum over the tile's range is at that r or at the nearer end. ``title`` is the
+    most that the titles can share.
     """
-    shared = "(bit_count(pattern) + slack * tile_slack)"
+    shared = f"(bit_count(pattern) + {title})"
     base = "(n_categories + titled)"
     peak = f"coalesce(try_divide(radius * {base}, {shared}), greatest_radius)"
     # Most probes ask for a term together with categories under which nothing is filed.
